@@ -11,7 +11,3 @@ class MalformedCatalogError(DataError):
 
 class ReconciliationError(DataError):
     """The profiles do not add up to the baskets they were built from."""
-
-
-class NoCustomersError(DataError):
-    """A model was asked for, but nobody has bought anything."""

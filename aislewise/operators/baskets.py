@@ -111,6 +111,18 @@ def demand(items: DataFrame, by: Sequence[str]) -> DataFrame:
     return aggregate(per_basket, by, "sum(n) as item_count", "count(*) as basket_count")
 
 
+def product_demand(baskets: DataFrame) -> DataFrame:
+    """:func:`demand` per ``product_id``, straight from gathered baskets that have ``items``."""
+    bought = baskets.selectExpr("sort_array(items.product_id) as ids")
+    items = bought.selectExpr("ids", "posexplode(ids) as (place, product_id)")
+    return aggregate(
+        items,
+        ["product_id"],
+        "count(*) as item_count",
+        "count_if(get(ids, place - 1) is distinct from product_id) as basket_count",
+    )
+
+
 def unknown_names(items: DataFrame) -> DataFrame:
     """The names that match no product, with the items, baskets and customers that have them."""
     unknown = items.where(f"product_id = {UNKNOWN} and product is not null")

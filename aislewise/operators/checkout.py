@@ -1,0 +1,75 @@
+"""Choosing a coupon for a basket: the subclass that fits it best among those it lacks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from aislewise.functions.dense import row_slices
+from aislewise.functions.ranking import TIE_DECIMALS, best_first, top_n
+from aislewise.functions.sql import aggregate
+from aislewise.operators.similarity import cosine_join, unit_length
+from aislewise.operators.taxonomy import Taxonomy
+from aislewise.scaling.joins import lookup
+from aislewise.scaling.limits import broadcast_bytes
+from aislewise.scaling.sized import measured
+from aislewise.settings import UNKNOWN
+
+
+class CouponChooser:
+    """Scores baskets against subclass vectors ``(subclass_id, dim_id, weight)``.
+
+    A basket shares a dimension with most vectors, so a join makes about a hundred rows to keep one.
+    While the vectors fit in a broadcast matrix, each task multiplies instead. Beyond that size the
+    join takes over, with the same result.
+    """
+
+    def __init__(self, taxonomy: Taxonomy, vectors: DataFrame) -> None:
+        stocked = lookup(vectors, taxonomy.stocked_subclasses(), ["subclass_id"], "left_semi")
+        self._units = measured(unit_length(stocked, "subclass_id"))
+        self._matrix = None
+        width = taxonomy.subclasses.rows - UNKNOWN
+        if 8 * width * width <= broadcast_bytes(vectors.sparkSession):
+            entries = self._units.frame.toArrow()
+            dims, subclasses = entries["dim_id"].to_numpy(), entries["subclass_id"].to_numpy()
+            self._matrix = np.zeros((width, width))
+            self._matrix[dims - UNKNOWN, subclasses - UNKNOWN] = entries["weight"].to_numpy()
+
+    def choose(self, items: DataFrame) -> DataFrame:
+        """``(basket_id, subclass_id, similarity)`` for each basket that has a candidate."""
+        return self._by_join(items) if self._matrix is None else self._by_matrix(items)
+
+    def _by_join(self, items: DataFrame) -> DataFrame:
+        dims = items.selectExpr("basket_id", "subclass_id as dim_id")
+        counts = aggregate(dims, ["basket_id", "dim_id"], "double(count(*)) as weight")
+        in_basket = "bool_or(dim_id = subclass_id) as in_basket"
+        scores = cosine_join(counts, "basket_id", self._units, "subclass_id", [in_basket])
+        order = best_first("similarity", "subclass_id")
+        best = top_n(scores.where("not in_basket"), ["basket_id"], order, 1)
+        return best.select("basket_id", "subclass_id", "similarity")
+
+    def _by_matrix(self, items: DataFrame) -> DataFrame:
+        matrix, width = self._matrix, len(self._matrix)
+
+        def best_of(baskets: pa.RecordBatch) -> pa.RecordBatch:
+            rows = np.arange(len(baskets))
+            owners = np.repeat(rows, pc.list_value_length(baskets["dims"]))
+            cells = owners * width + pc.list_flatten(baskets["dims"]).to_numpy() - UNKNOWN
+            counts = np.bincount(cells, minlength=len(rows) * width).reshape(-1, width).astype(float)
+            scores = (counts @ matrix) / np.linalg.norm(counts, axis=1, keepdims=True)
+            scores.ravel()[cells] = 0
+            best = np.where(scores > 0, scores.round(TIE_DECIMALS), -1).argmax(axis=1)
+            chosen = {"subclass_id": best + UNKNOWN, "similarity": scores[rows, best]}
+            return pa.record_batch({"basket_id": baskets["basket_id"], **chosen})
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (best_of(batch[part]) for part in row_slices(len(batch), width))
+
+        baskets = aggregate(items, ["basket_id"], "collect_list(subclass_id) as dims")
+        best = baskets.mapInArrow(choose, "basket_id long, subclass_id long, similarity double")
+        return best.where("similarity > 0")

@@ -23,6 +23,7 @@ from aislewise.settings import PRODUCT, Thresholds
 
 PAIR_KEY = ("level", "low", "high")
 RULE_KEY = ("level", "antecedent", "consequent")
+RULE_COLUMNS = (*RULE_KEY, "basket_count", "support", "confidence")
 
 LevelThresholds = Mapping[str, Thresholds]
 

@@ -17,6 +17,8 @@ from aislewise.scaling.joins import lookup
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import Sized, measured
 
+PRODUCT_COLUMNS = ("product_id", "product", "subclass_id", "subclass", "class_id", "class_name")
+
 NODE_KEY = ("level", "name")
 # How two versions of a node combine: the id never changes, and the newest edit sets the parent.
 NODE_MERGE = (
@@ -40,7 +42,7 @@ class Taxonomy:
 
     products: Sized
     subclasses: Sized
-    classes: DataFrame
+    classes: Sized
 
     @classmethod
     def from_entries(cls, entries: DataFrame) -> Taxonomy:
@@ -62,7 +64,7 @@ class Taxonomy:
         return cls(
             products=measured(products.selectExpr("product_id", "product", "slot", *path)),
             subclasses=subclasses,
-            classes=classes.frame,
+            classes=classes,
         )
 
     def stocked_subclasses(self) -> Sized:
@@ -121,11 +123,11 @@ def node_changes(nodes: DataFrame, edits: DataFrame) -> DataFrame:
 
 def dictionaries(taxonomy: Taxonomy) -> DataFrame:
     """All three levels in one table ``(level, node_id, name, parent_id)``."""
-    products, subclasses = taxonomy.products.frame, taxonomy.subclasses.frame
+    products, subclasses, classes = taxonomy.products, taxonomy.subclasses, taxonomy.classes
     return (
-        products.selectExpr("'product'", "product_id", "product", "subclass_id")
-        .union(subclasses.selectExpr("'subclass'", "subclass_id", "subclass", "class_id"))
-        .union(taxonomy.classes.selectExpr("'class'", "class_id", "class_name", "null"))
+        products.frame.selectExpr("'product'", "product_id", "product", "subclass_id")
+        .union(subclasses.frame.selectExpr("'subclass'", "subclass_id", "subclass", "class_id"))
+        .union(classes.frame.selectExpr("'class'", "class_id", "class_name", "null"))
         .toDF("level", "node_id", "name", "parent_id")
     )
 
@@ -152,3 +154,13 @@ def child_lists(taxonomy: Taxonomy) -> DataFrame:
         "sum(n) as child_count",
         "array_join(sort_array(collect_list(struct(chunk, ids))).ids, ',') as child_ids",
     )
+
+
+def product_moves(before: Taxonomy, after: Taxonomy) -> DataFrame:
+    """The products of ``after`` with a ``status``: 'new', 'moved' to other categories, or 'same'."""
+    old = before.products.frame.selectExpr("product_id", "(subclass_id, class_id) as old_place")
+    return after.products.frame.join(old, "product_id", "left").selectExpr(
+        *PRODUCT_COLUMNS,
+        "case when old_place is null then 'new' "
+        "when old_place = (subclass_id, class_id) then 'same' else 'moved' end as status",
+    )

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from aislewise.operators.checks import reconcile, require_reconciled
+from aislewise.operators.insight import favourite_subclasses, unbought_products
 from aislewise.operators.profiles import (
     count_spending,
     normalization_factors,
@@ -22,35 +23,37 @@ from aislewise.scaling.sized import Sized, measured
 from aislewise.settings import CATEGORY_LEVELS
 
 
+def customer_ids(frame: DataFrame) -> Sized:
+    """The distinct values of a ``customer_id`` column, ready for :func:`of_customers`."""
+    return measured(frame.select("customer_id").distinct())
+
+
+def of_customers(frame: DataFrame, ids: Sized) -> DataFrame:
+    """The rows of ``frame`` that belong to one of the ``ids``."""
+    return lookup(frame, ids, ["customer_id"], "left_semi")
+
+
 @dataclass(frozen=True)
 class Customers:
-    """``spending`` has a row per customer and subclass, and ``factors`` one per category.
-
-    ``purchases`` has the ids of everything they bought, possibly with repeats. It is only read by
-    work that needs single products.
-    """
+    """``spending`` has a row per customer and subclass, and ``factors`` one per category."""
 
     spending: Sized
     factors: Sized
-    purchases: DataFrame
 
     @classmethod
     def of(cls, sales: Sales, also: Sequence[str] = ()) -> Customers:
         """Profile everyone in ``sales``; ``also`` adds aggregates over items to the spending."""
-        purchases = sales.items.where("customer_id is not null")
-        return cls.from_spending(count_spending(sales.items, also=also), purchases)
+        return cls.from_spending(count_spending(sales.items, also=also))
 
     @classmethod
-    def from_spending(cls, spending: DataFrame, purchases: DataFrame) -> Customers:
+    def from_spending(cls, spending: DataFrame) -> Customers:
         stored = measured(spending)
-        return cls(stored, measured(normalization_factors(stored.frame)), purchases)
+        return cls(stored, measured(normalization_factors(stored.frame)))
 
-    def only(self, targets: DataFrame) -> Customers:
-        """Keep the customers listed in ``targets``; they are still compared with everyone."""
-        ids = measured(targets.select("customer_id").distinct())
-        spending = lookup(self.spending.frame, ids, ["customer_id"], "left_semi")
-        purchases = lookup(self.purchases, ids, ["customer_id"], "left_semi")
-        return replace(self, spending=self.spending.reduced_to(spending), purchases=purchases)
+    def only(self, ids: Sized) -> Customers:
+        """Keep just these customers; they are still compared with everyone."""
+        spending = of_customers(self.spending.frame, ids)
+        return replace(self, spending=self.spending.reduced_to(spending))
 
     def require_reconciled_with(self, sales: Sales) -> None:
         """Stop unless items and shares add up to those of the raw baskets, at both levels."""
@@ -58,7 +61,7 @@ class Customers:
         require_reconciled(reconcile(sales.baskets, totals))
 
     def ids(self) -> Sized:
-        return self.spending.reduced_to(self.spending.frame.select("customer_id").distinct())
+        return self.spending.distinct("customer_id")
 
     def profiles(self, levels: Sequence[str] = CATEGORY_LEVELS) -> DataFrame:
         """``(customer_id, level, category_id, item_count, share, normalized)``."""
@@ -76,3 +79,13 @@ class Customers:
         """:meth:`interest` as sparse vectors ``(customer_id, dim_id, weight, ...)``."""
         names = {"subclass_id": "dim_id", "normalized": "weight"}
         return self.interest().drop("class_id").withColumnsRenamed(names)
+
+
+def unbought_favourites(sales: Sales, everyone: Customers, targets: DataFrame, n: int) -> DataFrame:
+    """Each target's ``n`` favourite open subclasses, with a row for every product left to buy.
+
+    ``everyone`` must have been profiled with ``BOUGHT_COUNT``.
+    """
+    ids = customer_ids(targets)
+    favourites = measured(favourite_subclasses(everyone.only(ids).interest(), sales.taxonomy, n))
+    return unbought_products(favourites, of_customers(sales.purchases(), ids), sales.taxonomy)

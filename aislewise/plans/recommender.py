@@ -11,16 +11,14 @@ from aislewise.functions.ranking import best_first, top_n
 from aislewise.operators.affinity import subclass_vectors
 from aislewise.operators.matching import FRONT_BOUGHT, Shelves, best_products, rank_lists
 from aislewise.operators.similarity import cosine_join, unit_length
-from aislewise.operators.taxonomy import Taxonomy
-from aislewise.plans.customers import Customers
+from aislewise.operators.taxonomy import PRODUCT_COLUMNS, Taxonomy
+from aislewise.plans.customers import Customers, customer_ids, of_customers
 from aislewise.plans.sales import Sales
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, measured
 from aislewise.scaling.threads import concurrently
 from aislewise.settings import Caps, Mining, Weights
 
-PRODUCT_COLUMNS = ("product_id", "product", "subclass_id", "subclass", "class_id", "class_name")
-
 # Every vector has its own subclass as a dimension, so what a customer did in the scored subclass
 # can be picked up while the score is summed, with no second join.
 _OWN_FRONT = "bit_or(if(dim_id = subclass_id, front_bought, 0L)) as front_bought"
@@ -36,10 +34,14 @@ def unit_vectors(taxonomy: Taxonomy, rules: DataFrame, weights: Weights = Weight
 
 @dataclass(frozen=True)
 class Recommender:
-    """A trained recommender. Its methods score lazily, with one shuffle of the spending table."""
+    """A trained recommender. Its methods score lazily, with one shuffle of the spending table.
+
+    ``purchases`` has a row, or several, for each product that a customer has bought.
+    """
 
     taxonomy: Taxonomy
     customers: Customers
+    purchases: DataFrame
     vectors: Sized
 
     @classmethod
@@ -52,11 +54,13 @@ class Recommender:
             lambda: Customers.of(sales, also=[FRONT_BOUGHT]),
             lambda: unit_vectors(sales.taxonomy, sales.pair_rules(mining), weights),
         )
-        return cls(sales.taxonomy, customers, vectors)
+        return cls(sales.taxonomy, customers, sales.purchases(), vectors)
 
     def only(self, targets: DataFrame) -> Recommender:
         """Serve just the active customers among ``targets``, with the same scores as before."""
-        return replace(self, customers=self.customers.only(targets))
+        ids = customer_ids(targets)
+        purchases = of_customers(self.purchases, ids)
+        return replace(self, customers=self.customers.only(ids), purchases=purchases)
 
     def scores(self, also: Sequence[str] = ()) -> DataFrame:
         """``(customer_id, subclass_id, similarity)`` wherever the cosine is above 0."""
@@ -103,9 +107,7 @@ class Recommender:
         return best.selectExpr("subclass_id", "customer_id", "rank", "similarity")
 
     def _shelves(self, depth: int) -> Shelves:
-        return Shelves.take_stock(
-            self.taxonomy, self.customers.spending, self.customers.purchases, depth
-        )
+        return Shelves.take_stock(self.taxonomy, self.customers.spending, self.purchases, depth)
 
     def _diverse_lists(self, shelves: Shelves, caps: Caps, also: Sequence[str] = ()) -> DataFrame:
         offers = shelves.offers(self.scores([_OWN_FRONT, *also]))

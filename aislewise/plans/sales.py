@@ -16,7 +16,7 @@ from aislewise.operators.rules import (
 )
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.sized import Sized, measured
-from aislewise.settings import Mining
+from aislewise.settings import UNKNOWN, Mining
 from aislewise.sources.tables import as_baskets
 from aislewise.storage.scratch import materialize
 
@@ -38,10 +38,15 @@ class Sales:
     baskets: DataFrame
 
     @classmethod
-    def from_receipts(cls, receipts: DataFrame, taxonomy: Taxonomy, store: bool = False) -> Sales:
-        """Like :meth:`from_baskets`, for receipts that may have been delivered more than once."""
+    def from_receipts(
+        cls, receipts: DataFrame, taxonomy: Taxonomy, store: bool = False, keep: Sequence[str] = ()
+    ) -> Sales:
+        """Like :meth:`from_baskets`, for receipts that may have been delivered more than once.
+
+        ``keep`` lists further columns, or expressions over them, to carry along.
+        """
         unshuffled = as_baskets(receipts, drop_repeats=False)
-        return cls.from_baskets(as_baskets(receipts), taxonomy, store, baskets_like=unshuffled)
+        return cls.from_baskets(as_baskets(receipts, keep), taxonomy, store, unshuffled)
 
     @classmethod
     def from_baskets(
@@ -75,6 +80,10 @@ class Sales:
         """The sales of the baskets that meet a condition on their own columns."""
         return replace(self, items=self.items.where(condition), baskets=self.baskets.where(condition))
 
+    def purchases(self) -> DataFrame:
+        """The items that are a known product bought by a known customer."""
+        return self.items.where(f"customer_id is not null and product_id != {UNKNOWN}")
+
     def pair_counts(self, thresholds: LevelThresholds, by: Sequence[str] = ()) -> Sized:
         """Co-occurrence counts that are enough for rules at ``thresholds``, at their levels."""
         sets = level_sets(self.baskets, list(thresholds), by)

@@ -37,6 +37,9 @@ class Sized:
     def where(self, condition: str) -> Sized:
         return self.reduced_to(self.frame.where(condition))
 
+    def distinct(self, *columns: str) -> Sized:
+        return self.reduced_to(self.frame.selectExpr(*columns).distinct())
+
     @cached_property
     def fits_broadcast(self) -> bool:
         """Whether the frame is within the limit; it is measured anew if loose bounds can't tell."""

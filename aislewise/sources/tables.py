@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -30,10 +32,12 @@ def as_lines(table: DataFrame, order: str = "line_id") -> DataFrame:
     return table.selectExpr(f"{order} as line_no", "line")
 
 
-def as_baskets(receipts: DataFrame, drop_repeats: bool = True) -> DataFrame:
-    """Receipts as baskets ``(basket_id, names, ...)``, with repeated deliveries counted once.
+def as_baskets(
+    receipts: DataFrame, keep: Sequence[str] = (), drop_repeats: bool = True
+) -> DataFrame:
+    """Receipts as baskets ``(basket_id, customer_id, names, *keep)``, each of them once.
 
-    Dropping repeats costs a shuffle, which work that is blind to them can do without.
+    Dropping repeated deliveries costs a shuffle, which work that is blind to them can do without.
     """
-    baskets = receipts.withColumnsRenamed({"receipt_id": "basket_id", "products": "names"})
+    baskets = receipts.selectExpr("receipt_id basket_id", "customer_id", "products names", *keep)
     return baskets.dropDuplicates(["basket_id"]) if drop_repeats else baskets

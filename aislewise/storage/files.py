@@ -26,8 +26,7 @@ class SharedPath:
         if not self._fs.exists(self._path):
             return None
         entries = self._fs.listStatus(self._path)
-        self._spark._jvm.java.util.Arrays.sort(entries)
-        return entries[-1].getPath().getName() if len(entries) else None
+        return max((entry.getPath().getName() for entry in entries), default=None)
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:

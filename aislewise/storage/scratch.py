@@ -53,9 +53,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``frame`` now and return a frame that reads the stored result."""
-    spark = frame.sparkSession
+def materialize(
+    frame: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``frame`` now and read the stored result back, in another ``session`` if given."""
+    spark = session or frame.sparkSession
     folder = new_folder(spark)
     frame.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -64,9 +64,9 @@ class Table:
         """Whether the table already reflects ``batch``."""
         return self._current().has(batch)
 
-    def sources(self) -> list[str]:
-        """The sources from which a batch has been applied."""
-        return sorted(self._current().applied)
+    def batches(self) -> list[Batch]:
+        """The last batch applied from each source."""
+        return [Batch(*entry) for entry in sorted(self._current().applied.items())]
 
     def read(self) -> DataFrame:
         current = self._current()
