@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,22 @@ def row_slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, width: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches sorted by ``key`` so that no group is split.
+
+    Each holds few enough groups for a matrix with a row per group and ``width`` columns.
+    """
+    unfinished = None
+    for batch in batches:
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        _, starts = np.unique(rows[key], return_index=True)
+        for part in row_slices(len(starts) - 1, width):
+            yield rows[starts[part.start] : starts[1:][part][-1]]
+        unfinished = rows[starts[-1] :] if len(starts) else None
+    if unfinished is not None:
+        yield unfinished
+
+
 def best_matches(queries: np.ndarray, others: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the indexes and dot products of its ``n`` best ``others``; earlier ones win ties."""
     n = min(n, len(others))
@@ -52,3 +68,24 @@ def best_matches(queries: np.ndarray, others: np.ndarray, n: int) -> tuple[np.nd
             indexes[part, place], products[part, place] = best, scores[rows, best]
             scores[rows, best] = -np.inf
     return indexes, products
+
+
+def group_leaders(merits: np.ndarray, ties: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
+    """Mark each row's ``n`` highest merits in every group of columns; the lowest of ``ties`` wins.
+
+    ``groups`` labels the columns and is sorted.
+    """
+    _, starts, sizes = np.unique(groups, return_index=True, return_counts=True)
+    marked = np.zeros(merits.shape, dtype=bool)
+    for _ in range(min(n, sizes.max(initial=0))):
+        left = np.where(marked, -np.inf, merits)
+        level = left == np.maximum.reduceat(left, starts, axis=1).repeat(sizes, axis=1)
+        tied = np.where(level, ties, np.iinfo(np.int64).max)
+        marked |= tied == np.minimum.reduceat(tied, starts, axis=1).repeat(sizes, axis=1)
+    return marked
+
+
+def column_leaders(merits: np.ndarray, n: int) -> np.ndarray:
+    """Mark each column's ``n`` highest merits, and all that tie with the last of them."""
+    last = max(0, len(merits) - n)
+    return merits >= np.partition(merits, last, axis=0)[last]

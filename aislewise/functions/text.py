@@ -1,34 +1,37 @@
-"""Cutting the unquoted, separator-delimited lines that tills and catalogs are exported as."""
+"""Cutting the unquoted, separator-delimited lines that tills and catalogs are exported as.
 
-from __future__ import annotations
+The functions take and return SQL expressions. A separator is a punctuation mark that has no special
+meaning in a regular expression.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
 # Padding is the space and every control character below it. No-break spaces are part of a name.
-_PADDING = "".join(map(chr, range(0x21)))
-_PADDING_PATTERN = r"[\x00-\x20]*+"
+PADDING_PATTERN = r"[\x00-\x20]*+"
+_PADDING = f"string(x'{bytes(range(0x21)).hex()}')"
 
 
-def trimmed(text: Column | str) -> Column:
+def trimmed(text: str) -> str:
     """``text`` without padding at either end."""
-    return F.btrim(text, F.lit(_PADDING))
+    return f"btrim({text}, {_PADDING})"
+
+
+def trimmed_column(name: str) -> str:
+    """:func:`trimmed` for a column that is seldom padded: a look at its end bytes spares the trim."""
+    return f"if({name} >= '!' and substr(binary({name}), -1) > x'20', {name}, {trimmed(name)})"
+
 
+def split_trimmed(text: str, separator: str) -> str:
+    """Split trimmed ``text``, ignoring separators at its end. The pieces keep their own padding."""
+    return f"split(trim(trailing '{separator}' from {trimmed(text)}), '{separator}')"
 
-def pieces(text: Column | str, separator: str) -> Column:
-    """Split trimmed ``text`` at a punctuation mark, ignoring separators at its end.
 
-    Blank text is one empty piece, and text made only of separators has none. The pieces keep
-    their own padding, which saves work where only a few of them, or their number, is needed.
-    """
-    pattern = "\\" + separator
-    only_separators = rf"\A{_PADDING_PATTERN}{pattern}++{_PADDING_PATTERN}\z"
-    body = F.rtrim(trimmed(text), F.lit(separator))
-    return F.when(F.rlike(text, F.lit(only_separators)), F.array()).otherwise(
-        F.split(body, pattern)
-    )
+def pieces(text: str, separator: str) -> str:
+    """:func:`split_trimmed`, where blank text is one empty piece but bare separators are none."""
+    only_separators = rf"\A{PADDING_PATTERN}{separator}++{PADDING_PATTERN}\z"
+    return f"if({text} rlike r'{only_separators}', array(), {split_trimmed(text, separator)})"
 
 
-def cut(text: Column | str, separator: str) -> Column:
-    """The :func:`pieces` of ``text``, each of them trimmed."""
-    return F.transform(pieces(text, separator), trimmed)
+def each_trimmed(texts: str) -> str:
+    """An array of texts without their padding."""
+    return f"transform({texts}, piece -> {trimmed_column('piece')})"

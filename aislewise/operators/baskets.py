@@ -11,23 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.sql import aggregate, stack_levels
-from aislewise.functions.text import cut, pieces, trimmed
+from aislewise.functions.text import each_trimmed, pieces, trimmed_column
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup
 from aislewise.settings import CATEGORY_LEVELS, UNKNOWN, Assignment
 
 ITEM_IDS = ("product_id", "slot", "subclass_id", "class_id")
 
+_NAMES = pieces("line", ",")
+
 
 def parse_baskets(lines: DataFrame) -> DataFrame:
     """Lines ``(line_no, line)`` of comma-separated names as baskets; every line is one."""
-    baskets = lines.withColumn("names", cut("line", ",")).drop("line")
-    return baskets.withColumnRenamed("line_no", "basket_id")
+    return lines.selectExpr("line_no as basket_id", f"{each_trimmed(_NAMES)} as names")
 
 
 def line_sizes(lines: DataFrame) -> DataFrame:
     """The ``basket_size`` of each line, without the cost of cleaning its names."""
-    return lines.select(F.array_size(pieces("line", ",")).cast("long").alias("basket_size"))
+    return lines.selectExpr(f"bigint(size({_NAMES})) as basket_size")
 
 
 def size_statistics(sizes: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def named_items(baskets: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     explode = "posexplode_outer" if keep_empty else "posexplode"
     items = baskets.selectExpr("* except (names)", f"{explode}(names) as (pos, product)")
-    return items.withColumn("product", trimmed("product"))
+    return items.withColumn("product", F.expr(trimmed_column("product")))
 
 
 def match_products(
@@ -70,26 +71,44 @@ def match_products(
     return matched.withColumns({name: F.expr(f"coalesce({name}, {UNKNOWN})") for name in ITEM_IDS})
 
 
-def gather_baskets(items: DataFrame, keep_items: bool = False) -> DataFrame:
-    """Group matched items back into baskets with sorted sets ``subclass_ids`` and ``class_ids``.
-
-    ``keep_items`` also keeps the ids of every item in an array ``items``. That suits baskets that
-    came in as one row each; the sets alone stay small however many items a basket has.
-    """
+def _per_basket(items: DataFrame, /, **collected: str) -> DataFrame:
+    """Group items by their basket's own columns; the placeholder of an empty basket adds nothing."""
     basket = [name for name in items.columns if name not in ("pos", "product", *ITEM_IDS)]
     real = "filter (where pos is not null)" if "pos" in items.columns else ""
-    if not keep_items:
-        sets = [f"sort_array(collect_set({c}_id) {real}) as {c}_ids" for c in CATEGORY_LEVELS]
-        return aggregate(items, basket, *sets)
-    packed = aggregate(items, basket, f"collect_list(struct({', '.join(ITEM_IDS)})) {real} items")
-    sets = [f"sort_array(array_distinct(items.{c}_id)) as {c}_ids" for c in CATEGORY_LEVELS]
-    return packed.selectExpr("*", *sets)
+    return aggregate(items, basket, *(f"{how} {real} as {name}" for name, how in collected.items()))
+
+
+def category_sets(items: DataFrame) -> DataFrame:
+    """One row per basket with its sorted sets ``class_ids`` and ``subclass_ids``.
+
+    The sets stay within the taxonomy's size, however many items a basket has.
+    """
+    sets = {f"{level}_ids": f"collect_set({level}_id)" for level in CATEGORY_LEVELS}
+    return _per_basket(items, **sets).withColumns({name: F.sort_array(name) for name in sets})
+
+
+def pack_items(items: DataFrame) -> DataFrame:
+    """One row per basket with its ``ITEM_IDS`` in an array ``items``, for baskets that were a row."""
+    return _per_basket(items, items=f"collect_list(struct({', '.join(ITEM_IDS)}))")
+
+
+def unpack_items(packed: DataFrame) -> DataFrame:
+    """The inverse of :func:`pack_items`, except for the order of the items."""
+    return packed.selectExpr("* except (items)", "explode(items) as item").selectExpr(
+        "* except (item)", *(f"item.{name}" for name in ITEM_IDS)
+    )
+
+
+def packed_category_sets(packed: DataFrame) -> DataFrame:
+    """:func:`category_sets` for packed baskets, which needs no shuffle."""
+    sets = (f"sort_array(array_distinct(items.{at}_id)) as {at}_ids" for at in CATEGORY_LEVELS)
+    return packed.selectExpr("* except (items)", *sets)
 
 
 def level_sets(
     baskets: DataFrame, levels: Sequence[str] = CATEGORY_LEVELS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row ``(level, members)`` per gathered basket and level: the input of rule mining."""
+    """One row ``(level, members)`` per basket and level: the input of rule mining."""
     return baskets.selectExpr(*keep, stack_levels(levels, "_ids", "members"))
 
 
@@ -112,7 +131,7 @@ def demand(items: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def product_demand(baskets: DataFrame) -> DataFrame:
-    """:func:`demand` per ``product_id``, straight from gathered baskets that have ``items``."""
+    """:func:`demand` per ``product_id``, from packed baskets and so with a single shuffle."""
     bought = baskets.selectExpr("sort_array(items.product_id) as ids")
     items = bought.selectExpr("ids", "posexplode(ids) as (place, product_id)")
     return aggregate(

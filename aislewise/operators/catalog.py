@@ -6,16 +6,15 @@ Lines come as ``(line_no, line)``, where ``line_no`` is unique and gives their o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aislewise.errors import MalformedCatalogError
 from aislewise.functions.sql import aggregate
-from aislewise.functions.text import pieces, trimmed
+from aislewise.functions.text import PADDING_PATTERN, each_trimmed, split_trimmed, trimmed
 
-
-def _split(lines: DataFrame) -> DataFrame:
-    fields = lines.withColumn("_fields", pieces("line", ","))
-    return fields.withColumn("_segments", pieces(F.get("_fields", 1), "/"))
+# A comma that is followed by more than the line's trailing commas and padding.
+_HAS_CATEGORY = rf"\A[^,]*+,(?!,*+{PADDING_PATTERN}\z)"
+# The field after that comma is more than slashes.
+_WELL_FORMED = rf"{_HAS_CATEGORY}(?!{PADDING_PATTERN}/++{PADDING_PATTERN}(?:,|\z))"
 
 
 def catalog_entries(lines: DataFrame) -> DataFrame:
@@ -23,23 +22,26 @@ def catalog_entries(lines: DataFrame) -> DataFrame:
 
     A path of one segment names both the class and the subclass. Fields after the path are notes.
     """
-    usable = _split(lines).where("array_size(_segments) > 0")
-    named = usable.withColumns(
-        {
-            "product": trimmed(F.expr("_fields[0]")),
-            "path": F.transform("_segments", trimmed),
-            "class_name": trimmed(F.expr("_segments[0]")),
-            "subclass": trimmed(F.expr("coalesce(get(_segments, 1), _segments[0])")),
-        }
+    usable = lines.where(f"line rlike r'{_WELL_FORMED}'")
+    fields = usable.selectExpr("line_no", "split(line, ',', 3) as fields")
+    named = fields.selectExpr(
+        "line_no",
+        f"{trimmed('fields[0]')} as product",
+        f"{split_trimmed('get(fields, 1)', '/')} as segments",
+    )
+    return named.selectExpr(
+        "line_no",
+        "product",
+        f"{each_trimmed('segments')} as path",
+        f"{trimmed('segments[0]')} as class_name",
+        f"{trimmed('coalesce(get(segments, 1), segments[0])')} as subclass",
     )
-    return named.selectExpr("line_no", "product", "path", "class_name", "subclass")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`catalog_entries` leaves out, as ``(line_no, line, reason)``."""
-    unusable = _split(lines).where("coalesce(array_size(_segments), 0) = 0")
-    return unusable.selectExpr(
-        "line_no", "line", "if(_segments is null, 'no_category', 'empty_path') as reason"
+    return lines.where(f"line not rlike r'{_WELL_FORMED}'").selectExpr(
+        "line_no", "line", f"if(line rlike r'{_HAS_CATEGORY}', 'empty_path', 'no_category') reason"
     )
 
 

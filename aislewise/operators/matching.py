@@ -11,7 +11,6 @@ the purchase history consulted, which is exact at any depth.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,6 @@ from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup, shrink
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import Sized, measured
-from aislewise.settings import UNKNOWN
 
 FRONT_SLOTS = 64
 # Aggregates that build the mask from items, and combine masks of the same customer and subclass.
@@ -38,7 +36,7 @@ _SHELF = ("customer_id", "subclass_id")
 class Shelves:
     """What is needed to name any customer's first ``depth`` unbought products of any subclass.
 
-    ``fronts``: (subclass_id, class_id, front), with the front's product ids in order.
+    ``fronts``: (subclass_id, front), with the front's product ids in order.
     ``behind``: (customer_id, subclass_id, behind), the answer where the front cannot give it.
     """
 
@@ -53,37 +51,31 @@ class Shelves:
         """``spending`` has ``front_bought``; ``purchases`` has (customer_id, subclass_id, slot)."""
         products = taxonomy.products
         fronts = aggregate(
-            products.frame.where(f"slot < {FRONT_SLOTS}"),
-            ["subclass_id", "class_id"],
+            products.frame.where(f"slot < {max(FRONT_SLOTS, depth)}"),
+            ["subclass_id"],
             "sort_array(collect_list(product_id)) as front",
         )
-        sold_out = spending.where(
-            f"subclass_id != {UNKNOWN} and bit_count(front_bought) + {depth} > {FRONT_SLOTS}"
-        )
-        owned = lookup(purchases, sold_out.select(*_SHELF), _SHELF, "left_semi")
+        sold_out = spending.where(_sold_out(depth)).select(*_SHELF)
+        owned = lookup(purchases, sold_out, _SHELF, "left_semi")
         slots = _first_free_slots(owned, depth)
         place = ["subclass_id", "slot"]
         found = lookup(slots, products.select(*place, "product_id"), place)
         behind = aggregate(found, _SHELF, "sort_array(collect_list(product_id)) as behind")
         return cls(depth, products.reduced_to(fronts), measured(behind))
 
-    def offers(self, scores: DataFrame) -> DataFrame:
-        """Add ``class_id`` and the array ``products`` to scores that carry ``front_bought``.
+    def unbought(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``products`` to rows ``(customer_id, subclass_id, front_bought, ...)``.
 
-        Subclasses with nothing left to offer the customer drop out.
+        ``front_bought`` is null where the customer has never bought from the subclass.
         """
-        stocked = lookup(scores, self.fronts, ["subclass_id"])
+        stocked = lookup(rows, self.fronts, ["subclass_id"], "left")
         stocked = lookup(stocked, self.behind, _SHELF, "left")
-        open_ = stocked.where("behind is not null or bit_count(front_bought) < size(front)")
-        unbought = (
-            f"filter(slice(front, 1, bit_count(front_bought) + {self.depth}), "
-            "(id, slot) -> getbit(front_bought, slot) = 0)"
-        )
-        return open_.selectExpr(
-            "* except (front, front_bought, behind)",
-            f"coalesce(behind, slice(if(front_bought = 0, front, {unbought}), 1, {self.depth})) "
-            "as products",
-        )
+        products = f"""case
+            when front_bought is null then front
+            when {_sold_out(self.depth)} then behind
+            else filter(slice(front, 1, bit_count(front_bought) + {self.depth}),
+                        (id, slot) -> getbit(front_bought, slot) = 0) end"""
+        return stocked.selectExpr(*rows.columns, f"slice({products}, 1, {self.depth}) as products")
 
     def on_offer(self, taxonomy: Taxonomy) -> Sized:
         """The product dimension, cut down to what can be offered if it is too large as a whole."""
@@ -91,6 +83,11 @@ class Shelves:
         return shrink(taxonomy.products, ids.union(self.behind.frame.selectExpr("explode(behind)")))
 
 
+def _sold_out(depth: int) -> str:
+    """Whether fewer than ``depth`` slots of the front are free."""
+    return f"bit_count(front_bought) + {depth} > {FRONT_SLOTS}"
+
+
 def _first_free_slots(owned: DataFrame, depth: int) -> DataFrame:
     """The ``depth`` lowest slots missing from each shelf of ``owned``.
 
@@ -106,18 +103,6 @@ def _first_free_slots(owned: DataFrame, depth: int) -> DataFrame:
     return top_n(slots.where("not owned"), _SHELF, ["slot"], depth).select(*_SHELF, "slot")
 
 
-def best_products(offers: DataFrame, by: Sequence[str], n: int, depth: int) -> DataFrame:
-    """The ``n`` best products per group, with their ``rank``, from offers of at most ``depth``.
-
-    They all lie in the ``n`` subclasses that lead by their first product, so the others are
-    dropped before the arrays are expanded.
-    """
-    if depth > 1:
-        offers = top_n(offers, by, best_first("similarity", "products[0]"), n).drop("rank")
-    products = offers.selectExpr("* except (products)", "explode_outer(products) as product_id")
-    return top_n(products, by, best_first("similarity", "product_id"), n)
-
-
 def rank_lists(products: DataFrame) -> DataFrame:
     """Number each customer's chosen products from 1, best first."""
     return ranked(products, ["customer_id"], best_first("similarity", "product_id"))

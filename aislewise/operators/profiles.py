@@ -71,20 +71,22 @@ def spending_shares(spending: DataFrame, levels: Sequence[str] = CATEGORY_LEVELS
     return by_level.selectExpr(*PROFILE_KEY, "item_count", "item_count / total as share")
 
 
-def normalization_factors(spending: DataFrame) -> DataFrame:
-    """``(level, category_id, buyer_count, item_count, share_total, factor)`` per category.
+def normalization_factors(spending: DataFrame, count_buyers: bool = False) -> DataFrame:
+    """``(level, category_id, [buyer_count,] item_count, share_total, factor)`` per category.
 
-    ``factor`` is one over the mean share, taken over all active customers, buyers or not.
+    ``factor`` is one over the mean share, taken over all active customers, buyers or not. Each of
+    them has shares that sum to 1, so the total at either level is their number.
     """
+    shares = _with_total(spending).selectExpr("*", stack_levels(CATEGORY_LEVELS, "_id", "category_id"))
     totals = aggregate(
-        spending_shares(spending),
+        shares,
         ["level", "category_id"],
-        "count(*) as buyer_count",
+        *(["count(distinct customer_id) as buyer_count"] if count_buyers else []),
         "sum(item_count) as item_count",
-        "sum(share) as share_total",
+        "sum(item_count / total) as share_total",
     )
-    customers = spending.selectExpr("count(distinct customer_id)").scalar()
-    return totals.withColumn("factor", customers / totals.share_total)
+    customers = "rint(sum(share_total) over (partition by level))"
+    return totals.selectExpr("*", f"{customers} / share_total as factor")
 
 
 def normalize(shares: DataFrame, factors: Sized) -> DataFrame:
@@ -100,3 +102,17 @@ def subclass_interest(spending: DataFrame, factors: Sized) -> DataFrame:
         "*", f"'{SUBCLASS}' as level", "subclass_id as category_id", "item_count / total as share"
     )
     return normalize(shares, factors).drop("level", "category_id", "share", "total")
+
+
+def taste_vectors(spending: DataFrame, factors: Sized) -> DataFrame:
+    """The rows of ``spending`` as sparse vectors ``(customer_id, dim_id, weight, ...)``.
+
+    The weights are the normalized values times the customer's total. A cosine cannot tell the
+    difference, and leaving the total in saves a shuffle.
+    """
+    scales = factors.where(f"level = '{SUBCLASS}'").select("category_id as subclass_id", "factor")
+    return lookup(spending, scales, ["subclass_id"], "left").selectExpr(
+        "* except (subclass_id, class_id, item_count, factor)",
+        "subclass_id as dim_id",
+        "item_count * coalesce(factor, 1) as weight",
+    )

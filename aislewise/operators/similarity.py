@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from aislewise.functions.ranking import best_first, top_n
 from aislewise.functions.sql import aggregate
 from aislewise.scaling.joins import lookup
+from aislewise.scaling.limits import shuffle_partitions
 from aislewise.scaling.sized import Sized, measured
 
 
@@ -31,7 +32,10 @@ def cosine_join(
     length, the dot products and any later ranking per ``key`` all use one partitioning by ``key``.
     ``also`` adds aggregates over a pair's shared dimensions, each of which adds ``term`` to it.
     """
-    units = unit_length(vectors, key).withColumnRenamed("weight", "own_weight")
+    # The join multiplies the rows. A fixed number of partitions keeps Spark from merging them by
+    # their size before that.
+    spread = vectors.repartition(shuffle_partitions(vectors.sparkSession), key)
+    units = unit_length(spread, key).withColumnRenamed("weight", "own_weight")
     terms = lookup(units, unit_others, ["dim_id"]).selectExpr("*", "own_weight * weight as term")
     pairs = aggregate(terms, [key, other_key], "sum(term) as similarity", *also)
     return pairs.where("similarity > 0")

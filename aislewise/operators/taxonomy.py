@@ -1,6 +1,6 @@
 """The hierarchy product > subclass > class, with stable ids.
 
-Its plain form is a table of *nodes* ``(level, name, node_id, parent, edit_no)``. A name's first
+Its plain form is a table of *nodes* ``(name, level, node_id, parent, edit_no)``. A name's first
 mention fixes its id and its last mention its parent. ``edit_no`` is the edit that last set the
 parent, or null while the original catalog stands. :class:`Taxonomy` is the joined-up form.
 """
@@ -19,7 +19,7 @@ from aislewise.scaling.sized import Sized, measured
 
 PRODUCT_COLUMNS = ("product_id", "product", "subclass_id", "subclass", "class_id", "class_name")
 
-NODE_KEY = ("level", "name")
+NODE_KEY = ("name", "level")
 # How two versions of a node combine: the id never changes, and the newest edit sets the parent.
 NODE_MERGE = (
     "min(node_id) as node_id",
@@ -67,9 +67,9 @@ class Taxonomy:
             classes=classes,
         )
 
-    def stocked_subclasses(self) -> Sized:
-        """The ids of the subclasses that hold a product."""
-        return self.products.where("slot = 0").select("subclass_id")
+    def first_products(self) -> Sized:
+        """The first product of each subclass that has one."""
+        return self.products.where("slot = 0")
 
     def subclass_sizes(self) -> Sized:
         """``(subclass_id, product_count)`` for the subclasses that hold a product."""

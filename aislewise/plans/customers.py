@@ -15,10 +15,10 @@ from aislewise.operators.profiles import (
     normalize,
     spending_shares,
     subclass_interest,
+    taste_vectors,
 )
 from aislewise.plans.sales import Sales
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.limits import shuffle_partitions
 from aislewise.scaling.sized import Sized, measured
 from aislewise.settings import CATEGORY_LEVELS
 
@@ -68,17 +68,12 @@ class Customers:
         return normalize(spending_shares(self.spending.frame, levels), self.factors)
 
     def interest(self) -> DataFrame:
-        """The spending rows with their ``normalized`` value, partitioned by customer."""
-        spending = self.spending.frame
-        # Scoring multiplies these rows. A fixed number of partitions keeps Spark from merging
-        # them by their size before that.
-        spread = spending.repartition(shuffle_partitions(spending.sparkSession), "customer_id")
-        return subclass_interest(spread, self.factors)
+        """The spending rows with their ``normalized`` value."""
+        return subclass_interest(self.spending.frame, self.factors)
 
     def taste_vectors(self) -> DataFrame:
-        """:meth:`interest` as sparse vectors ``(customer_id, dim_id, weight, ...)``."""
-        names = {"subclass_id": "dim_id", "normalized": "weight"}
-        return self.interest().drop("class_id").withColumnsRenamed(names)
+        """Sparse vectors ``(customer_id, dim_id, weight)`` that point as :meth:`interest` does."""
+        return taste_vectors(self.spending.frame, self.factors)
 
 
 def unbought_favourites(sales: Sales, everyone: Customers, targets: DataFrame, n: int) -> DataFrame:

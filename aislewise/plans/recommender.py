@@ -9,32 +9,28 @@ from pyspark.sql import DataFrame
 
 from aislewise.functions.ranking import best_first, top_n
 from aislewise.operators.affinity import subclass_vectors
-from aislewise.operators.matching import FRONT_BOUGHT, Shelves, best_products, rank_lists
-from aislewise.operators.similarity import cosine_join, unit_length
+from aislewise.operators.matching import FRONT_BOUGHT, Shelves, rank_lists
+from aislewise.operators.profiles import taste_vectors
+from aislewise.operators.scoring import CLOSED, Scorer
 from aislewise.operators.taxonomy import PRODUCT_COLUMNS, Taxonomy
 from aislewise.plans.customers import Customers, customer_ids, of_customers
 from aislewise.plans.sales import Sales
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.sized import measured
 from aislewise.scaling.threads import concurrently
 from aislewise.settings import Caps, Mining, Weights
 
-# Every vector has its own subclass as a dimension, so what a customer did in the scored subclass
-# can be picked up while the score is summed, with no second join.
-_OWN_FRONT = "bit_or(if(dim_id = subclass_id, front_bought, 0L)) as front_bought"
-_IS_BUYER = "bool_or(dim_id = subclass_id) as is_buyer"
 _TIERS = [tier.name for tier in fields(Weights)]
 
 
-def unit_vectors(taxonomy: Taxonomy, rules: DataFrame, weights: Weights = Weights()) -> Sized:
-    """The subclasses' vectors at length 1, ready for scoring."""
+def scorer_from_rules(taxonomy: Taxonomy, rules: DataFrame, weights: Weights = Weights()) -> Scorer:
     vectors = subclass_vectors(taxonomy, measured(rules), weights)
-    return measured(unit_length(vectors, "subclass_id"))
+    return Scorer.of(vectors, taxonomy.subclasses.rows)
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A trained recommender. Its methods score lazily, with one shuffle of the spending table.
+    """A trained recommender.
 
     ``purchases`` has a row, or several, for each product that a customer has bought.
     """
@@ -42,19 +38,19 @@ class Recommender:
     taxonomy: Taxonomy
     customers: Customers
     purchases: DataFrame
-    vectors: Sized
+    scorer: Scorer
 
     @classmethod
     def train(
         cls, sales: Sales, mining: Mining = Mining(), weights: Weights = Weights()
     ) -> Recommender:
         """Profile the customers and mine the product vectors; ``sales`` should be stored."""
-        customers, vectors = concurrently(
+        customers, scorer = concurrently(
             sales.items.sparkSession,
             lambda: Customers.of(sales, also=[FRONT_BOUGHT]),
-            lambda: unit_vectors(sales.taxonomy, sales.pair_rules(mining), weights),
+            lambda: scorer_from_rules(sales.taxonomy, sales.pair_rules(mining), weights),
         )
-        return cls(sales.taxonomy, customers, sales.purchases(), vectors)
+        return cls(sales.taxonomy, customers, sales.purchases(), scorer)
 
     def only(self, targets: DataFrame) -> Recommender:
         """Serve just the active customers among ``targets``, with the same scores as before."""
@@ -62,10 +58,9 @@ class Recommender:
         purchases = of_customers(self.purchases, ids)
         return replace(self, customers=self.customers.only(ids), purchases=purchases)
 
-    def scores(self, also: Sequence[str] = ()) -> DataFrame:
+    def scores(self) -> DataFrame:
         """``(customer_id, subclass_id, similarity)`` wherever the cosine is above 0."""
-        tastes = self.customers.taste_vectors()
-        return cosine_join(tastes, "customer_id", self.vectors, "subclass_id", also)
+        return self.scorer.scores(self.customers.taste_vectors(), "customer_id")
 
     def recommend(self, caps: Caps = Caps()) -> DataFrame:
         """``(customer_id, rank, product_id, subclass_id, class_id, similarity)``.
@@ -73,43 +68,56 @@ class Recommender:
         This is the list of a greedy walk down the ranked catalog that skips what is bought or over
         a cap. Subclasses nest in classes, so capping one level after the other gives the same.
         """
-        chosen = self._diverse_lists(self._shelves(caps.per_subclass), caps)
+        chosen = self._choose(self._shelves(caps.per_subclass), "class_id", caps.per_class)
         return chosen.selectExpr(
-            "customer_id", "rank", "product_id", "subclass_id", "class_id", "similarity"
+            "customer_id", "rank", "product_id", "subclass_id", "heat as class_id", "similarity"
         )
 
     def recommend_with_names(self, caps: Caps = Caps()) -> DataFrame:
         """:meth:`recommend`, plus the names of the product, its subclass and its class."""
         shelves = self._shelves(caps.per_subclass)
-        chosen = self._diverse_lists(shelves, caps).drop("subclass_id", "class_id")
+        chosen = self._choose(shelves, "class_id", caps.per_class).drop("subclass_id")
         named = lookup(chosen, shelves.on_offer(self.taxonomy), ["product_id"])
         return named.selectExpr("customer_id", "rank", *PRODUCT_COLUMNS, "similarity")
 
     def reasons(self, caps: Caps = Caps()) -> DataFrame:
         """Each recommendation's similarity, split into the ``<tier>_part`` that each tier adds."""
-        parts = [f"sum(if(tier = '{tier}', term, 0)) as {tier}_part" for tier in _TIERS]
-        chosen = self._diverse_lists(self._shelves(caps.per_subclass), caps, parts)
+        chosen = self._choose(self._shelves(caps.per_subclass), "class_id", caps.per_class, _TIERS)
         return chosen.selectExpr(
             "customer_id", "product_id", "similarity", *(f"{tier}_part" for tier in _TIERS)
         )
 
     def best(self, n: int) -> DataFrame:
         """Each customer's ``n`` best unbought products, without diversity caps."""
-        offers = self._shelves(n).offers(self.scores([_OWN_FRONT]))
-        chosen = best_products(offers, ["customer_id"], n, depth=n)
-        return chosen.selectExpr("customer_id", "rank", "product_id", "subclass_id", "similarity")
+        return self._choose(self._shelves(n), "0L", n).selectExpr(
+            "customer_id", "rank", "product_id", "subclass_id", "similarity"
+        )
 
     def audiences(self, n: int) -> DataFrame:
         """For each subclass with products, the ``n`` best matches who never bought from it."""
-        prospects = self.scores([_IS_BUYER]).where("not is_buyer")
-        stocked = lookup(prospects, self.taxonomy.stocked_subclasses(), ["subclass_id"], "left_semi")
-        best = top_n(stocked, ["subclass_id"], best_first("similarity", "customer_id"), n)
-        return best.selectExpr("subclass_id", "customer_id", "rank", "similarity")
+        tastes = self.customers.taste_vectors().selectExpr("*", f"{CLOSED}L as pick")
+        options = self.taxonomy.first_products().select("subclass_id", "0L heat", "0L pick")
+        return self.scorer.best_vectors(tastes, "customer_id", options, n)
 
     def _shelves(self, depth: int) -> Shelves:
         return Shelves.take_stock(self.taxonomy, self.customers.spending, self.purchases, depth)
 
-    def _diverse_lists(self, shelves: Shelves, caps: Caps, also: Sequence[str] = ()) -> DataFrame:
-        offers = shelves.offers(self.scores([_OWN_FRONT, *also]))
-        by_class = ["customer_id", "class_id"]
-        return rank_lists(best_products(offers, by_class, caps.per_class, shelves.depth))
+    def _choose(self, shelves: Shelves, heat: str, n: int, tiers: Sequence[str] = ()) -> DataFrame:
+        """Each customer's ``n`` best products per ``heat``, at most ``shelves.depth`` per subclass.
+
+        They all lie in the ``n`` subclasses that lead by their first unbought product.
+        """
+        spending = self.customers.spending.frame
+        picks = shelves.unbought(spending).selectExpr("*", f"nvl(get(products, 0), {CLOSED}) pick")
+        options = self.taxonomy.first_products()
+        options = options.select("subclass_id", f"{heat} as heat", "product_id as pick")
+        tastes = taste_vectors(picks, self.customers.factors)
+        leaders = self.scorer.best_subclasses(tastes, "customer_id", options, n, tiers)
+        if shelves.depth == 1:
+            return leaders.withColumnRenamed("pick", "product_id")
+
+        shelf = ["customer_id", "subclass_id"]
+        leaders = leaders.join(spending.select(*shelf, "front_bought"), shelf, "left")
+        products = shelves.unbought(leaders).selectExpr("*", "explode(products) as product_id")
+        order = best_first("similarity", "product_id")
+        return rank_lists(top_n(products, ["customer_id", "heat"], order, n))

@@ -7,7 +7,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from aislewise.operators.baskets import gather_baskets, level_sets, match_products, named_items
+from aislewise.operators.baskets import (
+    category_sets,
+    level_sets,
+    match_products,
+    named_items,
+    pack_items,
+    packed_category_sets,
+    unpack_items,
+)
 from aislewise.operators.rules import (
     LevelThresholds,
     count_pairs,
@@ -65,16 +73,15 @@ class Sales:
         names_like = None if baskets_like is None else named_items(baskets_like)
         items = match_products(named_items(sized, keep_empty=True), taxonomy, names_like)
         if not store:
-            return cls(taxonomy, items.where("pos is not null"), gather_baskets(items))
-        stored = materialize(gather_baskets(items, keep_items=True))
-        items = stored.selectExpr("* except (items, subclass_ids, class_ids)", "inline(items)")
-        return cls(taxonomy, items, stored.drop("items"))
+            return cls(taxonomy, items.where("pos is not null"), category_sets(items))
+        packed = materialize(pack_items(items))
+        return cls(taxonomy, unpack_items(packed), packed_category_sets(packed))
 
     @classmethod
     def from_items(cls, items: DataFrame, taxonomy: Taxonomy) -> Sales:
         """Match and store rows ``(basket_id, product, ...)``; a basket may have any number."""
         matched = materialize(match_products(items, taxonomy).drop("product"))
-        return cls(taxonomy, matched, gather_baskets(matched))
+        return cls(taxonomy, matched, category_sets(matched))
 
     def where(self, condition: str) -> Sales:
         """The sales of the baskets that meet a condition on their own columns."""

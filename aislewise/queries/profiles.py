@@ -49,8 +49,8 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalization_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the summed shares and the factor that scales a share to the average."""
-    spending = materialize(profiles.count_spending(Inputs(spark, data_dir).sales().items))
-    return profiles.normalization_factors(spending).drop("item_count")
+    spending = profiles.count_spending(Inputs(spark, data_dir).sales().items)
+    return profiles.normalization_factors(spending, count_buyers=True).drop("item_count")
 
 
 def _reconciliation(inputs: Inputs) -> DataFrame:

@@ -15,7 +15,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def single_task_rows(spark: SparkSession) -> int:
     """The largest counted number of rows for which one task is faster than a shuffle."""
-    return int(spark.conf.get(SINGLE_TASK_ROWS, "100000"))
+    return int(spark.conf.get(SINGLE_TASK_ROWS, "250000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ from aislewise.operators.profiles import count_spending
 from aislewise.operators.rules import PAIR_KEY, count_pairs, rules_from_counts
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.customers import Customers
-from aislewise.plans.recommender import Recommender, unit_vectors
+from aislewise.plans.recommender import Recommender, scorer_from_rules
 from aislewise.plans.sales import Sales
 from aislewise.scaling.sized import measured
 from aislewise.scaling.threads import concurrently
@@ -206,10 +206,10 @@ class RecommendationStream(ReceiptJob):
     def _refresh(self, batch: Batch) -> None:
         if self.recommendations.has(batch):
             return
-        customers, vectors = concurrently(
+        customers, scorer = concurrently(
             self.spark,
             lambda: Customers.from_spending(self.spending.read()),
-            lambda: unit_vectors(self.taxonomy, self.pair_counts.rules(self.mining)),
+            lambda: scorer_from_rules(self.taxonomy, self.pair_counts.rules(self.mining)),
         )
-        recommender = Recommender(self.taxonomy, customers, self.purchases.read(), vectors)
+        recommender = Recommender(self.taxonomy, customers, self.purchases.read(), scorer)
         self.recommendations.replace(recommender.recommend(self.caps), batch)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators.checkout import CouponChooser
+from aislewise.functions.sql import aggregate
 from aislewise.operators.insight import resolve_customers
+from aislewise.operators.scoring import CLOSED, Scorer
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.sales import Sales
 from aislewise.scaling.joins import lookup
@@ -18,6 +19,7 @@ from aislewise.streaming.receipts import ReceiptJob
 class CheckoutStream(ReceiptJob):
     """Appends to ``suggestions`` the subclass to print on each receipt's coupon.
 
+    That is the subclass most like the receipt among those that have products and are not on it.
     ``vectors`` are the stored subclass vectors ``(subclass_id, dim_id, weight)``.
     """
 
@@ -25,12 +27,16 @@ class CheckoutStream(ReceiptJob):
         self, spark: SparkSession, folder: str, taxonomy: Taxonomy, vectors: DataFrame
     ) -> None:
         super().__init__(spark, folder, taxonomy)
-        self.chooser = CouponChooser(taxonomy, vectors)
+        self.scorer = Scorer.of(vectors, taxonomy.subclasses.rows)
+        stocked = taxonomy.first_products().frame
+        self.options = measured(stocked.selectExpr("subclass_id", "0L heat", "subclass_id pick"))
         self.suggestions = Table(spark, f"{folder}/suggestions")
 
     def add(self, sales: Sales, batch: Batch) -> None:
-        suggestions = self.chooser.choose(sales.items)
-        self.suggestions.append(suggestions.withColumnRenamed("basket_id", "receipt_id"), batch)
+        items = sales.items.selectExpr("basket_id as receipt_id", "subclass_id as dim_id")
+        counts = aggregate(items, items.columns, "count(*) as weight", f"{CLOSED}L as pick")
+        best = self.scorer.best_subclasses(counts, "receipt_id", self.options, 1)
+        self.suggestions.append(best.drop("heat", "pick"), batch)
 
 
 class RequestStream(StreamJob):
