@@ -38,3 +38,10 @@ def publish_recommendations(
         lambda: recommender.customers.require_reconciled_with(sales),
     )
     return publish(recommendations, f"{folder}/recommendations")
+
+
+def publish_vectors(
+    sales: Sales, folder: str, mining: Mining = Mining(), weights: Weights = Weights()
+) -> DataFrame:
+    """Replace ``<folder>/vectors``, against which receipts are scored at the till."""
+    return publish(sales.subclass_vectors(mining, weights), f"{folder}/vectors")

@@ -16,14 +16,18 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from aislewise.functions.sql import aggregate, double
+from aislewise.operators.rules import RULE_KEY
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import Sized
+from aislewise.scaling.sized import Sized, measured
 from aislewise.settings import CLASS, SUBCLASS, Weights
 
 
-def subclass_vectors(taxonomy: Taxonomy, rules: Sized, weights: Weights = Weights()) -> DataFrame:
+def subclass_vectors(
+    taxonomy: Taxonomy, pair_rules: DataFrame, weights: Weights = Weights()
+) -> DataFrame:
     """``(subclass_id, dim_id, tier, weight)`` for every subclass, from rules with one antecedent."""
+    rules = measured(pair_rules.selectExpr(*RULE_KEY))
     subclasses = taxonomy.subclasses.frame.selectExpr("subclass_id", "class_id")
     dims = taxonomy.subclasses.select("subclass_id as dim_id", "class_id as dim_class")
     subclass_rules = rules.where(f"level = '{SUBCLASS}'").select(

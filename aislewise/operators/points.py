@@ -15,13 +15,11 @@ from aislewise.scaling.sized import measured
 
 def densify(entries: DataFrame, index: str, value: str, width: int) -> DataFrame:
     """``(customer_id, features)`` from sparse rows; indexes outside ``0 .. width - 1`` drop out."""
-    packed = aggregate(
-        entries, ["customer_id"], f"map_from_entries(collect_list(({index}, {value}))) as entries"
-    )
-    return packed.selectExpr(
-        "customer_id",
-        f"transform(array_repeat(0D, {width}), (zero, i) -> coalesce(entries[i], zero)) as features",
-    )
+    sparse = f"map_from_entries(collect_list(({index}, {value})))"
+    # Binding the map to a lambda variable builds it once per customer rather than once per index.
+    dense = f"transform(array_repeat(0D, {width}), (zero, i) -> coalesce(known[i], zero))"
+    features = f"transform(array({sparse}), known -> {dense})[0] as features"
+    return aggregate(entries, ["customer_id"], features)
 
 
 @dataclass(frozen=True)

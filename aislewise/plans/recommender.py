@@ -16,7 +16,6 @@ from aislewise.operators.taxonomy import PRODUCT_COLUMNS, Taxonomy
 from aislewise.plans.customers import Customers, customer_ids, of_customers
 from aislewise.plans.sales import Sales
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import measured
 from aislewise.scaling.threads import concurrently
 from aislewise.settings import Caps, Mining, Weights
 
@@ -24,8 +23,7 @@ _TIERS = [tier.name for tier in fields(Weights)]
 
 
 def scorer_from_rules(taxonomy: Taxonomy, rules: DataFrame, weights: Weights = Weights()) -> Scorer:
-    vectors = subclass_vectors(taxonomy, measured(rules), weights)
-    return Scorer.of(vectors, taxonomy.subclasses.rows)
+    return Scorer.of(subclass_vectors(taxonomy, rules, weights), taxonomy.subclasses.rows)
 
 
 @dataclass(frozen=True)

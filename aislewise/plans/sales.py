@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from aislewise.operators.affinity import subclass_vectors
 from aislewise.operators.baskets import (
     category_sets,
     level_sets,
@@ -24,7 +25,7 @@ from aislewise.operators.rules import (
 )
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.sized import Sized, measured
-from aislewise.settings import UNKNOWN, Mining
+from aislewise.settings import UNKNOWN, Mining, Weights
 from aislewise.sources.tables import as_baskets
 from aislewise.storage.scratch import materialize
 
@@ -101,3 +102,7 @@ class Sales:
     def pair_rules(self, mining: Mining = Mining()) -> DataFrame:
         """The class and subclass rules with one antecedent."""
         return rules_from_counts(self.pair_counts(mining.by_level()), mining.by_level())
+
+    def subclass_vectors(self, mining: Mining = Mining(), weights: Weights = Weights()) -> DataFrame:
+        """``(subclass_id, dim_id, tier, weight)``, from the rules of these sales."""
+        return subclass_vectors(self.taxonomy, self.pair_rules(mining), weights)

@@ -8,12 +8,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators.affinity import subclass_vectors
 from aislewise.operators.catalog import catalog_entries
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.recommender import Recommender
 from aislewise.plans.sales import Sales
-from aislewise.scaling.sized import measured
 from aislewise.sources.tables import as_lines, read_input
 from aislewise.sources.text import write_lines
 from aislewise.storage.scratch import new_folder
@@ -58,7 +56,7 @@ class Inputs:
         )
 
     def vectors(self) -> DataFrame:
-        return subclass_vectors(self.taxonomy, measured(self.sales().pair_rules()))
+        return self.sales().subclass_vectors()
 
     def recommender(self) -> Recommender:
         return Recommender.train(self.sales(store=True))

@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.jobs.recommendations import publish_vectors
 from aislewise.operators.baskets import product_demand
 from aislewise.operators.rules import RULE_COLUMNS
 from aislewise.queries.inputs import Inputs
@@ -101,7 +102,7 @@ def stream_checkout_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
     inputs = Inputs(spark, data_dir)
 
     def set_up(folder: str) -> CheckoutStream:
-        vectors = publish(inputs.vectors(), f"{folder}/vectors")
+        vectors = publish_vectors(inputs.sales(), folder)
         return CheckoutStream(spark, folder, inputs.taxonomy, vectors)
 
     return _backfill(set_up, inputs.table("receipts")).suggestions.read()

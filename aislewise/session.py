@@ -11,6 +11,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run generates more classes than the default cache holds, so every stream batch would
+    # compile and warm them all up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of each column operation takes longer than the operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -36,7 +36,7 @@ class CheckoutStream(ReceiptJob):
         items = sales.items.selectExpr("basket_id as receipt_id", "subclass_id as dim_id")
         counts = aggregate(items, items.columns, "count(*) as weight", f"{CLOSED}L as pick")
         best = self.scorer.best_subclasses(counts, "receipt_id", self.options, 1)
-        self.suggestions.append(best.drop("heat", "pick"), batch)
+        self.suggestions.append(best.select("receipt_id", "subclass_id", "similarity"), batch)
 
 
 class RequestStream(StreamJob):
