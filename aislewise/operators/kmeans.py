@@ -37,14 +37,10 @@ class ClusterSums:
     costs: np.ndarray
     vectors: np.ndarray
 
-    def plus(self, counts: np.ndarray, places: np.ndarray) -> ClusterSums:
-        """These sums with ``counts`` further members at ``places``, which add no cost."""
-        return ClusterSums(self.counts + counts, self.costs, self.vectors + counts[:, None] * places)
 
-    def means(self, otherwise: np.ndarray) -> np.ndarray:
-        """The members' mean, or the row of ``otherwise`` for a centre without members."""
-        counts = self.counts[:, None]
-        return np.divide(self.vectors, counts, out=otherwise.copy(), where=counts > 0)
+def means(sums: np.ndarray, counts: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """Each cluster's mean vector, or the row of ``otherwise`` for one without members."""
+    return np.divide(sums, counts[:, None], out=otherwise.copy(), where=counts[:, None] > 0)
 
 
 def cluster_sums(points: Points, models: Sequence[np.ndarray]) -> list[ClusterSums]:
@@ -84,7 +80,7 @@ def refine(points: Points, starts: Sequence[np.ndarray], rounds: int) -> list[np
             break
         before = {index: models[index] for index in moving}
         for index, sums in zip(moving, cluster_sums(points, list(before.values()))):
-            models[index] = sums.means(otherwise=before[index])
+            models[index] = means(sums.vectors, sums.counts, otherwise=before[index])
         moving = [i for i in moving if not np.allclose(models[i], before[i], rtol=0, atol=1e-14)]
     return models
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from aislewise.functions.dense import matrix_literal
 from aislewise.functions.ranking import best_first, top_n
 from aislewise.functions.sql import aggregate, double
-from aislewise.operators.kmeans import ClusterSums, squared_distances
+from aislewise.operators import kmeans
 from aislewise.operators.matching import rank_lists
 from aislewise.operators.points import densify
 from aislewise.scaling.joins import lookup
@@ -47,18 +47,18 @@ def describe(members: DataFrame, classes: Sized) -> DataFrame:
     )
 
 
-def silhouettes(members: DataFrame, centres: np.ndarray, sums: ClusterSums) -> DataFrame:
+def silhouettes(members: DataFrame, centres: np.ndarray, sums: kmeans.ClusterSums) -> DataFrame:
     """``(cluster_id, customer_count, mean_silhouette)`` under squared Euclidean distance.
 
     A point's mean squared distance to a cluster's members is its squared distance to their mean
     plus their variance. So the exact value takes one pass, and no pairs of customers.
     """
-    means = sums.means(otherwise=centres)
+    means = kmeans.means(sums.vectors, sums.counts, otherwise=centres)
     offsets = np.square(means - centres).sum(axis=1)
     variances = np.maximum(sums.costs / np.maximum(sums.counts, 1) - offsets, 0)
     known = members.selectExpr(
         "cluster_id",
-        f"{squared_distances(means)} as to_means",
+        f"{kmeans.squared_distances(means)} as to_means",
         f"{matrix_literal(sums.counts[None])}[0] as sizes",
         f"{matrix_literal(variances[None])}[0] as variances",
     )

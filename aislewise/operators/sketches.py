@@ -17,7 +17,7 @@ from aislewise.settings import CATEGORY_LEVELS, UNKNOWN
 _HLL_PRECISION = 14
 # Counters kept per name that could be reported; the count error is below 0.35 x the least share.
 _COUNTERS_PER_RESULT = 10
-_MERGE_GROUPS = 256
+_SKETCH_GROUPS = 256
 _SAMPLE_RESOLUTION = 1 << 40
 
 
@@ -65,19 +65,21 @@ def frequent_names(items: DataFrame, least_share: float) -> DataFrame:
     most = math.ceil(1 / least_share)
     counters = most * _COUNTERS_PER_RESULT
     named = items.where("product is not null")
-    # Merging in two steps keeps any one task from receiving a sketch from every other.
-    partial = aggregate(
-        named.selectExpr("product", f"spark_partition_id() % {_MERGE_GROUPS} as merge_group"),
-        ["merge_group"],
-        f"approx_top_k_accumulate(product, {counters}) as sketch",
+    # Sketching in groups keeps any one task from receiving a sketch from every other. The groups'
+    # errors add up to no more than that of a single sketch.
+    sketches = aggregate(
+        named.selectExpr("product", f"spark_partition_id() % {_SKETCH_GROUPS} as sketch_group"),
+        ["sketch_group"],
+        f"approx_top_k(product, {counters}, {counters}) as tracked",
         "count(*) as items",
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) as sketch", "sum(items) as items"
-    )
-    top = merged.selectExpr("items", f"inline(approx_top_k_estimate(sketch, {most}))")
-    frequent = top.where(f"count >= {double(least_share)} * items")
-    return frequent.selectExpr("item as name", "count as item_estimate")
+    # The row without a name counts all items, and so leads the ranking.
+    tracked = sketches.selectExpr("inline(array_append(tracked, (string(null) item, items count)))")
+    estimates = aggregate(tracked, ["item"], "sum(count) as estimate")
+    leading = estimates.orderBy("estimate", ascending=False).limit(2 * most)
+    shares = leading.selectExpr("*", "estimate / max(estimate) over () as share")
+    frequent = shares.where(f"item is not null and share >= {double(least_share)}")
+    return frequent.selectExpr("item as name", "estimate as item_estimate")
 
 
 def sample_by_key(frame: DataFrame, key: str, size: int, seed: int) -> DataFrame:

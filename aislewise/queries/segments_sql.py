@@ -4,7 +4,7 @@ from aislewise.queries.inputs_sql import FROM_RECEIPTS
 from aislewise.queries.matching_sql import place_within
 
 _FEATURES = f"""{FROM_RECEIPTS},
-features AS MATERIALIZED (
+features AS (
     SELECT customer_id, class_id, least(coalesce(normalized, 0), 5) AS feature
     FROM (SELECT customer_id, unnest((SELECT list(class_id) FROM classes)) AS class_id FROM active)
     LEFT JOIN (SELECT *, category_id AS class_id FROM profiles WHERE level = 'class')
@@ -12,18 +12,20 @@ features AS MATERIALIZED (
 
 _NEAREST = """
     SELECT customer_id, cluster_id, round(sum((feature - centre) ** 2), 9) AS sq_distance
-    FROM features JOIN {} USING (class_id) GROUP BY customer_id, cluster_id
+    FROM points JOIN {} USING (class_id) GROUP BY customer_id, cluster_id
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sq_distance, cluster_id) = 1"""
 
+# A coordinate that is always 0 changes no distance, and keeps customers in if there are no classes.
 _SEGMENTS = f"""{_FEATURES},
+points AS MATERIALIZED (FROM features UNION ALL SELECT customer_id, -1, 0 FROM active),
 centres(step, cluster_id, class_id, centre) AS (
     SELECT 0, dense_rank() OVER (ORDER BY customer_id) - 1 AS place, class_id, feature
-    FROM features QUALIFY place < 7
+    FROM points QUALIFY place < 7
     UNION ALL
     SELECT step + 1, cluster_id, class_id, coalesce(mean, centre)
     FROM centres LEFT JOIN (
         SELECT cluster_id, class_id, avg(feature) AS mean
-        FROM ({_NEAREST.format("centres")}) JOIN features USING (customer_id) GROUP BY ALL)
+        FROM ({_NEAREST.format("centres")}) JOIN points USING (customer_id) GROUP BY ALL)
         USING (cluster_id, class_id)
     WHERE step < 20),
 segments AS (
@@ -46,7 +48,7 @@ SELECT cluster_id, class_id, class_name, count(*) AS customer_count,
 FROM segments JOIN features USING (customer_id) JOIN classes USING (class_id) GROUP BY ALL"""
 
 SEGMENT_SILHOUETTE = f"""{_SEGMENTS},
-placed AS (FROM features JOIN segments USING (customer_id)),
+placed AS (FROM points JOIN segments USING (customer_id)),
 distances AS (
     SELECT x.customer_id, x.cluster_id, x.cluster_id = y.cluster_id AS own,
            sum((x.feature - y.feature) ** 2) / nullif(y.size - own::INT, 0) AS mean_distance

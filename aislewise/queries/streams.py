@@ -81,7 +81,7 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_segment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's segment under seven centres that have followed the stream of receipts."""
-    return _backfill_receipts(SegmentStream, spark, data_dir).segmentation().assignments()
+    return _backfill_receipts(SegmentStream, spark, data_dir).assignments()
 
 
 def stream_catalog_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

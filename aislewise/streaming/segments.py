@@ -2,30 +2,91 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple, dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.functions.dense import matrix_literal
+from aislewise.functions.sql import aggregate, double
 from aislewise.operators import kmeans
-from aislewise.operators.points import Points
+from aislewise.operators.points import Points, densify
 from aislewise.operators.taxonomy import Taxonomy
-from aislewise.plans.customers import Customers, customer_ids
+from aislewise.plans.customers import of_customers
 from aislewise.plans.sales import Sales
-from aislewise.plans.segmentation import Segmentation, customer_points
-from aislewise.scaling.sized import local_frame
-from aislewise.settings import Clustering
-from aislewise.storage.tables import Batch, Table
-from aislewise.streaming.receipts import ReceiptJob, SpendingCounts
+from aislewise.scaling.sized import Sized, local_frame, measured
+from aislewise.settings import UNKNOWN, Clustering
+from aislewise.storage.tables import Batch, KeyedTable, Table
+from aislewise.streaming.receipts import ReceiptJob
+
+_MATRIX = "array<array<double>>"
+_TOTALS_SCHEMA = f"shares array<double>, sizes array<double>, sums {_MATRIX}, poles {_MATRIX}"
+_VISIT = "struct<batch: long, counts: array<double>, features: array<double>, cluster_id: long>"
+
+
+@dataclass(frozen=True)
+class SegmentTotals:
+    """Running sums over all customers, from which factors and centres follow.
+
+    ``shares`` sums their class shares, with the unknown class last. ``sizes`` and ``sums`` count
+    and sum the features of each segment's members. ``poles`` are the centres by which the latest
+    shoppers were assigned.
+    """
+
+    shares: np.ndarray
+    sizes: np.ndarray
+    sums: np.ndarray
+    poles: np.ndarray
+
+    @classmethod
+    def empty(cls, width: int) -> SegmentTotals:
+        return cls(np.zeros(width + 1), np.zeros(0), np.zeros((0, width)), np.zeros((0, width)))
+
+    def factors(self) -> np.ndarray:
+        known = self.shares[:-1]
+        return np.divide(self.shares.sum(), known, out=np.ones_like(known), where=known > 0)
 
-_CENTRE_SCHEMA = "cluster_id long, weight double, centre array<double>"
+    def centres(self) -> np.ndarray:
+        return kmeans.means(self.sums, self.sizes, otherwise=self.poles)
+
+    def after_departure_of(self, shoppers: DataFrame) -> SegmentTotals:
+        """Update the shoppers' shares, and take them out of the segments they were in."""
+        new, old = _shares("counts"), f"nvl({_shares('before.counts')}, array())"
+        entries = shoppers.selectExpr(
+            "before.*", f"posexplode(zip_with({new}, {old}, (a, b) -> a - nvl(b, 0))) (place, change)"
+        )
+        changes = aggregate(
+            entries, ["cluster_id", "place"], "sum(change)", "sum(get(features, place))", "count(*)"
+        )
+        shares, sizes, sums = self.shares.copy(), self.sizes.copy(), self.sums.copy()
+        for cluster, place, share, feature, count in changes.collect():
+            shares[place] += share
+            if cluster is not None and place == 0:
+                sizes[cluster] -= count
+            if feature is not None:
+                sums[cluster, place] -= feature
+        return SegmentTotals(shares, sizes, sums, poles=self.centres())
+
+    def after_arrival_of(self, shoppers: Points, clustering: Clustering) -> SegmentTotals:
+        """Let the shoppers settle into the segments over a few rounds, while all others stay put."""
+        poles = self.poles
+        if len(poles) < clustering.clusters:
+            poles = kmeans.spread_out_start(shoppers, clustering.clusters, clustering.seed, poles)
+        added = (0, len(poles) - len(self.poles))
+        sizes, sums = np.pad(self.sizes, added), np.pad(self.sums, (added, (0, 0)))
+        for _ in range(clustering.iterations):
+            [joined] = kmeans.cluster_sums(shoppers, [poles])
+            settled = SegmentTotals(self.shares, sizes + joined.counts, sums + joined.vectors, poles)
+            poles = settled.centres()
+        return settled
 
 
 class SegmentStream(ReceiptJob):
-    """Mini-batch k-means over the customers who have just shopped.
+    """Incremental k-means, whose work per batch follows the number of customers who shopped.
 
-    A stored centre's ``weight`` is the number of customers it stands for. In each batch, that
-    weight is cut back to the share of customers who did not shop, and holds the centre where it
-    is. Those who did shop pull on it with their updated profiles, for a few rounds. So a customer
-    counts about once however often they come, and old profiles fade as they are replaced.
+    ``members`` remembers each customer's class counts, and their features and segment as of their
+    latest visit. A batch takes its shoppers out of the running ``totals`` and puts them back with
+    their new profiles, so everyone counts exactly once and nobody else is recomputed.
     """
 
     def __init__(
@@ -37,45 +98,57 @@ class SegmentStream(ReceiptJob):
     ) -> None:
         super().__init__(spark, folder, taxonomy)
         self.clustering = clustering
-        self.spending = SpendingCounts(spark, folder)
-        self.centres = Table(spark, f"{folder}/centres")
+        self.width = taxonomy.classes.frame.count()
+        self.members = KeyedTable(spark, f"{folder}/members", ["customer_id"], ["max(visit) visit"])
+        self._totals = Table(spark, f"{folder}/totals")
 
     def add(self, sales: Sales, batch: Batch) -> None:
-        self.spending.add(sales, batch)
-        if self.centres.has(batch):
-            return
-        everyone = Customers.from_spending(self.spending.read())
-        shoppers = everyone.only(customer_ids(sales.items))
-        points = customer_points(shoppers, self.taxonomy, self.clustering.feature_cap)
-        if not points.rows:
+        if self.members.has(batch):
             return
-        weights, centres = self._follow(points, everyone.ids().frame.count() - points.rows)
-        rows = list(zip(range(len(centres)), weights.tolist(), centres.tolist()))
-        self.centres.replace(local_frame(self.spark, rows, _CENTRE_SCHEMA).coalesce(1), batch)
-
-    def segmentation(self) -> Segmentation:
-        """Everyone's current profile, under the current centres."""
-        everyone = Customers.from_spending(self.spending.read())
-        points = customer_points(everyone, self.taxonomy, self.clustering.feature_cap)
-        return Segmentation(everyone, points, self._stored(points.width)[1], self.clustering)
-
-    def _stored(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = sorted(self.centres.read().collect()) if self.centres.exists() else []
-        centres = np.array([row.centre for row in rows]).reshape(len(rows), width)
-        return np.array([row.weight for row in rows]), centres
-
-    def _follow(self, shoppers: Points, stayed_home: int) -> tuple[np.ndarray, np.ndarray]:
-        weights, anchors = self._stored(shoppers.width)
-        weights, anchors = weights[weights > 0], anchors[weights > 0]
-        held = weights * stayed_home / weights.sum()
-        if len(anchors) < self.clustering.clusters:
-            k, seed = self.clustering.clusters, self.clustering.seed
-            anchors = kmeans.spread_out_start(shoppers, k, seed, given=anchors)
-            held = np.pad(held, (0, len(anchors) - len(held)))
-
-        centres = anchors
-        for _ in range(self.clustering.iterations):
-            [pull] = kmeans.cluster_sums(shoppers, [centres])
-            blend = pull.plus(held, anchors)
-            centres = blend.means(otherwise=centres)
-        return blend.counts, centres
+        shoppers, totals = self._shoppers(sales), self.totals()
+        # The totals are committed first, because updating them needs the members as they were.
+        if shoppers.rows and not self._totals.has(batch):
+            totals = totals.after_departure_of(shoppers.frame)
+            points = Points(self._with_features(shoppers.frame, totals), shoppers.rows, self.width)
+            totals = totals.after_arrival_of(points, self.clustering)
+            row = [part.tolist() for part in astuple(totals)]
+            self._totals.replace(local_frame(self.spark, [row], _TOTALS_SCHEMA), batch)
+        placed = kmeans.assign(self._with_features(shoppers.frame, totals), totals.poles)
+        visit = f"cast(({batch.number}, counts, features, cluster_id) as {_VISIT}) as visit"
+        self.members.upsert(placed.selectExpr("customer_id", visit), batch)
+
+    def totals(self) -> SegmentTotals:
+        if not self._totals.exists():
+            return SegmentTotals.empty(self.width)
+        return SegmentTotals(*map(np.array, self._totals.read().first()))
+
+    def assignments(self) -> DataFrame:
+        """``(customer_id, cluster_id, sq_distance)`` for everyone, by today's factors and centres."""
+        totals = self.totals()
+        everyone = self._with_features(self.members.read().select("customer_id", "visit.counts"), totals)
+        placed = kmeans.assign(everyone, totals.centres())
+        return placed.select("customer_id", "cluster_id", "sq_distance")
+
+    def _shoppers(self, sales: Sales) -> Sized:
+        """``(customer_id, counts, before)``: all-time class counts, and the previous visit if any."""
+        items = sales.items.where("customer_id is not null")
+        bought = aggregate(items, ["customer_id", "class_id"], "double(count(*)) as n")
+        place = f"if(class_id = {UNKNOWN}, {self.width}, class_id)"
+        bought = measured(densify(bought, place, "n", self.width + 1))
+        if self.members.exists():
+            visits = bought.frame.join(of_customers(self.members.read(), bought), "customer_id", "left")
+        else:
+            visits = bought.frame.selectExpr("*", f"cast(null as {_VISIT}) as visit")
+        counts = "nvl(zip_with(features, visit.counts, (new, old) -> new + old), features) as counts"
+        return measured(visits.selectExpr("customer_id", counts, "visit as before"))
+
+    def _with_features(self, customers: DataFrame, totals: SegmentTotals) -> DataFrame:
+        shares = f"slice({_shares('counts')}, 1, {self.width})"
+        factors = f"{matrix_literal(totals.factors()[None])}[0]"
+        capped = f"least(share * factor, {double(self.clustering.feature_cap)})"
+        features = f"zip_with({shares}, {factors}, (share, factor) -> {capped}) as features"
+        return customers.selectExpr("customer_id", "counts", features)
+
+
+def _shares(counts: str) -> str:
+    return f"aggregate({counts}, 0D, (sum, n) -> sum + n, sum -> transform({counts}, n -> n / sum))"

@@ -9,6 +9,12 @@ from tests import shops
 from tests.support import LARGE_SCALE, QueryRunner, session_with
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--exhaustive", action="store_true", help="run every query on every data set and plan"
+    )
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     config = {

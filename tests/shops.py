@@ -61,9 +61,9 @@ _ODD_NAMES = [
     None,
     "",
     "\tpadded ",
-    "padded ",
+    "padded\u00a0",
     "PADDED",
-    "crème",
+    "cre\u0300me",
     "crème",
     "it's \"half/half\" 煎茶 🌷",
     "moved",

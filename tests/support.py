@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -16,6 +20,7 @@ from aislewise.queries.index import all_queries
 from aislewise.scaling.limits import BROADCAST_BYTES, SINGLE_TASK_ROWS
 from aislewise.scaling.sized import local_frame
 from aislewise.sources.tables import SCHEMAS
+from aislewise.storage.files import SharedPath
 
 LARGE_SCALE = {
     BROADCAST_BYTES: "0",
@@ -91,6 +96,30 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+class Outage(Exception):
+    """A stop that a test brings about."""
+
+
+@contextmanager
+def fail_on_write(number: int) -> Iterator[None]:
+    """Stop the given table write, counted from 1, after its data is written but before it commits."""
+    writes, rename = count(1), SharedPath.rename
+
+    def unreliable_rename(source: SharedPath, target: SharedPath) -> None:
+        if next(writes) == number:
+            raise Outage
+        rename(source, target)
+
+    with patch.object(SharedPath, "rename", unreliable_rename):
+        yield
+
+
 def lines_of(spark: SparkSession, texts: Sequence[str], first: int = 0) -> DataFrame:
     return local_frame(spark, list(enumerate(texts, first)), "line_no long, line string")
 

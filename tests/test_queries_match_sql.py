@@ -44,12 +44,22 @@ STATEMENTS = {
     "stream_request_answers": streams_sql.REQUEST_ANSWERS,
 }
 
-CASES = [
-    *((name, "awkward", False) for name in STATEMENTS),
-    *((name, "empty", False) for name in STATEMENTS),
-    *((name, "uncatalogued", False) for name in STATEMENTS),
-    *((name, "awkward", True) for name in STATEMENTS),
-]
+# Between them, these pass through every operator that has a second plan for large data.
+BROAD = """
+    recommend recommend_from_files taxonomy_append best_unpurchased recommendation_reasons
+    subclass_audiences rank_products store_rules product_pair_rules basket_completion
+    recommend_within_segment resolve_targets stream_checkout_suggestions
+""".split()
+
+
+def pytest_generate_tests(metafunc):
+    some = STATEMENTS if metafunc.config.getoption("exhaustive") else BROAD
+    cases = [
+        *((name, data, False) for data in ("awkward", "empty") for name in STATEMENTS),
+        *((name, data, False) for data in ("uncatalogued", "sf0.01") for name in some),
+        *((name, "awkward", True) for name in some),
+    ]
+    metafunc.parametrize(("name", "data", "large_scale"), cases)
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -59,6 +69,5 @@ def start_selected_cases(request, runner):
             runner.start(**item.callspec.params)
 
 
-@pytest.mark.parametrize(("name", "data", "large_scale"), CASES)
 def test_query_gives_the_stated_result(runner, name, data, large_scale):
     assert_same(runner.result(name, data, large_scale), runner.sql(STATEMENTS[name], data))
