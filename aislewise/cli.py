@@ -240,7 +240,8 @@ def stream_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer arriving requests from published recommendations."""
     stored = Table(spark, f"{args.published}/recommendations").read()
     active = active_customers(as_baskets(_receipts(spark, args), drop_repeats=False))
-    _follow(serving.RequestStream(spark, args.output, stored, active), args, SCHEMAS["rec_requests"])
+    job = serving.RequestStream(spark, args.output, stored, active)
+    _follow(job, args, SCHEMAS["rec_requests"])
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -39,7 +39,9 @@ def row_slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, width: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, width: int
+) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by ``key`` so that no group is split.
 
     Each holds few enough groups for a matrix with a row per group and ``width`` columns.
@@ -56,7 +58,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, width: int) -> Ite
 
 
 def best_matches(queries: np.ndarray, others: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the indexes and dot products of its ``n`` best ``others``; earlier ones win ties."""
+    """Per query, the indexes and dot products of its ``n`` best ``others``; the first win ties."""
     n = min(n, len(others))
     indexes = np.empty((len(queries), n), dtype=np.int64)
     products = np.empty((len(queries), n))

@@ -13,6 +13,11 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def longs(numbers: Iterable[int]) -> str:
+    """A literal of type ``array<bigint>``."""
+    return f"array({', '.join(f'{int(number)}L' for number in numbers)})"
+
+
 def one_of(expression: str, numbers: Iterable[int]) -> str:
     """A membership test that is also valid for no numbers at all."""
     listed = ", ".join(f"{int(number)}L" for number in numbers)

@@ -17,7 +17,7 @@ def trimmed(text: str) -> str:
 
 
 def trimmed_column(name: str) -> str:
-    """:func:`trimmed` for a column that is seldom padded: a look at its end bytes spares the trim."""
+    """:func:`trimmed` for a column that is seldom padded: its end bytes tell when to bother."""
     return f"if({name} >= '!' and substr(binary({name}), -1) > x'20', {name}, {trimmed(name)})"
 
 

@@ -72,7 +72,7 @@ class TaxonomyStore:
         concurrently(
             self._spark,
             lambda: self.rejected_edits.upsert(malformed_lines(edits).distinct()),
-            lambda: self.nodes.upsert(node_changes(self.nodes.read(), catalog_entries(edits))),
+            lambda: self.nodes.upsert(node_changes(self.nodes.unmerged(), catalog_entries(edits))),
         )
 
     def load(self) -> Taxonomy:

@@ -67,7 +67,7 @@ class Listing:
             f"{options.assignment.customers} customers have purchases",
         ]
         if target.is_fallback:
-            lines.append(f"customer {options.target} has none; serving {target.customer_id} instead")
+            lines.append(f"target {options.target} has none; serving {target.customer_id} instead")
         return "\n".join([*lines, f"{self.subject}: {self.row_count}"])
 
 

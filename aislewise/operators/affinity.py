@@ -26,7 +26,7 @@ from aislewise.settings import CLASS, SUBCLASS, Weights
 def subclass_vectors(
     taxonomy: Taxonomy, pair_rules: DataFrame, weights: Weights = Weights()
 ) -> DataFrame:
-    """``(subclass_id, dim_id, tier, weight)`` for every subclass, from rules with one antecedent."""
+    """``(subclass_id, dim_id, tier, weight)`` for every subclass, even one without products."""
     rules = measured(pair_rules.selectExpr(*RULE_KEY))
     subclasses = taxonomy.subclasses.frame.selectExpr("subclass_id", "class_id")
     dims = taxonomy.subclasses.select("subclass_id as dim_id", "class_id as dim_class")

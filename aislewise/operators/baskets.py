@@ -72,23 +72,25 @@ def match_products(
 
 
 def _per_basket(items: DataFrame, /, **collected: str) -> DataFrame:
-    """Group items by their basket's own columns; the placeholder of an empty basket adds nothing."""
+    """Group items by their basket's own columns; an empty basket's placeholder adds nothing."""
     basket = [name for name in items.columns if name not in ("pos", "product", *ITEM_IDS)]
     real = "filter (where pos is not null)" if "pos" in items.columns else ""
     return aggregate(items, basket, *(f"{how} {real} as {name}" for name, how in collected.items()))
 
 
-def category_sets(items: DataFrame) -> DataFrame:
-    """One row per basket with its sorted sets ``class_ids`` and ``subclass_ids``.
+def member_sets(items: DataFrame) -> DataFrame:
+    """One row per basket with its sorted sets ``class_ids``, ``subclass_ids`` and ``product_ids``.
 
-    The sets stay within the taxonomy's size, however many items a basket has.
+    Unknown items are a category but not a product. Only the sets that are used get computed, and
+    those of categories stay within the taxonomy's size however many items a basket has.
     """
     sets = {f"{level}_ids": f"collect_set({level}_id)" for level in CATEGORY_LEVELS}
+    sets["product_ids"] = f"collect_set(nullif(product_id, {UNKNOWN}))"
     return _per_basket(items, **sets).withColumns({name: F.sort_array(name) for name in sets})
 
 
 def pack_items(items: DataFrame) -> DataFrame:
-    """One row per basket with its ``ITEM_IDS`` in an array ``items``, for baskets that were a row."""
+    """One row per basket with its ``ITEM_IDS`` in an array ``items``; for baskets read as a row."""
     return _per_basket(items, items=f"collect_list(struct({', '.join(ITEM_IDS)}))")
 
 
@@ -99,9 +101,11 @@ def unpack_items(packed: DataFrame) -> DataFrame:
     )
 
 
-def packed_category_sets(packed: DataFrame) -> DataFrame:
-    """:func:`category_sets` for packed baskets, which needs no shuffle."""
-    sets = (f"sort_array(array_distinct(items.{at}_id)) as {at}_ids" for at in CATEGORY_LEVELS)
+def packed_member_sets(packed: DataFrame) -> DataFrame:
+    """:func:`member_sets` for packed baskets, which needs no shuffle."""
+    ids = {f"{level}_ids": f"items.{level}_id" for level in CATEGORY_LEVELS}
+    ids["product_ids"] = f"array_remove(items.product_id, {UNKNOWN})"
+    sets = (f"sort_array(array_distinct({listed})) as {name}" for name, listed in ids.items())
     return packed.selectExpr("* except (items)", *sets)
 
 
@@ -112,12 +116,6 @@ def level_sets(
     return baskets.selectExpr(*keep, stack_levels(levels, "_ids", "members"))
 
 
-def product_sets(items: DataFrame) -> DataFrame:
-    """Like :func:`level_sets`, for the known products of each basket."""
-    known = f"sort_array(collect_set(nullif(product_id, {UNKNOWN}))) as members"
-    return aggregate(items, ["basket_id"], known).selectExpr("'product' as level", "members")
-
-
 def category_counts(items: DataFrame) -> DataFrame:
     """``(basket_id, level, category_id, item_count)``: each basket's items per category."""
     stacked = items.selectExpr("basket_id", stack_levels(CATEGORY_LEVELS, "_id", "category_id"))

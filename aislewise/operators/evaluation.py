@@ -1,7 +1,7 @@
 """Reports on recommendations ``(customer_id, rank, product_id, similarity)``.
 
-Sides are combined by union and aggregation rather than by join: the busiest product or customer is
-then reduced within each task before anything is shuffled.
+Where one product or customer could dominate a join, the sides are combined by union and aggregation
+instead, so that each task reduces its share of them before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from aislewise.functions.ranking import TIE_DECIMALS
 from aislewise.functions.sql import aggregate
-from aislewise.settings import UNKNOWN
+from aislewise.storage.scratch import materialize
 
 _OFFER = ("customer_id", "product_id")
 
@@ -29,7 +30,7 @@ def list_lengths(recommendations: DataFrame, customers: DataFrame) -> DataFrame:
 
 def exposure(recommendations: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
     """For every product, how many customers are offered it, get it first, and already buy it."""
-    buyers = purchases.where(f"product_id != {UNKNOWN}").select(*_OFFER).distinct()
+    buyers = purchases.select(*_OFFER).distinct()
     rows = _stacked(
         products.select("product_id"),
         recommendations.select("product_id", "rank", "similarity"),
@@ -79,7 +80,7 @@ def backtest(
         *(f"count_if(rank <= {k} and bought) as hits_{k}" for k in ks),
     ).where("evaluated")
     cutoffs = ", ".join(
-        f"struct({k}L as k, count(*) as customer_count, coalesce(sum(offers_{k}), 0) as recommended,"
+        f"struct({k}L as k, count(*) as customer_count, coalesce(sum(offers_{k}), 0) recommended,"
         f" coalesce(sum(hits_{k}), 0) as hits, count_if(hits_{k} > 0) as reached)"
         for k in ks
     )
@@ -89,3 +90,53 @@ def backtest(
         "try_divide(hits, recommended) as precision_at_k",
         "try_divide(reached, customer_count) as hit_rate",
     )
+
+
+def precision_by_score(recommendations: DataFrame, later_items: DataFrame, bands: int) -> DataFrame:
+    """How often recommendations were bought later, in each of ``bands`` equal bands of similarity.
+
+    Only customers who appear in ``later_items`` count. ``precision_from_here`` is what would remain
+    if everything below the band's ``least_similarity`` were withheld.
+    """
+    bought = materialize(later_items.select(*_OFFER).dropna().distinct())
+    returned = bought.select("customer_id").distinct()
+    outcomes = recommendations.join(returned, "customer_id", "left_semi").join(
+        bought.selectExpr("*", "true as hit"), list(_OFFER), "left"
+    )
+    band = f"least(floor(round(similarity * {bands}, {TIE_DECIMALS})), {bands - 1})"
+    counts = aggregate(
+        outcomes.selectExpr(f"{band} / {bands} as least_similarity", "hit"),
+        ["least_similarity"],
+        "count(*) as recommended",
+        "count(hit) as hits",
+    )
+    upwards = "over (order by least_similarity desc)"
+    return counts.selectExpr(
+        "*",
+        "hits / recommended as precision",
+        f"sum(hits) {upwards} / sum(recommended) {upwards} as precision_from_here",
+    )
+
+
+def novelty(recommendations: DataFrame, spending: DataFrame) -> DataFrame:
+    """Per class, how many recommendations lead how far from what their customer already buys.
+
+    ``novelty`` is 'new_class', 'new_subclass' within a familiar class, or just 'new_product'.
+    """
+    place = ["customer_id", "class_id", "subclass_id"]
+    rows = _stacked(
+        recommendations.select(*place, "similarity"), spending.selectExpr(*place, "true as bought")
+    )
+    labelled = rows.repartition("customer_id").selectExpr(
+        "class_id",
+        "similarity",
+        f"""case when max(bought) over (partition by {", ".join(place)}) then 'new_product'
+            when max(bought) over (partition by customer_id, class_id) then 'new_subclass'
+            else 'new_class' end as novelty""",
+    )
+    return aggregate(
+        labelled.where("similarity is not null"),
+        ["class_id", "novelty"],
+        "count(*) as recommendation_count",
+        "avg(similarity) as mean_similarity",
+    )

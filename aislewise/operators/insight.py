@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from aislewise.functions.ranking import best_first, top_n
 from aislewise.operators.taxonomy import Taxonomy
-from aislewise.scaling.joins import lookup
+from aislewise.scaling.joins import lookup, shrink
 from aislewise.scaling.sized import Sized
 
 # The aggregate over items that :func:`open_subclasses` needs beside the spending.
@@ -21,7 +21,8 @@ def resolve_customers(requests: DataFrame, active: Sized) -> DataFrame:
     can be served.
     """
     asked = requests.withColumnRenamed("customer_id", "requested_id")
-    known = active.select("customer_id as requested_id", "true as is_active")
+    known = shrink(active, requests.select("customer_id"))
+    known = known.select("customer_id as requested_id", "true as is_active")
     matched = lookup(asked, known, ["requested_id"], "left")
     matched = matched.withColumn("stand_in", active.frame.selectExpr("min(customer_id)").scalar())
     return matched.where("stand_in is not null").selectExpr(

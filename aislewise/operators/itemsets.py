@@ -41,7 +41,7 @@ def mine_itemsets(
 def rules_from_itemsets(itemsets: Sized, confidence: float) -> DataFrame:
     """The confident rules with any number of antecedents and one consequent.
 
-    Columns: level, antecedent (a sorted array), consequent, basket_count, support, confidence, lift.
+    Columns: level, antecedent (sorted array), consequent, basket_count, support, confidence, lift.
     """
     rules = itemsets.frame.where("size(itemset) > 1").selectExpr("*", "explode(itemset) consequent")
     rules = rules.selectExpr("*", "array_remove(itemset, consequent) as antecedent")

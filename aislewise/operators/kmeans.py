@@ -1,8 +1,8 @@
 """Euclidean k-means over customers' feature vectors.
 
 A free start is left to Spark ML. Its estimator cannot start from given centres or train several
-models in one pass, so for repeatable segments, the error curve and streaming updates a round is a
-Spark aggregation of its own. Only centres and per-cluster sums ever leave the executors.
+models in one pass, so for repeatable segments, the error curve and streaming updates an iteration
+is a Spark aggregation of its own. Only centres and per-cluster sums ever leave the executors.
 """
 
 from __future__ import annotations
@@ -71,11 +71,11 @@ def cluster_sums(points: Points, models: Sequence[np.ndarray]) -> list[ClusterSu
     return [ClusterSums(t[:, 0], t[:, 1], t[:, 2:]) for t in np.split(totals, splits[:-1])]
 
 
-def refine(points: Points, starts: Sequence[np.ndarray], rounds: int) -> list[np.ndarray]:
+def refine(points: Points, starts: Sequence[np.ndarray], iterations: int) -> list[np.ndarray]:
     """Run Lloyd's algorithm from each start. A model whose centres stop moving is finished."""
     models = list(starts)
     moving = [index for index, centres in enumerate(models) if len(centres)]
-    for _ in range(rounds):
+    for _ in range(iterations):
         if not moving:
             break
         before = {index: models[index] for index in moving}
@@ -88,7 +88,7 @@ def refine(points: Points, starts: Sequence[np.ndarray], rounds: int) -> list[np
 def fit(points: Points, clustering: Clustering = Clustering()) -> np.ndarray:
     """Centres from a seeded k-means|| start. There are fewer if few points are distinct."""
     if min(clustering.clusters, points.rows) < 2 or points.width == 0:
-        return refine(points, [points.first(1)], rounds=1)[0]
+        return refine(points, [points.first(1)], iterations=1)[0]
     estimator = KMeans(k=clustering.clusters, maxIter=clustering.iterations, seed=clustering.seed)
     vectors = points.frame.select(array_to_vector("features").alias("features"))
     return np.array(estimator.fit(vectors).clusterCenters())
@@ -100,7 +100,7 @@ def fit_from_first(points: Points, clustering: Clustering = Clustering()) -> np.
 
 
 def spread_out_start(points: Points, k: int, seed: int, given: Sequence = ()) -> np.ndarray:
-    """Add to the ``given`` centres until there are ``k``, by greedy k-means++ on a fixed-size sample.
+    """Add to the ``given`` centres until there are ``k``, by greedy k-means++ on a small sample.
 
     Every prefix of the result is a start for a smaller ``k``.
     """
@@ -120,7 +120,7 @@ def spread_out_start(points: Points, k: int, seed: int, given: Sequence = ()) ->
 
 
 def error_curve(points: Points, most: int, clustering: Clustering = Clustering()) -> DataFrame:
-    """``(k, wssse, centres)`` for k from 1 to ``most``; all models share each pass over the data."""
+    """``(k, wssse, centres)`` for k from 1 to ``most``; the models share each pass of the data."""
     curve = []
     if points.rows:
         start = spread_out_start(points, most, clustering.seed)
@@ -140,7 +140,7 @@ def squared_distances(centres: np.ndarray) -> str:
 
 
 def assign(features: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre's ``cluster_id`` and its rounded ``sq_distance``; lower ids win ties."""
+    """Add the nearest centre's ``cluster_id`` and rounded ``sq_distance``; lower ids win ties."""
     choices = (
         f"transform({squared_distances(centres)}, "
         f"(d, i) -> struct(round(d, {TIE_DECIMALS}) as sq_distance, bigint(i) as cluster_id))"

@@ -108,7 +108,9 @@ def _compare_in_cells(
     """Each visitor's best residents in each cell. A crowded cell is cut into a grid of blocks."""
     visitors = visitors.selectExpr("customer_id", "features", "explode(cells) as cell")
     residents = residents.selectExpr("customer_id", "features", "cells[0] as cell")
-    crowd = visitors.selectExpr("cell", "true visiting").union(residents.selectExpr("cell", "false"))
+    crowd = visitors.selectExpr("cell", "true as visiting").union(
+        residents.selectExpr("cell", "false")
+    )
     grids = aggregate(
         crowd,
         ["cell"],

@@ -57,11 +57,12 @@ class Shelves:
         )
         sold_out = spending.where(_sold_out(depth)).select(*_SHELF)
         owned = lookup(purchases, sold_out, _SHELF, "left_semi")
-        slots = _first_free_slots(owned, depth)
+        slots = measured(_first_free_slots(owned, depth))
         place = ["subclass_id", "slot"]
-        found = lookup(slots, products.select(*place, "product_id"), place)
+        ids = shrink(products.select(*place, "product_id"), slots.frame.selectExpr(*place))
+        found = lookup(slots.frame, ids, place)
         behind = aggregate(found, _SHELF, "sort_array(collect_list(product_id)) as behind")
-        return cls(depth, products.reduced_to(fronts), measured(behind))
+        return cls(depth, products.reduced_to(fronts), slots.reduced_to(behind))
 
     def unbought(self, rows: DataFrame) -> DataFrame:
         """Add the array ``products`` to rows ``(customer_id, subclass_id, front_bought, ...)``.

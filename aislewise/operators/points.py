@@ -37,12 +37,15 @@ class Points:
 
     def first(self, n: int) -> np.ndarray:
         """The vectors of the ``n`` customers with the smallest ids, in id order."""
-        return self._head(n, "customer_id")[1]
+        return self._fetch(self.frame.orderBy("customer_id").limit(n))[1]
 
     def sample(self, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and vectors of ``n`` random customers, the same however the table is partitioned."""
-        return self._head(n, f"xxhash64({int(seed)}L, customer_id)")
-
-    def _head(self, n: int, order: str) -> tuple[np.ndarray, np.ndarray]:
-        head = self.frame.orderBy(F.expr(order)).limit(n).toArrow()
-        return head["customer_id"].to_numpy(), to_matrix(head["features"], self.width)
+        lot = f"pmod(xxhash64({int(seed)}L, customer_id), {max(self.rows, 1)})"
+        # Without the generous first cut, every task would send its own best n.
+        drawn = self.frame.where(f"{lot} < {2 * n + 100}")
+        return self._fetch(drawn.orderBy(F.expr(lot), "customer_id").limit(n))
+
+    def _fetch(self, few: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        table = few.select("customer_id", "features").toArrow()
+        return table["customer_id"].to_numpy(), to_matrix(table["features"], self.width)

@@ -77,7 +77,8 @@ def normalization_factors(spending: DataFrame, count_buyers: bool = False) -> Da
     ``factor`` is one over the mean share, taken over all active customers, buyers or not. Each of
     them has shares that sum to 1, so the total at either level is their number.
     """
-    shares = _with_total(spending).selectExpr("*", stack_levels(CATEGORY_LEVELS, "_id", "category_id"))
+    categories = stack_levels(CATEGORY_LEVELS, "_id", "category_id")
+    shares = _with_total(spending).selectExpr("*", categories)
     totals = aggregate(
         shares,
         ["level", "category_id"],

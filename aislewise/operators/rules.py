@@ -15,7 +15,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.sql import aggregate, double, one_of, per_level
+from aislewise.functions.sql import aggregate, double, longs, one_of, per_level
 from aislewise.operators.taxonomy import Taxonomy, dictionaries
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, local_frame, measured
@@ -90,7 +90,7 @@ def rules_from_counts(
     totals = counts.where("low is null").select(*group, "basket_count as baskets")
     pairs = lookup(counts.frame.where("low < high"), totals, group)
     rules = pairs.where(f"basket_count >= {_least(thresholds, 'support')} * baskets").selectExpr(
-        *group, "stack(2, low, high, high, low) as (antecedent, consequent)", "basket_count", "baskets"
+        "*", "stack(2, low, high, high, low) as (antecedent, consequent)"
     )
     for side in ("antecedent", "consequent"):
         singles = counts.where("low = high").select(*group, f"low {side}", f"basket_count {side}s")
@@ -121,7 +121,7 @@ def local_rules(counts: Sized, thresholds: LevelThresholds, group: str) -> DataF
     Baskets whose group is null count only towards the whole.
     """
     overall = measured(aggregate(counts.frame, PAIR_KEY, "sum(basket_count) as basket_count"))
-    shared = measured(rules_from_counts(overall, thresholds).selectExpr(*RULE_KEY, "true as shared"))
+    shared = measured(rules_from_counts(overall, thresholds)).select(*RULE_KEY, "true as shared")
     compared = lookup(rules_from_counts(counts, thresholds, [group]), shared, RULE_KEY, "left")
     return compared.selectExpr("* except (shared)", "shared is null as is_local")
 
@@ -162,10 +162,12 @@ def threshold_sweep(
 ) -> DataFrame:
     """How many of ``rules``, mined at the loosest setting, survive each setting of a grid."""
     setting = ["level", "support_permille", "confidence_percent"]
-    passed = rules.withColumn("support_permille", F.explode(F.lit(list(support_permilles))))
-    passed = passed.where("basket_count >= support_permille / 1000 * baskets")
-    passed = passed.withColumn("confidence_percent", F.explode(F.lit(list(confidence_percents))))
-    passed = passed.where("confidence >= confidence_percent / 100")
+    passed = (
+        rules.selectExpr("*", f"explode({longs(support_permilles)}) as support_permille")
+        .where("basket_count >= support_permille / 1000 * baskets")
+        .selectExpr("*", f"explode({longs(confidence_percents)}) as confidence_percent")
+        .where("confidence >= confidence_percent / 100")
+    )
     grid = local_frame(
         rules.sparkSession,
         list(product(levels, support_permilles, confidence_percents)),

@@ -15,8 +15,7 @@ from aislewise.operators import kmeans
 from aislewise.operators.matching import rank_lists
 from aislewise.operators.points import densify
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import Sized, measured
-from aislewise.settings import UNKNOWN
+from aislewise.scaling.sized import Sized
 
 
 def class_features(class_profiles: DataFrame, class_count: int, cap: float) -> DataFrame:
@@ -83,7 +82,7 @@ def favourites(members: Sized, purchases: DataFrame, n: int) -> DataFrame:
     Columns: cluster_id, product_id, rank, buyer_count, buyer_share, subclass_id, class_id.
     """
     product = ["product_id", "subclass_id", "class_id"]
-    known = purchases.where(f"product_id != {UNKNOWN}").select("customer_id", *product)
+    known = purchases.select("customer_id", *product)
     placed = lookup(known.distinct(), members, ["customer_id"], keys_like=known)
     buyers = aggregate(placed, ["cluster_id", *product], "count(*) as buyer_count")
     best = top_n(buyers, ["cluster_id"], [buyers.buyer_count.desc(), "product_id"], n)
@@ -102,7 +101,7 @@ def favourites(members: Sized, purchases: DataFrame, n: int) -> DataFrame:
 def recommend_favourites(
     scores: DataFrame, members: Sized, popular: Sized, purchases: DataFrame
 ) -> DataFrame:
-    """Per customer and class, the best-scoring unbought product among their segment's favourites."""
+    """Per customer and class, the best unbought product among their segment's favourites."""
     owned = lookup(purchases, popular.select("product_id"), ["product_id"], "left_semi")
     shoppers = aggregate(
         members.frame.unionByName(owned.select("customer_id", "product_id"), True),

@@ -63,7 +63,7 @@ def profile_movement(before: DataFrame, after: DataFrame) -> DataFrame:
         after.selectExpr(*entry, "item_count as n_after", "normalized as y"),
         allowMissingColumns=True,
     )
-    paired = aggregate(both, entry, *(f"sum({c}) as {c}" for c in ("n_before", "n_after", "x", "y")))
+    paired = aggregate(both, entry, *(f"sum({c}) as {c}" for c in both.columns if c not in entry))
     return aggregate(
         paired,
         ["customer_id"],

@@ -10,14 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aislewise.functions.sql import aggregate, double, stack_levels
+from aislewise.functions.sql import aggregate, double, longs, stack_levels
 from aislewise.settings import CATEGORY_LEVELS, UNKNOWN
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _HLL_PRECISION = 14
 # Counters kept per name that could be reported; the count error is below 0.35 x the least share.
 _COUNTERS_PER_RESULT = 10
-_SKETCH_GROUPS = 256
+# Tasks' sketches are merged in groups first, so that no one task receives all of them.
+_SKETCH_GROUP = "spark_partition_id() % 256 as sketch_group"
 _SAMPLE_RESOLUTION = 1 << 40
 
 
@@ -28,8 +29,8 @@ def category_reach(items: DataFrame) -> DataFrame:
     """
     counted = ("customer", "product")
     sketches = aggregate(
-        items.where(f"product_id != {UNKNOWN}"),
-        ["subclass_id", "class_id"],
+        items.where(f"product_id != {UNKNOWN}").selectExpr("*", _SKETCH_GROUP),
+        ["sketch_group", "subclass_id", "class_id"],
         *(f"hll_sketch_agg({name}_id, {_HLL_PRECISION}) as {name}s" for name in counted),
     )
     return aggregate(
@@ -54,21 +55,30 @@ def quantiles(
         "count(*) as value_count",
         f"percentile_approx({value}, array({fractions}), {math.ceil(1 / rank_error)}) as found",
     )
-    listed = ", ".join(f"{int(permille)}L" for permille in permilles)
     return summaries.selectExpr("*", f"posexplode(found) as (place, {value})").selectExpr(
-        *by, f"array({listed})[place] as permille", "value_count", value
+        *by, f"{longs(permilles)}[place] as permille", "value_count", value
     )
 
 
+def histogram_quantiles(frame: DataFrame, value: str, permilles: Sequence[int]) -> DataFrame:
+    """``(permille, <value>)`` for a column with few distinct values, such as a basket size.
+
+    Its histogram is smaller than a quantile sketch, merges across many tasks, and has no error.
+    """
+    steps = aggregate(frame, [value], "count(*) as n").selectExpr(
+        value, f"sum(n) over (order by {value}) as up_to", "sum(n) over () as total"
+    )
+    asked = steps.selectExpr("*", f"explode({longs(permilles)}) as permille")
+    reached = asked.where("up_to * 1000 >= permille * total")
+    return aggregate(reached, ["permille"], f"min({value}) as {value}").orderBy("permille")
+
+
 def frequent_names(items: DataFrame, least_share: float) -> DataFrame:
-    """``(name, item_estimate)`` for the product names estimated to reach ``least_share`` of items."""
+    """``(name, item_estimate)`` for the names estimated to reach ``least_share`` of all items."""
     most = math.ceil(1 / least_share)
     counters = most * _COUNTERS_PER_RESULT
-    named = items.where("product is not null")
-    # Sketching in groups keeps any one task from receiving a sketch from every other. The groups'
-    # errors add up to no more than that of a single sketch.
     sketches = aggregate(
-        named.selectExpr("product", f"spark_partition_id() % {_SKETCH_GROUPS} as sketch_group"),
+        items.where("product is not null").selectExpr("product", _SKETCH_GROUP),
         ["sketch_group"],
         f"approx_top_k(product, {counters}, {counters}) as tracked",
         "count(*) as items",

@@ -103,10 +103,12 @@ def node_changes(nodes: DataFrame, edits: DataFrame) -> DataFrame:
 
     ``edits`` are catalog entries whose ``line_no`` is the order in which they were made. New names
     take the next free ids. An edit no newer than the one a node reflects changes nothing, so edits
-    may be repeated or arrive out of order.
+    may be repeated or arrive out of order. ``nodes`` may hold several versions of a node; it is
+    scanned, but not shuffled while the edits are few.
     """
     edited = _name_histories(edits)
-    known = lookup(nodes.drop("parent"), edited.select(*NODE_KEY), NODE_KEY, "left_semi")
+    versions = lookup(nodes, edited.select(*NODE_KEY), NODE_KEY, "left_semi")
+    known = aggregate(versions, NODE_KEY, *NODE_MERGE).drop("parent")
     matched = measured(edited.frame.join(known, list(NODE_KEY), "left"))
 
     altered = matched.frame.where("node_id is not null and (edit_no < last_line) is not false")
@@ -157,7 +159,7 @@ def child_lists(taxonomy: Taxonomy) -> DataFrame:
 
 
 def product_moves(before: Taxonomy, after: Taxonomy) -> DataFrame:
-    """The products of ``after`` with a ``status``: 'new', 'moved' to other categories, or 'same'."""
+    """The products of ``after`` with a ``status``: 'new', 'moved' to other categories or 'same'."""
     old = before.products.frame.selectExpr("product_id", "(subclass_id, class_id) as old_place")
     return after.products.frame.join(old, "product_id", "left").selectExpr(
         *PRODUCT_COLUMNS,

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from aislewise.operators.affinity import subclass_vectors
 from aislewise.operators.baskets import (
-    category_sets,
     level_sets,
     match_products,
+    member_sets,
     named_items,
     pack_items,
-    packed_category_sets,
+    packed_member_sets,
     unpack_items,
 )
 from aislewise.operators.rules import (
@@ -24,14 +24,15 @@ from aislewise.operators.rules import (
     without_rare_members,
 )
 from aislewise.operators.taxonomy import Taxonomy
+from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, measured
-from aislewise.settings import UNKNOWN, Mining, Weights
+from aislewise.settings import PRODUCT, UNKNOWN, Mining, Weights
 from aislewise.sources.tables import as_baskets
 from aislewise.storage.scratch import materialize
 
-# Up to this many categories the whole co-occurrence matrix is small, and an extra pass to find the
-# rare ones costs more than it saves.
-_FEW_CATEGORIES = 256
+# Up to this many different members the whole co-occurrence matrix is small, and an extra pass to
+# find the rare ones costs more than it saves.
+_FEW_MEMBERS = 256
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Sales:
     """Two views of the same sales, both with the baskets' own columns such as ``customer_id``.
 
     ``items`` has a row per item, with product_id, slot, subclass_id and class_id.
-    ``baskets`` has a row per basket, empty ones included, with subclass_ids and class_ids.
+    ``baskets`` has a row per basket, empty ones included, with its sets of ids.
     """
 
     taxonomy: Taxonomy
@@ -74,19 +75,23 @@ class Sales:
         names_like = None if baskets_like is None else named_items(baskets_like)
         items = match_products(named_items(sized, keep_empty=True), taxonomy, names_like)
         if not store:
-            return cls(taxonomy, items.where("pos is not null"), category_sets(items))
+            return cls(taxonomy, items.where("pos is not null"), member_sets(items))
         packed = materialize(pack_items(items))
-        return cls(taxonomy, unpack_items(packed), packed_category_sets(packed))
+        return cls(taxonomy, unpack_items(packed), packed_member_sets(packed))
 
     @classmethod
-    def from_items(cls, items: DataFrame, taxonomy: Taxonomy) -> Sales:
-        """Match and store rows ``(basket_id, product, ...)``; a basket may have any number."""
-        matched = materialize(match_products(items, taxonomy).drop("product"))
-        return cls(taxonomy, matched, category_sets(matched))
+    def from_items(cls, items: DataFrame, buyers: Sized, taxonomy: Taxonomy) -> Sales:
+        """Match and store rows ``(basket_id, product)``, of which a basket may have any number.
+
+        ``buyers`` has the ``customer_id`` of each ``basket_id``, where it is known.
+        """
+        matched = match_products(items, taxonomy).drop("product")
+        matched = materialize(lookup(matched, buyers, ["basket_id"], "left", keys_like=items))
+        return cls(taxonomy, matched, member_sets(matched))
 
     def where(self, condition: str) -> Sales:
         """The sales of the baskets that meet a condition on their own columns."""
-        return replace(self, items=self.items.where(condition), baskets=self.baskets.where(condition))
+        return Sales(self.taxonomy, self.items.where(condition), self.baskets.where(condition))
 
     def purchases(self) -> DataFrame:
         """The items that are a known product bought by a known customer."""
@@ -95,7 +100,8 @@ class Sales:
     def pair_counts(self, thresholds: LevelThresholds, by: Sequence[str] = ()) -> Sized:
         """Co-occurrence counts that are enough for rules at ``thresholds``, at their levels."""
         sets = level_sets(self.baskets, list(thresholds), by)
-        if self.taxonomy.subclasses.rows > _FEW_CATEGORIES:
+        members = self.taxonomy.products if PRODUCT in thresholds else self.taxonomy.subclasses
+        if members.rows > _FEW_MEMBERS:
             sets = without_rare_members(materialize(sets), thresholds, by)
         return measured(count_pairs(sets, by))
 
@@ -103,6 +109,8 @@ class Sales:
         """The class and subclass rules with one antecedent."""
         return rules_from_counts(self.pair_counts(mining.by_level()), mining.by_level())
 
-    def subclass_vectors(self, mining: Mining = Mining(), weights: Weights = Weights()) -> DataFrame:
+    def subclass_vectors(
+        self, mining: Mining = Mining(), weights: Weights = Weights()
+    ) -> DataFrame:
         """``(subclass_id, dim_id, tier, weight)``, from the rules of these sales."""
         return subclass_vectors(self.taxonomy, self.pair_rules(mining), weights)

@@ -27,7 +27,8 @@ def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five baskets of the transactions file."""
     head = Inputs(spark, data_dir).table("basket_lines").orderBy("line_id").limit(PREVIEW_ROWS)
-    return parse_baskets(number_rows(head, ["line_id"], "line_no", at_most=PREVIEW_ROWS)).selectExpr(
+    lines = number_rows(head, ["line_id"], "line_no", at_most=PREVIEW_ROWS)
+    return parse_baskets(lines).selectExpr(
         "basket_id", "bigint(size(names)) as basket_size", "array_join(names, ', ') as preview"
     )
 

@@ -19,7 +19,6 @@ from aislewise.sources.tables import as_baskets
 SEED = 1
 NEIGHBOURS = 5
 SIZE_PERMILLES = (500, 900, 990, 999)
-SIZE_RANK_ERROR = 0.0001
 SPENDING_PERMILLES = (500, 900, 990)
 SPENDING_RANK_ERROR = 0.001
 BEST_SELLER_SHARE = 0.0015
@@ -37,12 +36,11 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of the basket sizes in the transactions file."""
     sizes = line_sizes(Inputs(spark, data_dir).table("basket_lines"))
-    found = sketches.quantiles(sizes, "basket_size", SIZE_PERMILLES, SIZE_RANK_ERROR)
-    return found.drop("value_count")
+    return sketches.histogram_quantiles(sizes, "basket_size", SIZE_PERMILLES)
 
 
 def approx_profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of normalized spending among each class's buyers, to judge the feature cap."""
+    """The spread of normalized spending among each class's buyers, to choose a feature cap."""
     profiles = Customers.of(Inputs(spark, data_dir).sales()).profiles([CLASS])
     known = profiles.withColumnRenamed("category_id", "class_id").where(f"class_id != {UNKNOWN}")
     found = sketches.quantiles(
@@ -60,7 +58,8 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the class and subclass rules, from a uniform sample of whole receipts."""
     inputs = Inputs(spark, data_dir)
-    sample = sketches.sample_by_key(inputs.table("receipts"), "receipt_id", RULE_SAMPLE_BASKETS, SEED)
+    receipts = inputs.table("receipts")
+    sample = sketches.sample_by_key(receipts, "receipt_id", RULE_SAMPLE_BASKETS, SEED)
     rules = Sales.from_receipts(sample, inputs.taxonomy).pair_rules()
     return rules.selectExpr(
         *RULE_KEY,

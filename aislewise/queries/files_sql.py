@@ -3,7 +3,8 @@
 from aislewise.queries.inputs_sql import FROM_FILES
 
 _SERVED = f"""{FROM_FILES},
-served AS (SELECT min(customer_id) AS customer_id, min(customer_id) != 0 AS is_fallback FROM active)"""
+served AS (
+    SELECT min(customer_id) AS customer_id, min(customer_id) != 0 AS is_fallback FROM active)"""
 
 RECOMMEND_FROM_FILES = f"{_SERVED} SELECT * FROM served JOIN recommendations USING (customer_id)"
 
@@ -26,5 +27,6 @@ SELECT basket_id, len(names) AS basket_size, coalesce(array_to_string(names, ','
 FROM baskets"""
 
 READ_CATALOG = f"""{FROM_FILES}
-SELECT line_no, product, array_to_string(path, '/') AS path, len(path) AS depth, class_name, subclass
+SELECT line_no, product, array_to_string(path, '/') AS path, len(path) AS depth, class_name,
+       subclass
 FROM entries"""

@@ -149,7 +149,8 @@ terms AS (
 scores AS (SELECT customer_id, subclass_id, sum(term) AS similarity FROM terms GROUP BY ALL),
 candidates AS (
     SELECT customer_id, products.*, similarity
-    FROM scores JOIN products USING (subclass_id) ANTI JOIN history USING (customer_id, product_id)),
+    FROM scores JOIN products USING (subclass_id)
+    ANTI JOIN history USING (customer_id, product_id)),
 recommendations AS (
     SELECT customer_id,
            row_number() OVER (PARTITION BY customer_id ORDER BY {BEST_FIRST}, product_id) AS rank,

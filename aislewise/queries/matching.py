@@ -14,9 +14,10 @@ from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.recommender import Recommender
 from aislewise.plans.sales import Sales
 from aislewise.queries.inputs import Inputs
+from aislewise.scaling.sized import measured
 from aislewise.scaling.threads import concurrently
 from aislewise.settings import Caps, Mining, Thresholds
-from aislewise.sources.orders import order_items, part_entries
+from aislewise.sources.orders import order_buyers, order_items, part_entries
 from aislewise.storage.scratch import new_folder
 
 BEST_PRODUCTS = 5
@@ -24,6 +25,7 @@ AUDIENCE_SIZE = 100
 WIDER_CAPS = Caps(per_subclass=1, per_class=2)
 BACKTEST_SPLIT_DAY = "2025-06-01"
 BACKTEST_CUTOFFS = (1, 3, 5, 10)
+SCORE_BANDS = 10
 # Warehouse orders spread evenly over many subclasses of few classes, unlike grocery baskets.
 ORDER_MINING = Mining(classes=Thresholds(0.04, 0.40), subclasses=Thresholds(0.004, 0.07))
 
@@ -65,12 +67,13 @@ def recommendation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_from_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole recommender on warehouse tables, with orders as baskets and parts as products."""
     inputs = Inputs(spark, data_dir)
-    taxonomy, items = concurrently(
+    taxonomy, buyers = concurrently(
         spark,
         lambda: Taxonomy.from_entries(part_entries(inputs.table("part"))),
-        lambda: order_items(inputs.table("lineitem"), inputs.table("orders")),
+        lambda: measured(order_buyers(inputs.table("orders"))),
     )
-    recommender = Recommender.train(Sales.from_items(items, taxonomy), ORDER_MINING)
+    sales = Sales.from_items(order_items(inputs.table("lineitem")), buyers, taxonomy)
+    recommender = Recommender.train(sales, ORDER_MINING)
     return recommender.recommend_with_names().selectExpr(
         "customer_id", "rank", "bigint(product) product_id", "subclass", "class_name", "similarity"
     )
@@ -89,6 +92,19 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest(recommender.recommend(), served, later.items, BACKTEST_CUTOFFS)
 
 
+def recommendation_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest by tenths of similarity: do higher scores sell, and where is a fair cut-off?"""
+    earlier, later = Inputs(spark, data_dir).sales_around(BACKTEST_SPLIT_DAY, store=True)
+    recommendations = Recommender.train(earlier).recommend()
+    return evaluation.precision_by_score(recommendations, later.items, SCORE_BANDS)
+
+
+def recommendation_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class, how many recommendations would bring a customer to a new subclass or class."""
+    recommender = Inputs(spark, data_dir).recommender()
+    return evaluation.novelty(recommender.recommend(), recommender.customers.spending.frame)
+
+
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, how many customers are offered it and how many already buy it."""
     recommender = Inputs(spark, data_dir).recommender()

@@ -68,14 +68,16 @@ SELECT customer_id, product_id, similarity,
        sum(if(tier = 'indirect', term, 0)) AS indirect_part
 FROM recommendations JOIN terms USING (customer_id, subclass_id) GROUP BY ALL"""
 
-RECOMMENDATION_BACKTEST = f"""{from_receipts("bought_at < '2025-06-01'")},
+_OUTCOMES = f"""{from_receipts("bought_at < '2025-06-01'")},
 later AS ({from_receipts("bought_at >= '2025-06-01'")}
     SELECT DISTINCT customer_id, product_id FROM items),
 evaluated AS (FROM active SEMI JOIN later USING (customer_id)),
 outcomes AS (
-    SELECT customer_id, rank, later.product_id IS NOT NULL AS hit
+    SELECT customer_id, rank, similarity, later.product_id IS NOT NULL AS hit
     FROM recommendations SEMI JOIN evaluated USING (customer_id)
-    LEFT JOIN later USING (customer_id, product_id))
+    LEFT JOIN later USING (customer_id, product_id))"""
+
+RECOMMENDATION_BACKTEST = f"""{_OUTCOMES}
 SELECT * EXCLUDE (reached), hits / nullif(recommended, 0) AS precision_at_k,
        reached / nullif(customer_count, 0) AS hit_rate
 FROM (SELECT k::BIGINT AS k, (SELECT count(*) FROM evaluated) AS customer_count,
@@ -83,6 +85,22 @@ FROM (SELECT k::BIGINT AS k, (SELECT count(*) FROM evaluated) AS customer_count,
              count(DISTINCT customer_id) FILTER (hit) AS reached
       FROM (VALUES (1), (3), (5), (10)) cutoffs(k) LEFT JOIN outcomes ON rank <= k GROUP BY k)"""
 
+RECOMMENDATION_CALIBRATION = f"""{_OUTCOMES}
+SELECT least(floor(round(similarity * 10, 9)), 9) / 10 AS least_similarity,
+       count(*) AS recommended, count(*) FILTER (hit) AS hits, hits / recommended AS precision,
+       sum(hits) OVER upwards / sum(recommended) OVER upwards AS precision_from_here
+FROM outcomes GROUP BY least_similarity WINDOW upwards AS (ORDER BY least_similarity DESC)"""
+
+RECOMMENDATION_NOVELTY = f"""{FROM_RECEIPTS}
+SELECT class_id,
+       CASE WHEN subclass_id IN (SELECT subclass_id FROM items WHERE customer_id = r.customer_id)
+                THEN 'new_product'
+            WHEN class_id IN (SELECT class_id FROM items WHERE customer_id = r.customer_id)
+                THEN 'new_subclass'
+            ELSE 'new_class' END AS novelty,
+       count(*) AS recommendation_count, avg(similarity) AS mean_similarity
+FROM recommendations r GROUP BY class_id, novelty"""
+
 RECOMMENDATION_EXPOSURE = f"""{FROM_RECEIPTS}
 SELECT product_id, count(rank) AS offered_count, count(*) FILTER (rank = 1) AS first_count,
        coalesce(buyers, 0) AS buyer_count, avg(similarity) AS mean_similarity

@@ -16,7 +16,8 @@ FROM shares GROUP BY ALL"""
 ACTIVE_CUSTOMERS = """
 SELECT count(*) AS customer_count,
        coalesce(array_to_string(list(customer_id ORDER BY customer_id)[:5], ','), '') AS sample_ids
-FROM (SELECT DISTINCT customer_id FROM receipts WHERE customer_id IS NOT NULL AND len(products) > 0)"""
+FROM (SELECT DISTINCT customer_id FROM receipts WHERE len(products) > 0)
+WHERE customer_id IS NOT NULL"""
 
 NORMALIZATION_FACTORS = f"{FROM_RECEIPTS} SELECT * FROM factors"
 

@@ -7,21 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.functions.sql import comma_list
-from aislewise.operators.baskets import match_products, named_items, product_sets
 from aislewise.operators.itemsets import mine_itemsets, missing_subclasses, rules_from_itemsets
 from aislewise.operators.rules import (
     RULE_COLUMNS,
-    count_pairs,
     local_rules,
     monthly_changes,
     rules_from_counts,
     threshold_sweep,
-    without_rare_members,
 )
 from aislewise.queries.inputs import Inputs
 from aislewise.scaling.sized import measured
 from aislewise.settings import CATEGORY_LEVELS, PRODUCT, SUBCLASS, Mining, Thresholds
-from aislewise.sources.tables import as_baskets
 from aislewise.storage.scratch import materialize
 
 THRESHOLDS = Thresholds()
@@ -68,10 +64,8 @@ def pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bought-together rules between single products."""
-    inputs, thresholds = Inputs(spark, data_dir), {PRODUCT: PRODUCT_THRESHOLDS}
-    items = named_items(as_baskets(inputs.table("receipts")), keep_empty=True)
-    sets = materialize(product_sets(match_products(items, inputs.taxonomy)))
-    counts = measured(count_pairs(without_rare_members(sets, thresholds)))
+    thresholds = {PRODUCT: PRODUCT_THRESHOLDS}
+    counts = Inputs(spark, data_dir).sales().pair_counts(thresholds)
     return rules_from_counts(counts, thresholds).selectExpr(
         "antecedent", "consequent", "basket_count", "confidence", "lift"
     )
@@ -104,4 +98,6 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rules each choice of support and confidence yields, from one count of the pairs."""
     loosest = Thresholds(min(SWEEP_SUPPORT_PERMILLES) / 1000, min(SWEEP_CONFIDENCE_PERCENTS) / 100)
     rules = Inputs(spark, data_dir).sales().pair_rules(Mining.uniform(loosest))
-    return threshold_sweep(rules, CATEGORY_LEVELS, SWEEP_SUPPORT_PERMILLES, SWEEP_CONFIDENCE_PERCENTS)
+    return threshold_sweep(
+        rules, CATEGORY_LEVELS, SWEEP_SUPPORT_PERMILLES, SWEEP_CONFIDENCE_PERCENTS
+    )

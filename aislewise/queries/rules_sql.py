@@ -27,7 +27,8 @@ all_rules AS (
     WHERE confidence >= 30e-2)"""
 
 FREQUENT_ITEMSETS = f"""{_ITEMSETS}
-SELECT level, array_to_string(itemset, ',') AS itemset, len(itemset) AS set_size, basket_count, support
+SELECT level, array_to_string(itemset, ',') AS itemset, len(itemset) AS set_size, basket_count,
+       support
 FROM itemsets"""
 
 ASSOCIATION_RULES = f"""{_ITEMSETS}

@@ -25,7 +25,7 @@ def _repeatable_segments(sales: Sales) -> Segmentation:
 
 
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's normalized spending in every class, capped at 5 and 0 where there is none."""
+    """Every customer's normalized spending in every class, capped at 5; 0 where there is none."""
     inputs = Inputs(spark, data_dir)
     profiles = Customers.of(inputs.sales()).profiles([CLASS])
     width = inputs.taxonomy.classes.frame.count()
@@ -52,7 +52,8 @@ def cluster_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each repeatable segment, and its interest in every class."""
     inputs = Inputs(spark, data_dir)
-    return segments.describe(_repeatable_segments(inputs.sales()).members(), inputs.taxonomy.classes)
+    members = _repeatable_segments(inputs.sales()).members()
+    return segments.describe(members, inputs.taxonomy.classes)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 products that the most members of each repeatable segment have bought."""
     sales = Inputs(spark, data_dir).sales(store=True)
-    popular = segments.favourites(_repeatable_segments(sales).labels(), sales.purchases(), FAVOURITES)
+    members = _repeatable_segments(sales).labels()
+    popular = segments.favourites(members, sales.purchases(), FAVOURITES)
     return popular.drop("subclass_id", "class_id")
 
 
@@ -79,7 +81,7 @@ def recommend_within_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments trained on the receipts before June, with later customers placed by the saved model."""
+    """Segments trained on the receipts before June; the saved model places later customers."""
     earlier, later = Inputs(spark, data_dir).sales_around(TRAINING_END_DAY)
     folder = new_folder(spark)
     trained = publish_segments(earlier, folder, CLUSTERING)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.scaling.limits import shuffle_partitions
-from aislewise.scaling.sized import Sized, local_frame, measured
+from aislewise.scaling.sized import Sized, measured
+from aislewise.storage.scratch import materialize
 
 _KEY_SAMPLE_FRACTION = 0.02
-_MOST_HOT_KEYS = 4096
 
 
 def lookup(
@@ -41,22 +40,24 @@ def lookup(
     # The partition id also spreads identical rows, and a retried task gets the same salt again.
     spread = salted(facts, "spark_partition_id() % coalesce(_ways, 1)")
     copied = salted(dimension.frame, "explode(sequence(0, coalesce(_ways, 1) - 1))")
-    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def shrink(dimension: Sized, keys: DataFrame) -> Sized:
     """Cut a large dimension down to the rows that ``keys`` refers to, hoping to broadcast it."""
     if dimension.fits_broadcast:
         return dimension
-    return measured(dimension.frame.join(keys.distinct(), keys.columns, "left_semi"))
+    return measured(lookup(dimension.frame, measured(keys.distinct()), keys.columns, "left_semi"))
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that would fill over half a partition, and how many ways to split each."""
+    """Hashes of the keys that would fill over half a partition, and how many ways to split each.
+
+    There are fewer of them than twice the number of partitions, so they can always be broadcast.
+    """
     spark = facts.sparkSession
     sample = facts.sample(_KEY_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("_key"))
-    busiest = sample.rollup("_key").count().orderBy(F.desc("count"), "_key")
-    counts = dict(busiest.limit(_MOST_HOT_KEYS + 1).collect())
-    half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(spark))
-    ways = [(key, math.ceil(n / half_partition)) for key, n in counts.items() if n > half_partition]
-    return local_frame(spark, ways, "_key long, _ways int")
+    counts = materialize(sample.groupBy("_key").count())
+    share = counts["count"] / counts.selectExpr("sum(count)").scalar()
+    ways = F.ceil(share * 2 * shuffle_partitions(spark)).alias("_ways")
+    return spark.createDataFrame(counts.select("_key", ways).where("_ways > 1").toArrow())

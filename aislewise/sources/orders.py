@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import measured
-
 
 def part_entries(parts: DataFrame) -> DataFrame:
     """Named parts as catalog entries, in key order.
@@ -22,8 +19,10 @@ def part_entries(parts: DataFrame) -> DataFrame:
     )
 
 
-def order_items(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every order line as one item ``(basket_id, customer_id, product)``, whatever its quantity."""
-    items = order_lines.selectExpr("l_orderkey as basket_id", "string(l_partkey) as product")
-    buyers = measured(orders.selectExpr("o_orderkey as basket_id", "o_custkey as customer_id"))
-    return lookup(items, buyers, ["basket_id"], "left")
+def order_items(order_lines: DataFrame) -> DataFrame:
+    """Every order line as one item ``(basket_id, product)``, whatever its quantity."""
+    return order_lines.selectExpr("l_orderkey as basket_id", "string(l_partkey) as product")
+
+
+def order_buyers(orders: DataFrame) -> DataFrame:
+    return orders.selectExpr("o_orderkey as basket_id", "o_custkey as customer_id")

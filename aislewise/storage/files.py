@@ -21,12 +21,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
-    def last_name(self) -> str | None:
-        """The name that sorts last in this folder, or None if there is none."""
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
         if not self._fs.exists(self._path):
-            return None
-        entries = self._fs.listStatus(self._path)
-        return max((entry.getPath().getName() for entry in entries), default=None)
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:

@@ -83,10 +83,15 @@ class Table:
         """Add the rows of ``frame``, unless ``batch`` has been applied before."""
         self._write(frame, batch, keep_rows=True)
 
+    def unused_folders(self) -> list[str]:
+        """Replaced and abandoned data, which may be removed while no job is using the table."""
+        parts = {f"data/{name}" for name in (self._root / "data").names()}
+        return [f"{self._root}/{part}" for part in sorted(parts - set(self._current().parts))]
+
     def _current(self) -> _Manifest:
         versions = self._root / "_versions"
-        name = versions.last_name()
-        return _Manifest(**json.loads((versions / name).read_text())) if name else _Manifest()
+        names = versions.names()
+        return _Manifest(**json.loads((versions / names[-1]).read_text())) if names else _Manifest()
 
     def _write(self, frame: DataFrame, batch: Batch | None, keep_rows: bool) -> None:
         current = self._current()
@@ -143,15 +148,19 @@ class KeyedTable(Table):
         self._max_parts = max_parts
 
     def read(self) -> DataFrame:
-        rows = super().read()
+        rows = self.unmerged()
         return self._fold(rows) if len(self._current().parts) > 1 else rows
 
+    def unmerged(self) -> DataFrame:
+        """The stored rows as they are, with possibly several per key. This needs no shuffle."""
+        return super().read()
+
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge in ``changes``, one row per key, unless ``batch`` has been applied before."""
         if len(self._current().parts) < self._max_parts:
             self.append(changes, batch)
         else:
-            self.replace(self._fold(super().read().unionByName(changes)), batch)
+            self.replace(self._fold(self.unmerged().unionByName(changes)), batch)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return aggregate(rows, self._keys, *self._merge).select(*rows.columns)

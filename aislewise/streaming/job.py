@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.storage.scratch import materialize, scratch_scope
@@ -47,11 +49,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         if self.identity:
-            stream = stream.dropDuplicates([self.identity])
+            stream = _without_repeats(stream, self.identity)
         writer = stream.writeStream.foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        with _state_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -66,9 +68,26 @@ class StreamJob(ABC):
             self.apply(stored, Batch("stream", number))
 
 
+def _without_repeats(stream: DataFrame, identity: str) -> DataFrame:
+    """Each row once, however late it comes again.
+
+    Unlike a batch aggregation, the stateful operator does not combine before its shuffle. Each task
+    therefore thins out its own copies first, or a row sent over and over would swamp one partition.
+    """
+
+    @F.pandas_udf("boolean")
+    def is_first_in_sight(ids: pd.Series) -> pd.Series:
+        return ~ids.duplicated()
+
+    return stream.where(is_first_in_sight.asNondeterministic()(identity)).dropDuplicates([identity])
+
+
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query keeps those that it starts with."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in state settings that the session leaves unset. A query keeps those it starts with."""
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, defaults[key])

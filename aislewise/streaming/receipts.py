@@ -140,7 +140,8 @@ class DemandStream(ReceiptJob):
         self.daily_demand = KeyedTable(spark, f"{folder}/daily_demand", self._KEY, merge)
 
     def add(self, sales: Sales, batch: Batch) -> None:
-        self.daily_demand.upsert(demand(sales.items.where("bought_on is not null"), self._KEY), batch)
+        dated = sales.items.where("bought_on is not null")
+        self.daily_demand.upsert(demand(dated, self._KEY), batch)
 
 
 class RuleStream(ReceiptJob):

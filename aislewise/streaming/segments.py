@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,8 @@ class SegmentTotals:
         """Update the shoppers' shares, and take them out of the segments they were in."""
         new, old = _shares("counts"), f"nvl({_shares('before.counts')}, array())"
         entries = shoppers.selectExpr(
-            "before.*", f"posexplode(zip_with({new}, {old}, (a, b) -> a - nvl(b, 0))) (place, change)"
+            "before.*",
+            f"posexplode(zip_with({new}, {old}, (a, b) -> a - nvl(b, 0))) as (place, change)",
         )
         changes = aggregate(
             entries, ["cluster_id", "place"], "sum(change)", "sum(get(features, place))", "count(*)"
@@ -68,7 +69,7 @@ class SegmentTotals:
         return SegmentTotals(shares, sizes, sums, poles=self.centres())
 
     def after_arrival_of(self, shoppers: Points, clustering: Clustering) -> SegmentTotals:
-        """Let the shoppers settle into the segments over a few rounds, while all others stay put."""
+        """Let the shoppers settle into the segments in a few steps, while all others stay put."""
         poles = self.poles
         if len(poles) < clustering.clusters:
             poles = kmeans.spread_out_start(shoppers, clustering.clusters, clustering.seed, poles)
@@ -76,7 +77,9 @@ class SegmentTotals:
         sizes, sums = np.pad(self.sizes, added), np.pad(self.sums, (added, (0, 0)))
         for _ in range(clustering.iterations):
             [joined] = kmeans.cluster_sums(shoppers, [poles])
-            settled = SegmentTotals(self.shares, sizes + joined.counts, sums + joined.vectors, poles)
+            settled = replace(
+                self, sizes=sizes + joined.counts, sums=sums + joined.vectors, poles=poles
+            )
             poles = settled.centres()
         return settled
 
@@ -123,23 +126,25 @@ class SegmentStream(ReceiptJob):
         return SegmentTotals(*map(np.array, self._totals.read().first()))
 
     def assignments(self) -> DataFrame:
-        """``(customer_id, cluster_id, sq_distance)`` for everyone, by today's factors and centres."""
+        """Everyone's ``(customer_id, cluster_id, sq_distance)`` by today's factors and centres."""
         totals = self.totals()
-        everyone = self._with_features(self.members.read().select("customer_id", "visit.counts"), totals)
+        counts = self.members.read().select("customer_id", "visit.counts")
+        everyone = self._with_features(counts, totals)
         placed = kmeans.assign(everyone, totals.centres())
         return placed.select("customer_id", "cluster_id", "sq_distance")
 
     def _shoppers(self, sales: Sales) -> Sized:
-        """``(customer_id, counts, before)``: all-time class counts, and the previous visit if any."""
+        """``(customer_id, counts, before)``: all-time class counts, and any previous visit."""
         items = sales.items.where("customer_id is not null")
         bought = aggregate(items, ["customer_id", "class_id"], "double(count(*)) as n")
         place = f"if(class_id = {UNKNOWN}, {self.width}, class_id)"
         bought = measured(densify(bought, place, "n", self.width + 1))
         if self.members.exists():
-            visits = bought.frame.join(of_customers(self.members.read(), bought), "customer_id", "left")
+            returning = of_customers(self.members.read(), bought)
+            visits = bought.frame.join(returning, "customer_id", "left")
         else:
             visits = bought.frame.selectExpr("*", f"cast(null as {_VISIT}) as visit")
-        counts = "nvl(zip_with(features, visit.counts, (new, old) -> new + old), features) as counts"
+        counts = "nvl(zip_with(features, visit.counts, (a, b) -> a + b), features) as counts"
         return measured(visits.selectExpr("customer_id", counts, "visit as before"))
 
     def _with_features(self, customers: DataFrame, totals: SegmentTotals) -> DataFrame:

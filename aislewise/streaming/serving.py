@@ -61,7 +61,8 @@ class RequestStream(StreamJob):
         self.answers = Table(spark, f"{folder}/answers")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        requests = measured(resolve_customers(rows.select("request_id", "customer_id"), self.active))
+        asked = rows.select("request_id", "customer_id")
+        requests = measured(resolve_customers(asked, self.active))
         # The published table is scanned for the lists in demand, but never shuffled. The requests
         # stay on the streamed side of the second join, so a much-requested customer is spread out.
         wanted = lookup(self.lists, requests.distinct("customer_id"), ["customer_id"], "left_semi")

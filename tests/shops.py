@@ -178,7 +178,9 @@ def empty_shop() -> Tables:
 def uncatalogued_shop() -> Tables:
     """Two customers' sales, but not one catalog line that can be used."""
     return {
-        "receipts": [(n, n % 2, 1, datetime(2025, 3 + n, 1), NEW_YEAR, ["x", "y"]) for n in range(4)],
+        "receipts": [
+            (n, n % 2, 1, datetime(2025, 3 + n, 1), NEW_YEAR, ["x", "y"]) for n in range(4)
+        ],
         "catalog_lines": [(1, "broken")],
         "catalog_updates": [(1, NEW_YEAR, "x, A"), (2, NEW_YEAR, "z, A")],
         "basket_lines": [(1, "x,y")],

@@ -54,7 +54,8 @@ class QueryRunner:
 
     def start(self, name: str, data: str, large_scale: bool = False) -> Future:
         def run() -> pd.DataFrame:
-            return as_pandas(all_queries()[name](self._sessions[large_scale], self._data_dirs[data]))
+            query, session = all_queries()[name], self._sessions[large_scale]
+            return as_pandas(query(session, self._data_dirs[data]))
 
         if (name, data, large_scale) not in self._runs:
             self._runs[name, data, large_scale] = self._pool.submit(run)
@@ -108,7 +109,7 @@ class Outage(Exception):
 
 @contextmanager
 def fail_on_write(number: int) -> Iterator[None]:
-    """Stop the given table write, counted from 1, after its data is written but before it commits."""
+    """Stop the given table write, counted from 1, between writing its data and committing it."""
     writes, rename = count(1), SharedPath.rename
 
     def unreliable_rename(source: SharedPath, target: SharedPath) -> None:

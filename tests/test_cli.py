@@ -39,7 +39,8 @@ def given(data_dirs):
 
 
 @pytest.mark.parametrize(
-    "options", ["--colour red", "--targ 1", "--target x", "--support 2", "--customers 0", "--seed 1.5"]
+    "options",
+    ["--colour red", "--targ 1", "--target x", "--support 2", "--customers 0", "--seed 1.5"],
 )
 def test_unknown_and_ill_typed_options_are_refused(options):
     with pytest.raises(SystemExit, match="2"):
@@ -60,9 +61,11 @@ def test_help(command):
 
 def test_a_missing_target_is_replaced_and_reported(run, text_files, capsys):
     found = run(f"recommend-files {text_files}", "target_recommendations")
-    assert rows(found, "customer_id", "is_fallback", "product") == [(33, True, "bun"), (33, True, "mate")]
+    assert rows(found, "product") == [("bun",), ("mate",)]
+    assert set(rows(found, "customer_id", "is_fallback")) == {(33, True)}
     said = capsys.readouterr().out
-    assert "3 of 100 customers" in said and "serving 33 instead" in said and "recommendations: 2" in said
+    assert "3 of 100 customers" in said and "serving 33 instead" in said
+    assert "recommendations: 2" in said
 
 
 def test_report_for_a_present_target(run, text_files):
@@ -72,7 +75,8 @@ def test_report_for_a_present_target(run, text_files):
 
 def test_rules_use_the_given_thresholds(run, text_files):
     found = run(f"rules-files {text_files} --support 0.5 --confidence 0.9", "rules")
-    assert rows(found, "antecedent_name", "consequent_name") == [("Bakery", "Drinks"), ("Bakery", "Tea")]
+    named = rows(found, "antecedent_name", "consequent_name")
+    assert named == [("Bakery", "Drinks"), ("Bakery", "Tea")]
 
 
 def test_a_strict_run_fails_and_quotes_the_line(text_files, tmp_path, capsys):

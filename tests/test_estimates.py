@@ -80,7 +80,8 @@ def test_basket_size_quantiles(runner, data):
 
 @on_both
 def test_profile_quantiles(runner, data):
-    exact = runner.sql(f"{FROM_RECEIPTS} FROM profiles WHERE level = 'class' AND category_id >= 0", data)
+    statement = f"{FROM_RECEIPTS} FROM profiles WHERE level = 'class' AND category_id >= 0"
+    exact = runner.sql(statement, data)
     found = runner.result("approx_profile_quantiles", data)
     assert len(found) == 3 * exact.category_id.nunique()
     for class_id, permille, buyer_count, normalized in found.itertuples(index=False):
@@ -94,7 +95,8 @@ def test_frequent_products(runner, data):
     exact = runner.sql(f"{FROM_RECEIPTS} SELECT name FROM items", data).name.value_counts()
     found = runner.result("approx_frequent_products", data).set_index("name").item_estimate
     shares = exact / exact.sum()
-    assert set(shares.index[shares >= 0.002]) <= set(found.index) <= set(shares.index[shares >= 0.001])
+    required, allowed = (set(shares.index[shares >= least]) for least in (0.002, 0.001))
+    assert required <= set(found.index) <= allowed
     assert (found - exact[found.index]).abs().max() <= 0.0005 * exact.sum()
 
 
@@ -111,7 +113,8 @@ def test_sampled_rules(runner, data):
 
 @on_both
 def test_lookalikes(runner, data):
-    tastes = runner.sql(f"{FROM_RECEIPTS} SELECT *, normalized / taste_length AS x FROM tastes", data)
+    statement = f"{FROM_RECEIPTS} SELECT *, normalized / taste_length AS x FROM tastes"
+    tastes = runner.sql(statement, data)
     vectors = tastes.pivot(index="customer_id", columns="dim_id", values="x").fillna(0)
     assert recall_of(runner.result("approx_similar_customers", data), vectors) >= 0.85
 
@@ -120,7 +123,8 @@ def test_lookalikes_without_structure_with_many_twins_and_crowded_cells(spark):
     vectors = np.random.default_rng(1).random((900, 20))
     vectors[::3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    frame = local_frame(spark, list(enumerate(vectors.tolist())), "customer_id long, features array<double>")
+    numbered = list(enumerate(vectors.tolist()))
+    frame = local_frame(spark, numbered, "customer_id long, features array<double>")
     found = as_pandas(find_lookalikes(Points.store(frame, 20), block_rows=40))
     assert len(found) == 900 * 5
     assert recall_of(found, pd.DataFrame(vectors)) >= 0.85

@@ -17,7 +17,8 @@ from tests.support import Outage, assert_same, fail_on_write, rows, sales_of
 
 
 def test_repeats_and_unknown_items_count_and_non_buyers_lower_the_mean(spark):
-    baskets = [(0, ["a", "a", "?", "b"]), *((n, ["b"]) for n in range(1, 8)), (8, []), (None, ["a"])]
+    baskets = [(0, ["a", "a", "?", "b"]), (8, []), (None, ["a"])]
+    baskets += [(customer, ["b"]) for customer in range(1, 8)]
     profiles = Customers.of(sales_of(spark, ["a, X", "b, Y"], baskets)).profiles([CLASS])
     assert rows(profiles.where("customer_id = 0 and category_id < 1")) == [
         (0, "class", -1, 1, 0.25, 8.0),
@@ -48,7 +49,8 @@ def test_a_restarted_merge_neither_loses_nor_doubles_a_month(spark, runner, data
     inputs = Inputs(spark, data_dirs["awkward"])
 
     def merge():
-        return MonthlySpending(spark, str(tmp_path)).merge(inputs.table("receipts"), inputs.taxonomy)
+        spending = MonthlySpending(spark, str(tmp_path))
+        return spending.merge(inputs.table("receipts"), inputs.taxonomy)
 
     with fail_on_write(3), pytest.raises(Outage):
         merge()

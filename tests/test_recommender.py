@@ -26,7 +26,8 @@ def recommender(any_scale, data_dirs):
 
 @pytest.fixture(scope="module")
 def candidates(runner):
-    return runner.sql(f"{FROM_RECEIPTS} FROM candidates ORDER BY {BEST_FIRST}, product_id", "awkward")
+    statement = f"{FROM_RECEIPTS} FROM candidates ORDER BY {BEST_FIRST}, product_id"
+    return runner.sql(statement, "awkward")
 
 
 @pytest.mark.parametrize("caps", [Caps(1, 3), Caps(2, 3), Caps(3, 2), Caps(70, 80)], ids=str)
@@ -40,7 +41,8 @@ def test_caps_give_the_list_of_a_greedy_walk(recommender, candidates, caps):
         ):
             taken.update([who, (who, "subclass", row.subclass_id), (who, "class", row.class_id)])
             expected.append((who, taken[who], row.product_id))
-    assert rows(recommender.recommend(caps), "customer_id", "rank", "product_id") == sorted(expected)
+    found = rows(recommender.recommend(caps), "customer_id", "rank", "product_id")
+    assert found == sorted(expected)
 
 
 def test_products_deep_in_a_shelf_are_found(recommender):
@@ -75,7 +77,8 @@ def test_a_rerun_after_a_stop_leaves_one_complete_result(spark, runner, data_dir
     stored = Table(spark, str(tmp_path / "recommendations"))
 
     def run(**options):
-        publish_recommendations(inputs.table("receipts"), inputs.catalog(), str(tmp_path), **options)
+        receipts = inputs.table("receipts")
+        publish_recommendations(receipts, inputs.catalog(), str(tmp_path), **options)
 
     run(targets=local_frame(session, [(101,), (101,), (None,), (103,)], "customer_id long"))
     with fail_on_write(2), pytest.raises(Outage):

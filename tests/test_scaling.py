@@ -65,7 +65,8 @@ def test_top_n_trims_groups_before_the_shuffle(spark):
 
 def test_scores_that_differ_only_by_rounding_error_tie(spark):
     scores = local_frame(spark, [(1, 0.3), (2, 0.1 + 0.2), (3, 0.3 + 2e-9)], "id long, x double")
-    assert rows(top_n(scores, [], best_first("x", "id"), 3), "rank", "id") == [(1, 3), (2, 1), (3, 2)]
+    ranking = top_n(scores, [], best_first("x", "id"), 3)
+    assert rows(ranking, "rank", "id") == [(1, 3), (2, 1), (3, 2)]
 
 
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):

@@ -16,7 +16,12 @@ from aislewise.scaling.sized import local_frame
 from aislewise.settings import Clustering
 from tests.support import assert_same, rows
 
-FREE_START = ("cluster_customers", "cluster_elbow", "segment_new_customers", "stream_segment_updates")
+FREE_START = (
+    "cluster_customers",
+    "cluster_elbow",
+    "segment_new_customers",
+    "stream_segment_updates",
+)
 DATA = ("awkward", "sf0.01")
 EARLIER, LATER = "bought_at < '2025-06-01'", "bought_at >= '2025-06-01'"
 
@@ -72,7 +77,8 @@ def test_segments_are_about_as_tight_as_from_the_fixed_start(runner, name, data)
 def test_the_error_curve_belongs_to_its_centres(runner, data):
     points, curve = features_of(runner, data).to_numpy(), runner.result("cluster_elbow", data)
     assert list(curve.k) == list(range(1, 21))
-    assert curve.wssse.max() == curve.wssse[0] == pytest.approx(points.var(axis=0).sum() * len(points))
+    around_the_mean = points.var(axis=0).sum() * len(points)
+    assert curve.wssse.max() == curve.wssse[0] == pytest.approx(around_the_mean)
     for k, wssse, text in curve.itertuples(index=False):
         centres = np.array(json.loads(text))
         assert len(centres) <= k and wssse <= 1.3 * error_from_first(points, k)
@@ -104,13 +110,14 @@ def test_no_customers_give_no_rows_and_no_classes_do_no_harm(runner, name):
 def test_planted_groups_are_recovered(any_scale, fit):
     noise = np.random.default_rng(1).normal(0, 0.1, (90, 3))
     planted = [(n, (5 * np.eye(3)[n % 3] + noise[n]).tolist()) for n in range(90)]
-    points = Points.store(local_frame(any_scale, planted, "customer_id long, features array<double>"), 3)
-    labels = rows(kmeans.assign(points.frame, fit(points, Clustering(3))), "customer_id", "cluster_id")
+    frame = local_frame(any_scale, planted, "customer_id long, features array<double>")
+    centres = fit(Points.store(frame, 3), Clustering(3))
+    labels = rows(kmeans.assign(frame, centres), "customer_id", "cluster_id")
     assert len({(n % 3, label) for n, label in labels}) == len({label for _, label in labels}) == 3
 
 
 @pytest.mark.parametrize("clusters", [1, 4])
-def test_a_saved_model_places_its_training_customers_as_before(spark, data_dirs, tmp_path, clusters):
+def test_a_saved_model_places_its_own_customers_as_before(spark, data_dirs, tmp_path, clusters):
     sales = Inputs(spark, data_dirs["awkward"]).sales()
     trained = publish_segments(sales, str(tmp_path), Clustering(clusters, seed=5))
     model = SegmentModel.load(spark, str(tmp_path / "model"))

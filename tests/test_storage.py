@@ -18,7 +18,9 @@ def local(location: str) -> Path:
 def test_a_rerun_replaces_the_result(spark, tmp_path):
     publish(spark.range(5), str(tmp_path))
     publish(spark.range(2), str(tmp_path))
-    assert rows(Table(spark, str(tmp_path)).read()) == [(0,), (1,)]
+    table = Table(spark, str(tmp_path))
+    assert rows(table.read()) == [(0,), (1,)]
+    assert spark.read.parquet(*table.unused_folders()).count() == 5
 
 
 def test_a_failed_write_leaves_the_last_result(spark, tmp_path):

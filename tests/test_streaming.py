@@ -105,7 +105,8 @@ def test_catalog_edits(run_with_outage, inputs, runner, spark, tmp_path):
 def test_backfilled_catalog_keeps_old_ids_and_leaves_no_gaps(runner, data):
     before = runner.result("build_taxonomy", data).set_index("product").product_id
     after = runner.result("stream_catalog_upserts", data)
-    assert_same(after.drop(columns="product_id"), runner.sql(streams_sql.EDITED_PRODUCT_NAMES, data))
+    names = runner.sql(streams_sql.EDITED_PRODUCT_NAMES, data)
+    assert_same(after.drop(columns="product_id"), names)
     assert sorted(after.product_id) == list(range(len(after)))
     assert after.set_index("product").product_id[before.index].equals(before)
 

@@ -68,7 +68,8 @@ def test_strict_reading_quotes_the_first_malformed_line(spark):
 
 @pytest.mark.parametrize("split_bytes", [300, 5000, 1 << 20])
 def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
-    texts = ["" if n % 11 == 0 else f"{n}," + "ü" * (n % 37) + "x" * 900 * (n == 90) for n in range(400)]
+    texts = [f"{n},{'ü' * (n % 37)}" if n % 11 else "" for n in range(400)]
+    texts[90] = "longer than a split " * 50
     for name, part in {"a.txt": texts[:20], "b.txt": texts[20:390], "c.txt": texts[390:]}.items():
         (tmp_path / name).write_text("".join(f"{text}\n" for text in part), encoding="utf-8")
     settings = {
