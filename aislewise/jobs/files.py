@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.jobs.catalog import load_taxonomy
+from aislewise.jobs.catalog import load_taxonomy, screen_lines
 from aislewise.operators.baskets import parse_baskets, with_assigned_customer
+from aislewise.operators.catalog import catalog_entries
 from aislewise.operators.insight import BOUGHT_COUNT, resolve_customers
 from aislewise.operators.rules import with_category_names
 from aislewise.operators.taxonomy import PRODUCT_COLUMNS
@@ -71,6 +72,20 @@ class Listing:
         return "\n".join([*lines, f"{self.subject}: {self.row_count}"])
 
 
+def read_basket_file(spark: SparkSession, path: str) -> DataFrame:
+    """A transactions file as ``(basket_id, names)``, numbered by line."""
+    return parse_baskets(read_lines(spark, path))
+
+
+def read_catalog_file(
+    spark: SparkSession, path: str, output: str, strict: bool = False
+) -> DataFrame:
+    """A product file as catalog entries; malformed lines go to ``<output>/rejected_lines``."""
+    lines = read_lines(spark, path)
+    screen_lines(lines, output, strict)
+    return catalog_entries(lines)
+
+
 def recommend_for_target(spark: SparkSession, options: FileOptions = FileOptions()) -> Listing:
     """The target's best unbought product of each class, ranked."""
     sales = _read_sales(spark, options, store=True)
@@ -110,13 +125,12 @@ def publish_rules(spark: SparkSession, options: FileOptions = FileOptions()) ->
 
 
 def _read_sales(spark: SparkSession, options: FileOptions, store: bool) -> Sales:
-    taxonomy, lines = concurrently(
+    taxonomy, baskets = concurrently(
         spark,
         lambda: load_taxonomy(read_lines(spark, options.products), options.output, options.strict),
-        lambda: read_lines(spark, options.transactions),
+        lambda: read_basket_file(spark, options.transactions),
     )
-    baskets = with_assigned_customer(parse_baskets(lines), options.assignment)
-    return Sales.from_baskets(baskets, taxonomy, store)
+    return Sales.from_baskets(with_assigned_customer(baskets, options.assignment), taxonomy, store)
 
 
 def _as_frame(spark: SparkSession, customer_id: int | None) -> DataFrame:

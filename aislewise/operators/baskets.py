@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.sql import aggregate, stack_levels
 from aislewise.functions.text import each_trimmed, pieces, trimmed_column
-from aislewise.operators.taxonomy import Taxonomy
+from aislewise.operators.taxonomy import ITEM_IDS, Taxonomy
 from aislewise.scaling.joins import lookup
 from aislewise.settings import CATEGORY_LEVELS, UNKNOWN, Assignment
 
-ITEM_IDS = ("product_id", "slot", "subclass_id", "class_id")
-
 _NAMES = pieces("line", ",")
 
 
@@ -66,8 +64,7 @@ def match_products(
     items: DataFrame, taxonomy: Taxonomy, names_like: DataFrame | None = None
 ) -> DataFrame:
     """Add the ``ITEM_IDS`` by an exact match on ``product``; they are -1 for an unknown item."""
-    dictionary = taxonomy.products.select("product", *ITEM_IDS)
-    matched = lookup(items, dictionary, ["product"], "left", names_like)
+    matched = lookup(items, taxonomy.ids_by_name, ["product"], "left", names_like)
     return matched.withColumns({name: F.expr(f"coalesce({name}, {UNKNOWN})") for name in ITEM_IDS})
 
 

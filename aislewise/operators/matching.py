@@ -56,8 +56,7 @@ class Shelves:
             "sort_array(collect_list(product_id)) as front",
         )
         sold_out = spending.where(_sold_out(depth)).select(*_SHELF)
-        owned = lookup(purchases, sold_out, _SHELF, "left_semi")
-        slots = measured(_first_free_slots(owned, depth))
+        slots = measured(_first_free_slots(sold_out, purchases, depth))
         place = ["subclass_id", "slot"]
         ids = shrink(products.select(*place, "product_id"), slots.frame.selectExpr(*place))
         found = lookup(slots.frame, ids, place)
@@ -89,19 +88,18 @@ def _sold_out(depth: int) -> str:
     return f"bit_count(front_bought) + {depth} > {FRONT_SLOTS}"
 
 
-def _first_free_slots(owned: DataFrame, depth: int) -> DataFrame:
-    """The ``depth`` lowest slots missing from each shelf of ``owned``.
+def _first_free_slots(shelves: Sized, purchases: DataFrame, depth: int) -> DataFrame:
+    """The ``depth`` lowest slots of each shelf that its customer has not bought.
 
-    Such a slot is among the first ``depth`` or within ``depth`` of an owned one, so each purchase
-    proposes its own successors and no task needs a customer's whole history.
+    Such a slot lies within ``depth`` of a bought one or of the start, slot -1. So each purchase
+    proposes its own successors, and no task needs a customer's whole history.
     """
-    proposals = owned.selectExpr(
-        *_SHELF,
-        "slot as owned_slot",
-        f"explode(concat(sequence(0L, {depth - 1}L), sequence(slot, slot + {depth}))) as slot",
-    )
-    slots = aggregate(proposals, [*_SHELF, "slot"], "bool_or(slot = owned_slot) as owned")
-    return top_n(slots.where("not owned"), _SHELF, ["slot"], depth).select(*_SHELF, "slot")
+    bought = lookup(purchases.selectExpr(*_SHELF, "slot"), shelves, _SHELF, "left_semi")
+    taken = bought.unionByName(shelves.frame.selectExpr(*_SHELF, "-1L as slot"))
+    steps = taken.selectExpr("*", f"explode(sequence(0, {depth})) as step")
+    proposals = steps.selectExpr(*_SHELF, "slot + step as slot", "step")
+    free = aggregate(proposals, [*_SHELF, "slot"], "min(step) as gap").where("gap > 0")
+    return top_n(free, _SHELF, ["slot"], depth).selectExpr(*_SHELF, "slot")
 
 
 def rank_lists(products: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Scoring customers, or baskets, against the vectors of all subclasses by cosine.
 
-What is scored comes as sparse rows ``(<key>, dim_id, weight)`` at any scale. Such a vector shares a
-dimension with most subclasses, so a join makes hundreds of rows for each one that is kept. While
+What is scored comes as sparse rows ``(<key>, dim_id, weight)`` of any length. Such a vector shares
+a dimension with most subclasses, so a join makes hundreds of rows for each one that is kept. While
 the subclass vectors fit in a broadcast matrix, tasks multiply by it instead, at about a tenth of
 the cost. Beyond that size the join takes over, with the same results.
 """
@@ -33,8 +33,8 @@ _BYTES_PER_CELL = 40
 class Scorer(ABC):
     """Cosines with the subclass vectors. Only positive ones are ever returned.
 
-    ``options`` lists the subclasses to choose from, as ``(subclass_id, heat, pick)``. Subclasses
-    compete within their ``heat``. ``pick`` is what choosing one yields, such as a product id, and
+    ``options`` lists the subclasses to choose from, as ``(subclass_id, pool, pick)``. Subclasses
+    compete within their ``pool``. ``pick`` is what choosing one yields, such as a product id, and
     the lower pick wins a tie. The scored rows then have a ``pick`` too, which replaces that of the
     subclass ``dim_id`` for their own vector and may be ``CLOSED``.
     """
@@ -55,9 +55,9 @@ class Scorer(ABC):
     def best_subclasses(
         self, rows: DataFrame, key: str, options: Sized, n: int, tiers: Sequence[str] = ()
     ) -> DataFrame:
-        """``(key, subclass_id, heat, pick, similarity, rank)``: a vector's ``n`` best of each heat.
+        """``(key, subclass_id, pool, pick, similarity, rank)``: a vector's ``n`` best of each pool.
 
-        ``rank`` runs across the heats. Each of ``tiers`` adds a column ``<tier>_part`` with its
+        ``rank`` runs across the pools. Each of ``tiers`` adds a column ``<tier>_part`` with its
         share of the similarity.
         """
 
@@ -84,7 +84,7 @@ class JoinScorer(Scorer):
         self, rows: DataFrame, key: str, options: Sized, n: int, tiers: Sequence[str] = ()
     ) -> DataFrame:
         order = best_first("similarity", "pick")
-        leaders = top_n(self._open_scores(rows, key, options, tiers), [key, "heat"], order, n)
+        leaders = top_n(self._open_scores(rows, key, options, tiers), [key, "pool"], order, n)
         return ranked(leaders, [key], order)
 
     def best_vectors(self, rows: DataFrame, key: str, options: Sized, n: int) -> DataFrame:
@@ -100,7 +100,7 @@ class JoinScorer(Scorer):
         picked = lookup(scores, options, ["subclass_id"]).selectExpr(
             key,
             "subclass_id",
-            "heat",
+            "pool",
             "coalesce(own_pick, pick) as pick",
             "similarity",
             *(f"{tier}_part" for tier in tiers),
@@ -119,17 +119,17 @@ class MatrixScorer(Scorer):
         self._subclass_count = subclass_count
 
     def scores(self, rows: DataFrame, key: str) -> DataFrame:
-        options = pd.DataFrame({"subclass_id": range(self._subclass_count), "heat": 0, "pick": 0})
+        options = pd.DataFrame({"subclass_id": range(self._subclass_count), "pool": 0, "pick": 0})
         all_open = rows.selectExpr(key, "dim_id", "weight", "0L as pick")
-        return self._select(all_open, key, options, lambda *_: True).drop("heat", "pick", "rank")
+        return self._select(all_open, key, options, lambda *_: True).drop("pool", "pick", "rank")
 
     def best_subclasses(
         self, rows: DataFrame, key: str, options: Sized, n: int, tiers: Sequence[str] = ()
     ) -> DataFrame:
-        listed = options.frame.toArrow().to_pandas().sort_values("heat")
-        heats = listed["heat"].to_numpy()
+        listed = options.frame.toArrow().to_pandas().sort_values("pool")
+        pools = listed["pool"].to_numpy()
         return self._select(
-            rows, key, listed, lambda merits, picks: group_leaders(merits, picks, heats, n), tiers
+            rows, key, listed, lambda merits, picks: group_leaders(merits, picks, pools, n), tiers
         )
 
     def best_vectors(self, rows: DataFrame, key: str, options: Sized, n: int) -> DataFrame:
@@ -159,13 +159,14 @@ class MatrixScorer(Scorer):
         tiers: Sequence[str] = (),
     ) -> DataFrame:
         """The open cells that ``keep`` marks, given a batch's rounded scores and its picks."""
-        subclasses, heats, defaults = options[["subclass_id", "heat", "pick"]].to_numpy(np.int64).T
+        subclasses, pools, defaults = options[["subclass_id", "pool", "pick"]].to_numpy(np.int64).T
         matrices = self._matrices(subclasses, tiers)
         width = self._subclass_count + 1
         column_of = np.full(width, -1)
         column_of[subclasses] = np.arange(len(subclasses))
 
         def select(batch: pa.RecordBatch) -> pa.RecordBatch:
+            # A row per vector: its entries at length 1, and what each option would yield for it.
             keys, dims, weights, own_picks = map(np.asarray, batch.columns)
             keys, owners = np.unique(keys, return_inverse=True)
             units = np.zeros((len(keys), width))
@@ -178,12 +179,14 @@ class MatrixScorer(Scorer):
             is_open = (values["similarity"] > 0) & (picks != CLOSED)
             merits = np.where(is_open, values["similarity"].round(TIE_DECIMALS), -np.inf)
             row, column = np.nonzero(is_open & keep(merits, picks))
+
+            # The cells come row by row. Put each row's best first, so that its place is its rank.
             column = column[np.lexsort((picks[row, column], -merits[row, column], row))]
             return pa.record_batch(
                 {
                     key: keys[row],
                     "subclass_id": subclasses[column],
-                    "heat": heats[column],
+                    "pool": pools[column],
                     "pick": picks[row, column],
                     **{name: value[row, column] for name, value in values.items()},
                     "rank": np.arange(len(row)) - np.searchsorted(row, row) + 1,
@@ -191,7 +194,7 @@ class MatrixScorer(Scorer):
             )
 
         measures = ", ".join(f"{name} double" for name in matrices)
-        schema = f"{key} long, subclass_id long, heat long, pick long, {measures}, rank long"
+        schema = f"{key} long, subclass_id long, pool long, pick long, {measures}, rank long"
         entries = rows.selectExpr(key, "dim_id", "double(weight) as weight", "pick")
         together = entries.repartition(key).sortWithinPartitions(key)
         return together.mapInArrow(lambda part: map(select, whole_groups(part, key, width)), schema)

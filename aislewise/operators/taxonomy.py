@@ -8,6 +8,7 @@ parent, or null while the original catalog stands. :class:`Taxonomy` is the join
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import Sized, measured
 
 PRODUCT_COLUMNS = ("product_id", "product", "subclass_id", "subclass", "class_id", "class_name")
+ITEM_IDS = ("product_id", "slot", "subclass_id", "class_id")
 
 NODE_KEY = ("name", "level")
 # How two versions of a node combine: the id never changes, and the newest edit sets the parent.
@@ -67,6 +69,11 @@ class Taxonomy:
             classes=classes,
         )
 
+    @cached_property
+    def ids_by_name(self) -> Sized:
+        """Just what matching a ``product`` name needs: its ``ITEM_IDS``."""
+        return self.products.select("product", *ITEM_IDS)
+
     def first_products(self) -> Sized:
         """The first product of each subclass that has one."""
         return self.products.where("slot = 0")

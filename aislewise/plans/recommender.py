@@ -68,7 +68,7 @@ class Recommender:
         """
         chosen = self._choose(self._shelves(caps.per_subclass), "class_id", caps.per_class)
         return chosen.selectExpr(
-            "customer_id", "rank", "product_id", "subclass_id", "heat as class_id", "similarity"
+            "customer_id", "rank", "product_id", "subclass_id", "pool as class_id", "similarity"
         )
 
     def recommend_with_names(self, caps: Caps = Caps()) -> DataFrame:
@@ -94,21 +94,21 @@ class Recommender:
     def audiences(self, n: int) -> DataFrame:
         """For each subclass with products, the ``n`` best matches who never bought from it."""
         tastes = self.customers.taste_vectors().selectExpr("*", f"{CLOSED}L as pick")
-        options = self.taxonomy.first_products().select("subclass_id", "0L heat", "0L pick")
+        options = self.taxonomy.first_products().select("subclass_id", "0L pool", "0L pick")
         return self.scorer.best_vectors(tastes, "customer_id", options, n)
 
     def _shelves(self, depth: int) -> Shelves:
         return Shelves.take_stock(self.taxonomy, self.customers.spending, self.purchases, depth)
 
-    def _choose(self, shelves: Shelves, heat: str, n: int, tiers: Sequence[str] = ()) -> DataFrame:
-        """Each customer's ``n`` best products per ``heat``, at most ``shelves.depth`` per subclass.
+    def _choose(self, shelves: Shelves, pool: str, n: int, tiers: Sequence[str] = ()) -> DataFrame:
+        """Each customer's ``n`` best products per ``pool``, at most ``shelves.depth`` per subclass.
 
         They all lie in the ``n`` subclasses that lead by their first unbought product.
         """
         spending = self.customers.spending.frame
         picks = shelves.unbought(spending).selectExpr("*", f"nvl(get(products, 0), {CLOSED}) pick")
         options = self.taxonomy.first_products()
-        options = options.select("subclass_id", f"{heat} as heat", "product_id as pick")
+        options = options.select("subclass_id", f"{pool} as pool", "product_id as pick")
         tastes = taste_vectors(picks, self.customers.factors)
         leaders = self.scorer.best_subclasses(tastes, "customer_id", options, n, tiers)
         if shelves.depth == 1:
@@ -118,4 +118,4 @@ class Recommender:
         leaders = leaders.join(spending.select(*shelf, "front_bought"), shelf, "left")
         products = shelves.unbought(leaders).selectExpr("*", "explode(products) as product_id")
         order = best_first("similarity", "product_id")
-        return rank_lists(top_n(products, ["customer_id", "heat"], order, n))
+        return rank_lists(top_n(products, ["customer_id", "pool"], order, n))

@@ -74,9 +74,12 @@ class Sales:
         sized = baskets.selectExpr("*", "bigint(coalesce(array_size(names), 0)) as basket_size")
         names_like = None if baskets_like is None else named_items(baskets_like)
         items = match_products(named_items(sized, keep_empty=True), taxonomy, names_like)
+        # A catalog that is joined by shuffle scatters the items of a basket, and then there is
+        # nothing to combine before they are brought back together.
+        together = items if taxonomy.ids_by_name.fits_broadcast else items.repartition("basket_id")
         if not store:
-            return cls(taxonomy, items.where("pos is not null"), member_sets(items))
-        packed = materialize(pack_items(items))
+            return cls(taxonomy, items.where("pos is not null"), member_sets(together))
+        packed = materialize(pack_items(together))
         return cls(taxonomy, unpack_items(packed), packed_member_sets(packed))
 
     @classmethod

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.jobs.catalog import screen_lines
-from aislewise.jobs.files import FileOptions, publish_rules, recommend_for_target, report_for_target
-from aislewise.operators.baskets import parse_baskets
-from aislewise.operators.catalog import catalog_entries
+from aislewise.jobs.files import (
+    FileOptions,
+    publish_rules,
+    read_basket_file,
+    read_catalog_file,
+    recommend_for_target,
+    report_for_target,
+)
 from aislewise.queries.inputs import Inputs
 from aislewise.scaling.threads import concurrently
-from aislewise.sources.text import read_lines
 from aislewise.storage.scratch import new_folder
 
 
@@ -41,17 +44,16 @@ def rules_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the transactions file as a numbered basket of trimmed names."""
-    lines = read_lines(spark, Inputs(spark, data_dir).as_text_files("basket_lines"))
-    return parse_baskets(lines).selectExpr(
+    path = Inputs(spark, data_dir).as_text_files("basket_lines")
+    return read_basket_file(spark, path).selectExpr(
         "basket_id", "bigint(size(names)) as basket_size", "array_join(names, ',') as items"
     )
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed line of the product file, with its path, class and subclass."""
-    lines = read_lines(spark, Inputs(spark, data_dir).as_text_files("catalog_lines"))
-    screen_lines(lines, new_folder(spark))
-    return catalog_entries(lines).selectExpr(
+    path = Inputs(spark, data_dir).as_text_files("catalog_lines")
+    return read_catalog_file(spark, path, output=new_folder(spark)).selectExpr(
         "line_no",
         "product",
         "array_join(path, '/') as path",

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.scaling.limits import shuffle_partitions
+from aislewise.scaling.limits import broadcast_bytes, shuffle_partitions
 from aislewise.scaling.sized import Sized, measured
 from aislewise.storage.scratch import materialize
 
 _KEY_SAMPLE_FRACTION = 0.02
+# Hot keys are cut into pieces well below a partition's size, since pieces may land together.
+_PIECES_PER_PARTITION = 8
 
 
 def lookup(
@@ -24,7 +26,9 @@ def lookup(
     """Join ``facts`` to ``dimension``; ``how`` is inner, left, left_semi or left_anti.
 
     A dimension within the broadcast limit is broadcast. A larger one is joined by shuffle, with
-    each hot key (a staple product, a house card) spread over as many tasks as its share needs.
+    each hot key (a staple product, a house card) spread over as many tasks as its share needs,
+    and by hashing rather than sorting if one partition of it is within the limit.
+
     Hot keys are found in a sample of ``facts``. Where computing them twice is costly, pass a
     cheaper frame with about the same key frequencies as ``keys_like``.
     """
@@ -40,6 +44,9 @@ def lookup(
     # The partition id also spreads identical rows, and a retried task gets the same salt again.
     spread = salted(facts, "spark_partition_id() % coalesce(_ways, 1)")
     copied = salted(dimension.frame, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    spark = facts.sparkSession
+    if dimension.bytes <= broadcast_bytes(spark) * shuffle_partitions(spark):
+        copied = copied.hint("shuffle_hash")
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -51,13 +58,13 @@ def shrink(dimension: Sized, keys: DataFrame) -> Sized:
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that would fill over half a partition, and how many ways to split each.
+    """Hashes of the keys that are larger than one piece, and how many ways to split each.
 
-    There are fewer of them than twice the number of partitions, so they can always be broadcast.
+    There are fewer such keys than pieces, however large the data, so they can always be broadcast.
     """
     spark = facts.sparkSession
     sample = facts.sample(_KEY_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("_key"))
     counts = materialize(sample.groupBy("_key").count())
     share = counts["count"] / counts.selectExpr("sum(count)").scalar()
-    ways = F.ceil(share * 2 * shuffle_partitions(spark)).alias("_ways")
+    ways = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(spark)).alias("_ways")
     return spark.createDataFrame(counts.select("_key", ways).where("_ways > 1").toArrow())

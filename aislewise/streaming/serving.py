@@ -29,7 +29,7 @@ class CheckoutStream(ReceiptJob):
         super().__init__(spark, folder, taxonomy)
         self.scorer = Scorer.of(vectors, taxonomy.subclasses.rows)
         stocked = taxonomy.first_products().frame
-        self.options = measured(stocked.selectExpr("subclass_id", "0L heat", "subclass_id pick"))
+        self.options = measured(stocked.selectExpr("subclass_id", "0L pool", "subclass_id pick"))
         self.suggestions = Table(spark, f"{folder}/suggestions")
 
     def add(self, sales: Sales, batch: Batch) -> None:

@@ -48,7 +48,7 @@ STATEMENTS = {
 BROAD = """
     recommend recommend_from_files taxonomy_append best_unpurchased recommendation_reasons
     subclass_audiences rank_products store_rules product_pair_rules basket_completion
-    recommend_within_segment resolve_targets stream_checkout_suggestions
+    recommend_within_segment resolve_targets unknown_items stream_checkout_suggestions
 """.split()
 
 
