@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import fields, replace
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators.catalog import catalog_entries, malformed_lines, require_well_formed
-from aislewise.operators.taxonomy import NODE_KEY, NODE_MERGE, Taxonomy, catalog_nodes, node_changes
-from aislewise.scaling.sized import Sized, measured
+from aislewise.operators.taxonomy import NODE_KEY, NODE_MERGE, Taxonomy, node_changes
 from aislewise.scaling.threads import concurrently
-from aislewise.storage.tables import KeyedTable, Table, publish
+from aislewise.storage.tables import KeyedTable, Table
 
 
 def screen_lines(lines: DataFrame, folder: str, strict: bool = False) -> None:
@@ -24,19 +20,14 @@ def screen_lines(lines: DataFrame, folder: str, strict: bool = False) -> None:
     Table(lines.sparkSession, f"{folder}/rejected_lines").replace(malformed_lines(lines))
 
 
-def admit_catalog(lines: DataFrame, folder: str, strict: bool = False) -> Sized:
-    """The nodes of a catalog that has been through :func:`screen_lines`."""
-    _, nodes = concurrently(
+def load_taxonomy(lines: DataFrame, folder: str, strict: bool = False) -> Taxonomy:
+    """The taxonomy of a catalog that has been through :func:`screen_lines`."""
+    _, taxonomy = concurrently(
         lines.sparkSession,
         lambda: screen_lines(lines, folder, strict),
-        lambda: catalog_nodes(catalog_entries(lines)),
+        lambda: Taxonomy.from_entries(catalog_entries(lines)),
     )
-    return nodes
-
-
-def load_taxonomy(lines: DataFrame, folder: str, strict: bool = False) -> Taxonomy:
-    """The taxonomy of :func:`admit_catalog`, for jobs that do not keep it."""
-    return Taxonomy.from_nodes(admit_catalog(lines, folder, strict))
+    return taxonomy
 
 
 class TaxonomyStore:
@@ -50,20 +41,22 @@ class TaxonomyStore:
         self._spark = spark
         self._folder = folder
         self.nodes = KeyedTable(spark, f"{folder}/nodes", NODE_KEY, NODE_MERGE)
+        self.products = Table(spark, f"{folder}/products")
+        self.subclasses = Table(spark, f"{folder}/subclasses")
+        self.classes = Table(spark, f"{folder}/classes")
         self.rejected_edits = KeyedTable(
             spark, f"{folder}/rejected_edits", ["line_no", "line"], ["min(reason) as reason"]
         )
 
-    def build(self, lines: DataFrame, strict: bool = False) -> Taxonomy:
+    def build(self, lines: DataFrame, strict: bool = False) -> None:
         """Start over from a whole catalog, and publish the result."""
-        nodes = self.reset(lines, strict)
-        return self._publish(Taxonomy.from_nodes(nodes))
+        self._publish(self.reset(lines, strict))
 
-    def reset(self, lines: DataFrame, strict: bool = False) -> Sized:
+    def reset(self, lines: DataFrame, strict: bool = False) -> Taxonomy:
         """Replace the record by that of a whole catalog. Ids are given out afresh."""
-        nodes = admit_catalog(lines, self._folder, strict)
-        self.nodes.replace(nodes.frame)
-        return nodes.reduced_to(self.nodes.read())
+        taxonomy = load_taxonomy(lines, self._folder, strict)
+        self.nodes.replace(taxonomy.nodes.frame)
+        return taxonomy
 
     def merge(self, edits: DataFrame, strict: bool = False) -> None:
         """Merge edits ``(line_no, line)`` into the record; merging them again changes nothing."""
@@ -76,16 +69,16 @@ class TaxonomyStore:
         )
 
     def load(self) -> Taxonomy:
-        return Taxonomy.from_nodes(measured(self.nodes.read()))
+        return Taxonomy.from_nodes(self.nodes.read())
 
-    def publish(self) -> Taxonomy:
+    def publish(self) -> None:
         """Write the three dimension tables from the record as it stands."""
-        return self._publish(self.load())
+        self._publish(self.load())
 
-    def _publish(self, taxonomy: Taxonomy) -> Taxonomy:
-        def write(name: str) -> Sized:
-            dimension = getattr(taxonomy, name)
-            return replace(dimension, frame=publish(dimension.frame, f"{self._folder}/{name}"))
-
-        writes = (partial(write, dimension.name) for dimension in fields(Taxonomy))
-        return Taxonomy(*concurrently(self._spark, *writes))
+    def _publish(self, taxonomy: Taxonomy) -> None:
+        concurrently(
+            self._spark,
+            lambda: self.products.replace(taxonomy.product_rows().drop("slot")),
+            lambda: self.subclasses.replace(taxonomy.subclass_rows()),
+            lambda: self.classes.replace(taxonomy.classes.frame),
+        )

@@ -20,6 +20,7 @@ from aislewise.operators.rules import RULE_KEY
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.threads import concurrently
 from aislewise.settings import CLASS, SUBCLASS, Weights
 
 
@@ -27,9 +28,13 @@ def subclass_vectors(
     taxonomy: Taxonomy, pair_rules: DataFrame, weights: Weights = Weights()
 ) -> DataFrame:
     """``(subclass_id, dim_id, tier, weight)`` for every subclass, even one without products."""
-    rules = measured(pair_rules.selectExpr(*RULE_KEY))
-    subclasses = taxonomy.subclasses.frame.selectExpr("subclass_id", "class_id")
-    dims = taxonomy.subclasses.select("subclass_id as dim_id", "class_id as dim_class")
+    rules, hierarchy = concurrently(
+        pair_rules.sparkSession,
+        lambda: measured(pair_rules.selectExpr(*RULE_KEY)),
+        lambda: taxonomy.subclasses,
+    )
+    subclasses = hierarchy.frame.selectExpr("subclass_id", "class_id")
+    dims = hierarchy.select("subclass_id as dim_id", "class_id as dim_class")
     subclass_rules = rules.where(f"level = '{SUBCLASS}'").select(
         "antecedent as subclass_id", "consequent as dim_id"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from aislewise.functions.ranking import best_first, top_n
-from aislewise.operators.taxonomy import Taxonomy
+from aislewise.operators.taxonomy import SUBCLASS_COLUMNS, Taxonomy
 from aislewise.scaling.joins import lookup, shrink
 from aislewise.scaling.sized import Sized
 
@@ -49,7 +49,7 @@ def favourite_subclasses(interest: DataFrame, taxonomy: Taxonomy, n: int) -> Dat
     order = best_first("normalized", "subclass_id")
     best = top_n(open_subclasses(interest, taxonomy), ["customer_id"], order, n)
     named = lookup(best.drop("class_id"), taxonomy.subclasses, ["subclass_id"])
-    return named.selectExpr("customer_id", "rank", *taxonomy.subclasses.frame.columns, "normalized")
+    return named.selectExpr("customer_id", "rank", *SUBCLASS_COLUMNS, "normalized")
 
 
 def unbought_products(favourites: Sized, purchases: DataFrame, taxonomy: Taxonomy) -> DataFrame:

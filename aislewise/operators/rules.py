@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.sql import aggregate, double, longs, one_of, per_level
-from aislewise.operators.taxonomy import Taxonomy, dictionaries
+from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, local_frame, measured
 from aislewise.settings import PRODUCT, Thresholds
@@ -108,7 +108,7 @@ def rules_from_counts(
 
 def with_category_names(rules: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Add ``antecedent_name`` and ``consequent_name``; the unknown category has none."""
-    names = measured(dictionaries(taxonomy).where(f"level != '{PRODUCT}'"))
+    names = taxonomy.nodes.where(f"level != '{PRODUCT}'")
     for side in ("antecedent", "consequent"):
         side_names = names.select("level", f"node_id as {side}", f"name as {side}_name")
         rules = lookup(rules, side_names, ["level", side], "left")

@@ -2,23 +2,28 @@
 
 Its plain form is a table of *nodes* ``(name, level, node_id, parent, edit_no)``. A name's first
 mention fixes its id and its last mention its parent. ``edit_no`` is the edit that last set the
-parent, or null while the original catalog stands. :class:`Taxonomy` is the joined-up form.
+parent, or null while the original catalog stands.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from aislewise.functions.sql import aggregate, comma_list
 from aislewise.operators.catalog import mentions
 from aislewise.scaling.joins import lookup
+from aislewise.scaling.limits import single_task_rows
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import Sized, measured
+from aislewise.settings import CLASS, PRODUCT, SUBCLASS
 
-PRODUCT_COLUMNS = ("product_id", "product", "subclass_id", "subclass", "class_id", "class_name")
+SUBCLASS_COLUMNS = ("subclass_id", "subclass", "class_id", "class_name")
+PRODUCT_COLUMNS = ("product_id", "product", *SUBCLASS_COLUMNS)
 ITEM_IDS = ("product_id", "slot", "subclass_id", "class_id")
 
 NODE_KEY = ("name", "level")
@@ -34,77 +39,101 @@ _CHILDREN_PER_CHUNK = 65_536
 
 @dataclass(frozen=True)
 class Taxonomy:
-    """The three dimension tables.
+    """The ``nodes``, their number per level, and the dimension tables joined up from them.
 
-    ``products``: product_id, product, slot, subclass_id, subclass, class_id, class_name, where
-    ``slot`` is the product's place within its subclass, from 0 in id order.
-    ``subclasses``: subclass_id, subclass, class_id, class_name. ``classes``: class_id, class_name.
-    Categories that have lost all their members stay in.
+    ``products`` and ``subclasses`` are stored on first use. Categories that have lost all their
+    members stay in.
     """
 
-    products: Sized
-    subclasses: Sized
-    classes: Sized
+    nodes: Sized
+    counts: Mapping[str, int]
+    matched_often: bool = False
 
     @classmethod
     def from_entries(cls, entries: DataFrame) -> Taxonomy:
-        return cls.from_nodes(catalog_nodes(entries))
+        """The taxonomy of a whole catalog, numbered from 0 at each level by first appearance."""
+        names, counts = _measured_per_level(_name_histories(entries))
+        nodes = number_rows(names.frame, ["first_line"], "node_id", ["level"], names.rows)
+        nodes = nodes.selectExpr(*NODE_KEY, "node_id", "parent", "bigint(null) as edit_no")
+        return cls(names.reduced_to(nodes), counts)
 
     @classmethod
-    def from_nodes(cls, nodes: Sized) -> Taxonomy:
-        classes = nodes.where("level = 'class'").select("node_id as class_id", "name as class_name")
-        subclasses = nodes.frame.where("level = 'subclass'").selectExpr(
-            "node_id as subclass_id", "name as subclass", "parent as class_name"
-        )
-        products = nodes.frame.where("level = 'product'").selectExpr(
-            "node_id as product_id", "name as product", "parent as subclass"
-        )
-        path = ["subclass_id", "subclass", "class_id", "class_name"]
-        subclasses = measured(lookup(subclasses, classes, ["class_name"]).selectExpr(*path))
-        products = number_rows(products, ["product_id"], "slot", ["subclass"], nodes.rows)
-        products = lookup(products, subclasses, ["subclass"])
-        return cls(
-            products=measured(products.selectExpr("product_id", "product", "slot", *path)),
-            subclasses=subclasses,
-            classes=classes,
-        )
+    def from_nodes(cls, nodes: DataFrame) -> Taxonomy:
+        return cls(*_measured_per_level(nodes))
+
+    @cached_property
+    def classes(self) -> Sized:
+        """``(class_id, class_name)``."""
+        return self._level(CLASS).select("node_id as class_id", "name as class_name")
+
+    @cached_property
+    def subclasses(self) -> Sized:
+        """``(subclass_id, subclass, class_id, class_name)``."""
+        return measured(self.subclass_rows())
+
+    @cached_property
+    def products(self) -> Sized:
+        """The ``PRODUCT_COLUMNS`` and ``slot``, the place in the subclass from 0 in id order."""
+        return measured(self.product_rows())
 
     @cached_property
     def ids_by_name(self) -> Sized:
-        """Just what matching a ``product`` name needs: its ``ITEM_IDS``."""
+        """Just what matching a ``product`` name needs: its ``ITEM_IDS``.
+
+        For a small catalog that is matched once, working them out on the spot beats storing them.
+        """
+        is_small = self.nodes.rows <= single_task_rows(self.nodes.frame.sparkSession)
+        if is_small and not self.matched_often:
+            return self.nodes.reduced_to(self.product_rows().selectExpr("product", *ITEM_IDS))
         return self.products.select("product", *ITEM_IDS)
 
+    def for_streaming(self) -> Taxonomy:
+        """The same taxonomy, prepared for being matched against batch after batch."""
+        return replace(self, matched_often=True)
+
+    def subclass_rows(self) -> DataFrame:
+        subclasses = self._level(SUBCLASS).frame.selectExpr(
+            "node_id as subclass_id", "name as subclass", "parent as class_name"
+        )
+        return lookup(subclasses, self.classes, ["class_name"]).selectExpr(*SUBCLASS_COLUMNS)
+
+    def product_rows(self) -> DataFrame:
+        products = self._level(PRODUCT).frame.selectExpr(
+            "node_id as product_id", "name as product", "parent as subclass"
+        )
+        products = number_rows(products, ["product_id"], "slot", ["subclass"], self.counts[PRODUCT])
+        filed = lookup(products, self.nodes.reduced_to(self.subclass_rows()), ["subclass"])
+        return filed.selectExpr(*PRODUCT_COLUMNS, "slot")
+
     def first_products(self) -> Sized:
         """The first product of each subclass that has one."""
         return self.products.where("slot = 0")
 
     def subclass_sizes(self) -> Sized:
         """``(subclass_id, product_count)`` for the subclasses that hold a product."""
-        sizes = aggregate(self.products.frame, ["subclass_id"], "count(*) as product_count")
-        return self.products.reduced_to(sizes)
-
-
-def _name_histories(entries: DataFrame) -> Sized:
-    return measured(
-        aggregate(
-            mentions(entries),
-            NODE_KEY,
-            "min(line_no) as first_line",
-            "max(line_no) as last_line",
-            "max_by(parent, line_no) as parent",
-        )
-    )
+        sizes = aggregate(self.ids_by_name.frame, ["subclass_id"], "count(*) as product_count")
+        return self.ids_by_name.reduced_to(sizes)
+
+    def _level(self, level: str) -> Sized:
+        return self.nodes.where(f"level = '{level}'")
 
 
-def catalog_nodes(entries: DataFrame) -> Sized:
-    """The nodes of a whole catalog, numbered from 0 at each level by first appearance."""
-    names = _name_histories(entries)
-    nodes = number_rows(names.frame, ["first_line"], "node_id", ["level"], names.rows)
-    return names.reduced_to(
-        nodes.selectExpr(*NODE_KEY, "node_id", "parent", "bigint(null) as edit_no")
+def _name_histories(entries: DataFrame) -> DataFrame:
+    return aggregate(
+        mentions(entries),
+        NODE_KEY,
+        "min(line_no) as first_line",
+        "max(line_no) as last_line",
+        "max_by(parent, line_no) as parent",
     )
 
 
+def _measured_per_level(names: DataFrame) -> tuple[Sized, dict[str, int]]:
+    counts = Observation()
+    per_level = (F.expr(f"count_if(level = '{at}') as {at}") for at in (PRODUCT, SUBCLASS, CLASS))
+    return measured(names.observe(counts, *per_level)), counts.get
+
+
 def node_changes(nodes: DataFrame, edits: DataFrame) -> DataFrame:
     """The nodes that ``edits`` add or alter, to be merged into ``nodes`` by ``NODE_MERGE``.
 
@@ -113,7 +142,7 @@ def node_changes(nodes: DataFrame, edits: DataFrame) -> DataFrame:
     may be repeated or arrive out of order. ``nodes`` may hold several versions of a node; it is
     scanned, but not shuffled while the edits are few.
     """
-    edited = _name_histories(edits)
+    edited = measured(_name_histories(edits))
     versions = lookup(nodes, edited.select(*NODE_KEY), NODE_KEY, "left_semi")
     known = aggregate(versions, NODE_KEY, *NODE_MERGE).drop("parent")
     matched = measured(edited.frame.join(known, list(NODE_KEY), "left"))
@@ -132,13 +161,13 @@ def node_changes(nodes: DataFrame, edits: DataFrame) -> DataFrame:
 
 def dictionaries(taxonomy: Taxonomy) -> DataFrame:
     """All three levels in one table ``(level, node_id, name, parent_id)``."""
-    products, subclasses, classes = taxonomy.products, taxonomy.subclasses, taxonomy.classes
-    return (
-        products.frame.selectExpr("'product'", "product_id", "product", "subclass_id")
-        .union(subclasses.frame.selectExpr("'subclass'", "subclass_id", "subclass", "class_id"))
-        .union(classes.frame.selectExpr("'class'", "class_id", "class_name", "null"))
-        .toDF("level", "node_id", "name", "parent_id")
+    parents = taxonomy.nodes.where(f"level != '{PRODUCT}'").select(
+        f"if(level = '{CLASS}', '{SUBCLASS}', '{PRODUCT}') as level",
+        "name as parent",
+        "node_id as parent_id",
     )
+    linked = lookup(taxonomy.nodes.frame, parents, ["level", "parent"], "left")
+    return linked.selectExpr("level", "node_id", "name", "parent_id")
 
 
 def child_lists(taxonomy: Taxonomy) -> DataFrame:
@@ -165,10 +194,10 @@ def child_lists(taxonomy: Taxonomy) -> DataFrame:
     )
 
 
-def product_moves(before: Taxonomy, after: Taxonomy) -> DataFrame:
+def product_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """The products of ``after`` with a ``status``: 'new', 'moved' to other categories or 'same'."""
-    old = before.products.frame.selectExpr("product_id", "(subclass_id, class_id) as old_place")
-    return after.products.frame.join(old, "product_id", "left").selectExpr(
+    old = before.selectExpr("product_id", "(subclass_id, class_id) as old_place")
+    return after.join(old, "product_id", "left").selectExpr(
         *PRODUCT_COLUMNS,
         "case when old_place is null then 'new' "
         "when old_place = (subclass_id, class_id) then 'same' else 'moved' end as status",

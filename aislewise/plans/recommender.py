@@ -17,13 +17,13 @@ from aislewise.plans.customers import Customers, customer_ids, of_customers
 from aislewise.plans.sales import Sales
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.threads import concurrently
-from aislewise.settings import Caps, Mining, Weights
+from aislewise.settings import SUBCLASS, Caps, Mining, Weights
 
 _TIERS = [tier.name for tier in fields(Weights)]
 
 
 def scorer_from_rules(taxonomy: Taxonomy, rules: DataFrame, weights: Weights = Weights()) -> Scorer:
-    return Scorer.of(subclass_vectors(taxonomy, rules, weights), taxonomy.subclasses.rows)
+    return Scorer.of(subclass_vectors(taxonomy, rules, weights), taxonomy.counts[SUBCLASS])
 
 
 @dataclass(frozen=True)
@@ -43,10 +43,11 @@ class Recommender:
         cls, sales: Sales, mining: Mining = Mining(), weights: Weights = Weights()
     ) -> Recommender:
         """Profile the customers and mine the product vectors; ``sales`` should be stored."""
-        customers, scorer = concurrently(
+        customers, scorer, _ = concurrently(
             sales.items.sparkSession,
             lambda: Customers.of(sales, also=[FRONT_BOUGHT]),
             lambda: scorer_from_rules(sales.taxonomy, sales.pair_rules(mining), weights),
+            lambda: sales.taxonomy.products,
         )
         return cls(sales.taxonomy, customers, sales.purchases(), scorer)
 

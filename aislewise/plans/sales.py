@@ -26,7 +26,7 @@ from aislewise.operators.rules import (
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, measured
-from aislewise.settings import PRODUCT, UNKNOWN, Mining, Weights
+from aislewise.settings import UNKNOWN, Mining, Weights
 from aislewise.sources.tables import as_baskets
 from aislewise.storage.scratch import materialize
 
@@ -103,8 +103,7 @@ class Sales:
     def pair_counts(self, thresholds: LevelThresholds, by: Sequence[str] = ()) -> Sized:
         """Co-occurrence counts that are enough for rules at ``thresholds``, at their levels."""
         sets = level_sets(self.baskets, list(thresholds), by)
-        members = self.taxonomy.products if PRODUCT in thresholds else self.taxonomy.subclasses
-        if members.rows > _FEW_MEMBERS:
+        if any(self.taxonomy.counts[level] > _FEW_MEMBERS for level in thresholds):
             sets = without_rare_members(materialize(sets), thresholds, by)
         return measured(count_pairs(sets, by))
 

@@ -22,7 +22,7 @@ _MODEL_SCHEMA = "centres array<array<double>>, class_factors map<long, double>,
 
 def customer_points(customers: Customers, taxonomy: Taxonomy, cap: float) -> Points:
     """Every customer's capped class profile, stored for the many passes of k-means."""
-    width = taxonomy.classes.frame.count()
+    width = taxonomy.counts[CLASS]
     return Points.store(class_features(customers.profiles([CLASS]), width, cap), width)
 
 

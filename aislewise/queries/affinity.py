@@ -33,7 +33,7 @@ def check_vector_disjoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_subclasses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each subclass with products, the five others whose vectors are closest."""
     inputs = Inputs(spark, data_dir)
-    stocked = inputs.taxonomy.first_products()
+    stocked = inputs.taxonomy.subclass_sizes()
     vectors = materialize(lookup(inputs.vectors(), stocked, ["subclass_id"], "left_semi"))
     closest = nearest(vectors, vectors, "subclass_id", NEIGHBOURS)
     return closest.withColumnRenamed("neighbour_id", "other_id")

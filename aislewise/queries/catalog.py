@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs.catalog import TaxonomyStore
 from aislewise.operators.catalog import catalog_entries, conflicts, malformed_lines
-from aislewise.operators.taxonomy import PRODUCT_COLUMNS, child_lists, dictionaries, product_moves
+from aislewise.operators.taxonomy import child_lists, dictionaries, product_moves
 from aislewise.queries.inputs import Inputs
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import measured
@@ -19,16 +19,18 @@ PREVIEW_ROWS = 5
 def build_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hierarchy of the catalog, and return each product with its subclass and class."""
     store = TaxonomyStore(spark, new_folder(spark))
-    taxonomy = store.build(Inputs(spark, data_dir).catalog())
-    return taxonomy.products.frame.selectExpr(*PRODUCT_COLUMNS)
+    store.build(Inputs(spark, data_dir).catalog())
+    return store.products.read()
 
 
 def taxonomy_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the catalog edits into the stored taxonomy, and say what became of each product."""
     inputs, store = Inputs(spark, data_dir), TaxonomyStore(spark, new_folder(spark))
-    before = store.build(inputs.catalog())
+    store.build(inputs.catalog())
+    before = store.products.read()
     store.merge(inputs.catalog_edits())
-    return product_moves(before, store.publish())
+    store.publish()
+    return product_moves(before, store.products.read())
 
 
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from aislewise.operators.similarity import unit_length
 from aislewise.plans.customers import Customers
 from aislewise.plans.sales import Sales
 from aislewise.queries.inputs import Inputs
-from aislewise.settings import CLASS, UNKNOWN
+from aislewise.settings import CLASS, SUBCLASS, UNKNOWN
 from aislewise.sources.tables import as_baskets
 
 SEED = 1
@@ -73,7 +73,7 @@ def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five look-alikes for every customer, nine in ten of them among the true nearest five."""
     inputs = Inputs(spark, data_dir)
     units = unit_length(Customers.of(inputs.sales()).taste_vectors(), "customer_id")
-    width = inputs.taxonomy.subclasses.rows + 1
+    width = inputs.taxonomy.counts[SUBCLASS] + 1
     place = f"if(dim_id = {UNKNOWN}, {width - 1}, dim_id)"
     points = Points.store(densify(units, place, "weight", width), width)
     return find_lookalikes(points, NEIGHBOURS, seed=SEED)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs.catalog import TaxonomyStore
@@ -115,17 +113,17 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations that the pending catalog edits would add or withdraw."""
     inputs, store = Inputs(spark, data_dir), TaxonomyStore(spark, new_folder(spark))
-    nodes = store.reset(inputs.catalog())
+    current = store.reset(inputs.catalog())
 
     def recommend_under(taxonomy: Taxonomy) -> DataFrame:
         sales = Sales.from_receipts(inputs.table("receipts"), taxonomy, store=True)
         return Recommender.train(sales).recommend()
 
-    old, _ = concurrently(
-        spark, lambda: Taxonomy.from_nodes(nodes), lambda: store.merge(inputs.catalog_edits())
-    )
-    runs = (partial(recommend_under, taxonomy) for taxonomy in (old, store.load()))
-    return evaluation.changes(*concurrently(spark, *runs))
+    def after_edits() -> DataFrame:
+        store.merge(inputs.catalog_edits())
+        return recommend_under(store.load())
+
+    return evaluation.changes(*concurrently(spark, lambda: recommend_under(current), after_edits))
 
 
 def subclass_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's normalized spending in every class, capped at 5; 0 where there is none."""
     inputs = Inputs(spark, data_dir)
     profiles = Customers.of(inputs.sales()).profiles([CLASS])
-    width = inputs.taxonomy.classes.frame.count()
+    width = inputs.taxonomy.counts[CLASS]
     return segments.feature_rows(segments.class_features(profiles, width, CLUSTERING.feature_cap))
 
 

@@ -15,7 +15,7 @@ from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.customers import of_customers
 from aislewise.plans.sales import Sales
 from aislewise.scaling.sized import Sized, local_frame, measured
-from aislewise.settings import UNKNOWN, Clustering
+from aislewise.settings import CLASS, UNKNOWN, Clustering
 from aislewise.storage.tables import Batch, KeyedTable, Table
 from aislewise.streaming.receipts import ReceiptJob
 
@@ -101,7 +101,7 @@ class SegmentStream(ReceiptJob):
     ) -> None:
         super().__init__(spark, folder, taxonomy)
         self.clustering = clustering
-        self.width = taxonomy.classes.frame.count()
+        self.width = taxonomy.counts[CLASS]
         self.members = KeyedTable(spark, f"{folder}/members", ["customer_id"], ["max(visit) visit"])
         self._totals = Table(spark, f"{folder}/totals")
 

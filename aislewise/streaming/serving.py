@@ -11,6 +11,7 @@ from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.sales import Sales
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import measured
+from aislewise.settings import SUBCLASS
 from aislewise.storage.tables import Batch, Table
 from aislewise.streaming.job import StreamJob
 from aislewise.streaming.receipts import ReceiptJob
@@ -27,8 +28,8 @@ class CheckoutStream(ReceiptJob):
         self, spark: SparkSession, folder: str, taxonomy: Taxonomy, vectors: DataFrame
     ) -> None:
         super().__init__(spark, folder, taxonomy)
-        self.scorer = Scorer.of(vectors, taxonomy.subclasses.rows)
-        stocked = taxonomy.first_products().frame
+        self.scorer = Scorer.of(vectors, taxonomy.counts[SUBCLASS])
+        stocked = self.taxonomy.first_products().frame
         self.options = measured(stocked.selectExpr("subclass_id", "0L pool", "subclass_id pick"))
         self.suggestions = Table(spark, f"{folder}/suggestions")
 

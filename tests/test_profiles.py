@@ -10,7 +10,7 @@ from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.customers import Customers
 from aislewise.queries.inputs import Inputs
 from aislewise.queries.profiles_sql import PROFILE_MERGE
-from aislewise.scaling.sized import local_frame, measured
+from aislewise.scaling.sized import local_frame
 from aislewise.settings import CLASS
 from aislewise.storage.tables import Table
 from tests.support import Outage, assert_same, fail_on_write, rows, sales_of
@@ -29,9 +29,8 @@ def test_repeats_and_unknown_items_count_and_non_buyers_lower_the_mean(spark):
 
 def test_profiles_are_not_published_if_items_are_doubled(spark, data_dirs, tmp_path):
     inputs = Inputs(spark, data_dirs["awkward"])
-    sound = inputs.taxonomy
-    doubled = measured(sound.products.frame.union(sound.products.frame))
-    faulty = Taxonomy(doubled, sound.subclasses, sound.classes)
+    nodes = inputs.taxonomy.nodes.frame
+    faulty = Taxonomy.from_nodes(nodes.union(nodes.where("level = 'product'")))
     with pytest.raises(ReconciliationError, match="but the baskets hold"):
         publish_profiles(inputs.table("receipts"), faulty, str(tmp_path))
     assert not Table(spark, str(tmp_path / "profiles")).exists()

@@ -15,10 +15,10 @@ EDITS = ["e, V/R", "b, X/S", "also broken", "f, X/U", "e, X/S"]
 def test_first_mention_sets_the_id_and_last_mention_the_parent(any_scale):
     taxonomy = taxonomy_of(any_scale, CATALOG)
     assert rows(taxonomy.products.frame) == [
-        (0, "a", 0, 2, "U", 1, "Y"),
-        (1, "b", 0, 1, "T", 2, "Z"),
-        (2, "c", 1, 1, "T", 2, "Z"),
-        (3, "d", 0, 3, "W", 3, "W"),
+        (0, "a", 2, "U", 1, "Y", 0),
+        (1, "b", 1, "T", 2, "Z", 0),
+        (2, "c", 1, "T", 2, "Z", 1),
+        (3, "d", 3, "W", 3, "W", 0),
     ]
     assert (0, "S", 0, "X") in rows(taxonomy.subclasses.frame)
 
