@@ -21,6 +21,7 @@ from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup, shrink
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import Sized, measured
+from aislewise.storage.scratch import materialize
 
 FRONT_SLOTS = 64
 # Aggregates that build the mask from items, and combine masks of the same customer and subclass.
@@ -56,12 +57,15 @@ class Shelves:
             "sort_array(collect_list(product_id)) as front",
         )
         sold_out = spending.where(_sold_out(depth)).select(*_SHELF)
-        slots = measured(_first_free_slots(sold_out, purchases, depth))
+        slots = _first_free_slots(sold_out, purchases, depth)
         place = ["subclass_id", "slot"]
-        ids = shrink(products.select(*place, "product_id"), slots.frame.selectExpr(*place))
-        found = lookup(slots.frame, ids, place)
+        ids = products.select(*place, "product_id")
+        if not ids.fits_broadcast:
+            slots = materialize(slots)
+            ids = shrink(ids, slots.select(*place))
+        found = lookup(slots, ids, place)
         behind = aggregate(found, _SHELF, "sort_array(collect_list(product_id)) as behind")
-        return cls(depth, products.reduced_to(fronts), slots.reduced_to(behind))
+        return cls(depth, products.reduced_to(fronts), measured(behind))
 
     def unbought(self, rows: DataFrame) -> DataFrame:
         """Add the array ``products`` to rows ``(customer_id, subclass_id, front_bought, ...)``.

@@ -20,6 +20,7 @@ from aislewise.scaling.joins import lookup
 from aislewise.scaling.limits import single_task_rows
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.threads import concurrently
 from aislewise.settings import CLASS, PRODUCT, SUBCLASS
 
 SUBCLASS_COLUMNS = ("subclass_id", "subclass", "class_id", "class_name")
@@ -87,9 +88,12 @@ class Taxonomy:
             return self.nodes.reduced_to(self.product_rows().selectExpr("product", *ITEM_IDS))
         return self.products.select("product", *ITEM_IDS)
 
-    def for_streaming(self) -> Taxonomy:
-        """The same taxonomy, prepared for being matched against batch after batch."""
-        return replace(self, matched_often=True)
+    def stored(self) -> Taxonomy:
+        """The same taxonomy with its tables stored right away, to outlive any batch of a stream."""
+        taxonomy = replace(self, matched_often=True)
+        spark = self.nodes.frame.sparkSession
+        concurrently(spark, lambda: taxonomy.products, lambda: taxonomy.subclasses)
+        return taxonomy
 
     def subclass_rows(self) -> DataFrame:
         subclasses = self._level(SUBCLASS).frame.selectExpr(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from aislewise.scaling.limits import broadcast_bytes, shuffle_partitions
 from aislewise.scaling.sized import Sized, measured
-from aislewise.storage.scratch import materialize
 
 _KEY_SAMPLE_FRACTION = 0.02
 # Hot keys are cut into pieces well below a partition's size, since pieces may land together.
@@ -64,7 +63,7 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     spark = facts.sparkSession
     sample = facts.sample(_KEY_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("_key"))
-    counts = materialize(sample.groupBy("_key").count())
+    counts = sample.groupBy("_key").count()
     share = counts["count"] / counts.selectExpr("sum(count)").scalar()
     ways = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(spark)).alias("_ways")
     return spark.createDataFrame(counts.select("_key", ways).where("_ways > 1").toArrow())

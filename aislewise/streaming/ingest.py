@@ -20,7 +20,7 @@ class BasketIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, taxonomy: Taxonomy) -> None:
         super().__init__(spark, folder)
-        self.taxonomy = taxonomy.for_streaming()
+        self.taxonomy = taxonomy.stored()
         self.baskets = Table(spark, f"{folder}/baskets")
 
     def prepare(self, rows: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class ReceiptJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, taxonomy: Taxonomy) -> None:
         super().__init__(spark, folder)
-        self.taxonomy = taxonomy.for_streaming()
+        self.taxonomy = taxonomy.stored()
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         baskets = as_baskets(rows, self.keep, drop_repeats=False)
