@@ -24,6 +24,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``(line_no, line)`` to a new folder that :func:`read_lines` reads back in order."""
-    files = min(shuffle_partitions(lines.sparkSession), _MOST_FILES)
-    ordered = lines.repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
-    ordered.select("line").write.option("maxRecordsPerFile", 0).text(path)
+    if shuffle_partitions(lines.sparkSession) > _MOST_FILES:
+        ranges = lines.repartitionByRange(_MOST_FILES, "line_no")
+    else:
+        ranges = lines.repartitionByRange("line_no")
+    ordered = ranges.sortWithinPartitions("line_no").select("line")
+    ordered.write.option("maxRecordsPerFile", 0).text(path)

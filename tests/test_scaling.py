@@ -1,5 +1,7 @@
 """Size checks, joins on hot keys, and numbering across tasks."""
 
+from threading import Event
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from aislewise.scaling.limits import BROADCAST_BYTES
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import local_frame, measured
 from aislewise.scaling.threads import concurrently
-from tests.support import LARGE_SCALE, assert_same, plan_of, rows, session_with
+from tests.support import LARGE_SCALE, as_pandas, assert_same, plan_of, rows, session_with
 
 UNMERGED = {**LARGE_SCALE, "spark.sql.adaptive.enabled": "false"}
 
@@ -73,3 +75,21 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_numbering_survives_the_loss_of_shuffle_output(spark):
+    session, finished = session_with(spark, UNMERGED), Event()
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def keep_losing_the_executor():
+        while not finished.wait(0.4):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    def number():
+        try:
+            return as_pandas(number_rows(skewed_facts(session), ["id"], "n"))
+        finally:
+            finished.set()
+
+    numbered, _ = concurrently(session, number, keep_losing_the_executor)
+    assert sorted(numbered.n) == list(range(60_000)) and numbered.n.equals(numbered.id)
