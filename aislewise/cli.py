@@ -65,8 +65,12 @@ OPTIONS = {
     "output": _value(str, files.FileOptions.output, "folder for the job's tables"),
     "strict": {"action": "store_true", "help": "stop at a malformed catalog line"},
     "receipts": _path("Parquet receipts"),
-    "catalog": _path("catalog lines"),
-    "catalog-format": {"choices": ["parquet", "text"], "default": "parquet", "help": "its format"},
+    "catalog": _path("the catalog"),
+    "catalog-format": {
+        "choices": ["parquet", "text", "store"],
+        "default": "parquet",
+        "help": "a table of lines, a text file, or the output folder of build-taxonomy",
+    },
     "edits": _path("Parquet catalog edits"),
     "data": _path("folder of input tables"),
     "landing": _path("folder in which new files arrive"),
@@ -106,12 +110,16 @@ def _file_options(args: Namespace) -> files.FileOptions:
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.catalog_format == "store":
+        raise DataError("a taxonomy can only be built from catalog lines")
     if args.catalog_format == "text":
         return read_lines(spark, args.catalog)
     return as_lines(read_input(spark, "catalog_lines", args.catalog))
 
 
 def _taxonomy(spark: SparkSession, args: Namespace) -> Taxonomy:
+    if args.catalog_format == "store":
+        return TaxonomyStore(spark, args.catalog).load()
     return load_taxonomy(_catalog(spark, args), args.output, args.strict)
 
 
@@ -159,14 +167,9 @@ def recommend(spark: SparkSession, args: Namespace) -> None:
         subclasses=Thresholds(args.subclass_support, args.subclass_confidence),
     )
     targets = args.targets and local_frame(spark, list(zip(args.targets)), "customer_id long")
+    caps, taxonomy = Caps(args.per_subclass, args.per_class), _taxonomy(spark, args)
     publish_recommendations(
-        _receipts(spark, args),
-        _catalog(spark, args),
-        args.output,
-        mining,
-        Caps(args.per_subclass, args.per_class),
-        targets=targets,
-        strict=args.strict,
+        _receipts(spark, args), taxonomy, args.output, mining, caps, targets=targets
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aislewise.jobs.catalog import load_taxonomy
+from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.recommender import Recommender
 from aislewise.plans.sales import Sales
 from aislewise.scaling.threads import concurrently
@@ -14,13 +14,12 @@ from aislewise.storage.tables import publish
 
 def publish_recommendations(
     receipts: DataFrame,
-    catalog_lines: DataFrame,
+    taxonomy: Taxonomy,
     folder: str,
     mining: Mining = Mining(),
     caps: Caps = Caps(),
     weights: Weights = Weights(),
     targets: DataFrame | None = None,
-    strict: bool = False,
 ) -> DataFrame:
     """Replace ``<folder>/recommendations`` and return it.
 
@@ -28,7 +27,6 @@ def publish_recommendations(
     unless the profiles reconcile with the receipts, and readers see the previous result until the
     new one is complete.
     """
-    taxonomy = load_taxonomy(catalog_lines, folder, strict)
     sales = Sales.from_receipts(receipts, taxonomy, store=True)
     recommender = Recommender.train(sales, mining, weights)
     served = recommender if targets is None else recommender.only(targets)

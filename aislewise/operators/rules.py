@@ -68,7 +68,8 @@ def count_pairs(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The diagonal ``low = high`` counts single members, and the row where both are null counts the
     baskets, so one pass gives all that rules need. Pairs go straight into each task's partial
-    counts; what is shuffled is bounded by the matrix, not by the number of baskets.
+    counts; what is shuffled is bounded by the matrix, not by the number of baskets. The members
+    must be categories, or have been through :func:`without_rare_members`, for it to stay small.
     """
     lows = sets.selectExpr(
         *by, "level", "members", "posexplode(array_append(members, null)) as (place, low)"

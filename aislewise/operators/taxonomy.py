@@ -96,12 +96,14 @@ class Taxonomy:
         return taxonomy
 
     def subclass_rows(self) -> DataFrame:
+        """The rows of :attr:`subclasses`, not yet stored."""
         subclasses = self._level(SUBCLASS).frame.selectExpr(
             "node_id as subclass_id", "name as subclass", "parent as class_name"
         )
         return lookup(subclasses, self.classes, ["class_name"]).selectExpr(*SUBCLASS_COLUMNS)
 
     def product_rows(self) -> DataFrame:
+        """The rows of :attr:`products`, not yet stored."""
         products = self._level(PRODUCT).frame.selectExpr(
             "node_id as product_id", "name as product", "parent as subclass"
         )

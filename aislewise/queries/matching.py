@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.jobs.catalog import TaxonomyStore
+from aislewise.jobs.catalog import TaxonomyStore, load_taxonomy
 from aislewise.jobs.recommendations import publish_recommendations
 from aislewise.operators import evaluation
 from aislewise.operators.matching import rank_catalog
@@ -30,8 +30,9 @@ ORDER_MINING = Mining(classes=Thresholds(0.04, 0.40), subclasses=Thresholds(0.00
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer, the best unbought product of each class, ranked and published."""
-    inputs = Inputs(spark, data_dir)
-    return publish_recommendations(inputs.table("receipts"), inputs.catalog(), new_folder(spark))
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark)
+    taxonomy = load_taxonomy(inputs.catalog(), folder)
+    return publish_recommendations(inputs.table("receipts"), taxonomy, folder)
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,8 @@ class _Manifest:
     schema: dict | None = None
     parts: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    merge: Sequence[str] = ()
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.applied.get(batch.source, -1) >= batch.number
@@ -51,6 +53,9 @@ class _Manifest:
 class Table:
     """A stored result that can be replaced or appended to."""
 
+    _keys: Sequence[str] = ()
+    _merge: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._root = SharedPath(spark, location)
@@ -69,11 +74,11 @@ class Table:
         return [Batch(*entry) for entry in sorted(self._current().applied.items())]
 
     def read(self) -> DataFrame:
+        """The current rows; for a table written as a :class:`KeyedTable`, one per key."""
         current = self._current()
-        if current.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._root}")
-        reader = self._spark.read.schema(StructType.fromJson(current.schema))
-        return reader.parquet(*(f"{self._root}/{part}" for part in current.parts))
+        rows = self._rows(current)
+        must_fold = current.keys and len(current.parts) > 1
+        return _fold(rows, current.keys, current.merge) if must_fold else rows
 
     def replace(self, frame: DataFrame, batch: Batch | None = None) -> None:
         """Make ``frame`` the whole table, unless ``batch`` has been applied before."""
@@ -93,6 +98,12 @@ class Table:
         names = versions.names()
         return _Manifest(**json.loads((versions / names[-1]).read_text())) if names else _Manifest()
 
+    def _rows(self, manifest: _Manifest) -> DataFrame:
+        if manifest.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self._root}")
+        reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.parquet(*(f"{self._root}/{part}" for part in manifest.parts))
+
     def _write(self, frame: DataFrame, batch: Batch | None, keep_rows: bool) -> None:
         current = self._current()
         if current.has(batch):
@@ -106,6 +117,8 @@ class Table:
             schema=frame.schema.jsonValue(),
             parts=[*current.parts, part] if keep_rows else [part],
             applied={**current.applied, batch.source: batch.number} if batch else current.applied,
+            keys=self._keys,
+            merge=self._merge,
         )
         draft = folder / "_manifest"
         final = self._root / f"_versions/{manifest.version:012d}.json"
@@ -147,23 +160,21 @@ class KeyedTable(Table):
         self._merge = merge
         self._max_parts = max_parts
 
-    def read(self) -> DataFrame:
-        rows = self.unmerged()
-        return self._fold(rows) if len(self._current().parts) > 1 else rows
-
     def unmerged(self) -> DataFrame:
         """The stored rows as they are, with possibly several per key. This needs no shuffle."""
-        return super().read()
+        return self._rows(self._current())
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge in ``changes``, one row per key, unless ``batch`` has been applied before."""
         if len(self._current().parts) < self._max_parts:
             self.append(changes, batch)
         else:
-            self.replace(self._fold(self.unmerged().unionByName(changes)), batch)
+            rows = self.unmerged().unionByName(changes)
+            self.replace(_fold(rows, self._keys, self._merge), batch)
+
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return aggregate(rows, self._keys, *self._merge).select(*rows.columns)
+def _fold(rows: DataFrame, keys: Sequence[str], merge: Sequence[str]) -> DataFrame:
+    return aggregate(rows, keys, *merge).select(*rows.columns)
 
 
 def publish(frame: DataFrame, location: str) -> DataFrame:

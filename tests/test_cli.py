@@ -90,9 +90,11 @@ def test_recommend_with_caps_and_targets(run, given, runner):
     assert_same(run(command, "recommendations").select(*expected.columns), expected)
 
 
-def test_build_then_merge_a_taxonomy(run, given):
-    built = run(f"build-taxonomy {given('catalog')}", "products").count()
-    assert run(f"merge-taxonomy {given('edits')}", "products").count() == built + 2
+def test_build_merge_and_use_a_stored_taxonomy(run, given, tmp_path):
+    built = run(f"build-taxonomy {given('catalog')}", "subclasses").count()
+    assert run(f"merge-taxonomy {given('edits')}", "subclasses").count() == built + 2
+    command = f"vectors {given('receipts')} --catalog {tmp_path}/out --catalog-format store"
+    assert run(command, "vectors").where("tier = 'own'").count() == built + 2
 
 
 def test_segment_then_place(run, given, spark, tmp_path):

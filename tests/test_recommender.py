@@ -1,6 +1,7 @@
 """Recommendations against a greedy walk down the whole ranked catalog, and the job around them."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +14,37 @@ from aislewise.queries.inputs import Inputs
 from aislewise.queries.inputs_sql import BEST_FIRST, FROM_RECEIPTS
 from aislewise.queries.matching_sql import RECOMMEND
 from aislewise.scaling.sized import local_frame
+from aislewise.scaling.threads import concurrently
 from aislewise.settings import Caps, Thresholds, Weights
+from aislewise.storage.scratch import materialize
 from aislewise.storage.tables import Table
 from tests.shops import HOUSE_CARD
 from tests.support import Outage, assert_same, fail_on_write, plan_of, rows, session_with
 
+CAPS = [Caps(1, 3), Caps(2, 3), Caps(3, 2), Caps(4, 99), Caps(70, 80)]
+
 
 @pytest.fixture(scope="module")
 def recommender(any_scale, data_dirs):
     return Inputs(any_scale, data_dirs["awkward"]).recommender()
 
 
+@pytest.fixture(scope="module")
+def lists(recommender, any_scale):
+    def under(caps):
+        return materialize(recommender.recommend_with_names(caps))
+
+    return dict(zip(CAPS, concurrently(any_scale, *(partial(under, caps) for caps in CAPS))))
+
+
 @pytest.fixture(scope="module")
 def candidates(runner):
     statement = f"{FROM_RECEIPTS} FROM candidates ORDER BY {BEST_FIRST}, product_id"
     return runner.sql(statement, "awkward")
 
 
-@pytest.mark.parametrize("caps", [Caps(1, 3), Caps(2, 3), Caps(3, 2), Caps(70, 80)], ids=str)
-def test_caps_give_the_list_of_a_greedy_walk(recommender, candidates, caps):
+@pytest.mark.parametrize("caps", CAPS, ids=str)
+def test_caps_give_the_list_of_a_greedy_walk(lists, candidates, caps):
     taken, expected = Counter(), []
     for row in candidates.itertuples():
         who = row.customer_id
@@ -41,13 +54,11 @@ def test_caps_give_the_list_of_a_greedy_walk(recommender, candidates, caps):
         ):
             taken.update([who, (who, "subclass", row.subclass_id), (who, "class", row.class_id)])
             expected.append((who, taken[who], row.product_id))
-    found = rows(recommender.recommend(caps), "customer_id", "rank", "product_id")
-    assert found == sorted(expected)
+    assert rows(lists[caps], "customer_id", "rank", "product_id") == sorted(expected)
 
 
-def test_products_deep_in_a_shelf_are_found(recommender):
-    named = recommender.recommend_with_names(Caps(4, 99))
-    milk = named.where(f"customer_id = {HOUSE_CARD} and subclass = 'Milk'")
+def test_products_deep_in_a_shelf_are_found(lists):
+    milk = lists[Caps(4, 99)].where(f"customer_id = {HOUSE_CARD} and subclass = 'Milk'")
     assert {row.product for row in milk.collect()} == {"Milk 70", "Milk 73", "Milk 74", "Milk 140"}
 
 
@@ -77,11 +88,10 @@ def test_a_rerun_after_a_stop_leaves_one_complete_result(spark, runner, data_dir
     stored = Table(spark, str(tmp_path / "recommendations"))
 
     def run(**options):
-        receipts = inputs.table("receipts")
-        publish_recommendations(receipts, inputs.catalog(), str(tmp_path), **options)
+        publish_recommendations(inputs.table("receipts"), inputs.taxonomy, str(tmp_path), **options)
 
     run(targets=local_frame(session, [(101,), (101,), (None,), (103,)], "customer_id long"))
-    with fail_on_write(2), pytest.raises(Outage):
+    with fail_on_write(1), pytest.raises(Outage):
         run()
     assert_same(stored.read(), expected[expected.customer_id == 101])
     run()

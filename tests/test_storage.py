@@ -50,7 +50,8 @@ def test_upserts_add_up_and_are_compacted(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["sum(n) as n"], max_parts=2)
     for number in range(8):
         table.upsert(spark.range(number + 1).selectExpr("id", "1L as n"), Batch("a", number))
-    assert rows(table.read()) == [(key, 8 - key) for key in range(8)]
+    for reader in (table, Table(spark, str(tmp_path))):
+        assert rows(reader.read()) == [(key, 8 - key) for key in range(8)]
     assert len(list((tmp_path / "data").iterdir())) <= 4
 
 
