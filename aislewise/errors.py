@@ -11,3 +11,7 @@ class MalformedCatalogError(DataError):
 
 class ReconciliationError(DataError):
     """The profiles do not add up to the baskets they were built from."""
+
+
+class TaxonomyChangedError(DataError):
+    """A stream is resumed with a taxonomy that its stored counts were not made with."""

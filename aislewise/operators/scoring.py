@@ -22,12 +22,13 @@ from aislewise.operators.similarity import cosine_join, unit_length
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.limits import broadcast_bytes
 from aislewise.scaling.sized import Sized, measured
+from aislewise.settings import TIERS
 
 # The ``pick`` of a subclass that has nothing to offer.
 CLOSED = -1
 
-# A double for the similarity and for each of the four tiers.
-_BYTES_PER_CELL = 40
+# A double for the weight and a byte for its tier.
+_BYTES_PER_CELL = 9
 
 
 class Scorer(ABC):
@@ -111,15 +112,21 @@ class JoinScorer(Scorer):
 class MatrixScorer(Scorer):
     """Spark brings the rows of each vector together, and tasks multiply batches by a matrix.
 
-    The matrix has a row per dimension, in id order, with the unknown dimension (-1) last.
+    The matrix has the subclasses' unit vectors as columns. Its rows are the dimensions in id order,
+    with the unknown one (-1) last.
     """
 
     def __init__(self, vectors: DataFrame, subclass_count: int) -> None:
-        self._entries = vectors.toArrow().to_pandas()
-        self._subclass_count = subclass_count
+        entries = vectors.toArrow().to_pandas(strings_to_categorical=True)
+        cells = entries["dim_id"], entries["subclass_id"]
+        self._weights = np.zeros((subclass_count + 1, subclass_count))
+        self._weights[cells] = entries["weight"]
+        self._weights /= np.linalg.norm(self._weights, axis=0)
+        self._tiers = np.zeros(self._weights.shape, dtype=np.int8)
+        self._tiers[cells] = entries["tier"].cat.set_categories(TIERS).cat.codes
 
     def scores(self, rows: DataFrame, key: str) -> DataFrame:
-        options = pd.DataFrame({"subclass_id": range(self._subclass_count), "pool": 0, "pick": 0})
+        options = pd.DataFrame({"subclass_id": range(self._weights.shape[1]), "pool": 0, "pick": 0})
         all_open = rows.selectExpr(key, "dim_id", "weight", "0L as pick")
         return self._select(all_open, key, options, lambda *_: True).drop("pool", "pick", "rank")
 
@@ -137,19 +144,6 @@ class MatrixScorer(Scorer):
         contenders = self._select(rows, key, listed, lambda merits, _: column_leaders(merits, n))
         return _rank_vectors(contenders, key, n)
 
-    def _matrices(self, subclasses: np.ndarray, tiers: Sequence[str]) -> dict[str, np.ndarray]:
-        """The unit vectors of ``subclasses`` as columns, whole and for each tier."""
-
-        def dense(entries: pd.DataFrame) -> np.ndarray:
-            matrix = np.zeros((self._subclass_count + 1, self._subclass_count))
-            matrix[entries["dim_id"], entries["subclass_id"]] = entries["weight"]
-            return matrix[:, subclasses]
-
-        whole = dense(self._entries)
-        parts = {f"{t}_part": dense(self._entries[self._entries["tier"] == t]) for t in tiers}
-        lengths = np.linalg.norm(whole, axis=0)
-        return {name: matrix / lengths for name, matrix in {"similarity": whole, **parts}.items()}
-
     def _select(
         self,
         rows: DataFrame,
@@ -160,8 +154,9 @@ class MatrixScorer(Scorer):
     ) -> DataFrame:
         """The open cells that ``keep`` marks, given a batch's rounded scores and its picks."""
         subclasses, pools, defaults = options[["subclass_id", "pool", "pick"]].to_numpy(np.int64).T
-        matrices = self._matrices(subclasses, tiers)
-        width = self._subclass_count + 1
+        matrix, cell_tiers = self._weights[:, subclasses], self._tiers[:, subclasses]
+        parts = {f"{tier}_part": TIERS.index(tier) for tier in tiers}
+        width = len(matrix)
         column_of = np.full(width, -1)
         column_of[subclasses] = np.arange(len(subclasses))
 
@@ -175,7 +170,8 @@ class MatrixScorer(Scorer):
             listed = column_of[dims] >= 0
             picks[owners[listed], column_of[dims[listed]]] = own_picks[listed]
 
-            values = {name: units @ matrix for name, matrix in matrices.items()}
+            values = {"similarity": units @ matrix}
+            values |= {name: units @ (matrix * (cell_tiers == t)) for name, t in parts.items()}
             is_open = (values["similarity"] > 0) & (picks != CLOSED)
             merits = np.where(is_open, values["similarity"].round(TIE_DECIMALS), -np.inf)
             row, column = np.nonzero(is_open & keep(merits, picks))
@@ -193,7 +189,7 @@ class MatrixScorer(Scorer):
                 }
             )
 
-        measures = ", ".join(f"{name} double" for name in matrices)
+        measures = ", ".join(f"{name} double" for name in ("similarity", *parts))
         schema = f"{key} long, subclass_id long, pool long, pick long, {measures}, rank long"
         entries = rows.selectExpr(key, "dim_id", "double(weight) as weight", "pick")
         together = entries.repartition(key).sortWithinPartitions(key)

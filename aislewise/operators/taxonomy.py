@@ -111,6 +111,11 @@ class Taxonomy:
         filed = lookup(products, self.nodes.reduced_to(self.subclass_rows()), ["subclass"])
         return filed.selectExpr(*PRODUCT_COLUMNS, "slot")
 
+    def fingerprint(self) -> str:
+        """A hash that changes when any name would be matched to other ids."""
+        hashed = f"coalesce(bit_xor(xxhash64(product, {', '.join(ITEM_IDS)})), 0)"
+        return self.ids_by_name.frame.selectExpr(f"hex({hashed})").first()[0]
+
     def first_products(self) -> Sized:
         """The first product of each subclass that has one."""
         return self.products.where("slot = 0")

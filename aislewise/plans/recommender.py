@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +17,7 @@ from aislewise.plans.customers import Customers, customer_ids, of_customers
 from aislewise.plans.sales import Sales
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.threads import concurrently
-from aislewise.settings import SUBCLASS, Caps, Mining, Weights
-
-_TIERS = [tier.name for tier in fields(Weights)]
+from aislewise.settings import SUBCLASS, TIERS, Caps, Mining, Weights
 
 
 def scorer_from_rules(taxonomy: Taxonomy, rules: DataFrame, weights: Weights = Weights()) -> Scorer:
@@ -81,9 +79,9 @@ class Recommender:
 
     def reasons(self, caps: Caps = Caps()) -> DataFrame:
         """Each recommendation's similarity, split into the ``<tier>_part`` that each tier adds."""
-        chosen = self._choose(self._shelves(caps.per_subclass), "class_id", caps.per_class, _TIERS)
+        chosen = self._choose(self._shelves(caps.per_subclass), "class_id", caps.per_class, TIERS)
         return chosen.selectExpr(
-            "customer_id", "product_id", "similarity", *(f"{tier}_part" for tier in _TIERS)
+            "customer_id", "product_id", "similarity", *(f"{tier}_part" for tier in TIERS)
         )
 
     def best(self, n: int) -> DataFrame:

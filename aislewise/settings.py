@@ -9,6 +9,9 @@ SUBCLASS = "subclass"
 PRODUCT = "product"
 CATEGORY_LEVELS = (CLASS, SUBCLASS)
 
+# The ways in which a product relates to a subclass, in order of precedence.
+TIERS = ("own", "sibling", "direct", "indirect")
+
 # Product, subclass and class id of an item that the catalog does not list.
 UNKNOWN = -1
 

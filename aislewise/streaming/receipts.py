@@ -11,6 +11,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.errors import TaxonomyChangedError
 from aislewise.functions.sql import aggregate
 from aislewise.operators.baskets import demand, level_sets
 from aislewise.operators.matching import FRONT_BOUGHT, FRONT_MERGE
@@ -24,15 +25,21 @@ from aislewise.scaling.sized import measured
 from aislewise.scaling.threads import concurrently
 from aislewise.settings import Caps, Mining
 from aislewise.sources.tables import as_baskets
+from aislewise.storage.files import SharedPath
 from aislewise.storage.scratch import scratch_scope
 from aislewise.storage.tables import Batch, KeyedTable, Table
 from aislewise.streaming.job import StreamJob
 
 
 class ReceiptJob(StreamJob):
-    """A job that sees each receipt once, matched against a taxonomy that does not change."""
+    """A job that sees each receipt once, matched against a taxonomy.
+
+    Stored counts only mean something under the ids they were made with, so a job that
+    ``keeps_counts`` refuses to resume with another taxonomy.
+    """
 
     identity = "receipt_id"
+    keeps_counts = True
     # Columns of the receipts to carry along, and whether the sales are read more than once.
     keep: tuple[str, ...] = ()
     store_sales = False
@@ -40,6 +47,18 @@ class ReceiptJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, taxonomy: Taxonomy) -> None:
         super().__init__(spark, folder)
         self.taxonomy = taxonomy.stored()
+        if self.keeps_counts:
+            self._bind_folder_to_taxonomy()
+
+    def _bind_folder_to_taxonomy(self) -> None:
+        marks = SharedPath(self.spark, f"{self.folder}/taxonomy_fingerprint")
+        fingerprint = self.taxonomy.fingerprint()
+        if not marks.names():
+            (marks / fingerprint).create_file("")
+        if marks.names() != [fingerprint]:
+            raise TaxonomyChangedError(
+                f"{self.folder} was filled under another taxonomy; backfill a new folder instead"
+            )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         baskets = as_baskets(rows, self.keep, drop_repeats=False)

@@ -21,9 +21,11 @@ class CheckoutStream(ReceiptJob):
     """Appends to ``suggestions`` the subclass to print on each receipt's coupon.
 
     That is the subclass most like the receipt among those that have products and are not on it.
-    ``vectors`` are the stored subclass vectors ``(subclass_id, dim_id, weight)``.
+    ``vectors`` are the stored subclass vectors ``(subclass_id, dim_id, tier, weight)``.
     """
 
+    keeps_counts = False
+
     def __init__(
         self, spark: SparkSession, folder: str, taxonomy: Taxonomy, vectors: DataFrame
     ) -> None:

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aislewise.errors import TaxonomyChangedError
 from aislewise.operators.baskets import product_demand
 from aislewise.operators.rules import RULE_COLUMNS
 from aislewise.queries import profiles_sql, rules_sql, streams_sql
@@ -150,6 +151,16 @@ def test_centres_follow_customers_who_change_their_taste(spark, landing, tmp_pat
     assert catch_up() == [([0, 2, 0], 5, steady_id), ([2, 0, 2], 5, fickle_id)]
 
 
+def test_counts_are_not_continued_under_another_taxonomy(spark, tmp_path):
+    def job(*catalog):
+        return receipts.ProfileStream(spark, str(tmp_path), taxonomy_of(spark, catalog))
+
+    job("a, X", "b, Y")
+    job("a, X", "b, Y", "a, X")
+    with pytest.raises(TaxonomyChangedError):
+        job("a, X", "b, Y", "a, Y")
+
+
 def test_a_replay_takes_several_batches(spark, inputs, tmp_path):
     job = receipts.DemandStream(spark, str(tmp_path), inputs.taxonomy)
     job.catch_up(replay(inputs.table("receipts"), batches=4))
