@@ -27,6 +27,15 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
+def scatter(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
+    """Sparse vectors in list columns ``dims`` and ``weights`` as a matrix; dimension -1 is last."""
+    owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["dims"]))
+    dims, weights = (np.asarray(pc.list_flatten(rows[name])) for name in ("dims", "weights"))
+    matrix = np.zeros((len(rows), width))
+    matrix[owners, dims] = weights
+    return matrix
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The inverse of :func:`to_matrix`."""
     rows, width = matrix.shape
@@ -39,6 +48,11 @@ def row_slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches so that a matrix with their rows and ``width`` columns stays small."""
+    return (batch[part] for batch in batches for part in row_slices(len(batch), width))
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, width: int
 ) -> Iterator[pa.RecordBatch]:

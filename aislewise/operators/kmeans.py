@@ -104,7 +104,7 @@ def spread_out_start(points: Points, k: int, seed: int, given: Sequence = ()) ->
 
     Every prefix of the result is a start for a smaller ``k``.
     """
-    _, sample = points.sample(_SEEDING_SAMPLE, seed)
+    sample = points.sample(_SEEDING_SAMPLE, seed)
     random = np.random.default_rng(abs(seed))
     chosen = list(given) or list(sample[:1])
     gaps = np.full(len(sample), np.inf)

@@ -16,46 +16,57 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aislewise.functions.dense import best_matches, to_lists, to_matrix
+from aislewise.functions.dense import best_matches, scatter, small_batches, to_lists
 from aislewise.functions.ranking import best_first, top_n
 from aislewise.functions.sql import aggregate
-from aislewise.operators.points import Points
+from aislewise.operators.points import draw_customers
+from aislewise.operators.similarity import unit_length
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.limits import broadcast_bytes
 from aislewise.scaling.sized import local_frame, measured
 from aislewise.storage.scratch import materialize
 
 _PAIR_SCHEMA = "customer_id long, neighbour_id long, similarity double"
+_POINT = ("customer_id", "dims", "weights")
 _CALIBRATION_CUSTOMERS = 256
 
 
 def find_lookalikes(
-    points: Points, n: int = 5, recall: float = 0.9, seed: int = 1, block_rows: int = 8192
+    vectors: DataFrame,
+    width: int,
+    n: int = 5,
+    recall: float = 0.9,
+    seed: int = 1,
+    block_rows: int = 8192,
 ) -> DataFrame:
-    """``(customer_id, neighbour_id, rank, similarity)`` for points of length 1.
+    """``(customer_id, neighbour_id, rank, similarity)`` for rows ``(customer_id, dim_id, weight)``.
 
-    Similarities are exact; about ``recall`` of the true ``n`` nearest neighbours are found.
-    A task compares around ``block_rows`` visitors with as many residents at most.
+    The ``width`` dimensions run from -1. Similarities are exact, and about ``recall`` of the true
+    ``n`` nearest neighbours are found. A task compares up to about ``block_rows`` visitors with as
+    many residents. Vectors are stored and shuffled sparse, and are dense only inside a task.
     """
-    spark = points.frame.sparkSession
+    spark = vectors.sparkSession
+    entries = "sort_array(collect_list((int(dim_id) as dim, weight))) as entries"
+    packed = aggregate(unit_length(vectors, "customer_id"), ["customer_id"], entries)
+    points = measured(packed.select("customer_id", "entries.dim", "entries.weight").toDF(*_POINT))
     if points.rows < 2:
         pairs = local_frame(spark, [], _PAIR_SCHEMA)
     else:
-        affordable = max(1, broadcast_bytes(spark) // (8 * points.width))
-        _, drawn = points.sample(min(math.isqrt(points.rows), affordable), seed)
-        pivots = np.unique(drawn, axis=0)
+        cells = min(math.isqrt(points.rows), max(1, broadcast_bytes(spark) // (8 * width)))
+        drawn = draw_customers(points.frame, points.rows, cells, seed)
+        pivots = np.unique(scatter(drawn, width), axis=0)
         residents = _with_cells(_without_surplus_twins(points.frame, n), pivots, 1)
-        trial = points.sample(_CALIBRATION_CUSTOMERS, seed + 1)
+        trial = draw_customers(points.frame, points.rows, _CALIBRATION_CUSTOMERS, seed + 1)
         visits = _visits_needed(residents, pivots, trial, n, recall)
         visitors = _with_cells(points.frame, pivots, visits)
-        pairs = _compare_in_cells(visitors, residents, points.width, n, block_rows)
+        pairs = _compare_in_cells(visitors, residents, width, n, block_rows)
     best = top_n(pairs, ["customer_id"], best_first("similarity", "neighbour_id"), n)
     return best.selectExpr("customer_id", "neighbour_id", "rank", "similarity")
 
 
 def _without_surplus_twins(points: DataFrame, n: int) -> DataFrame:
     """Of customers with the same vector, only the first ``n + 1`` can be in anyone's top ``n``."""
-    shaped = points.selectExpr("*", "xxhash64(transform(features, x -> rint(x * 1e12))) as shape")
+    shaped = points.selectExpr("*", "xxhash64(dims, transform(weights, x -> rint(x * 1e12))) shape")
     return top_n(shaped, ["shape"], ["customer_id"], n + 1).select(*points.columns)
 
 
@@ -63,28 +74,24 @@ def _with_cells(points: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
     """Store the points with ``cells``, the indexes of their ``count`` nearest pivots."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, _ = best_matches(to_matrix(batch["features"], pivots.shape[1]), pivots, count)
+        for batch in small_batches(batches, pivots.shape[1]):
+            cells, _ = best_matches(scatter(batch, pivots.shape[1]), pivots, count)
             yield batch.append_column("cells", to_lists(cells))
 
-    schema = "customer_id long, features array<double>, cells array<long>"
+    schema = "customer_id long, dims array<int>, weights array<double>, cells array<long>"
     return materialize(points.mapInArrow(place, schema))
 
 
 def _visits_needed(
-    residents: DataFrame,
-    pivots: np.ndarray,
-    trial: tuple[np.ndarray, np.ndarray],
-    n: int,
-    recall: float,
+    residents: DataFrame, pivots: np.ndarray, trial: pa.Table, n: int, recall: float
 ) -> int:
     """The fewest cells in which the trial customers find ``recall`` of their exact neighbours."""
-    ids, vectors = trial
+    width = pivots.shape[1]
+    ids, vectors = trial["customer_id"].to_numpy(), scatter(trial, width)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            others = to_matrix(batch["features"], vectors.shape[1])
-            found, similarities = best_matches(vectors, others, n + 1)
+        for batch in small_batches(batches, width):
+            found, similarities = best_matches(vectors, scatter(batch, width), n + 1)
             trials = np.repeat(np.arange(len(ids)), found.shape[1])
             pairs = batch.select(["customer_id", "cells"]).take(found.ravel())
             pairs = pairs.append_column("trial", pa.array(trials))
@@ -106,8 +113,8 @@ def _compare_in_cells(
     visitors: DataFrame, residents: DataFrame, width: int, n: int, block_rows: int
 ) -> DataFrame:
     """Each visitor's best residents in each cell. A crowded cell is cut into a grid of blocks."""
-    visitors = visitors.selectExpr("customer_id", "features", "explode(cells) as cell")
-    residents = residents.selectExpr("customer_id", "features", "cells[0] as cell")
+    visitors = visitors.selectExpr(*_POINT, "explode(cells) as cell")
+    residents = residents.selectExpr(*_POINT, "cells[0] as cell")
     crowd = visitors.selectExpr("cell", "true as visiting").union(
         residents.selectExpr("cell", "false")
     )
@@ -129,9 +136,7 @@ def _compare_in_cells(
 
     def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         hosts = hosts.sort_by("customer_id")
-        found, similarities = best_matches(
-            to_matrix(guests["features"], width), to_matrix(hosts["features"], width), n + 1
-        )
+        found, similarities = best_matches(scatter(guests, width), scatter(hosts, width), n + 1)
         return pa.table(
             {
                 "customer_id": np.repeat(guests["customer_id"].to_numpy(), found.shape[1]),

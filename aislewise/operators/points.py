@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,14 @@ def densify(entries: DataFrame, index: str, value: str, width: int) -> DataFrame
     return aggregate(entries, ["customer_id"], features)
 
 
+def draw_customers(frame: DataFrame, rows: int, n: int, seed: int) -> pa.Table:
+    """``n`` random rows of the ``rows`` in ``frame``, the same however it is partitioned."""
+    lot = f"pmod(xxhash64({int(seed)}L, customer_id), {max(rows, 1)})"
+    # Without the generous first cut, every task would send its own best n.
+    drawn = frame.where(f"{lot} < {2 * n + 100}")
+    return drawn.orderBy(F.expr(lot), "customer_id").limit(n).toArrow()
+
+
 @dataclass(frozen=True)
 class Points:
     """A stored table ``(customer_id, features)`` of ``rows`` vectors with ``width`` entries."""
@@ -37,15 +46,9 @@ class Points:
 
     def first(self, n: int) -> np.ndarray:
         """The vectors of the ``n`` customers with the smallest ids, in id order."""
-        return self._fetch(self.frame.orderBy("customer_id").limit(n))[1]
-
-    def sample(self, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and vectors of ``n`` random customers, the same however the table is partitioned."""
-        lot = f"pmod(xxhash64({int(seed)}L, customer_id), {max(self.rows, 1)})"
-        # Without the generous first cut, every task would send its own best n.
-        drawn = self.frame.where(f"{lot} < {2 * n + 100}")
-        return self._fetch(drawn.orderBy(F.expr(lot), "customer_id").limit(n))
-
-    def _fetch(self, few: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = few.select("customer_id", "features").toArrow()
-        return table["customer_id"].to_numpy(), to_matrix(table["features"], self.width)
+        head = self.frame.orderBy("customer_id").limit(n).toArrow()
+        return to_matrix(head["features"], self.width)
+
+    def sample(self, n: int, seed: int) -> np.ndarray:
+        """The vectors of ``n`` random customers."""
+        return to_matrix(draw_customers(self.frame, self.rows, n, seed)["features"], self.width)

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.operators import sketches
 from aislewise.operators.baskets import line_sizes, match_products, named_items
 from aislewise.operators.lookalikes import find_lookalikes
-from aislewise.operators.points import Points, densify
 from aislewise.operators.rules import RULE_KEY
-from aislewise.operators.similarity import unit_length
 from aislewise.plans.customers import Customers
 from aislewise.plans.sales import Sales
 from aislewise.queries.inputs import Inputs
@@ -72,8 +70,5 @@ def approx_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five look-alikes for every customer, nine in ten of them among the true nearest five."""
     inputs = Inputs(spark, data_dir)
-    units = unit_length(Customers.of(inputs.sales()).taste_vectors(), "customer_id")
-    width = inputs.taxonomy.counts[SUBCLASS] + 1
-    place = f"if(dim_id = {UNKNOWN}, {width - 1}, dim_id)"
-    points = Points.store(densify(units, place, "weight", width), width)
-    return find_lookalikes(points, NEIGHBOURS, seed=SEED)
+    tastes = Customers.of(inputs.sales()).taste_vectors()
+    return find_lookalikes(tastes, inputs.taxonomy.counts[SUBCLASS] + 1, NEIGHBOURS, seed=SEED)

@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 
 from aislewise.operators.lookalikes import find_lookalikes
-from aislewise.operators.points import Points
 from aislewise.queries.inputs_sql import FROM_FILES, FROM_RECEIPTS
 from aislewise.scaling.sized import local_frame
 from tests.support import as_pandas
@@ -123,9 +122,9 @@ def test_lookalikes_without_structure_with_many_twins_and_crowded_cells(spark):
     vectors = np.random.default_rng(1).random((900, 20))
     vectors[::3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    numbered = list(enumerate(vectors.tolist()))
-    frame = local_frame(spark, numbered, "customer_id long, features array<double>")
-    found = as_pandas(find_lookalikes(Points.store(frame, 20), block_rows=40))
+    entries = [(row, dim - 1, weight) for (row, dim), weight in np.ndenumerate(vectors)]
+    frame = local_frame(spark, entries, "customer_id long, dim_id long, weight double")
+    found = as_pandas(find_lookalikes(frame, 20, block_rows=40))
     assert len(found) == 900 * 5
     assert recall_of(found, pd.DataFrame(vectors)) >= 0.85
 
