@@ -15,7 +15,7 @@ from aislewise.operators import kmeans
 from aislewise.operators.matching import rank_lists
 from aislewise.operators.points import densify
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import Sized
+from aislewise.scaling.sized import Sized, measured
 
 
 def class_features(class_profiles: DataFrame, class_count: int, cap: float) -> DataFrame:
@@ -103,14 +103,13 @@ def recommend_favourites(
 ) -> DataFrame:
     """Per customer and class, the best unbought product among their segment's favourites."""
     owned = lookup(purchases, popular.select("product_id"), ["product_id"], "left_semi")
-    shoppers = aggregate(
-        members.frame.unionByName(owned.select("customer_id", "product_id"), True),
-        ["customer_id"],
-        "max(cluster_id) as cluster_id",
-        "collect_set(product_id) as owned_favourites",
+    rows = members.frame.unionByName(
+        owned.select("customer_id", "product_id"), allowMissingColumns=True
     )
+    summary = ["max(cluster_id) as cluster_id", "collect_set(product_id) as owned_favourites"]
+    shoppers = measured(aggregate(rows, ["customer_id"], *summary))
     shortlist = popular.select("cluster_id", "subclass_id", "class_id", "product_id")
-    placed = scores.join(shoppers.hint("shuffle_hash"), "customer_id")
+    placed = lookup(scores, shoppers, ["customer_id"], keys_like=shoppers.frame)
     candidates = lookup(placed, shortlist, ["cluster_id", "subclass_id"]).where(
         "not array_contains(owned_favourites, product_id)"
     )
