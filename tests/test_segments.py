@@ -1,4 +1,4 @@
-"""k-means from a free start, judged against NumPy on the same features."""
+"""k-means from a free start, compared with NumPy on the same features."""
 
 import json
 
