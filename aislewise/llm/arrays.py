@@ -88,10 +88,10 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 
 
 def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
-    """Group consecutive runs into slices of at most ``size`` elements; a longer run is alone."""
+    """Group consecutive runs into slices, which end with the run that reaches ``size``."""
     first = 0
     while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = int(np.searchsorted(offsets[:-1], offsets[first] + size))
         yield slice(first, last)
         first = last
 

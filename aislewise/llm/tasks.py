@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,9 @@ from aislewise.llm.frames import free_name, text_or_empty
 BLOCK_BYTES = 1 << 18
 
 _SLICE_VALUES = 2048
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def valid_text() -> Column:
@@ -45,7 +48,9 @@ def with_computed(
                 found = compute(block)
                 columns = [_as_type(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        _release_memory()
 
+    _limit_batches(rows.sparkSession)
     # Without the marker, a filter on one of the results would run the function a second time.
     function = F.arrow_udf(run, struct).asNondeterministic()
     result = free_name(rows, "_computed")
@@ -53,14 +58,25 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
-def column_blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def column_blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """The first column of a partition, in blocks."""
     for batch in batches:
         yield from blocks(batch.column(0), size)
 
 
 def sum_over_tasks(
-    rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+    rows: DataFrame, partial: Callable[[Batches], np.ndarray], size: int
 ) -> np.ndarray:
     """Add up the vectors of ``size`` numbers that ``partial`` makes of each partition.
 
@@ -76,24 +92,39 @@ def sum_over_tasks(
     def parts_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         return zip(batch["start"].to_pylist(), map(np.frombuffer, batch["values"].to_pylist()))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         vector = partial(batches).astype(np.float64, copy=False)
         parts = {at: vector[at : at + _SLICE_VALUES] for at in range(0, size, _SLICE_VALUES)}
         yield as_batch({at: part for at, part in parts.items() if part.any()})
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Batches) -> Batches:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, part in parts_of(batch):
                 sums[at] = sums.get(at, 0) + part
         yield as_batch(sums)
 
-    summed = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema)
+    summed = map_batches(rows, cut, schema).repartition("start").mapInArrow(add, schema)
     total = np.zeros(size)
     for at, part in parts_of(summed.toArrow()):
         total[at : at + len(part)] = part
     return total
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Give a session that has not chosen a batch size one that suits texts.
+
+    A batch is held several times over outside the heap, on both sides of the socket.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
+def _release_memory() -> None:
+    """Workers outlive their task, and would otherwise each keep the most that they ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_type(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import blocks, list_array, offsets_of, owners
 from aislewise.llm.frames import document_key
-from aislewise.llm.tasks import BLOCK_BYTES, column_blocks, valid_text, with_computed
+from aislewise.llm.tasks import BLOCK_BYTES, column_blocks, map_batches, valid_text, with_computed
 from aislewise.llm.words import Words
 from aislewise.storage.scratch import materialize
 
 # No word is empty, so this can stand for the end of a text.
 _END = b""
 _LONGEST_FREQUENT_WORD = 32
+# This much text shares one hash table of words.
+_LOOKUP_BYTES = 8 << 20
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -34,13 +36,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in column_blocks(batches, 32 << 20):
+        for texts in column_blocks(batches, _LOOKUP_BYTES):
             found = _words(texts)[0].value_counts()
             words = found.field("values").cast(pa.binary())
             yield pa.record_batch({"word": words, "count": found.field("counts")})
             yield pa.record_batch({"word": [_END], "count": [len(texts)]})
 
-    partial = docs.select(valid_text().alias("text")).mapInArrow(count, "word binary, count long")
+    partial = map_batches(docs.select(valid_text().alias("text")), count, "word binary, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -77,8 +79,8 @@ def unigram_scores(
     key = list(document_key())
     keyed = docs.withColumns(document_key()).select(*key, "text")
     schema = "n_tokens long, n_known long, gain double, rare array<binary>"
-    partial = with_computed(keyed, valid_text(), score_frequent, schema, 16 << 20).drop("text")
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    partial = with_computed(keyed, valid_text(), score_frequent, schema, _LOOKUP_BYTES)
+    partial = materialize(partial.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     rare = partial.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(

@@ -32,8 +32,8 @@ def test_shingles_stay_within_their_text():
 
 
 def test_blocks_keep_texts_whole():
-    found = blocks(pa.array(["aa", "bb", "c" * 10, "", "d"]), 4)
-    assert [block.to_pylist() for block in found] == [["aa", "bb"], ["c" * 10], ["", "d"]]
+    found = blocks(pa.array(["aa", "bbb", "c" * 10, "", "d"]), 4)
+    assert [block.to_pylist() for block in found] == [["aa", "bbb"], ["c" * 10], ["", "d"]]
 
 
 def test_vectors_are_summed_over_all_tasks(spark):
