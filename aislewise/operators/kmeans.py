@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,15 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from aislewise.functions.dense import matrix_literal, to_matrix
+from aislewise.functions.dense import matrix_literal, small_batches, to_matrix
 from aislewise.functions.ranking import TIE_DECIMALS
-from aislewise.functions.sql import aggregate
+from aislewise.functions.sql import aggregate, double, longs
 from aislewise.operators.points import Points
 from aislewise.scaling.limits import single_task_rows
 from aislewise.scaling.sized import local_frame
 from aislewise.settings import Clustering
 
-_SEEDING_SAMPLE = 2048
+_SEEDING_PASSES = 3
 _SEEDING_TRIALS = 8
 
 
@@ -43,6 +44,11 @@ def means(sums: np.ndarray, counts: np.ndarray, otherwise: np.ndarray) -> np.nda
     return np.divide(sums, counts[:, None], out=otherwise.copy(), where=counts[:, None] > 0)
 
 
+def have_settled(before: np.ndarray, after: np.ndarray) -> bool:
+    """Whether a step has moved no centre by more than rounding error."""
+    return np.allclose(before, after, rtol=0, atol=1e-14)
+
+
 def cluster_sums(points: Points, models: Sequence[np.ndarray]) -> list[ClusterSums]:
     """Assign every point under each set of centres in ``models`` and sum up, in a single pass."""
     width = points.width
@@ -81,7 +87,7 @@ def refine(points: Points, starts: Sequence[np.ndarray], iterations: int) -> lis
         before = {index: models[index] for index in moving}
         for index, sums in zip(moving, cluster_sums(points, list(before.values()))):
             models[index] = means(sums.vectors, sums.counts, otherwise=before[index])
-        moving = [i for i in moving if not np.allclose(models[i], before[i], rtol=0, atol=1e-14)]
+        moving = [i for i in moving if not have_settled(before[i], models[i])]
     return models
 
 
@@ -100,25 +106,65 @@ def fit_from_first(points: Points, clustering: Clustering = Clustering()) -> np.
 
 
 def spread_out_start(points: Points, k: int, seed: int, given: Sequence = ()) -> np.ndarray:
-    """Add to the ``given`` centres until there are ``k``, by greedy k-means++ on a small sample.
+    """Add to the ``given`` centres until there are ``k``, or one on every distinct point.
 
-    Every prefix of the result is a start for a smaller ``k``.
+    This is k-means|| (Bahmani et al., 2012). A few passes over all points draw candidates by their
+    squared distance from those so far, so even a lone outlier is found. Greedy k-means++ then picks
+    among the candidates, each weighing as much as the points nearest to it. Every prefix of the
+    result is a start for a smaller ``k``.
     """
-    sample = points.sample(_SEEDING_SAMPLE, seed)
+    chosen = list(given)
+    candidates = np.array(chosen).reshape(len(chosen), points.width)
+    for number in count():
+        if number >= _SEEDING_PASSES and len(candidates) >= k:
+            break
+        drawn = _draw_by_distance(points, candidates, _SEEDING_TRIALS * k, (seed, number))
+        if not len(drawn):
+            break
+        candidates = np.vstack([candidates, drawn])
+    if len(candidates) == len(chosen):
+        return candidates
+
+    weights = cluster_sums(points, [candidates])[0].counts
     random = np.random.default_rng(abs(seed))
-    chosen = list(given) or list(sample[:1])
-    gaps = np.full(len(sample), np.inf)
-    for centre in chosen:
-        gaps = np.minimum(gaps, np.square(sample - centre).sum(axis=1))
-    while len(chosen) < k and gaps.sum() > 0:
-        trials = sample[random.choice(len(sample), _SEEDING_TRIALS, p=gaps / gaps.sum())]
-        outcomes = np.minimum(gaps, np.square(sample - trials[:, None]).sum(axis=2))
-        best = outcomes.sum(axis=1).argmin()
+    chosen = chosen or [candidates[random.choice(len(weights), p=weights / weights.sum())]]
+    gaps = np.square(candidates - np.array(chosen)[:, None]).sum(axis=2).min(axis=0)
+    while len(chosen) < k and (cost := weights @ gaps) > 0:
+        trials = candidates[random.choice(len(weights), _SEEDING_TRIALS, p=weights * gaps / cost)]
+        outcomes = np.minimum(gaps, np.square(candidates - trials[:, None]).sum(axis=2))
+        best = (outcomes @ weights).argmin()
         chosen.append(trials[best])
         gaps = outcomes[best]
     return np.array(chosen).reshape(len(chosen), points.width)
 
 
+def _draw_by_distance(
+    points: Points, centres: np.ndarray, n: int, seeds: Sequence[int]
+) -> np.ndarray:
+    """The distinct vectors of ``n`` points, drawn by squared distance from the nearest centre.
+
+    Each point waits an exponential time with that rate, fixed by its id, and the first ``n`` win.
+    """
+    width = points.width
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, max(width, len(centres))):
+            x, rates = to_matrix(batch["features"], width), np.ones(len(batch))
+            if len(centres):
+                nearest = (np.square(centres).sum(axis=1) - 2 * (x @ centres.T)).argmin(axis=1)
+                rates = np.square(x - centres[nearest]).sum(axis=1).round(TIE_DECIMALS)
+            apart = np.flatnonzero(rates)
+            waits = batch["wait"].to_numpy()[apart] / rates[apart]
+            first = np.argsort(waits)[:n]
+            features = batch["features"].take(apart[first])
+            yield pa.record_batch({"features": features, "wait": waits[first]})
+
+    lot = f"(pmod(xxhash64({longs(seeds)}, customer_id), {1 << 53}) + 1) / {double(1 << 53)}"
+    runners = points.frame.selectExpr("features", f"-ln({lot}) as wait")
+    winners = runners.mapInArrow(race, runners.schema).orderBy("wait").limit(n).toArrow()
+    return np.unique(to_matrix(winners["features"], width), axis=0)
+
+
 def error_curve(points: Points, most: int, clustering: Clustering = Clustering()) -> DataFrame:
     """``(k, wssse, centres)`` for k from 1 to ``most``; the models share each pass of the data."""
     curve = []

@@ -48,7 +48,3 @@ class Points:
         """The vectors of the ``n`` customers with the smallest ids, in id order."""
         head = self.frame.orderBy("customer_id").limit(n).toArrow()
         return to_matrix(head["features"], self.width)
-
-    def sample(self, n: int, seed: int) -> np.ndarray:
-        """The vectors of ``n`` random customers."""
-        return to_matrix(draw_customers(self.frame, self.rows, n, seed)["features"], self.width)

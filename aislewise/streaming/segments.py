@@ -69,7 +69,7 @@ class SegmentTotals:
         return SegmentTotals(shares, sizes, sums, poles=self.centres())
 
     def after_arrival_of(self, shoppers: Points, clustering: Clustering) -> SegmentTotals:
-        """Let the shoppers settle into the segments in a few steps, while all others stay put."""
+        """Let the shoppers settle into the segments, while all others stay put."""
         poles = self.poles
         if len(poles) < clustering.clusters:
             poles = kmeans.spread_out_start(shoppers, clustering.clusters, clustering.seed, poles)
@@ -80,6 +80,8 @@ class SegmentTotals:
             settled = replace(
                 self, sizes=sizes + joined.counts, sums=sums + joined.vectors, poles=poles
             )
+            if kmeans.have_settled(poles, settled.centres()):
+                break
             poles = settled.centres()
         return settled
 
@@ -97,7 +99,7 @@ class SegmentStream(ReceiptJob):
         spark: SparkSession,
         folder: str,
         taxonomy: Taxonomy,
-        clustering: Clustering = Clustering(iterations=3),
+        clustering: Clustering = Clustering(),
     ) -> None:
         super().__init__(spark, folder, taxonomy)
         self.clustering = clustering

@@ -12,8 +12,11 @@ from aislewise.operators.profiles import count_spending
 from aislewise.plans.segmentation import SegmentModel
 from aislewise.queries.inputs import Inputs
 from aislewise.queries.inputs_sql import from_receipts
+from aislewise.queries.segments import cluster_elbow
+from aislewise.queries.streams import stream_segment_updates
 from aislewise.scaling.sized import local_frame
 from aislewise.settings import Clustering
+from tests.shops import NEW_YEAR, write_tables
 from tests.support import assert_same, rows
 
 FREE_START = (
@@ -123,3 +126,19 @@ def test_a_saved_model_places_its_own_customers_as_before(spark, data_dirs, tmp_
     model = SegmentModel.load(spark, str(tmp_path / "model"))
     assert len(model.centres) == clusters
     assert_same(model.place(count_spending(sales.items)).select(*trained.columns), trained)
+
+
+def test_four_lone_customers_among_60000_get_centres_of_their_own(spark, tmp_path):
+    catalog = [(n, f"p{n}, C{n}") for n in range(7)]
+    receipts = [(n, n, 1, None, NEW_YEAR, [f"p{n if n < 7 else n % 3}"]) for n in range(60_000)]
+    write_tables(tmp_path, {"catalog_lines": catalog, "receipts": receipts})
+    curve = dict(rows(cluster_elbow(spark, str(tmp_path)), "k", "wssse"))
+    assert curve[6] > 1 and all(curve[k] < 1e-9 for k in range(7, 21))
+
+    segments = dict(rows(stream_segment_updates(spark, str(tmp_path)), "customer_id", "cluster_id"))
+    assert len({segments[n] for n in range(7)}) == 7
+
+
+def test_the_error_curve_is_the_same_on_the_plans_for_large_data(runner):
+    small, large = (runner.result("cluster_elbow", "awkward", scale) for scale in (False, True))
+    assert large.wssse.tolist() == pytest.approx(small.wssse.tolist())
