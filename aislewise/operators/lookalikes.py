@@ -22,13 +22,11 @@ from aislewise.functions.sql import aggregate
 from aislewise.operators.points import draw_customers
 from aislewise.operators.similarity import unit_length
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.limits import broadcast_bytes
 from aislewise.scaling.sized import local_frame, measured
 from aislewise.storage.scratch import materialize
 
 _PAIR_SCHEMA = "customer_id long, neighbour_id long, similarity double"
 _POINT = ("customer_id", "dims", "weights")
-_CALIBRATION_CUSTOMERS = 256
 
 
 def find_lookalikes(
@@ -38,12 +36,17 @@ def find_lookalikes(
     recall: float = 0.9,
     seed: int = 1,
     block_rows: int = 8192,
+    max_cells: int = 32_768,
+    trial_customers: int = 256,
 ) -> DataFrame:
     """``(customer_id, neighbour_id, rank, similarity)`` for rows ``(customer_id, dim_id, weight)``.
 
     The ``width`` dimensions run from -1. Similarities are exact, and about ``recall`` of the true
     ``n`` nearest neighbours are found. A task compares up to about ``block_rows`` visitors with as
     many residents. Vectors are stored and shuffled sparse, and are dense only inside a task.
+
+    Two parameters shape the approximation. Every task gets up to ``max_cells`` pivots; with fewer,
+    cells are fuller and the search is slower. The recall is calibrated on ``trial_customers``.
     """
     spark = vectors.sparkSession
     entries = "sort_array(collect_list((int(dim_id) as dim, weight))) as entries"
@@ -52,11 +55,11 @@ def find_lookalikes(
     if points.rows < 2:
         pairs = local_frame(spark, [], _PAIR_SCHEMA)
     else:
-        cells = min(math.isqrt(points.rows), max(1, broadcast_bytes(spark) // (8 * width)))
+        cells = min(math.isqrt(points.rows), max_cells)
         drawn = draw_customers(points.frame, points.rows, cells, seed)
         pivots = np.unique(scatter(drawn, width), axis=0)
         residents = _with_cells(_without_surplus_twins(points.frame, n), pivots, 1)
-        trial = draw_customers(points.frame, points.rows, _CALIBRATION_CUSTOMERS, seed + 1)
+        trial = draw_customers(points.frame, points.rows, trial_customers, seed + 1)
         visits = _visits_needed(residents, pivots, trial, n, recall)
         visitors = _with_cells(points.frame, pivots, visits)
         pairs = _compare_in_cells(visitors, residents, width, n, block_rows)

@@ -7,7 +7,7 @@ import pytest
 from aislewise.operators.lookalikes import find_lookalikes
 from aislewise.queries.inputs_sql import FROM_FILES, FROM_RECEIPTS
 from aislewise.scaling.sized import local_frame
-from tests.support import as_pandas
+from tests.support import as_pandas, assert_same
 
 ESTIMATES = (
     "approx_category_reach",
@@ -132,3 +132,8 @@ def test_lookalikes_without_structure_with_many_twins_and_crowded_cells(spark):
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_no_input_gives_no_rows(runner, name):
     assert runner.result(name, "empty").empty
+
+
+@pytest.mark.parametrize("name", ["approx_similar_customers", "approx_pair_rules"])
+def test_size_limits_do_not_change_an_estimate(runner, name):
+    assert_same(runner.result(name, "awkward", True), runner.result(name, "awkward"))
