@@ -18,12 +18,6 @@ def longs(numbers: Iterable[int]) -> str:
     return f"array({', '.join(f'{int(number)}L' for number in numbers)})"
 
 
-def one_of(expression: str, numbers: Iterable[int]) -> str:
-    """A membership test that is also valid for no numbers at all."""
-    listed = ", ".join(f"{int(number)}L" for number in numbers)
-    return f"{expression} in ({listed})" if listed else "false"
-
-
 def per_level(expressions: Mapping[str, str]) -> str:
     """Choose an expression by the row's ``level`` column."""
     branches = " ".join(f"when '{level}' then {value}" for level, value in expressions.items())

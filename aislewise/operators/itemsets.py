@@ -3,39 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from aislewise.functions.sql import aggregate, double
+from aislewise.operators.baskets import level_sets
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, measured
-from aislewise.scaling.threads import concurrently
 from aislewise.settings import CATEGORY_LEVELS, SUBCLASS, UNKNOWN
+from aislewise.storage.scratch import materialize
+
+_ITEMSET = ("level", "itemset")
 
 
 def mine_itemsets(
     baskets: DataFrame, support: float, levels: Sequence[str] = CATEGORY_LEVELS
 ) -> DataFrame:
-    """``(level, itemset, basket_count, support)`` for every frequent set, by parallel FP-growth.
+    """``(level, itemset, basket_count, support)`` for every frequent set, of any size.
 
-    ``baskets`` has a column ``<level>_ids`` for each level and is read several times.
+    ``baskets`` has a sorted column ``<level>_ids`` for each level. Equal sets become one weighted
+    row. Then, size by size, each row extends the frequent sets that it contains by one of its later
+    members. Tasks share out the rows rather than the categories, and count before they shuffle, so
+    a category that is in every basket burdens no task more than another.
     """
-    spark = baskets.sparkSession
-
-    def mine(level: str) -> DataFrame:
-        miner = FPGrowth(
-            itemsCol=f"{level}_ids",
-            minSupport=support,
-            numPartitions=spark.sparkContext.defaultParallelism,
-        )
-        return miner.fit(baskets).freqItemsets.selectExpr(
-            f"'{level}' as level", "sort_array(items) as itemset", "freq as basket_count"
-        )
-
-    total, *mined = concurrently(spark, baskets.count, *(partial(mine, at) for at in levels))
-    return reduce(DataFrame.union, mined).selectExpr("*", f"basket_count / {total}L as support")
+    seen = Observation()
+    weighted = aggregate(level_sets(baskets, levels), ["level", "members"], "count(*) as weight")
+    weighted = materialize(weighted.observe(seen, F.expr("coalesce(sum(weight), 0) as sets")))
+    total = seen.get["sets"] // len(levels)
+
+    def frequent(candidates: DataFrame) -> Sized:
+        counts = aggregate(candidates, _ITEMSET, "sum(weight) as basket_count")
+        return measured(counts.where(f"basket_count >= {double(support)} * {total}L"))
+
+    rows = weighted.selectExpr("*", "posexplode(members) as (place, member)")
+    rows = rows.selectExpr("level", "weight", "members", "place", "array(member) as itemset")
+    found = [frequent(rows)]
+    singles = found[0].select("level", "get(itemset, 0) as member")
+    # A set of one more member has that many subsets of the last size, which must all be frequent.
+    while found[-1].rows > len(found):
+        rows = _extended(lookup(rows, found[-1].select(*_ITEMSET), _ITEMSET, "left_semi"), singles)
+        found.append(frequent(rows))
+    itemsets = reduce(DataFrame.union, [of_size.frame for of_size in found])
+    return itemsets.selectExpr("*", f"basket_count / {total}L as support")
+
+
+def _extended(rows: DataFrame, singles: Sized) -> DataFrame:
+    """Add to each row's ``itemset`` every frequent one of its members after ``place``."""
+    later = rows.selectExpr(
+        "*", "posexplode(slice(members, place + 2, size(members))) as (skipped, member)"
+    )
+    return lookup(later, singles, ["level", "member"], "left_semi").selectExpr(
+        "level",
+        "weight",
+        "members",
+        "place + skipped + 1 as place",
+        "array_append(itemset, member) as itemset",
+    )
 
 
 def rules_from_itemsets(itemsets: Sized, confidence: float) -> DataFrame:

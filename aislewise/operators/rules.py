@@ -15,11 +15,12 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.sql import aggregate, double, longs, one_of, per_level
+from aislewise.functions.sql import aggregate, double, longs, per_level
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, local_frame, measured
 from aislewise.settings import PRODUCT, Thresholds
+from aislewise.storage.scratch import materialize
 
 PAIR_KEY = ("level", "low", "high")
 RULE_KEY = ("level", "antecedent", "consequent")
@@ -27,8 +28,6 @@ RULE_COLUMNS = (*RULE_KEY, "basket_count", "support", "confidence")
 
 LevelThresholds = Mapping[str, Thresholds]
 
-_MOST_LISTED_MEMBERS = 50_000
-
 
 def _least(thresholds: LevelThresholds, measure: str) -> str:
     return per_level({level: double(getattr(t, measure)) for level, t in thresholds.items()})
@@ -40,11 +39,11 @@ def without_rare_members(
     """Remove the members that reach the support in no group, as they can be in no rule.
 
     At most (mean basket size / support) members are frequent in a group, however large the catalog
-    is, which bounds the pairs that even the longest basket adds. Should the support be so low that
-    they are too many to list, the sets are left as they are.
+    is, which bounds the pairs that even the longest basket adds.
     """
     group = [*by, "level"]
-    members = sets.selectExpr(*group, "explode(members) as member")
+    sets = materialize(sets.withColumn("_set", F.monotonically_increasing_id()))
+    members = sets.selectExpr("_set", *group, "explode_outer(members) as member")
     counts = aggregate(members, [*group, "member"], "count(*) as n")
     totals = aggregate(sets, group, "count(*) as baskets")
     group_key = f"struct({', '.join(group)}) as null_safe_group"
@@ -54,13 +53,10 @@ def without_rare_members(
         ["null_safe_group"],
     )
     frequent = compared.where(f"n >= {_least(thresholds, 'support')} * baskets")
-    listed = frequent.select("level", "member").distinct().take(_MOST_LISTED_MEMBERS + 1)
-    if len(listed) > _MOST_LISTED_MEMBERS:
-        return sets
-    is_frequent = per_level(
-        {level: one_of("m", (m for at, m in listed if at == level)) for level in thresholds}
-    )
-    return sets.withColumn("members", F.expr(f"filter(members, m -> {is_frequent})"))
+    frequent = measured(frequent.selectExpr("level", "member", "member as frequent").distinct())
+    marked = lookup(members, frequent, ["level", "member"], "left")
+    pruned = aggregate(marked, ["_set", *group], "sort_array(collect_list(frequent)) as members")
+    return pruned.drop("_set")
 
 
 def count_pairs(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

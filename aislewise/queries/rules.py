@@ -27,10 +27,6 @@ SWEEP_SUPPORT_PERMILLES = (4, 10, 20, 40, 80)
 SWEEP_CONFIDENCE_PERCENTS = (7, 20, 30, 40, 60)
 
 
-def _category_sets(inputs: Inputs) -> DataFrame:
-    return materialize(inputs.sales().baskets.selectExpr("basket_id", "class_ids", "subclass_ids"))
-
-
 def _all_rules(baskets: DataFrame, levels: Sequence[str]) -> DataFrame:
     itemsets = measured(mine_itemsets(baskets, THRESHOLDS.support, levels))
     return rules_from_itemsets(itemsets, THRESHOLDS.confidence)
@@ -38,7 +34,7 @@ def _all_rules(baskets: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of classes, and of subclasses, that at least 4% of the receipts contain."""
-    itemsets = mine_itemsets(_category_sets(Inputs(spark, data_dir)), THRESHOLDS.support)
+    itemsets = mine_itemsets(Inputs(spark, data_dir).sales().baskets, THRESHOLDS.support)
     return itemsets.selectExpr(
         "level", "itemset", "bigint(size(itemset)) as set_size", "basket_count", "support"
     ).withColumn("itemset", comma_list("itemset"))
@@ -46,13 +42,14 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """All confident class and subclass rules, with antecedents of any size."""
-    rules = _all_rules(_category_sets(Inputs(spark, data_dir)), CATEGORY_LEVELS)
+    rules = _all_rules(Inputs(spark, data_dir).sales().baskets, CATEGORY_LEVELS)
     return rules.withColumn("antecedent", comma_list("antecedent"))
 
 
 def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subclasses that the rules expect on a receipt but that are not on it."""
-    baskets = _category_sets(Inputs(spark, data_dir))
+    sales = Inputs(spark, data_dir).sales()
+    baskets = materialize(sales.baskets.select("basket_id", "subclass_ids"))
     missing = missing_subclasses(baskets, _all_rules(baskets, [SUBCLASS]))
     return missing.withColumnRenamed("basket_id", "receipt_id")
 

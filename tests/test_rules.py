@@ -3,10 +3,16 @@
 import random
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from aislewise.operators.baskets import level_sets
 from aislewise.operators.itemsets import mine_itemsets, rules_from_itemsets
-from aislewise.operators.rules import count_pairs, local_rules, rules_from_counts
+from aislewise.operators.rules import (
+    count_pairs,
+    local_rules,
+    rules_from_counts,
+    without_rare_members,
+)
 from aislewise.plans.sales import Sales
 from aislewise.queries.inputs import Inputs
 from aislewise.scaling.sized import local_frame, measured
@@ -73,3 +79,22 @@ def test_the_first_tier_wins_rather_than_the_heaviest(spark):
         (2, "direct", 1.0),
         (3, "indirect", 0.25),
     ]
+
+
+def test_itemsets_of_any_size_equal_those_of_fp_growth(spark):
+    chance = random.Random(2)
+    odds = [0.95, 0.7, 0.7, 0.6, 0.6, 0.5, 0.3, 0.1, 0.01]
+    sets = [([m for m, p in enumerate(odds, -1) if chance.random() < p],) for _ in range(500)]
+    baskets = local_frame(spark, sets, "class_ids array<long>")
+    grown = FPGrowth(itemsCol="class_ids", minSupport=0.05).fit(baskets).freqItemsets
+    mined = rows(mine_itemsets(baskets, 0.05, ["class"]), "itemset", "basket_count")
+    assert mined == rows(grown.selectExpr("sort_array(items)", "freq"))
+    assert max(len(itemset) for itemset, _ in mined) >= 6
+
+
+def test_rare_members_are_pruned_however_many_are_frequent(spark):
+    common = list(range(60_000))
+    sets = [("product", [*common, 70_000]), ("product", common), ("product", [70_001])]
+    sets = local_frame(spark, sets, "level string, members array<long>")
+    pruned = without_rare_members(sets, {"product": Thresholds(support=0.5)})
+    assert rows(pruned, "members") == [([],), (common,), (common,)]
