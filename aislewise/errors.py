@@ -14,4 +14,12 @@ class ReconciliationError(DataError):
 
 
 class TaxonomyChangedError(DataError):
-    """A stream is resumed with a taxonomy that its stored counts were not made with."""
+    """A job is resumed with a taxonomy that its stored counts were not made with."""
+
+
+class ReceiptsChangedError(DataError):
+    """Receipts that stored counts already cover are offered again, but are not the same."""
+
+
+class ForeignTableError(DataError):
+    """A job would add to a table that another job, or a lost checkpoint of its own, has filled."""

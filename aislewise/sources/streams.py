@@ -11,6 +11,28 @@ from aislewise.storage.scratch import new_folder
 
 TEXT_SCHEMA = "line string"
 
+# A repeat may come at any time, so no watermark can expire the ids seen. RocksDB keeps them on disk
+# instead of in the heap, and with a changelog each batch uploads only its own.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session to read a stream in: the settings of ``spark``, plus defaults for large state."""
+    settings = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (settings | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
 
 def read_landing(
     spark: SparkSession,
@@ -20,7 +42,7 @@ def read_landing(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Stream the files that land in ``path``; ``files_per_batch`` bounds the size of a batch."""
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = stream_session(spark).readStream.format(file_format).schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
 
 

@@ -8,7 +8,7 @@ when a small manifest naming it is renamed into place::
     <table>/_versions/000000000007.json
 
 The newest manifest is the table; a job that stops earlier leaves the table as it was. A table has
-one writer at a time.
+one writer at a time, and takes its batches from one source for good.
 """
 
 from __future__ import annotations
@@ -16,19 +16,23 @@ from __future__ import annotations
 import json
 import uuid
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aislewise.errors import ForeignTableError
 from aislewise.functions.sql import aggregate
 from aislewise.storage.files import SharedPath
 
 # A writer keeps this many of its own versions, for readers that are still using them.
 _KEPT_VERSIONS = 3
 
+Notes = Mapping[str, str] | None
+Check = Callable[[DataFrame], None] | None
+
 
 class Batch(NamedTuple):
     """Identifies a unit of input. The numbers of one source only ever rise."""
@@ -45,9 +49,7 @@ class _Manifest:
     applied: dict[str, int] = field(default_factory=dict)
     keys: Sequence[str] = ()
     merge: Sequence[str] = ()
-
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.applied.get(batch.source, -1) >= batch.number
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
@@ -67,12 +69,16 @@ class Table:
 
     def has(self, batch: Batch) -> bool:
         """Whether the table already reflects ``batch``."""
-        return self._current().has(batch)
+        return self._reflects(self._current(), batch)
 
     def batches(self) -> list[Batch]:
         """The last batch applied from each source."""
         return [Batch(*entry) for entry in sorted(self._current().applied.items())]
 
+    def notes(self) -> dict[str, str]:
+        """What the last write recorded about the rows, such as the settings they were made with."""
+        return self._current().notes
+
     def read(self) -> DataFrame:
         """The current rows; for a table written as a :class:`KeyedTable`, one per key."""
         current = self._current()
@@ -80,13 +86,22 @@ class Table:
         must_fold = current.keys and len(current.parts) > 1
         return _fold(rows, current.keys, current.merge) if must_fold else rows
 
-    def replace(self, frame: DataFrame, batch: Batch | None = None) -> None:
-        """Make ``frame`` the whole table, unless ``batch`` has been applied before."""
-        self._write(frame, batch, keep_rows=False)
+    def replace(
+        self, frame: DataFrame, batch: Batch | None = None, notes: Notes = None, check: Check = None
+    ) -> None:
+        """Make ``frame`` the whole table, unless ``batch`` has been applied before.
 
-    def append(self, frame: DataFrame, batch: Batch | None = None) -> None:
+        ``check`` is shown the rows as written, and keeps them from readers by raising an error.
+        """
+        self._write(frame, batch, notes, check, keep_rows=False)
+
+    def append(self, frame: DataFrame, batch: Batch | None = None, notes: Notes = None) -> None:
         """Add the rows of ``frame``, unless ``batch`` has been applied before."""
-        self._write(frame, batch, keep_rows=True)
+        self._write(frame, batch, notes, None, keep_rows=True)
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table now."""
+        return [f"{self._root}/{part}" for part in self._current().parts]
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned data, which may be removed while no job is using the table."""
@@ -104,13 +119,30 @@ class Table:
         reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.parquet(*(f"{self._root}/{part}" for part in manifest.parts))
 
-    def _write(self, frame: DataFrame, batch: Batch | None, keep_rows: bool) -> None:
+    def _reflects(self, manifest: _Manifest, batch: Batch) -> bool:
+        """Another source numbers its batches anew, so its rows could be skipped or doubled."""
+        if others := manifest.applied.keys() - {batch.source}:
+            raise ForeignTableError(
+                f"{self._root} was filled by {min(others)} and cannot be continued by "
+                f"{batch.source}; use another output folder"
+            )
+        return manifest.applied.get(batch.source, -1) >= batch.number
+
+    def _write(
+        self, frame: DataFrame, batch: Batch | None, notes: Notes, check: Check, keep_rows: bool
+    ) -> None:
         current = self._current()
-        if current.has(batch):
+        if batch and self._reflects(current, batch):
             return
+        if keep_rows and current.schema:
+            stored = StructType.fromJson(current.schema)
+            if {(f.name, f.dataType.simpleString()) for f in stored} != set(frame.dtypes):
+                raise ForeignTableError(f"{self._root} has other columns: {stored.simpleString()}")
         part = f"data/{uuid.uuid4().hex}"
         folder = self._root / part
         frame.write.parquet(str(folder))
+        if check:
+            check(self._spark.read.schema(frame.schema).parquet(str(folder)))
 
         manifest = _Manifest(
             version=current.version + 1,
@@ -119,6 +151,7 @@ class Table:
             applied={**current.applied, batch.source: batch.number} if batch else current.applied,
             keys=self._keys,
             merge=self._merge,
+            notes=dict(notes or {}),
         )
         draft = folder / "_manifest"
         final = self._root / f"_versions/{manifest.version:012d}.json"
@@ -164,21 +197,21 @@ class KeyedTable(Table):
         """The stored rows as they are, with possibly several per key. This needs no shuffle."""
         return self._rows(self._current())
 
-    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, changes: DataFrame, batch: Batch | None = None, notes: Notes = None) -> None:
         """Merge in ``changes``, one row per key, unless ``batch`` has been applied before."""
         if len(self._current().parts) < self._max_parts:
-            self.append(changes, batch)
+            self.append(changes, batch, notes)
         else:
             rows = self.unmerged().unionByName(changes)
-            self.replace(_fold(rows, self._keys, self._merge), batch)
+            self.replace(_fold(rows, self._keys, self._merge), batch, notes)
 
 
 def _fold(rows: DataFrame, keys: Sequence[str], merge: Sequence[str]) -> DataFrame:
     return aggregate(rows, keys, *merge).select(*rows.columns)
 
 
-def publish(frame: DataFrame, location: str) -> DataFrame:
+def publish(frame: DataFrame, location: str, notes: Notes = None, check: Check = None) -> DataFrame:
     """Replace the table at ``location`` by ``frame`` and return the stored rows."""
     table = Table(frame.sparkSession, location)
-    table.replace(frame)
+    table.replace(frame, notes=notes, check=check)
     return table.read()

@@ -35,8 +35,8 @@ class BasketIngest(StreamJob):
 class CatalogStream(StreamJob):
     """Merges edits ``(update_id, line)`` into the taxonomy stored in the job's folder.
 
-    Each batch writes only the nodes that it changes. The highest ``update_id`` wins, whenever it
-    arrives, so repeats need no state of their own.
+    Each batch records only the nodes that it changes, and then republishes the dimension tables.
+    The highest ``update_id`` wins, whenever it arrives, so repeats need no state of their own.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -45,3 +45,4 @@ class CatalogStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.store.merge(as_lines(rows, order="update_id"))
+        self.store.publish()

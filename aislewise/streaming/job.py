@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewise.storage.files import SharedPath
 from aislewise.storage.scratch import materialize, scratch_scope
 from aislewise.storage.tables import Batch
 
-# A repeat may come at any time, so no watermark can expire the ids seen. RocksDB keeps them on disk
-# instead of in the heap, and with a changelog each batch uploads only its own.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables live together in one folder.
 
     After a stop, Spark offers the unfinished batch again with the same rows and number. Every
     table records the last batch it took, so each catches up on its own and none takes one twice.
+    Batch numbers mean something only within one checkpoint. Each kind of job therefore has its own,
+    and a table refuses batches from any checkpoint but the one that it was started with.
     """
 
     # The column by which a repeated row is recognised and dropped, if any.
@@ -37,6 +30,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoints/{type(self).__name__}"
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Shape a batch before it is stored. Whatever must be computed only once belongs here."""
@@ -53,19 +47,19 @@ class StreamJob(ABC):
         writer = stream.writeStream.foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_defaults(self.spark):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
+        query = json.loads(SharedPath(self.spark, f"{self.checkpoint}/metadata").read_text())
         with scratch_scope():
             # Storing the rows runs the stateful part exactly once, however often they are read.
             # They are read back in the job's own session, where plans adapt at run time.
             stored = materialize(self.prepare(rows), session=self.spark)
-            self.apply(stored, Batch("stream", number))
+            self.apply(stored, Batch(f"{type(self).__name__} {query['id']}", number))
 
 
 def _without_repeats(stream: DataFrame, identity: str) -> DataFrame:
@@ -80,19 +74,3 @@ def _without_repeats(stream: DataFrame, identity: str) -> DataFrame:
         return ~ids.duplicated()
 
     return stream.where(is_first_in_sight.asNondeterministic()(identity)).dropDuplicates([identity])
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves unset. A query keeps those it starts with."""
-    defaults = dict(_STATE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -231,5 +231,5 @@ class RecommendationStream(ReceiptJob):
             lambda: Customers.from_spending(self.spending.read()),
             lambda: scorer_from_rules(self.taxonomy, self.pair_counts.rules(self.mining)),
         )
-        recommender = Recommender(self.taxonomy, customers, self.purchases.read(), scorer)
+        recommender = Recommender(self.taxonomy, customers, self.purchases.unmerged(), scorer)
         self.recommendations.replace(recommender.recommend(self.caps), batch)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from aislewise.errors import ForeignTableError
 from aislewise.storage.scratch import materialize, new_folder, scratch_scope, shared_root
 from aislewise.storage.tables import Batch, KeyedTable, Table, publish
 from tests.support import rows
@@ -39,11 +40,21 @@ def test_reading_a_table_that_was_never_written(spark, tmp_path):
 
 
 def test_a_batch_is_taken_once_across_runs(spark, tmp_path):
-    for batch in [Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("a", 0), Batch("b", 0)]:
+    for batch in [Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("a", 0), Batch("a", 2)]:
         Table(spark, str(tmp_path)).append(spark.range(1), batch)
     table = Table(spark, str(tmp_path))
     assert table.read().count() == 3
-    assert table.batches() == [Batch("a", 1), Batch("b", 0)]
+    assert table.batches() == [Batch("a", 2)]
+
+
+def test_another_source_and_other_columns_are_refused(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(1), Batch("a", 3))
+    with pytest.raises(ForeignTableError, match="filled by a"):
+        table.append(spark.range(1), Batch("b", 0))
+    with pytest.raises(ForeignTableError, match="other columns"):
+        table.append(spark.range(1).toDF("other"))
+    assert rows(table.read()) == [(0,)]
 
 
 def test_upserts_add_up_and_are_compacted(spark, tmp_path):

@@ -95,7 +95,7 @@ def test_request_answers(run_with_outage, inputs, runner):
 def test_catalog_edits(run_with_outage, inputs, runner, spark, tmp_path):
     ingest.CatalogStream(spark, str(tmp_path / "job")).store.reset(inputs.catalog())
     store = run_with_outage(ingest.CatalogStream, "catalog_updates").store
-    products = store.load().products.frame
+    products = store.products.read()
     expected = runner.sql(streams_sql.EDITED_PRODUCT_NAMES, "awkward")
     assert_same(products.select(*expected.columns), expected)
     assert rows(products, "product_id") == [(n,) for n in range(len(expected))]
@@ -165,3 +165,24 @@ def test_a_replay_takes_several_batches(spark, inputs, tmp_path):
     job = receipts.DemandStream(spark, str(tmp_path), inputs.taxonomy)
     job.catch_up(replay(inputs.table("receipts"), batches=4))
     assert [batch.number for batch in job.daily_demand.batches()] == [3]
+
+
+def test_jobs_that_share_a_folder_count_everything_or_stop(spark, landing, tmp_path):
+    def catch_up(job, number):
+        receipt = (number, 7, 1, NEW_YEAR, NEW_YEAR, ["a"])
+        write_table(landing / f"{number}.parquet", "receipts", [receipt])
+        job.catch_up(read_landing(spark, str(landing), SCHEMAS["receipts"], 10))
+        return job
+
+    shared = spark, str(tmp_path / "job"), taxonomy_of(spark, ["a, X"])
+    settings = spark.conf.getAll
+    catch_up(receipts.DemandStream(*shared), 0)
+    latecomer = catch_up(receipts.ProfileStream(*shared), 1)
+    assert rows(latecomer.spending.read(), "item_count") == [(2,)]
+    assert spark.conf.getAll == settings
+
+    forgetful = receipts.ProfileStream(*shared)
+    forgetful.checkpoint = str(tmp_path / "new_checkpoint")
+    with pytest.raises(StreamingQueryException, match="cannot be continued"):
+        catch_up(forgetful, 2)
+    assert rows(forgetful.spending.read(), "item_count") == [(2,)]
