@@ -5,15 +5,17 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.errors import DataError
 from aislewise.jobs import files
-from aislewise.jobs.catalog import TaxonomyStore, load_taxonomy
-from aislewise.jobs.profiles import MonthlySpending, publish_profiles
+from aislewise.jobs.catalog import TaxonomyStore, load_taxonomy, publish_category_suggestions
+from aislewise.jobs.profiles import MonthlySpending, ProfileStore
 from aislewise.jobs.recommendations import publish_recommendations, publish_vectors
 from aislewise.jobs.segments import place_newcomers, publish_segments
+from aislewise.jobs.tuning import tune_and_publish
 from aislewise.operators.profiles import active_customers
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.sales import Sales
@@ -87,6 +89,12 @@ OPTIONS = {
     "subclass-confidence": _value(fraction, Thresholds.confidence, "for subclass rules"),
     "per-subclass": _value(positive, Caps.per_subclass, "most products of one subclass in a list"),
     "per-class": _value(positive, Caps.per_class, "most products of one class in a list"),
+    "supports": {**_value(fraction, [0.01, 0.04, 0.08], "supports to try"), "nargs": "+"},
+    "confidences": {**_value(fraction, [0.2, 0.3, 0.6], "confidences to try"), "nargs": "+"},
+    "split-day": {"required": True, "type": date.fromisoformat, "help": "first day to test on"},
+    "k": _value(positive, 5, "how many of each customer's recommendations count"),
+    "refresh-every": _value(positive, 1, "batches from one refresh of recommendations to the next"),
+    "table": _path("a table that a job has written"),
     "clusters": _value(positive, Clustering.clusters, "number of segments"),
     "iterations": _value(positive, Clustering.iterations, "most k-means iterations"),
     "fixed-start": {"action": "store_true", "help": "start from the first customers"},
@@ -131,9 +139,17 @@ def _sales(spark: SparkSession, args: Namespace) -> Sales:
     return Sales.from_receipts(_receipts(spark, args), _taxonomy(spark, args))
 
 
-def _present(listing: files.Listing, name: str) -> None:
+def _mining(args: Namespace) -> Mining:
+    return Mining(
+        classes=Thresholds(args.class_support, args.class_confidence),
+        subclasses=Thresholds(args.subclass_support, args.subclass_confidence),
+    )
+
+
+def _present(listing: files.Listing, name: str, summarize: bool = True) -> None:
     stored = publish(listing.rows, f"{listing.options.output}/{name}")
-    print(listing.summary())
+    if summarize:
+        print(listing.summary())
     stored.orderBy("rank", "product_id").show(_SHOWN_ROWS, truncate=False)
 
 
@@ -155,6 +171,13 @@ def report_files(spark: SparkSession, args: Namespace) -> None:
     _present(files.report_for_target(spark, _file_options(args)), "target_report")
 
 
+def run_files(spark: SparkSession, args: Namespace) -> None:
+    """Give one customer's recommendations and report together, reading the two text files once."""
+    report, offers = files.report_and_recommend(spark, _file_options(args))
+    _present(offers, "target_recommendations")
+    _present(report, "target_report", summarize=False)
+
+
 def rules_files(spark: SparkSession, args: Namespace) -> None:
     """Mine and store the class and subclass rules of two text files."""
     files.publish_rules(spark, _file_options(args))
@@ -162,25 +185,35 @@ def rules_files(spark: SparkSession, args: Namespace) -> None:
 
 def recommend(spark: SparkSession, args: Namespace) -> None:
     """Publish every customer's recommendations."""
-    mining = Mining(
-        classes=Thresholds(args.class_support, args.class_confidence),
-        subclasses=Thresholds(args.subclass_support, args.subclass_confidence),
-    )
     targets = args.targets and local_frame(spark, list(zip(args.targets)), "customer_id long")
     caps, taxonomy = Caps(args.per_subclass, args.per_class), _taxonomy(spark, args)
     publish_recommendations(
-        _receipts(spark, args), taxonomy, args.output, mining, caps, targets=targets
+        _receipts(spark, args), taxonomy, args.output, _mining(args), caps, targets=targets
     )
 
 
+def tune(spark: SparkSession, args: Namespace) -> None:
+    """Backtest pairs of support and confidence, and publish recommendations with the best."""
+    grid = [Thresholds(s, c) for s in args.supports for c in args.confidences]
+    trials = tune_and_publish(
+        _receipts(spark, args), _taxonomy(spark, args), args.output, grid, args.split_day, args.k
+    )
+    publish(trials, f"{args.output}/tuning").orderBy("support", "confidence").show(len(grid))
+
+
 def vectors(spark: SparkSession, args: Namespace) -> None:
     """Publish the subclass vectors."""
-    publish_vectors(_sales(spark, args), args.output)
+    publish_vectors(_sales(spark, args), args.output, _mining(args))
 
 
 def profiles(spark: SparkSession, args: Namespace) -> None:
     """Check and publish every customer's profile."""
-    publish_profiles(_receipts(spark, args), _taxonomy(spark, args), args.output)
+    ProfileStore(spark, args.output).build(_receipts(spark, args), _taxonomy(spark, args))
+
+
+def restate_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Refile the purchases in published profiles under an edited catalog."""
+    ProfileStore(spark, args.output).restate(_receipts(spark, args), _taxonomy(spark, args))
 
 
 def merge_spending(spark: SparkSession, args: Namespace) -> None:
@@ -202,6 +235,11 @@ def merge_taxonomy(spark: SparkSession, args: Namespace) -> None:
     store.publish()
 
 
+def categorize(spark: SparkSession, args: Namespace) -> None:
+    """Suggest a subclass for every uncategorized product."""
+    publish_category_suggestions(_taxonomy(spark, args), args.output)
+
+
 def segment(spark: SparkSession, args: Namespace) -> None:
     """Train and store customer segments and their centres."""
     clustering = Clustering(args.clusters, args.iterations, args.seed)
@@ -215,7 +253,13 @@ def place(spark: SparkSession, args: Namespace) -> None:
 
 def stream_receipts(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from arriving receipts."""
-    job = _RECEIPT_STREAMS[args.keep](spark, args.output, _taxonomy(spark, args))
+    caps = Caps(args.per_subclass, args.per_class)
+    settings = {
+        "rules": [_mining(args)],
+        "recommendations": [_mining(args), caps, args.refresh_every],
+        "segments": [Clustering(args.clusters, args.iterations, args.seed)],
+    }.get(args.keep, [])
+    job = _RECEIPT_STREAMS[args.keep](spark, args.output, _taxonomy(spark, args), *settings)
     _follow(job, args, SCHEMAS["receipts"])
 
 
@@ -227,9 +271,7 @@ def stream_baskets(spark: SparkSession, args: Namespace) -> None:
 
 def stream_catalog(spark: SparkSession, args: Namespace) -> None:
     """Merge arriving catalog edits into a stored taxonomy."""
-    job = ingest.CatalogStream(spark, args.output)
-    _follow(job, args, SCHEMAS["catalog_updates"])
-    job.store.publish()
+    _follow(ingest.CatalogStream(spark, args.output), args, SCHEMAS["catalog_updates"])
 
 
 def stream_checkout(spark: SparkSession, args: Namespace) -> None:
@@ -252,29 +294,43 @@ def query(spark: SparkSession, args: Namespace) -> None:
     publish(all_queries()[args.name](spark, args.data), f"{args.output}/{args.name}").show()
 
 
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """List a table's notes, its current Parquet folders, and those that it no longer uses."""
+    table = Table(spark, args.table)
+    lines = [f"note {name}: {value}" for name, value in table.notes().items()]
+    lines += [f"current {folder}" for folder in table.folders()]
+    print(*lines, *(f"unused {folder}" for folder in table.unused_folders()), sep="\n")
+
+
 _FILES = "transactions products strict"
 _CATALOG = "catalog catalog-format strict"
 _LANDING = "landing files-per-batch every"
 _LEVEL_THRESHOLDS = "class-support class-confidence subclass-support subclass-confidence"
+_STREAM_SETTINGS = "per-subclass per-class refresh-every clusters iterations seed"
 
 COMMANDS = {
     recommend_files: f"{_FILES} target seed customers support confidence",
     report_files: f"{_FILES} target seed customers",
+    run_files: f"{_FILES} target seed customers support confidence",
     rules_files: f"{_FILES} support confidence",
     recommend: f"receipts {_CATALOG} {_LEVEL_THRESHOLDS} per-subclass per-class targets",
-    vectors: f"receipts {_CATALOG}",
+    tune: f"receipts {_CATALOG} supports confidences split-day k",
+    vectors: f"receipts {_CATALOG} {_LEVEL_THRESHOLDS}",
     profiles: f"receipts {_CATALOG}",
+    restate_profiles: f"receipts {_CATALOG}",
     merge_spending: f"receipts {_CATALOG}",
     build_taxonomy: _CATALOG,
     merge_taxonomy: "edits strict",
+    categorize: _CATALOG,
     segment: f"receipts {_CATALOG} clusters iterations seed fixed-start",
     place: f"receipts {_CATALOG}",
-    stream_receipts: f"keep {_LANDING} {_CATALOG}",
+    stream_receipts: f"keep {_LANDING} {_CATALOG} {_LEVEL_THRESHOLDS} {_STREAM_SETTINGS}",
     stream_baskets: f"{_LANDING} {_CATALOG}",
     stream_catalog: _LANDING,
     stream_checkout: f"published {_LANDING} {_CATALOG}",
     stream_requests: f"published receipts {_LANDING}",
     query: "name data",
+    describe: "table",
 }
 
 

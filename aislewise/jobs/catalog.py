@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators.catalog import catalog_entries, malformed_lines, require_well_formed
+from aislewise.operators.categorize import suggest_subclasses
 from aislewise.operators.taxonomy import NODE_KEY, NODE_MERGE, Taxonomy, node_changes
 from aislewise.scaling.threads import concurrently
-from aislewise.storage.tables import KeyedTable, Table
+from aislewise.storage.tables import KeyedTable, Table, publish
 
 
 def screen_lines(lines: DataFrame, folder: str, strict: bool = False) -> None:
@@ -30,6 +31,11 @@ def load_taxonomy(lines: DataFrame, folder: str, strict: bool = False) -> Taxono
     return taxonomy
 
 
+def publish_category_suggestions(taxonomy: Taxonomy, folder: str) -> DataFrame:
+    """Replace ``<folder>/category_suggestions``, for review. The taxonomy is left as it is."""
+    return publish(suggest_subclasses(taxonomy), f"{folder}/category_suggestions")
+
+
 class TaxonomyStore:
     """A taxonomy in a folder.
 

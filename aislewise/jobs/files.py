@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +12,22 @@ from aislewise.jobs.catalog import load_taxonomy, screen_lines
 from aislewise.operators.baskets import parse_baskets, with_assigned_customer
 from aislewise.operators.catalog import catalog_entries
 from aislewise.operators.insight import BOUGHT_COUNT, resolve_customers
+from aislewise.operators.matching import FRONT_BOUGHT
 from aislewise.operators.rules import with_category_names
-from aislewise.operators.taxonomy import PRODUCT_COLUMNS
+from aislewise.operators.taxonomy import PRODUCT_COLUMNS, Taxonomy
 from aislewise.plans.customers import Customers, unbought_favourites
-from aislewise.plans.recommender import Recommender
+from aislewise.plans.recommender import Recommender, scorer_from_rules
 from aislewise.plans.sales import Sales
 from aislewise.scaling.sized import local_frame, measured
 from aislewise.scaling.threads import concurrently
 from aislewise.settings import Assignment, Mining, Thresholds
-from aislewise.sources.text import read_lines
+from aislewise.sources.text import read_lines, read_lines_in_any_order
 from aislewise.storage.tables import publish
 
 log = logging.getLogger(__name__)
 
+_SAMPLE_IDS = 5
+
 
 @dataclass(frozen=True)
 class FileOptions:
@@ -46,6 +49,8 @@ class Target:
     customer_id: int | None
     is_fallback: bool
     active_customers: int
+    # A few of the active ids, if there are ids without purchases.
+    sample_ids: str | None = None
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,8 @@ class Listing:
             f"seed {options.assignment.seed}: {target.active_customers} of "
             f"{options.assignment.customers} customers have purchases",
         ]
+        if target.sample_ids:
+            lines.append(f"among them: {target.sample_ids}")
         if target.is_fallback:
             lines.append(f"target {options.target} has none; serving {target.customer_id} instead")
         return "\n".join([*lines, f"{self.subject}: {self.row_count}"])
@@ -88,28 +95,47 @@ def read_catalog_file(
 
 def recommend_for_target(spark: SparkSession, options: FileOptions = FileOptions()) -> Listing:
     """The target's best unbought product of each class, ranked."""
-    sales = _read_sales(spark, options, store=True)
+    sales = _read_sales(spark, options)
     recommender = Recommender.train(sales, Mining.uniform(options.thresholds))
     target = _check_and_resolve(recommender.customers, sales, options)
-    rows = recommender.only(_as_frame(spark, target.customer_id)).recommend_with_names()
-    return _listing(options, target, "recommendations", rows)
+    return _recommendations(recommender, options, target)
 
 
 def report_for_target(
     spark: SparkSession, options: FileOptions = FileOptions(), subclasses: int = 5
 ) -> Listing:
     """Everything the target has not bought in their favourite subclasses."""
-    sales = _read_sales(spark, options, store=True)
+    sales = _read_sales(spark, options)
     everyone = Customers.of(sales, also=[BOUGHT_COUNT])
     target = _check_and_resolve(everyone, sales, options)
-    rows = unbought_favourites(sales, everyone, _as_frame(spark, target.customer_id), subclasses)
-    rows = rows.selectExpr("customer_id", "rank", "normalized", *PRODUCT_COLUMNS)
-    return _listing(options, target, "unbought products", rows)
+    return _report(sales, everyone, options, target, subclasses)
+
+
+def report_and_recommend(
+    spark: SparkSession, options: FileOptions = FileOptions(), subclasses: int = 5
+) -> list[Listing]:
+    """The target's report and their recommendations, reading and profiling the files once."""
+    sales, mining = _read_sales(spark, options), Mining.uniform(options.thresholds)
+    everyone, scorer, _ = concurrently(
+        spark,
+        lambda: Customers.of(sales, also=[FRONT_BOUGHT, BOUGHT_COUNT]),
+        lambda: scorer_from_rules(sales.taxonomy, sales.pair_rules(mining)),
+        lambda: sales.taxonomy.products,
+    )
+    target = _check_and_resolve(everyone, sales, options)
+    shoppers = replace(everyone, spending=everyone.spending.select("* except (bought_count)"))
+    recommender = Recommender(sales.taxonomy, shoppers, sales.purchases(), scorer)
+    return concurrently(
+        spark,
+        lambda: _report(sales, everyone, options, target, subclasses),
+        lambda: _recommendations(recommender, options, target),
+    )
 
 
 def publish_rules(spark: SparkSession, options: FileOptions = FileOptions()) -> DataFrame:
     """Replace ``<output>/rules`` by the named class and subclass rules, and return it."""
-    sales = _read_sales(spark, options, store=False)
+    baskets = parse_baskets(read_lines_in_any_order(spark, options.transactions))
+    sales = Sales.from_baskets(baskets, _read_taxonomy(spark, options))
     rules = sales.pair_rules(Mining.uniform(options.thresholds))
     named = with_category_names(rules, sales.taxonomy).selectExpr(
         "level",
@@ -124,13 +150,18 @@ def publish_rules(spark: SparkSession, options: FileOptions = FileOptions()) ->
     return publish(named, f"{options.output}/rules")
 
 
-def _read_sales(spark: SparkSession, options: FileOptions, store: bool) -> Sales:
+def _read_taxonomy(spark: SparkSession, options: FileOptions) -> Taxonomy:
+    return load_taxonomy(read_lines(spark, options.products), options.output, options.strict)
+
+
+def _read_sales(spark: SparkSession, options: FileOptions) -> Sales:
     taxonomy, baskets = concurrently(
         spark,
-        lambda: load_taxonomy(read_lines(spark, options.products), options.output, options.strict),
+        lambda: _read_taxonomy(spark, options),
         lambda: read_basket_file(spark, options.transactions),
     )
-    return Sales.from_baskets(with_assigned_customer(baskets, options.assignment), taxonomy, store)
+    assigned = with_assigned_customer(baskets, options.assignment)
+    return Sales.from_baskets(assigned, taxonomy, store=True)
 
 
 def _as_frame(spark: SparkSession, customer_id: int | None) -> DataFrame:
@@ -141,14 +172,31 @@ def _check_and_resolve(customers: Customers, sales: Sales, options: FileOptions)
     spark = sales.items.sparkSession
 
     def resolve() -> Target:
-        active = measured(customers.ids().frame)
+        active, sample = measured(customers.ids().frame), None
+        if active.rows < options.assignment.customers:
+            first = active.frame.orderBy("customer_id").take(_SAMPLE_IDS)
+            sample = ", ".join(str(row.customer_id) for row in first)
         for served in resolve_customers(_as_frame(spark, options.target), active).collect():
-            return Target(served.customer_id, served.is_fallback, active.rows)
+            return Target(served.customer_id, served.is_fallback, active.rows, sample)
         return Target(None, False, 0)
 
     return concurrently(spark, resolve, lambda: customers.require_reconciled_with(sales))[0]
 
 
+def _recommendations(recommender: Recommender, options: FileOptions, target: Target) -> Listing:
+    served = recommender.only(_as_frame(recommender.purchases.sparkSession, target.customer_id))
+    return _listing(options, target, "recommendations", served.recommend_with_names())
+
+
+def _report(
+    sales: Sales, everyone: Customers, options: FileOptions, target: Target, subclasses: int
+) -> Listing:
+    served = _as_frame(sales.items.sparkSession, target.customer_id)
+    rows = unbought_favourites(sales, everyone, served, subclasses)
+    rows = rows.selectExpr("customer_id", "rank", "normalized", *PRODUCT_COLUMNS)
+    return _listing(options, target, "unbought products", rows)
+
+
 def _listing(options: FileOptions, target: Target, subject: str, rows: DataFrame) -> Listing:
     flagged = rows.withColumn("is_fallback", F.lit(target.is_fallback))
     found = measured(flagged.selectExpr("customer_id", "is_fallback", *rows.columns[1:]))

@@ -1,54 +1,149 @@
-"""Publishing customer profiles, and keeping stored spending current month by month."""
+"""Publishing customer profiles, and keeping stored ones current as months and edits come in."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.profiles import PROFILE_KEY, count_spending, spending_by_level
+from aislewise.errors import ReceiptsChangedError, TaxonomyChangedError
+from aislewise.functions.sql import aggregate
+from aislewise.operators.baskets import named_items
+from aislewise.operators.checks import reconcile, require_reconciled, require_same_totals
+from aislewise.operators.profiles import (
+    PROFILE_KEY,
+    count_spending,
+    profiles_from_counts,
+    refiled_counts,
+    spending_by_level,
+)
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.customers import Customers
 from aislewise.plans.sales import Sales
+from aislewise.scaling.threads import concurrently
+from aislewise.sources.tables import as_baskets
 from aislewise.storage.scratch import materialize
-from aislewise.storage.tables import Batch, KeyedTable, publish
+from aislewise.storage.tables import Batch, KeyedTable, Table, publish
+
+# The number and a hash of distinct receipt ids, by which a set of receipts is recognised again.
+_FINGERPRINT = "concat(count(*), ' receipts #', hex(nvl(bit_xor(xxhash64(receipt_id)), 0)))"
+_MONTH = "trunc(date(posted_at), 'month')"
+
+
+def publish_profiles(
+    receipts: DataFrame, taxonomy: Taxonomy, folder: str, notes: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replace ``<folder>/profiles``, but only if the rows written add up to the raw receipts."""
+    sales = Sales.from_receipts(_carded(receipts), taxonomy)
+    return publish(
+        Customers.of(sales).profiles(),
+        f"{folder}/profiles",
+        notes,
+        check=lambda written: require_reconciled(reconcile(sales.raw_sizes, written)),
+    )
+
+
+class ProfileStore:
+    """Published profiles that can follow the catalog when it is edited.
+
+    The notes of ``profiles`` name the receipts that were counted and the taxonomy that they are
+    filed under, of which a copy is kept. They change together with the rows, so no item is moved
+    twice, wherever a run stops.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self.profiles = Table(spark, f"{folder}/profiles")
+
+    def build(self, receipts: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+        """Count all the receipts, and return the published profiles."""
+        return publish_profiles(receipts, taxonomy, self._folder, self._record(receipts, taxonomy))
+
+    def restate(self, receipts: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+        """Refile the items that ``taxonomy`` places elsewhere, and return the published profiles.
+
+        ``receipts`` must be those that the profiles were built from.
+        """
+        stored, old = self.profiles.read(), self.profiles.notes()
+        new = self._record(receipts, taxonomy)
+        if old.get("receipts") != new["receipts"]:
+            raise ReceiptsChangedError(
+                f"the profiles were built from {old.get('receipts')}, not from {new['receipts']}"
+            )
+        if old != new:
+            items = named_items(as_baskets(_carded(receipts), drop_repeats=False))
+            filings = self._filing(old).read(), self._filing(new).read()
+            self.profiles.replace(
+                profiles_from_counts(refiled_counts(stored, items, *filings)),
+                notes=new,
+                check=lambda written: require_same_totals(stored, written),
+            )
+        return self.profiles.read()
 
+    def _record(self, receipts: DataFrame, taxonomy: Taxonomy) -> dict[str, str]:
+        """Keep a copy of where the taxonomy files each name, and give notes that refer to it."""
+        ids = _carded(receipts).select("receipt_id").distinct()
+        (counted,), filed = concurrently(
+            self._spark, ids.selectExpr(_FINGERPRINT).first, taxonomy.fingerprint
+        )
+        notes = {"receipts": counted, "taxonomy": filed}
+        if not (filing := self._filing(notes)).exists():
+            filing.replace(taxonomy.ids_by_name.frame.select("product", "subclass_id", "class_id"))
+        return notes
 
-def publish_profiles(receipts: DataFrame, taxonomy: Taxonomy, folder: str) -> DataFrame:
-    """Replace ``<folder>/profiles``, but only if the profiles reconcile with the receipts."""
-    carded = receipts.where("customer_id is not null")
-    sales = Sales.from_receipts(carded, taxonomy, store=True)
-    customers = Customers.of(sales)
-    customers.require_reconciled_with(sales)
-    return publish(customers.profiles(), f"{folder}/profiles")
+    def _filing(self, notes: Mapping[str, str]) -> Table:
+        return Table(self._spark, f"{self._folder}/filings/{notes['taxonomy']}")
 
 
 class MonthlySpending:
     """Item counts per customer and category, to which each booking month is added exactly once.
 
-    A month is merged as a whole and then counts as done, so offer it only when it is complete.
+    The table notes which receipts each month had, and under which taxonomy they were counted.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         merge = ["sum(item_count) as item_count", "max(last_batch) as last_batch"]
-        self.table = KeyedTable(spark, f"{folder}/spending", PROFILE_KEY, merge)
+        self.table = KeyedTable(spark, f"{folder}/monthly_spending", PROFILE_KEY, merge)
 
     def merge(self, receipts: DataFrame, taxonomy: Taxonomy) -> list[str]:
         """Add the months of ``posted_at`` that are not in yet, oldest first, and return them.
 
         All pending months are counted in one pass, however many there are, and then committed one
-        by one, so a restart picks up at the first month that is missing.
+        by one, so a restart picks up at the first month that is missing. Nothing is added if the
+        taxonomy has changed, or if a month that is in comes again with other receipts.
         """
-        dated = receipts.selectExpr("*", "trunc(date(posted_at), 'month') as last_batch")
-        done = [batch.source for batch in self.table.batches()]
-        pending = dated.where(~F.expr("string(last_batch)").isin(done))
-        by = ["last_batch"]
+        dated = _carded(receipts).selectExpr("*", f"{_MONTH} as last_batch")
+        ids = dated.selectExpr("string(last_batch) as month", "receipt_id").distinct()
+        offered, filed = concurrently(
+            receipts.sparkSession,
+            lambda: dict(aggregate(ids, ["month"], _FINGERPRINT).collect()),
+            taxonomy.fingerprint,
+        )
+        notes = self.table.notes()
+        if notes.setdefault("taxonomy", filed) != filed:
+            raise TaxonomyChangedError("the stored spending was counted under another taxonomy")
+        for month, found in offered.items():
+            if notes.get(month, found) != found:
+                raise ReceiptsChangedError(
+                    f"the month of {month} was merged with {notes[month]} but now has {found}; "
+                    "merge all months into a new folder"
+                )
+
+        months, by = sorted(offered.keys() - notes.keys()), ["last_batch"]
+        pending = dated.where(F.expr("string(last_batch)").isin(months))
         items = Sales.from_receipts(pending, taxonomy, keep=by).items
         counts = materialize(spending_by_level(count_spending(items, by), by=by), partition_by=by)
         counts = counts.selectExpr(*PROFILE_KEY, "item_count", *by)
-
-        months = sorted(str(month) for (month,) in counts.select(*by).distinct().collect())
         for month in months:
-            self.table.upsert(counts.where(f"last_batch = date '{month}'"), Batch(month))
+            notes[month] = offered[month]
+            batch = Batch("monthly merge", len(notes))
+            self.table.upsert(counts.where(f"last_batch = date '{month}'"), batch, notes)
         if not self.table.exists():
             self.table.replace(counts)
         return months
+
+
+def _carded(receipts: DataFrame) -> DataFrame:
+    return receipts.where("customer_id is not null")

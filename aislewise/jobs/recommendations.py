@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 
 from aislewise.operators.taxonomy import Taxonomy
@@ -25,7 +27,7 @@ def publish_recommendations(
 
     Everyone is served, or just the ``customer_id`` values in ``targets``. Nothing is written
     unless the profiles reconcile with the receipts, and readers see the previous result until the
-    new one is complete.
+    new one is complete. The table's notes record the thresholds.
     """
     sales = Sales.from_receipts(receipts, taxonomy, store=True)
     recommender = Recommender.train(sales, mining, weights)
@@ -35,7 +37,12 @@ def publish_recommendations(
         lambda: served.recommend_with_names(caps),
         lambda: recommender.customers.require_reconciled_with(sales),
     )
-    return publish(recommendations, f"{folder}/recommendations")
+    notes = {
+        f"{level}_{measure}": str(value)
+        for level, thresholds in mining.by_level().items()
+        for measure, value in asdict(thresholds).items()
+    }
+    return publish(recommendations, f"{folder}/recommendations", notes)
 
 
 def publish_vectors(

@@ -58,3 +58,13 @@ def require_reconciled(report: DataFrame) -> None:
                 f"{row.level} shares sum to {row.actual_shares}, "
                 f"but {row.expected_shares} customers are active"
             )
+
+
+def require_same_totals(before: DataFrame, after: DataFrame) -> None:
+    """Raise an error unless every customer has as many items in both profiles, at each level."""
+    key = ["customer_id", "level"]
+    signed = before.selectExpr(*key, "-item_count as n").union(after.select(*key, "item_count"))
+    for row in aggregate(signed, key, "sum(n) as change").where("change != 0").take(1):
+        raise ReconciliationError(
+            f"the {row.level} total of customer {row.customer_id} would change by {row.change}"
+        )

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from aislewise.functions.sql import aggregate, stack_levels
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import Sized
-from aislewise.settings import CATEGORY_LEVELS, SUBCLASS
+from aislewise.scaling.sized import Sized, measured
+from aislewise.settings import CATEGORY_LEVELS, SUBCLASS, UNKNOWN
+from aislewise.storage.scratch import materialize
 
 PROFILE_KEY = ("customer_id", "level", "category_id")
 
@@ -86,6 +87,10 @@ def normalization_factors(spending: DataFrame, count_buyers: bool = False) -> Da
         "sum(item_count) as item_count",
         "sum(item_count / total) as share_total",
     )
+    return _with_factor(totals)
+
+
+def _with_factor(totals: DataFrame) -> DataFrame:
     customers = "rint(sum(share_total) over (partition by level))"
     return totals.selectExpr("*", f"{customers} / share_total as factor")
 
@@ -97,6 +102,41 @@ def normalize(shares: DataFrame, factors: Sized) -> DataFrame:
     return scaled.selectExpr(*shares.columns, "share * coalesce(factor, 1) as normalized")
 
 
+def profiles_from_counts(counts: DataFrame) -> DataFrame:
+    """Add ``share`` and ``normalized`` to everyone's rows of :func:`spending_by_level`."""
+    share = "item_count / sum(item_count) over (partition by customer_id, level) as share"
+    shares = materialize(counts.selectExpr("*", share))
+    totals = aggregate(shares, ["level", "category_id"], "sum(share) as share_total")
+    return normalize(shares, measured(_with_factor(totals)))
+
+
+def refiled_counts(
+    stored: DataFrame, items: DataFrame, old: DataFrame, new: DataFrame
+) -> DataFrame:
+    """The ``stored`` counts per level, after moving the items that are now filed elsewhere.
+
+    ``old`` and ``new`` give each listed ``product`` its category ids. ``items`` are the named items
+    behind the counts, in which a basket may repeat. Only those that move are shuffled and counted.
+    """
+
+    def categories(filing: DataFrame, name: str) -> DataFrame:
+        return filing.selectExpr("product", stack_levels(CATEGORY_LEVELS, "_id", name))
+
+    moves = categories(old, "source").join(categories(new, "goal"), ["product", "level"], "full")
+    moves = measured(moves.fillna(UNKNOWN).where("source != goal"))
+    moved = lookup(items, moves, ["product"]).drop("product").distinct()
+    changes = moved.selectExpr("customer_id", "level", "stack(2, source, -1L, goal, 1L)")
+    counts = stored.select(*PROFILE_KEY, "item_count").union(changes)
+    return aggregate(counts, PROFILE_KEY, "sum(item_count) as item_count").where("item_count > 0")
+
+
+def compare_profiles(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per row of either: ``count_before``, ``count_after`` and the later ``normalized`` value."""
+    earlier = before.selectExpr(*PROFILE_KEY, "item_count as count_before")
+    later = after.selectExpr(*PROFILE_KEY, "item_count as count_after", "normalized")
+    return earlier.join(later, list(PROFILE_KEY), "full").fillna(0, ["count_before", "count_after"])
+
+
 def subclass_interest(spending: DataFrame, factors: Sized) -> DataFrame:
     """The rows of ``spending``, with all their columns, plus their ``normalized`` value."""
     shares = _with_total(spending).selectExpr(

@@ -58,7 +58,7 @@ class Customers:
     def require_reconciled_with(self, sales: Sales) -> None:
         """Stop unless items and shares add up to those of the raw baskets, at both levels."""
         totals = self.factors.frame.withColumnRenamed("share_total", "share")
-        require_reconciled(reconcile(sales.baskets, totals))
+        require_reconciled(reconcile(sales.raw_sizes, totals))
 
     def ids(self) -> Sized:
         return self.spending.distinct("customer_id")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -41,11 +42,14 @@ class Sales:
 
     ``items`` has a row per item, with product_id, slot, subclass_id and class_id.
     ``baskets`` has a row per basket, empty ones included, with its sets of ids.
+    ``raw_sizes`` has the ``customer_id`` and ``basket_size`` of each basket as it came in,
+    so that what is derived from the views can be checked against something that is not.
     """
 
     taxonomy: Taxonomy
     items: DataFrame
     baskets: DataFrame
+    raw_sizes: DataFrame | None = None
 
     @classmethod
     def from_receipts(
@@ -56,7 +60,23 @@ class Sales:
         ``keep`` lists further columns, or expressions over them, to carry along.
         """
         unshuffled = as_baskets(receipts, drop_repeats=False)
-        return cls.from_baskets(as_baskets(receipts, keep), taxonomy, store, unshuffled)
+        sales = cls.from_baskets(as_baskets(receipts, keep), taxonomy, store, unshuffled)
+        sizes = receipts.selectExpr("receipt_id", "customer_id", "array_size(products) basket_size")
+        return replace(sales, raw_sizes=sizes.distinct())
+
+    @classmethod
+    def around(
+        cls, receipts: DataFrame, taxonomy: Taxonomy, day: date | str, store: bool = False
+    ) -> tuple[Sales, Sales]:
+        """The sales before ``day`` and from then on; ``store`` applies to the earlier ones.
+
+        Receipts without a time of purchase are in neither.
+        """
+        moment = f"timestamp_ntz '{day}'"
+        return (
+            cls.from_receipts(receipts.where(f"bought_at < {moment}"), taxonomy, store),
+            cls.from_receipts(receipts.where(f"bought_at >= {moment}"), taxonomy),
+        )
 
     @classmethod
     def from_baskets(
@@ -66,21 +86,21 @@ class Sales:
         store: bool = False,
         baskets_like: DataFrame | None = None,
     ) -> Sales:
-        """Match baskets ``(basket_id, names, ...)``; ``basket_size`` records their raw length.
+        """Match baskets ``(basket_id, names, ...)``.
 
         Ask to ``store`` them if they will be read more than once: the names are then matched a
         single time, and both views read a compact table of ids.
         """
-        sized = baskets.selectExpr("*", "bigint(coalesce(array_size(names), 0)) as basket_size")
+        sizes = baskets.selectExpr("* except (names)", "array_size(names) as basket_size")
         names_like = None if baskets_like is None else named_items(baskets_like)
-        items = match_products(named_items(sized, keep_empty=True), taxonomy, names_like)
+        items = match_products(named_items(baskets, keep_empty=True), taxonomy, names_like)
         # A catalog that is joined by shuffle scatters the items of a basket, and then there is
         # nothing to combine before they are brought back together.
         together = items if taxonomy.ids_by_name.fits_broadcast else items.repartition("basket_id")
         if not store:
-            return cls(taxonomy, items.where("pos is not null"), member_sets(together))
+            return cls(taxonomy, items.where("pos is not null"), member_sets(together), sizes)
         packed = materialize(pack_items(together))
-        return cls(taxonomy, unpack_items(packed), packed_member_sets(packed))
+        return cls(taxonomy, unpack_items(packed), packed_member_sets(packed), sizes)
 
     @classmethod
     def from_items(cls, items: DataFrame, buyers: Sized, taxonomy: Taxonomy) -> Sales:
@@ -104,7 +124,7 @@ class Sales:
         """Co-occurrence counts that are enough for rules at ``thresholds``, at their levels."""
         sets = level_sets(self.baskets, list(thresholds), by)
         if any(self.taxonomy.counts[level] > _FEW_MEMBERS for level in thresholds):
-            sets = without_rare_members(materialize(sets), thresholds, by)
+            sets = without_rare_members(sets, thresholds, by)
         return measured(count_pairs(sets, by))
 
     def pair_rules(self, mining: Mining = Mining()) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.jobs.catalog import TaxonomyStore
+from aislewise.jobs.catalog import TaxonomyStore, publish_category_suggestions
 from aislewise.operators.catalog import catalog_entries, conflicts, malformed_lines
 from aislewise.operators.taxonomy import child_lists, dictionaries, product_moves
 from aislewise.queries.inputs import Inputs
@@ -33,6 +33,11 @@ def taxonomy_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_moves(before, store.products.read())
 
 
+def categorize_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A subclass for each product filed under '?', from the words it shares with filed ones."""
+    return publish_category_suggestions(Inputs(spark, data_dir).taxonomy, new_folder(spark))
+
+
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines of the catalog and of its edit feed that cannot be parsed."""
     inputs = Inputs(spark, data_dir)

@@ -14,6 +14,23 @@ SELECT b.*,
 FROM ({with_steps(EDITED_CATALOG, TAXONOMY)} SELECT * FROM products) b
 LEFT JOIN ({BUILD_TAXONOMY}) a ON a.product = b.product"""
 
+CATEGORIZE_PRODUCTS = f"""{_STEPS},
+words AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS voters
+    FROM (SELECT DISTINCT *, unnest(string_split(product, ' ')) AS word FROM products)
+    WHERE word != ''),
+votes AS (
+    SELECT word, subclass_id, count(*) / sum(count(*)) OVER (PARTITION BY word) AS vote
+    FROM words WHERE subclass != '?' GROUP BY word, subclass_id),
+best AS (
+    FROM (SELECT product_id, votes.subclass_id, sum(vote / voters) AS score
+          FROM words JOIN votes USING (word) WHERE subclass = '?' GROUP BY ALL)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY product_id ORDER BY round(score, 9) DESC, subclass_id))
+SELECT product_id, product, subclass_id, subclass, class_name, score
+FROM (SELECT product_id, product FROM products WHERE subclass = '?')
+LEFT JOIN best USING (product_id) LEFT JOIN subclasses USING (subclass_id)"""
+
 CATALOG_REJECTS = f"""
 WITH lines AS (
     SELECT 'catalog_lines' AS source, line_id AS row_id, line FROM catalog_lines

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislewise.jobs.files import (
     FileOptions,
@@ -10,8 +11,10 @@ from aislewise.jobs.files import (
     read_basket_file,
     read_catalog_file,
     recommend_for_target,
+    report_and_recommend,
     report_for_target,
 )
+from aislewise.operators.taxonomy import PRODUCT_COLUMNS
 from aislewise.queries.inputs import Inputs
 from aislewise.scaling.threads import concurrently
 from aislewise.storage.scratch import new_folder
@@ -37,6 +40,20 @@ def customer_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_for_target(spark, _exported(spark, data_dir)).rows
 
 
+def full_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From one pass over the two files, a customer's report and recommendations, and a summary."""
+    report, offers = report_and_recommend(spark, _exported(spark, data_dir))
+    shared = ["customer_id", "is_fallback", "rank", *PRODUCT_COLUMNS]
+    sections = report.rows.selectExpr("'report' as section", *shared, "normalized as score").union(
+        offers.rows.selectExpr("'recommendation'", *shared, "similarity")
+    )
+    summary = {
+        "customer_count": F.lit(report.target.active_customers).cast("long"),
+        "sample_ids": F.lit(report.target.sample_ids).cast("string"),
+    }
+    return sections.withColumns(summary)
+
+
 def rules_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the two files, the stored class and subclass rules with their names."""
     return publish_rules(spark, _exported(spark, data_dir))

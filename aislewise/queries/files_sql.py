@@ -13,6 +13,16 @@ SELECT customer_id, is_fallback, rank, normalized, products.*
 FROM served JOIN top_subclasses USING (customer_id) JOIN products USING (subclass_id)
 ANTI JOIN history USING (customer_id, product_id)"""
 
+FULL_RUN_FROM_FILES = f"""
+SELECT * FROM (
+    SELECT 'report' AS section, * EXCLUDE (normalized), normalized AS score
+    FROM ({CUSTOMER_REPORT_FROM_FILES})
+    UNION ALL SELECT 'recommendation', * FROM ({RECOMMEND_FROM_FILES})
+), ({FROM_FILES}
+    SELECT count(*) AS customer_count,
+           if(count(*) < 100, array_to_string(min(customer_id, 5), ', '), NULL) AS sample_ids
+    FROM active)"""
+
 RULES_FROM_FILES = f"""{FROM_FILES},
 labels(at_level, id, name) AS (
     SELECT 'class', class_id, class_name FROM classes

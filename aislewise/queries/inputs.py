@@ -45,15 +45,7 @@ class Inputs:
         return Sales.from_receipts(self.table("receipts"), self.taxonomy, store, keep)
 
     def sales_around(self, day: str, store: bool = False) -> tuple[Sales, Sales]:
-        """The sales before ``day`` and from then on; ``store`` applies to the earlier ones.
-
-        Receipts without a time of purchase are in neither.
-        """
-        receipts, moment = self.table("receipts"), f"timestamp_ntz '{day}'"
-        return (
-            Sales.from_receipts(receipts.where(f"bought_at < {moment}"), self.taxonomy, store),
-            Sales.from_receipts(receipts.where(f"bought_at >= {moment}"), self.taxonomy),
-        )
+        return Sales.around(self.table("receipts"), self.taxonomy, day, store)
 
     def vectors(self) -> DataFrame:
         return self.sales().subclass_vectors()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs.catalog import TaxonomyStore, load_taxonomy
 from aislewise.jobs.recommendations import publish_recommendations
+from aislewise.jobs.tuning import tune_and_publish
 from aislewise.operators import evaluation
 from aislewise.operators.matching import rank_catalog
 from aislewise.operators.taxonomy import Taxonomy
@@ -24,6 +25,7 @@ WIDER_CAPS = Caps(per_subclass=1, per_class=2)
 BACKTEST_SPLIT_DAY = "2025-06-01"
 BACKTEST_CUTOFFS = (1, 3, 5, 10)
 SCORE_BANDS = 10
+TUNING_GRID = [Thresholds(s / 1000, c / 100) for s in (10, 40, 80) for c in (20, 30, 60)]
 # Warehouse orders spread evenly over many subclasses of few classes, unlike grocery baskets.
 ORDER_MINING = Mining(classes=Thresholds(0.04, 0.40), subclasses=Thresholds(0.004, 0.07))
 
@@ -91,6 +93,19 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest(recommender.recommend(), served, later.items, BACKTEST_CUTOFFS)
 
 
+def recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest nine pairs of support and confidence, and publish recommendations with the best."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark)
+    trials = tune_and_publish(
+        inputs.table("receipts"), inputs.taxonomy, folder, TUNING_GRID, BACKTEST_SPLIT_DAY
+    )
+    return trials.selectExpr(
+        "bigint(rint(1000 * support)) as support_permille",
+        "bigint(rint(100 * confidence)) as confidence_percent",
+        "* except (support, confidence)",
+    )
+
+
 def recommendation_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest by tenths of similarity: do higher scores sell, and where is a fair cut-off?"""
     earlier, later = Inputs(spark, data_dir).sales_around(BACKTEST_SPLIT_DAY, store=True)

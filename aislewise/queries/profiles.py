@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.jobs.profiles import MonthlySpending, publish_profiles
+from aislewise.jobs.catalog import TaxonomyStore
+from aislewise.jobs.profiles import MonthlySpending, ProfileStore, publish_profiles
 from aislewise.operators import insight, profiles
 from aislewise.operators.baskets import named_items
 from aislewise.operators.checks import reconcile
@@ -33,6 +34,16 @@ def profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.table.read()
 
 
+def profile_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored profiles before and after past purchases are refiled under the edited catalog."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark)
+    catalog, store = TaxonomyStore(spark, folder), ProfileStore(spark, folder)
+    receipts = inputs.table("receipts")
+    before = store.build(receipts, catalog.reset(inputs.catalog()))
+    catalog.merge(inputs.catalog_edits())
+    return profiles.compare_profiles(before, store.restate(receipts, catalog.load()))
+
+
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items each customer bought, and from how many categories."""
     return profiles.spending_totals(profiles.count_spending(Inputs(spark, data_dir).sales().items))
@@ -54,11 +65,9 @@ def normalization_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reconciliation(inputs: Inputs) -> DataFrame:
-    raw = inputs.table("receipts").selectExpr(
-        "receipt_id", "customer_id", "array_size(products) as basket_size"
-    )
-    shares = profiles.spending_shares(profiles.count_spending(inputs.sales().items))
-    return reconcile(raw.distinct(), shares)
+    sales = inputs.sales()
+    shares = profiles.spending_shares(profiles.count_spending(sales.items))
+    return reconcile(sales.raw_sizes, shares)
 
 
 def check_item_conservation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`aislewise.queries.profiles` in DuckDB SQL."""
 
-from aislewise.queries.inputs_sql import FROM_RECEIPTS, from_receipts
+from aislewise.queries.inputs_sql import EDITED_CATALOG, FROM_RECEIPTS, from_receipts
 
 CUSTOMER_PROFILES = f"{FROM_RECEIPTS} SELECT * FROM profiles"
 
@@ -9,6 +9,13 @@ SELECT customer_id, level, category_id, count(*) AS item_count,
        date_trunc('month', max(posted_at))::DATE AS last_batch
 FROM categorized JOIN baskets USING (basket_id, customer_id) GROUP BY ALL"""
 
+PROFILE_RESTATEMENT = f"""
+SELECT customer_id, level, category_id, coalesce(a.item_count, 0) AS count_before,
+       coalesce(b.item_count, 0) AS count_after, b.normalized
+FROM ({CUSTOMER_PROFILES}) a
+FULL JOIN ({from_receipts(catalog=EDITED_CATALOG)} SELECT * FROM profiles) b
+     USING (customer_id, level, category_id)"""
+
 CUSTOMER_TOTALS = f"""{FROM_RECEIPTS}
 SELECT customer_id, level, sum(item_count)::BIGINT AS total, count(*) AS category_count
 FROM shares GROUP BY ALL"""

@@ -22,6 +22,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_runs(splits, ["_file", "_offset"], "line_no").select("line_no", "line")
 
 
+def read_lines_in_any_order(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, but ``line_no`` is merely unique, which saves copying the text."""
+    return spark.read.text(path).selectExpr("monotonically_increasing_id() line_no", "value line")
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``(line_no, line)`` to a new folder that :func:`read_lines` reads back in order."""
     if shuffle_partitions(lines.sparkSession) > _MOST_FILES:

@@ -1,9 +1,14 @@
 """Profiles, the checks that guard them, and the monthly merge."""
 
+from pkgutil import resolve_name
+from unittest.mock import patch
+
 import pytest
 
-from aislewise.errors import ReconciliationError
-from aislewise.jobs.profiles import MonthlySpending, publish_profiles
+from aislewise.errors import ReceiptsChangedError, ReconciliationError, TaxonomyChangedError
+from aislewise.jobs import files
+from aislewise.jobs.profiles import MonthlySpending, ProfileStore, publish_profiles
+from aislewise.jobs.recommendations import publish_recommendations
 from aislewise.operators.checks import reconcile, require_reconciled
 from aislewise.operators.segments import class_features
 from aislewise.operators.taxonomy import Taxonomy
@@ -12,8 +17,30 @@ from aislewise.queries.inputs import Inputs
 from aislewise.queries.profiles_sql import PROFILE_MERGE
 from aislewise.scaling.sized import local_frame
 from aislewise.settings import CLASS
+from aislewise.sources.tables import SCHEMAS
 from aislewise.storage.tables import Table
-from tests.support import Outage, assert_same, fail_on_write, rows, sales_of
+from tests.shops import NEW_YEAR
+from tests.support import Outage, assert_same, fail_on_write, rows, sales_of, taxonomy_of
+
+CATALOG = ["a, X", "b, Y"]
+
+
+@pytest.fixture(scope="module")
+def receipts(spark):
+    baskets = [(0, 7, ["a", "a", "c"]), (0, 7, ["a", "a", "c"]), (1, 7, ["b"]), (2, 8, ["b", None])]
+    booked = [(number, card, 1, None, NEW_YEAR, names) for number, card, names in baskets]
+    return local_frame(spark, booked, SCHEMAS["receipts"])
+
+
+@pytest.fixture(scope="module")
+def taxonomy(spark):
+    return taxonomy_of(spark, CATALOG)
+
+
+def losing_rows(function: str, condition: str):
+    """Make a library function faulty: it drops the rows that meet the condition."""
+    sound = resolve_name(function)
+    return patch(function, lambda *a, **k: sound(*a, **k).where(f"not ({condition})"))
 
 
 def test_repeats_and_unknown_items_count_and_non_buyers_lower_the_mean(spark):
@@ -57,3 +84,58 @@ def test_a_restarted_merge_neither_loses_nor_doubles_a_month(spark, runner, data
     assert merge() == []
     stored = MonthlySpending(spark, str(tmp_path)).table.read()
     assert_same(stored, runner.sql(PROFILE_MERGE, "awkward"))
+
+
+def test_a_faulty_roll_up_leaves_the_last_profiles_in_place(spark, receipts, taxonomy, tmp_path):
+    published = rows(publish_profiles(receipts, taxonomy, str(tmp_path)))
+    with losing_rows("aislewise.operators.profiles.spending_by_level", "category_id = -1"):
+        with pytest.raises(ReconciliationError, match="totals 4, but the baskets hold 6"):
+            publish_profiles(receipts, taxonomy, str(tmp_path))
+    assert rows(Table(spark, f"{tmp_path}/profiles").read()) == published
+
+
+@pytest.mark.parametrize("job", [publish_profiles, publish_recommendations])
+def test_a_receipt_lost_in_matching_stops_the_job(receipts, taxonomy, tmp_path, job):
+    with losing_rows("aislewise.plans.sales.match_products", "basket_id = 1"):
+        with pytest.raises(ReconciliationError, match="totals 5, but the baskets hold 6"):
+            job(receipts, taxonomy, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "job", [files.recommend_for_target, files.report_for_target, files.report_and_recommend]
+)
+def test_a_line_lost_in_matching_stops_the_file_job(spark, tmp_path, job):
+    (tmp_path / "baskets").write_text("a,b\na\n")
+    (tmp_path / "catalog").write_text("\n".join(CATALOG))
+    options = files.FileOptions(f"{tmp_path}/baskets", f"{tmp_path}/catalog", f"{tmp_path}/out")
+    with losing_rows("aislewise.plans.sales.match_products", "basket_id = 1"):
+        with pytest.raises(ReconciliationError, match="totals 2, but the baskets hold 3"):
+            job(spark, options)
+
+
+def test_a_month_that_has_grown_or_a_new_taxonomy_is_refused(spark, receipts, taxonomy, tmp_path):
+    spending = MonthlySpending(spark, str(tmp_path))
+    assert spending.merge(receipts.where("receipt_id < 2"), taxonomy) == ["2025-01-01"]
+    with pytest.raises(ReceiptsChangedError, match="with 2 receipts .* now has 3 receipts"):
+        spending.merge(receipts, taxonomy)
+    with pytest.raises(TaxonomyChangedError):
+        spending.merge(receipts.where("receipt_id < 2"), taxonomy_of(spark, CATALOG[::-1]))
+
+
+def test_restating_moves_each_item_once_despite_faults_and_reruns(
+    spark, receipts, taxonomy, tmp_path
+):
+    store, edited = ProfileStore(spark, str(tmp_path)), taxonomy_of(spark, [*CATALOG, "a,Y", "c,Z"])
+    store.build(receipts, taxonomy)
+    with pytest.raises(ReceiptsChangedError):
+        store.restate(receipts.where("receipt_id > 0"), edited)
+    with losing_rows("aislewise.jobs.profiles.refiled_counts", "category_id = 2"):
+        with pytest.raises(ReconciliationError, match="customer 7 would change by -1"):
+            store.restate(receipts, edited)
+    with fail_on_write(1), pytest.raises(Outage):
+        store.restate(receipts, edited)
+    for _ in range(2):
+        classes = store.restate(receipts, edited).where("level = 'class'")
+        counts = rows(classes, "customer_id", "category_id", "item_count")
+        assert counts == [(7, 1, 3), (7, 2, 1), (8, -1, 1), (8, 1, 1)]
+    assert store.profiles.notes()["taxonomy"] == edited.fingerprint()
