@@ -8,7 +8,7 @@ its number of n-grams, so that long and short texts score on one scale.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import blocks, distinct_pairs, flat_bytes, mix, owners, run_starts
 from aislewise.llm.frames import join_side
-from aislewise.llm.tasks import BLOCK_BYTES, sum_over_tasks, valid_text, with_computed
+from aislewise.llm.tasks import (
+    BLOCK_BYTES,
+    release_memory,
+    sum_over_tasks,
+    valid_text,
+    with_computed,
+)
 from aislewise.llm.tokenization import pack, unpack
 from aislewise.llm.words import Words, ngram_hashes
 
@@ -75,8 +81,11 @@ def train_quality_model(
         lambda texts: {"features": pack(*ngram_indicators(texts), "<u4")},
         "features binary",
     )
-    examples = sample.select("draw", "good", "features").dropDuplicates(["draw"]).toArrow()
-    weights, bias = _fit_examples(examples, counts, smoothing, cost, seed)
+    sample = sample.select("draw", "good", "features").dropDuplicates(["draw"])
+    examples = _Examples(sample.toArrow(), counts, smoothing)
+    weights, bias = dual_coordinate_descent(examples, examples.signs, cost, seed)
+    del examples
+    release_memory()
     return QualityModel(weights * ratios, bias)
 
 
@@ -122,7 +131,7 @@ def log_count_ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:
 
 
 def dual_coordinate_descent(
-    examples: list[tuple[np.ndarray, np.ndarray]],
+    examples: Sequence[tuple[np.ndarray, np.ndarray]],
     signs: list[int],
     cost: float,
     seed: int = 0,
@@ -174,26 +183,30 @@ def _class_counts(labelled: DataFrame) -> tuple[np.ndarray, float]:
     return counts[:-1].reshape(2, _FEATURES), counts[-1]
 
 
-def _fit_examples(
-    table: pa.Table, counts: np.ndarray, smoothing: float, cost: float, seed: int
-) -> tuple[np.ndarray, float]:
-    """An example sees the ratios without its own counts, as a new text would.
+class _Examples(Sequence):
+    """The sampled documents, whose feature values are worked out when needed rather than stored.
 
-    Otherwise its rare n-grams would give its label away, and the machine would rely on those.
+    An example sees the ratios without its own counts, as a new text would. Otherwise its rare
+    n-grams would give its label away, and the machine would rely on those.
     """
-    own_counts = np.eye(2)[:, :, None]
-    ratios = [log_count_ratios((counts - own).clip(0), smoothing) for own in own_counts]
-    rows = []
-    for batch in table.to_batches():
-        features, offsets = unpack(batch["features"], "<u4")
-        each = np.split(features, offsets[1:-1])
-        rows += zip(batch["draw"].to_pylist(), batch["good"].to_pylist(), each)
-    rows.sort(key=lambda row: row[0])
-    examples = [
-        (own, (ratios[good][own] / np.sqrt(max(len(own), 1))).astype(np.float32))
-        for _, good, own in rows
-    ]
-    return dual_coordinate_descent(examples, [2 * good - 1 for _, good, _ in rows], cost, seed)
+
+    def __init__(self, table: pa.Table, counts: np.ndarray, smoothing: float) -> None:
+        own_counts = np.eye(2)[:, :, None]
+        self._ratios = [log_count_ratios((counts - own).clip(0), smoothing) for own in own_counts]
+        self._rows = []
+        for batch in table.to_batches():
+            features, offsets = unpack(batch["features"], "<u4")
+            each = np.split(features, offsets[1:-1])
+            self._rows += zip(batch["draw"].to_pylist(), batch["good"].to_pylist(), each)
+        self._rows.sort(key=lambda row: row[0])
+        self.signs = [2 * good - 1 for _, good, _ in self._rows]
+
+    def __len__(self) -> int:
+        return len(self._rows)
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        _, good, features = self._rows[number]
+        return features, self._ratios[good].take(features) / max(len(features), 1) ** 0.5
 
 
 def _shapes(raw: np.ndarray, words: Words, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:

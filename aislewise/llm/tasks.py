@@ -48,7 +48,7 @@ def with_computed(
                 found = compute(block)
                 columns = [_as_type(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
-        _release_memory()
+        release_memory()
 
     _limit_batches(rows.sparkSession)
     # Without the marker, a filter on one of the results would run the function a second time.
@@ -63,7 +63,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
     def run(batches: Batches) -> Batches:
         yield from function(batches)
-        _release_memory()
+        release_memory()
 
     _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -120,8 +120,8 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
-def _release_memory() -> None:
-    """Workers outlive their task, and would otherwise each keep the most that they ever used."""
+def release_memory() -> None:
+    """Hand freed memory back. A long-lived process would keep the most that it has ever used."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
