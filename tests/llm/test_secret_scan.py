@@ -39,7 +39,7 @@ def known_shapes(text):
 
 
 def test_known_shapes_equal_their_plain_patterns(scanner):
-    pieces = ["token", "API_key", "toKen", "=", ": ", "'", " ", "é"]
+    pieces = ["token", "API_key", "to\u212aen", "=", ": ", "'", " ", "é"]
     pieces += ["AKIA", "QX7Z2B9", "0a1b2c3d"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=14)) for _ in range(3000)]

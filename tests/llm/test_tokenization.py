@@ -22,8 +22,8 @@ from aislewise.scaling.sized import local_frame
 from tests.llm.corpora import collected, documents, odd_rows, sample_folder, sample_rows
 
 PIECES = [
-    *("a", "the", "S", "é", "東", "1", "²", "!", "🙂", "́", "\x00", "\x1c"),
-    *(" ", "  ", "\n", "\t", "\x85", " ", "　"),
+    *("a", "the", "S", "é", "東", "1", "²", "!", "🙂", "\u0301", "\x00", "\x1c"),
+    *(" ", "  ", "\n", "\t", "\x85", "\u00a0", "\u3000"),
     *("'", "'s", "'re", "'l", "l", "e", "<|endoftext|>", "<|endof", "text|>"),
 ]
 
@@ -107,10 +107,11 @@ def test_odd_documents_survive_a_round_trip(spark, library, packing):
 
 def test_null_ids_bad_bytes_and_empty_tables(spark):
     rows = local_frame(spark, [(None,), ([64, None, -1, 65],)], "token_ids array<int>")
-    assert sorted(row.decoded for row in decode_documents(rows, load_codec()).collect()) == ["", "ab"]
+    decoded = decode_documents(rows, load_codec()).collect()
+    assert sorted(row.decoded for row in decoded) == ["", "ab"]
     # The invalid byte is made up for the test.
     broken = spark.sql("select cast(x'61ff62' as string) as text, 'stale' as decoded")
-    assert encode_documents(broken, load_codec(), round_trip=True).first().decoded == "a�b"
+    assert encode_documents(broken, load_codec(), round_trip=True).first().decoded == "a\ufffdb"
     assert encode_documents(documents(spark, []), load_codec()).collect() == []
 
 
