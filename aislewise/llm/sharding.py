@@ -61,7 +61,7 @@ def assign_shards(
         points = _points(rows, axes)
 
     # A node is known by its first shard, and by how many leaves it will have.
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(leaves)})
+    points = points.withColumn("leaves", F.lit(leaves))
     for _ in range((leaves - 1).bit_length()):
         points = materialize(_split_nodes(points, dict(zip(axes, widths))))
 
@@ -116,9 +116,10 @@ def _with_size_before(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """One weighted point per group, at the lowest coordinates of its rows."""
+    """One weighted point per group, at the lowest coordinates of its rows, in the root node."""
     corner = [F.min(axis).alias(axis) for axis in axes]
-    return materialize(rows.groupBy("point").agg(F.sum("size").alias("size"), *corner))
+    points = rows.groupBy("point").agg(F.sum("size").alias("size"), *corner)
+    return materialize(points.withColumn("shard", F.lit(0)))
 
 
 def _divide_large_groups(rows: DataFrame, points: DataFrame, target: float) -> DataFrame:
