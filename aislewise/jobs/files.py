@@ -95,8 +95,10 @@ def read_catalog_file(
 
 def recommend_for_target(spark: SparkSession, options: FileOptions = FileOptions()) -> Listing:
     """The target's best unbought product of each class, ranked."""
-    sales = _read_sales(spark, options)
-    recommender = Recommender.train(sales, Mining.uniform(options.thresholds))
+    sales, mining = _read_sales(spark, options), Mining.uniform(options.thresholds)
+    recommender, _ = concurrently(
+        spark, lambda: Recommender.train(sales, mining), lambda: sales.raw_totals
+    )
     target = _check_and_resolve(recommender.customers, sales, options)
     return _recommendations(recommender, options, target)
 
@@ -106,7 +108,9 @@ def report_for_target(
 ) -> Listing:
     """Everything the target has not bought in their favourite subclasses."""
     sales = _read_sales(spark, options)
-    everyone = Customers.of(sales, also=[BOUGHT_COUNT])
+    everyone, _ = concurrently(
+        spark, lambda: Customers.of(sales, also=[BOUGHT_COUNT]), lambda: sales.raw_totals
+    )
     target = _check_and_resolve(everyone, sales, options)
     return _report(sales, everyone, options, target, subclasses)
 
@@ -116,11 +120,12 @@ def report_and_recommend(
 ) -> list[Listing]:
     """The target's report and their recommendations, reading and profiling the files once."""
     sales, mining = _read_sales(spark, options), Mining.uniform(options.thresholds)
-    everyone, scorer, _ = concurrently(
+    everyone, scorer, *_ = concurrently(
         spark,
         lambda: Customers.of(sales, also=[FRONT_BOUGHT, BOUGHT_COUNT]),
         lambda: scorer_from_rules(sales.taxonomy, sales.pair_rules(mining)),
         lambda: sales.taxonomy.products,
+        lambda: sales.raw_totals,
     )
     target = _check_and_resolve(everyone, sales, options)
     shoppers = replace(everyone, spending=everyone.spending.select("* except (bought_count)"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aislewise.errors import ReceiptsChangedError, TaxonomyChangedError
 from aislewise.functions.sql import aggregate
 from aislewise.operators.baskets import named_items
-from aislewise.operators.checks import reconcile, require_reconciled, require_same_totals
+from aislewise.operators.checks import compare_totals, require_reconciled, require_same_totals
 from aislewise.operators.profiles import (
     PROFILE_KEY,
     count_spending,
@@ -36,11 +36,14 @@ def publish_profiles(
 ) -> DataFrame:
     """Replace ``<folder>/profiles``, but only if the rows written add up to the raw receipts."""
     sales = Sales.from_receipts(_carded(receipts), taxonomy)
+    customers, _ = concurrently(
+        receipts.sparkSession, lambda: Customers.of(sales), lambda: sales.raw_totals
+    )
     return publish(
-        Customers.of(sales).profiles(),
+        customers.profiles(),
         f"{folder}/profiles",
         notes,
-        check=lambda written: require_reconciled(reconcile(sales.raw_sizes, written)),
+        check=lambda written: require_reconciled(compare_totals(sales.raw_totals, written)),
     )
 
 

@@ -30,7 +30,11 @@ def publish_recommendations(
     new one is complete. The table's notes record the thresholds.
     """
     sales = Sales.from_receipts(receipts, taxonomy, store=True)
-    recommender = Recommender.train(sales, mining, weights)
+    recommender, _ = concurrently(
+        receipts.sparkSession,
+        lambda: Recommender.train(sales, mining, weights),
+        lambda: sales.raw_totals,
+    )
     served = recommender if targets is None else recommender.only(targets)
     recommendations, _ = concurrently(
         receipts.sparkSession,

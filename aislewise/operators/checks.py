@@ -21,9 +21,18 @@ def reconcile(baskets: DataFrame, profiles: DataFrame) -> DataFrame:
     ``items_ok`` says that no item was lost or doubled, and ``shares_ok`` that the shares add up to
     the number of active customers.
     """
-    raw = baskets.where("customer_id is not null and basket_size > 0").selectExpr(
+    return compare_totals(basket_totals(baskets), profiles)
+
+
+def basket_totals(baskets: DataFrame) -> DataFrame:
+    """The expected side of :func:`reconcile`: one row with the ``items`` and ``customers``."""
+    return baskets.where("customer_id is not null and basket_size > 0").selectExpr(
         "sum(basket_size) as items", "count(distinct customer_id) as customers"
     )
+
+
+def compare_totals(raw: DataFrame, profiles: DataFrame) -> DataFrame:
+    """:func:`reconcile`, given the :func:`basket_totals`."""
     sides = raw.selectExpr(f"explode(array('{CLASS}', '{SUBCLASS}')) as level", "*").unionByName(
         profiles.selectExpr("level", "item_count", "share"), allowMissingColumns=True
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from aislewise.operators.checks import reconcile, require_reconciled
+from aislewise.operators.checks import compare_totals, require_reconciled
 from aislewise.operators.insight import favourite_subclasses, unbought_products
 from aislewise.operators.profiles import (
     count_spending,
@@ -58,7 +58,7 @@ class Customers:
     def require_reconciled_with(self, sales: Sales) -> None:
         """Stop unless items and shares add up to those of the raw baskets, at both levels."""
         totals = self.factors.frame.withColumnRenamed("share_total", "share")
-        require_reconciled(reconcile(sales.raw_sizes, totals))
+        require_reconciled(compare_totals(sales.raw_totals, totals))
 
     def ids(self) -> Sized:
         return self.spending.distinct("customer_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from aislewise.operators.baskets import (
     packed_member_sets,
     unpack_items,
 )
+from aislewise.operators.checks import basket_totals
 from aislewise.operators.rules import (
     LevelThresholds,
     count_pairs,
@@ -112,6 +114,11 @@ class Sales:
         matched = materialize(lookup(matched, buyers, ["basket_id"], "left", keys_like=items))
         return cls(taxonomy, matched, member_sets(matched))
 
+    @cached_property
+    def raw_totals(self) -> DataFrame:
+        """What profiles must add up to. Jobs count this while they are building the profiles."""
+        return self.items.sparkSession.createDataFrame(basket_totals(self.raw_sizes).toArrow())
+
     def where(self, condition: str) -> Sales:
         """The sales of the baskets that meet a condition on their own columns."""
         return Sales(self.taxonomy, self.items.where(condition), self.baskets.where(condition))

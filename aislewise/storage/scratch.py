@@ -59,5 +59,6 @@ def materialize(
     """Compute ``frame`` now and read the stored result back, in another ``session`` if given."""
     spark = session or frame.sparkSession
     folder = new_folder(spark)
-    frame.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(folder)
