@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.sql import aggregate, stack_levels
 from aislewise.functions.text import each_trimmed, pieces, trimmed_column
+from aislewise.operators.best_sellers import find_best_sellers, join_catalog
 from aislewise.operators.taxonomy import ITEM_IDS, Taxonomy
 from aislewise.scaling.joins import lookup
 from aislewise.settings import CATEGORY_LEVELS, UNKNOWN, Assignment
@@ -61,10 +62,18 @@ def named_items(baskets: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def match_products(
-    items: DataFrame, taxonomy: Taxonomy, names_like: DataFrame | None = None
+    items: DataFrame, taxonomy: Taxonomy, best_sellers: DataFrame | None = None
 ) -> DataFrame:
-    """Add the ``ITEM_IDS`` by an exact match on ``product``; they are -1 for an unknown item."""
-    matched = lookup(items, taxonomy.ids_by_name, ["product"], "left", names_like)
+    """Add the ``ITEM_IDS`` by an exact match on ``product``; they are -1 for an unknown item.
+
+    A large catalog is matched through its ``best_sellers``, which are found here if not given.
+    """
+    catalog = taxonomy.ids_by_name
+    if catalog.fits_broadcast:
+        matched = lookup(items, catalog, ["product"], "left")
+    else:
+        best_sellers = find_best_sellers(items, catalog) if best_sellers is None else best_sellers
+        matched = join_catalog(items, catalog, best_sellers)
     return matched.withColumns({name: F.expr(f"coalesce({name}, {UNKNOWN})") for name in ITEM_IDS})
 
 
@@ -79,16 +88,22 @@ def member_sets(items: DataFrame) -> DataFrame:
     """One row per basket with its sorted sets ``class_ids``, ``subclass_ids`` and ``product_ids``.
 
     Unknown items are a category but not a product. Only the sets that are used get computed, and
-    those of categories stay within the taxonomy's size however many items a basket has.
+    those of categories stay within the taxonomy's size however many items a basket has. Copies of
+    a basket make no difference.
     """
     sets = {f"{level}_ids": f"collect_set({level}_id)" for level in CATEGORY_LEVELS}
     sets["product_ids"] = f"collect_set(nullif(product_id, {UNKNOWN}))"
     return _per_basket(items, **sets).withColumns({name: F.sort_array(name) for name in sets})
 
 
-def pack_items(items: DataFrame) -> DataFrame:
-    """One row per basket with its ``ITEM_IDS`` in an array ``items``; for baskets read as a row."""
-    return _per_basket(items, items=f"collect_list(struct({', '.join(ITEM_IDS)}))")
+def pack_items(items: DataFrame, drop_repeats: bool = False) -> DataFrame:
+    """One row per basket with its ``ITEM_IDS`` in an array ``items``; for baskets read as a row.
+
+    With ``drop_repeats``, copies of a basket fall together by the ``pos`` of their items.
+    """
+    ids = ", ".join(ITEM_IDS)
+    packed = f"collect_set(struct(pos, {ids}))" if drop_repeats else f"collect_list(struct({ids}))"
+    return _per_basket(items, items=packed)
 
 
 def unpack_items(packed: DataFrame) -> DataFrame:

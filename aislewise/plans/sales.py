@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
@@ -19,6 +19,7 @@ from aislewise.operators.baskets import (
     packed_member_sets,
     unpack_items,
 )
+from aislewise.operators.best_sellers import find_best_sellers
 from aislewise.operators.checks import basket_totals
 from aislewise.operators.rules import (
     LevelThresholds,
@@ -61,10 +62,8 @@ class Sales:
 
         ``keep`` lists further columns, or expressions over them, to carry along.
         """
-        unshuffled = as_baskets(receipts, drop_repeats=False)
-        sales = cls.from_baskets(as_baskets(receipts, keep), taxonomy, store, unshuffled)
-        sizes = receipts.selectExpr("receipt_id", "customer_id", "array_size(products) basket_size")
-        return replace(sales, raw_sizes=sizes.distinct())
+        delivered = as_baskets(receipts, keep, drop_repeats=False)
+        return cls.from_baskets(delivered, taxonomy, store, drop_repeats=True)
 
     @classmethod
     def around(
@@ -82,27 +81,29 @@ class Sales:
 
     @classmethod
     def from_baskets(
-        cls,
-        baskets: DataFrame,
-        taxonomy: Taxonomy,
-        store: bool = False,
-        baskets_like: DataFrame | None = None,
+        cls, baskets: DataFrame, taxonomy: Taxonomy, store: bool = False, drop_repeats: bool = False
     ) -> Sales:
         """Match baskets ``(basket_id, names, ...)``.
 
         Ask to ``store`` them if they will be read more than once: the names are then matched a
         single time, and both views read a compact table of ids.
+
+        With ``drop_repeats``, copies of a basket count once. Wherever items are grouped by basket
+        anyway, that step drops the copies too, so that ids are shuffled and names are not.
         """
-        sizes = baskets.selectExpr("* except (names)", "array_size(names) as basket_size")
-        names_like = None if baskets_like is None else named_items(baskets_like)
-        items = match_products(named_items(baskets, keep_empty=True), taxonomy, names_like)
-        # A catalog that is joined by shuffle scatters the items of a basket, and then there is
-        # nothing to combine before they are brought back together.
-        together = items if taxonomy.ids_by_name.fits_broadcast else items.repartition("basket_id")
-        if not store:
-            return cls(taxonomy, items.where("pos is not null"), member_sets(together), sizes)
-        packed = materialize(pack_items(together))
-        return cls(taxonomy, unpack_items(packed), packed_member_sets(packed), sizes)
+        catalog = taxonomy.ids_by_name
+        best = None if catalog.fits_broadcast else find_best_sellers(named_items(baskets), catalog)
+
+        def once(rows: DataFrame) -> DataFrame:
+            return rows.distinct() if drop_repeats else rows
+
+        sizes = once(baskets.selectExpr("* except (names)", "array_size(names) as basket_size"))
+        delivered = match_products(named_items(baskets, keep_empty=True), taxonomy, best)
+        if store:
+            packed = materialize(pack_items(delivered, drop_repeats))
+            return cls(taxonomy, unpack_items(packed), packed_member_sets(packed), sizes)
+        items = match_products(named_items(once(baskets)), taxonomy, best)
+        return cls(taxonomy, items, member_sets(delivered), sizes)
 
     @classmethod
     def from_items(cls, items: DataFrame, buyers: Sized, taxonomy: Taxonomy) -> Sales:

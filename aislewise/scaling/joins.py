@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +44,17 @@ def lookup(
     # The partition id also spreads identical rows, and a retried task gets the same salt again.
     spread = salted(facts, "spark_partition_id() % coalesce(_ways, 1)")
     copied = salted(dimension.frame, "explode(sequence(0, coalesce(_ways, 1) - 1))")
-    spark = facts.sparkSession
-    if dimension.bytes <= broadcast_bytes(spark) * shuffle_partitions(spark):
-        copied = copied.hint("shuffle_hash")
+    copied = hashed_if_small(replace(dimension, frame=copied))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def hashed_if_small(side: Sized) -> DataFrame:
+    """One side of a shuffled join, hashed rather than sorted if its partitions fit the limit."""
+    spark = side.frame.sparkSession
+    fits = side.bytes <= broadcast_bytes(spark) * shuffle_partitions(spark)
+    return side.frame.hint("shuffle_hash") if fits else side.frame
+
+
 def shrink(dimension: Sized, keys: DataFrame) -> Sized:
     """Cut a large dimension down to the rows that ``keys`` refers to, hoping to broadcast it."""
     if dimension.fits_broadcast:

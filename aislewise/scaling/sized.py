@@ -46,16 +46,14 @@ class Sized:
         limit = broadcast_bytes(self.frame.sparkSession)
         if self.exact or self.bytes <= limit:
             return self.bytes <= limit
-        return self.frame.selectExpr(_total_bytes(self.frame)).first().bytes <= limit
+        return self.frame.selectExpr(total_bytes(self.frame)).first().bytes <= limit
 
 
 def measured(frame: DataFrame) -> Sized:
     """Materialize ``frame`` and take its size in the same pass."""
     size = Observation()
-    stored = materialize(
-        frame.observe(size, F.expr("count(*) as rows"), F.expr(_total_bytes(frame)))
-    )
-    return Sized(stored, **size.get)
+    observed = frame.observe(size, F.expr("count(*) as rows"), F.expr(total_bytes(frame)))
+    return Sized(materialize(observed), **size.get)
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -65,7 +63,8 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _total_bytes(frame: DataFrame) -> str:
+def total_bytes(frame: DataFrame) -> str:
+    """The aggregate ``bytes``: the uncompressed size of the frame's rows."""
     fields = frame.schema.fields
     fixed = f"{_WORD_BYTES * (len(fields) + 1)}L"
     variable = [f"coalesce({size}, 0)" for size in map(_variable_bytes, fields) if size]

@@ -37,7 +37,8 @@ def as_baskets(
 ) -> DataFrame:
     """Receipts as baskets ``(basket_id, customer_id, names, *keep)``, each of them once.
 
-    Dropping repeated deliveries costs a shuffle, which work that is blind to them can do without.
+    A repeated delivery is a copy of the whole row, so repeats are found by hashing, with no sort.
+    That still costs a shuffle, which work that is blind to them can do without.
     """
     baskets = receipts.selectExpr("receipt_id basket_id", "customer_id", "products names", *keep)
-    return baskets.dropDuplicates(["basket_id"]) if drop_repeats else baskets
+    return baskets.distinct() if drop_repeats else baskets
