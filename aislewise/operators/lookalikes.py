@@ -1,32 +1,39 @@
-"""Approximate nearest neighbours by cosine, for all customers at once.
+"""Approximate nearest neighbours by cosine, for all customers at once, in near-linear time.
 
-About sqrt(N) randomly drawn customers serve as pivots. Everyone *lives* in the cell of their
-nearest pivot and *visits* the cells of their few nearest ones, where they are compared with the
-residents. Pivots follow the density of the data, so cells come out about equally full, and the work
-grows as N^1.5 rather than N^2. How many cells to visit is measured, not guessed: a sample of
-customers is searched exactly, to see how far away their true neighbours live.
+A few trees of random pivots sort the customers into leaves of a fixed size, and comparing within
+the leaves gives everyone a first list of neighbours. Customers who have a neighbour in common are
+then introduced to each other (NN-descent; Dong, Charikar and Li, 2011). A tree and a pass of
+introductions each cost a bounded number of comparisons per customer. How many passes to make is
+measured, not guessed: a sample of customers is searched exactly, and the lists are held against it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aislewise.functions.dense import best_matches, scatter, small_batches, to_lists
-from aislewise.functions.ranking import best_first, top_n
+from aislewise.functions.dense import best_matches, scatter, small_batches, whole_groups
+from aislewise.functions.neighbours import FANOUT, leaves, nearest_pivot, pairs_within
+from aislewise.functions.ranking import TIE_DECIMALS, best_first, top_n
 from aislewise.functions.sql import aggregate
 from aislewise.operators.points import draw_customers
 from aislewise.operators.similarity import unit_length
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import local_frame, measured
+from aislewise.scaling.limits import shuffle_partitions
+from aislewise.scaling.sized import Sized, measured
 from aislewise.storage.scratch import materialize
 
+_PAIR = ("customer_id", "neighbour_id", "similarity")
 _PAIR_SCHEMA = "customer_id long, neighbour_id long, similarity double"
 _POINT = ("customer_id", "dims", "weights")
+_POINT_SCHEMA = "customer_id long, dims array<int>, weights array<double>"
+# Lists are longer than asked for, because further neighbours lead to near ones.
+_SPARE_NEIGHBOURS = 7
 
 
 def find_lookalikes(
@@ -35,119 +42,150 @@ def find_lookalikes(
     n: int = 5,
     recall: float = 0.9,
     seed: int = 1,
-    block_rows: int = 8192,
-    max_cells: int = 32_768,
+    block_rows: int = 16_384,
+    trees: int = 6,
+    leaf_rows: int = 96,
     trial_customers: int = 256,
 ) -> DataFrame:
     """``(customer_id, neighbour_id, rank, similarity)`` for rows ``(customer_id, dim_id, weight)``.
 
-    The ``width`` dimensions run from -1. Similarities are exact, and about ``recall`` of the true
-    ``n`` nearest neighbours are found. A task compares up to about ``block_rows`` visitors with as
-    many residents. Vectors are stored and shuffled sparse, and are dense only inside a task.
+    The ``width`` dimensions run from -1. Similarities are exact. The search starts from ``trees``
+    with about ``leaf_rows`` customers to a leaf, and goes on until ``trial_customers`` have found
+    ``recall`` of their true ``n`` nearest neighbours, or until a pass brings them no more.
 
-    Two parameters shape the approximation. Every task gets up to ``max_cells`` pivots; with fewer,
-    cells are fuller and the search is slower. The recall is calibrated on ``trial_customers``.
+    A task holds up to about ``block_rows`` customers. Vectors are stored and shuffled sparse, and
+    are dense only inside a task.
     """
-    spark = vectors.sparkSession
     entries = "sort_array(collect_list((int(dim_id) as dim, weight))) as entries"
     packed = aggregate(unit_length(vectors, "customer_id"), ["customer_id"], entries)
-    points = measured(packed.select("customer_id", "entries.dim", "entries.weight").toDF(*_POINT))
-    if points.rows < 2:
-        pairs = local_frame(spark, [], _PAIR_SCHEMA)
-    else:
-        cells = min(math.isqrt(points.rows), max_cells)
-        drawn = draw_customers(points.frame, points.rows, cells, seed)
-        pivots = np.unique(scatter(drawn, width), axis=0)
-        residents = _with_cells(_without_surplus_twins(points.frame, n), pivots, 1)
-        trial = draw_customers(points.frame, points.rows, trial_customers, seed + 1)
-        visits = _visits_needed(residents, pivots, trial, n, recall)
-        visitors = _with_cells(points.frame, pivots, visits)
-        pairs = _compare_in_cells(visitors, residents, width, n, block_rows)
-    best = top_n(pairs, ["customer_id"], best_first("similarity", "neighbour_id"), n)
-    return best.selectExpr("customer_id", "neighbour_id", "rank", "similarity")
-
-
-def _without_surplus_twins(points: DataFrame, n: int) -> DataFrame:
-    """Of customers with the same vector, only the first ``n + 1`` can be in anyone's top ``n``."""
-    shaped = points.selectExpr("*", "xxhash64(dims, transform(weights, x -> rint(x * 1e12))) shape")
-    return top_n(shaped, ["shape"], ["customer_id"], n + 1).select(*points.columns)
-
-
-def _with_cells(points: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
-    """Store the points with ``cells``, the indexes of their ``count`` nearest pivots."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, pivots.shape[1]):
-            cells, _ = best_matches(scatter(batch, pivots.shape[1]), pivots, count)
-            yield batch.append_column("cells", to_lists(cells))
-
-    schema = "customer_id long, dims array<int>, weights array<double>, cells array<long>"
-    return materialize(points.mapInArrow(place, schema))
-
-
-def _visits_needed(
-    residents: DataFrame, pivots: np.ndarray, trial: pa.Table, n: int, recall: float
-) -> int:
-    """The fewest cells in which the trial customers find ``recall`` of their exact neighbours."""
-    width = pivots.shape[1]
+    packed = packed.select("customer_id", "entries.dim", "entries.weight").toDF(*_POINT)
+    shape = "xxhash64(dims, transform(weights, x -> rint(x * 1e12))) as shape"
+    everyone = materialize(packed.selectExpr("*", shape))
+    # Of customers with the same vector, only the first n + 1 can be in anyone's top n.
+    points = measured(top_n(everyone, ["shape"], ["customer_id"], n + 1).drop("rank"))
+    twins = lookup(everyone, points.select("shape", "customer_id as neighbour_id"), ["shape"])
+    pairs = twins.where("neighbour_id != customer_id").withColumn("similarity", F.lit(1.0))
+    pairs = pairs.select(*_PAIR)
+
+    if points.rows > 1:
+        listed = n + _SPARE_NEIGHBOURS
+        blocks = _pivot_trees(points, width, trees, block_rows, seed)
+        graph = materialize(_best(_leaf_pairs(blocks, width, leaf_rows, listed), listed))
+        trial = draw_customers(points.frame, points.rows, trial_customers, seed)
+        exact, before = _exact_similarities(points.frame, trial, width, n), -1.0
+        while before < (reached := _recall(graph, exact, n)) < recall:
+            introduced = _introductions(graph, points, width, listed)
+            graph = materialize(_best(introduced.union(graph.select(*_PAIR)), listed))
+            before = reached
+        pairs = pairs.union(graph.where(f"rank <= {n}").select(*_PAIR))
+    return _best(pairs, n).select("customer_id", "neighbour_id", "rank", "similarity")
+
+
+def _best(pairs: DataFrame, n: int) -> DataFrame:
+    """Each customer's ``n`` most similar neighbours, however often a pair was found."""
+    distinct = aggregate(pairs, ["customer_id", "neighbour_id"], "max(similarity) as similarity")
+    return top_n(distinct, ["customer_id"], best_first("similarity", "neighbour_id"), n)
+
+
+def _pivot_trees(points: Sized, width: int, trees: int, block_rows: int, seed: int) -> DataFrame:
+    """Every point once per tree, with the highest ``node`` above it that fits into a task."""
+    roots = f"explode(transform(sequence(1, {trees}), tree -> xxhash64({seed}L, tree))) as node"
+    pending, blocks = points.frame.selectExpr(*_POINT, roots), []
+    while True:
+        sizes = aggregate(pending, ["node"], f"ceil(count(*) / {block_rows}) as parts")
+        crowded = measured(sizes.where("parts > 1"))
+        if not crowded.rows:
+            return reduce(DataFrame.unionByName, blocks, pending)
+        placed = lookup(pending, crowded, ["node"], "left")
+        blocks.append(placed.where("parts is null").drop("parts"))
+        pending = materialize(_descend(placed.where("parts is not null"), width))
+
+
+def _descend(crowded: DataFrame, width: int) -> DataFrame:
+    """Move points one level down. A node is handled in ``parts``, which all get the same pivots."""
+    lot = "xxhash64(node, customer_id)"
+    pivots = top_n(crowded, ["node"], [F.expr(lot), "customer_id"], FANOUT)
+    pivots = pivots.selectExpr(*_POINT, "node", "explode(sequence(0, parts - 1)) as part")
+    members = crowded.selectExpr(*_POINT, "node", f"pmod({lot}, parts) as part")
+
+    def place(part: pa.Table, drawn: pa.Table) -> pa.Table:
+        part, drawn = part.sort_by("customer_id"), drawn.sort_by("customer_id")
+        child = nearest_pivot(scatter(part, width), scatter(drawn, width), drawn["node"][0].as_py())
+        return part.drop_columns("part").append_column("child", pa.array(child))
+
+    parts = members.groupBy("node", "part").cogroup(materialize(pivots).groupBy("node", "part"))
+    placed = parts.applyInArrow(place, f"{_POINT_SCHEMA}, node long, child long")
+    return placed.selectExpr(*_POINT, "xxhash64(node, child) as node")
+
+
+def _leaf_pairs(blocks: DataFrame, width: int, leaf_rows: int, n: int) -> DataFrame:
+    """Finish the tree below each node, and give everyone their ``n`` best of the same leaf."""
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("customer_id")
+        ids, vectors = block["customer_id"].to_numpy(), scatter(block, width)
+        groups = leaves(vectors, leaf_rows, block["node"][0].as_py())
+        return pa.Table.from_batches([pairs_within(groups, ids, vectors, np.zeros(len(ids)), n)])
+
+    return blocks.groupBy("node").applyInArrow(search, _PAIR_SCHEMA)
+
+
+def _introductions(graph: DataFrame, points: Sized, width: int, n: int) -> DataFrame:
+    """Pairs that have a neighbour in common and would enter a list of ``n``."""
+    bars = graph.where(f"rank = {n}").selectExpr("customer_id", "similarity as bar")
+    known = measured(points.frame.select(*_POINT).join(bars, "customer_id", "left").fillna(0.0))
+    members = lookup(_circles(graph, 2 * n), known, ["customer_id"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "circle", 3 * n * width):
+            ids, circles = batch["customer_id"].to_numpy(), batch["circle"].to_numpy()
+            # Mutual neighbours are in each other's circle twice.
+            rows = np.flatnonzero(np.r_[True, (np.diff(ids) != 0) | (np.diff(circles) != 0)])
+            groups = np.split(rows, np.flatnonzero(np.diff(circles[rows])) + 1)
+            bars = batch["bar"].to_numpy().round(TIE_DECIMALS)
+            yield pairs_within(groups, ids, scatter(batch, width), bars, n)
+
+    spread = members.repartition(shuffle_partitions(graph.sparkSession), "circle")
+    return spread.sortWithinPartitions("circle", "customer_id").mapInArrow(compare, _PAIR_SCHEMA)
+
+
+def _circles(graph: DataFrame, size: int) -> DataFrame:
+    """``(circle, customer_id)``: a customer's neighbours, and those whose neighbour they are.
+
+    Someone on more than ``size`` lists gets several circles, each with all of their own neighbours.
+    """
+    listing = graph.selectExpr("neighbour_id as centre", "customer_id")
+    listed = graph.selectExpr("customer_id as centre", "neighbour_id as customer_id")
+    parts = aggregate(listing, ["centre"], f"ceil(count(*) / {size}) as parts")
+    links = listing.selectExpr("*", "false as everywhere").union(listed.selectExpr("*", "true"))
+    links = lookup(links, measured(parts.where("parts > 1")), ["centre"], "left").fillna(1)
+    chosen = "if(everywhere, sequence(0, parts - 1), array(pmod(xxhash64(customer_id), parts)))"
+    dealt = links.selectExpr("centre", "customer_id", f"explode({chosen}) as part")
+    return dealt.selectExpr("xxhash64(centre, part) as circle", "customer_id")
+
+
+def _exact_similarities(
+    points: DataFrame, trial: pa.Table, width: int, n: int
+) -> dict[int, list[float]]:
+    """For each trial customer, the similarities of their true ``n`` nearest neighbours."""
     ids, vectors = trial["customer_id"].to_numpy(), scatter(trial, width)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, width):
             found, similarities = best_matches(vectors, scatter(batch, width), n + 1)
-            trials = np.repeat(np.arange(len(ids)), found.shape[1])
-            pairs = batch.select(["customer_id", "cells"]).take(found.ravel())
-            pairs = pairs.append_column("trial", pa.array(trials))
-            pairs = pairs.append_column("similarity", pa.array(similarities.ravel()))
-            yield pairs.filter(pairs["customer_id"].to_numpy() != ids[trials])
-
-    schema = "customer_id long, cells array<long>, trial long, similarity double"
-    pairs = residents.mapInArrow(search, schema).where("similarity > 0")
-    exact = top_n(pairs, ["trial"], best_first("similarity", "customer_id"), n)
-    closeness = vectors @ pivots.T
-    needed = [
-        np.count_nonzero(closeness[index] >= closeness[index, cell])
-        for index, cell in exact.selectExpr("trial", "cells[0]").collect()
-    ]
-    return math.ceil(np.quantile(needed, recall)) if needed else 1
-
-
-def _compare_in_cells(
-    visitors: DataFrame, residents: DataFrame, width: int, n: int, block_rows: int
-) -> DataFrame:
-    """Each visitor's best residents in each cell. A crowded cell is cut into a grid of blocks."""
-    visitors = visitors.selectExpr(*_POINT, "explode(cells) as cell")
-    residents = residents.selectExpr(*_POINT, "cells[0] as cell")
-    crowd = visitors.selectExpr("cell", "true as visiting").union(
-        residents.selectExpr("cell", "false")
-    )
-    grids = aggregate(
-        crowd,
-        ["cell"],
-        f"ceil(count_if(visiting) / {block_rows}) as rows",
-        f"ceil(count_if(not visiting) / {block_rows}) as columns",
-    )
-    grids = measured(grids.where("rows > 0 and columns > 0"))
-
-    def in_blocks(side: DataFrame, own: str, other: str):
-        placed = lookup(side, grids, ["cell"]).selectExpr(
-            *side.columns,
-            f"pmod(xxhash64(customer_id), {own}s) as {own}",
-            f"explode(sequence(0, {other}s - 1)) as {other}",
-        )
-        return placed.groupBy("cell", "row", "column")
-
-    def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        hosts = hosts.sort_by("customer_id")
-        found, similarities = best_matches(scatter(guests, width), scatter(hosts, width), n + 1)
-        return pa.table(
-            {
-                "customer_id": np.repeat(guests["customer_id"].to_numpy(), found.shape[1]),
-                "neighbour_id": hosts["customer_id"].take(found.ravel()),
-                "similarity": similarities.ravel(),
-            }
-        )
-
-    blocks = in_blocks(visitors, "row", "column").cogroup(in_blocks(residents, "column", "row"))
-    pairs = blocks.applyInArrow(compare, _PAIR_SCHEMA)
-    return pairs.where("similarity > 0 and neighbour_id != customer_id")
+            pairs = [np.repeat(ids, found.shape[1]), batch["customer_id"].take(found.ravel())]
+            yield pa.record_batch([*pairs, similarities.ravel()], names=list(_PAIR))
+
+    pairs = points.select(*_POINT).mapInArrow(search, _PAIR_SCHEMA)
+    pairs = pairs.where("similarity > 0 and neighbour_id != customer_id")
+    exact = top_n(pairs, ["customer_id"], best_first("similarity", "neighbour_id"), n)
+    return dict(aggregate(exact, ["customer_id"], "collect_list(similarity)").collect())
+
+
+def _recall(graph: DataFrame, exact: dict[int, list[float]], n: int) -> float:
+    """The share of the ``exact`` neighbours for which the graph has one that is as similar."""
+    if not exact:
+        return 1.0
+    found = graph.where(f"rank <= {n}").where(F.col("customer_id").isin(list(exact))).collect()
+    good = sum(row.similarity >= min(exact[row.customer_id]) - 10**-TIE_DECIMALS for row in found)
+    return good / sum(map(len, exact.values()))

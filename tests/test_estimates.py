@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from aislewise.functions.neighbours import leaves
 from aislewise.operators.lookalikes import find_lookalikes
 from aislewise.queries.inputs_sql import FROM_FILES, FROM_RECEIPTS
 from aislewise.scaling.sized import local_frame
@@ -129,6 +130,26 @@ def test_lookalikes_without_structure_with_many_twins_and_crowded_cells(spark):
     assert recall_of(found, pd.DataFrame(vectors)) >= 0.85
 
 
+def test_introductions_make_up_for_trees_that_find_too_few_lookalikes(any_scale):
+    vectors = np.random.default_rng(2).random((1500, 10)) ** 3
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    entries = [(row, dim - 1, weight) for (row, dim), weight in np.ndenumerate(vectors)]
+    frame = local_frame(any_scale, entries, "customer_id long, dim_id long, weight double")
+
+    def reached(recall):
+        found = find_lookalikes(frame, 10, recall=recall, trees=2, leaf_rows=24)
+        return recall_of(as_pandas(found), pd.DataFrame(vectors))
+
+    assert reached(0.0) < 0.8 and reached(0.9) >= 0.88
+
+
+def test_leaves_stay_small_even_where_no_pivot_is_nearer_than_another():
+    for vectors in (np.ones((1000, 3)), np.eye(1000)):
+        found = list(leaves(vectors, 10, seed=1))
+        assert max(map(len, found)) <= 20
+        assert sorted(np.concatenate(found)) == list(range(1000))
+
+
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_no_input_gives_no_rows(runner, name):
     assert runner.result(name, "empty").empty
