@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.scaling.limits import broadcast_bytes, shuffle_partitions
+from aislewise.scaling.joins import hashed_if_small
 from aislewise.scaling.sized import measured
 
 LAST_ID = (1 << 63) - 1
@@ -49,12 +49,8 @@ def join_side(frame: DataFrame) -> DataFrame:
     It is broadcast if it is within the limit, and hashed if each partition of it is, so that the
     wide side need not be sorted. Adaptive execution splits the hot keys of a shuffled join.
     """
-    stored, spark = measured(frame), frame.sparkSession
-    if stored.fits_broadcast:
-        return F.broadcast(stored.frame)
-    if stored.bytes <= broadcast_bytes(spark) * shuffle_partitions(spark):
-        return stored.frame.hint("shuffle_hash")
-    return stored.frame
+    stored = measured(frame)
+    return F.broadcast(stored.frame) if stored.fits_broadcast else hashed_if_small(stored)
 
 
 def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> DataFrame:

@@ -10,12 +10,14 @@
 5. The edges are joined into classes.
 
 Exact copies cost nothing beyond their own rows. Counting the links within a group of m different
-near copies is inherently quadratic; it is spread over about (m / 512)^2 / 2 tasks.
+near copies is inherently quadratic; it is spread over about (m / 512)^2 / 2 tasks. Classes alone
+need less: each cell of a large crowd first meets just one other cell, and texts that this connects
+to one *clan* are not compared again. That takes about m / 512 tasks, and the classes are the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,15 @@ from aislewise.llm.frames import LAST_ID, attach, id_order, join_side, text_dige
 from aislewise.llm.lsh_forest import FULL_DEPTH, Forest, dropped_bits, share_a_node
 from aislewise.llm.tasks import sum_over_tasks, valid_text, with_computed
 from aislewise.llm.words import shingles
+from aislewise.scaling.sized import measured
 from aislewise.storage.scratch import materialize
 
 # In filling a cell, a text counts once more for each so many shingles.
 _SHINGLES_PER_SEAT = 2048
 _MATRIX_CELLS = 1 << 22
+# Up to this many cells, verifying all their pairs costs no more than looking for clans first.
+_FEW_CELLS = 8
+_NO_CLAN = -1
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = Forest(), cell_texts: int = 512) -> DataFrame:
@@ -44,7 +50,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), cell_texts: int = 5
     equal texts. Repeated rows are linked to each other. A class is connected by links, and its id
     is its least ``doc_id``, or null if it has none. ``cell_texts`` does not affect the result.
     """
-    texts = _linked_texts(docs, forest, cell_texts)
+    texts = _linked_texts(docs, forest, cell_texts, all_links=True)
     class_id = F.nullif(F.col("first.doc"), F.lit(LAST_ID)).alias("class_id")
     return attach(docs, texts.select("digest", class_id, "n_links"), {"digest": text_digest()})
 
@@ -53,7 +59,7 @@ def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), cell_texts: int = 512
 ) -> DataFrame:
     """One row of each class of ``jaccard_join``, unchanged: the one with the least ``doc_id``."""
-    texts = _linked_texts(docs, forest, cell_texts)
+    texts = _linked_texts(docs, forest, cell_texts, all_links=False)
     keepers = join_side(texts.where("digest = first.digest").select("doc", "digest", "copies"))
     rows = docs.select(
         F.struct("*").alias("row"), id_order().alias("doc"), text_digest().alias("digest")
@@ -64,23 +70,38 @@ def drop_near_duplicates(
     return kept.where("copies = 1").unionByName(copied).select("row.*")
 
 
-def _linked_texts(docs: DataFrame, forest: Forest, cell_texts: int) -> DataFrame:
-    """Per text: ``digest``, least ``doc``, ``copies``, ``n_links``, and its class's ``first``."""
+def _linked_texts(docs: DataFrame, forest: Forest, cell_texts: int, all_links: bool) -> DataFrame:
+    """Per text: ``digest``, least ``doc``, ``copies``, ``n_links``, and its class's ``first``.
+
+    ``n_links`` is the true count only with ``all_links``.
+    """
     rows = docs.select(id_order().alias("doc"), text_digest().alias("digest"), "text")
     texts = _signed_texts(rows, forest)
     leaves = texts.where("shingles > 0")
     depth = forest.shorten(_measure_depths(leaves, forest))
 
-    cells, routes = _route(leaves, depth, cell_texts)
-    wanted = rows.join(join_side(cells.select("digest")), "digest", "left_semi")
-    contents = wanted.select("digest", valid_text().alias("text")).dropDuplicates(["digest"])
-    sent = routes.join(texts.select("id", "digest", "copies", "labels"), "id")
-    sent = sent.join(contents, "digest").drop("digest")
-    verified = materialize(
-        sent.groupBy("low", "high").applyInArrow(
-            lambda pairing: _verify(pairing, forest, depth), "id long, links long, root long"
+    def verify(cells: DataFrame, visits: DataFrame) -> DataFrame:
+        """``(id, links, root)`` from letting each text meet the ``other`` cells that it visits."""
+        wanted = rows.join(join_side(cells.select("digest")), "digest", "left_semi")
+        contents = wanted.select("digest", valid_text().alias("text")).dropDuplicates(["digest"])
+        sent = visits.selectExpr(
+            "id", "cell", "least(cell, other) as low", "greatest(cell, other) as high"
         )
-    )
+        sent = sent.join(texts.select("id", "digest", "copies", "labels"), "id")
+        sent = sent.join(contents, "digest").drop("digest")
+        return materialize(
+            sent.groupBy("low", "high").applyInArrow(
+                lambda pairing: _verify(pairing, forest, depth), "id long, links long, root long"
+            )
+        )
+
+    crowded = _crowded_nodes(leaves, depth)
+    homes = _find_homes(crowded, leaves)
+    if not all_links:
+        homes = _gather_clans(homes, cell_texts, verify)
+    cells = materialize(_deal_cells(homes, cell_texts))
+    kin = cells.where(f"clan != {_NO_CLAN}").selectExpr("id", "0L as links", "clan as root")
+    verified = verify(cells, _visits(crowded, cells)).unionByName(kin)
 
     components = connected_components(verified.selectExpr("id as a", "root as b"))
     members = components.toDF("id", "component").join(texts.select("id", "doc", "digest"), "id")
@@ -124,35 +145,62 @@ def _measure_depths(leaves: DataFrame, forest: Forest) -> np.ndarray:
     return sum_over_tasks(trie.select("labels"), count, FULL_DEPTH + 1)
 
 
-def _route(leaves: DataFrame, depth: int, cell_texts: int) -> tuple[DataFrame, DataFrame]:
-    """The ``cell`` of each text with candidates, and the cell pairs ``(low, high)`` it goes to."""
+def _crowded_nodes(leaves: DataFrame, depth: int) -> DataFrame:
+    """``(node, id, leader)`` for the nodes with several texts; the leader is the least of them."""
     node = F.xxhash64("tree", F.shiftrightunsigned("label", dropped_bits(depth))).alias("node")
     paths = leaves.select("id", F.posexplode("labels").alias("tree", "label")).select("id", node)
     nodes = paths.groupBy("node").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    crowded = materialize(paths.join(join_side(nodes.where("leader < last").drop("last")), "node"))
-    cells = materialize(_deal_cells(crowded, leaves, cell_texts))
-
-    # The nodes of one group in all the trees span the same cells, and are followed up only once.
-    spans = crowded.join(cells.select("id", "cell"), "id").select("node", "cell").distinct()
-    spans = materialize(spans)
-    circles = spans.groupBy("node").agg(F.bit_xor("cell").alias("circle"))
-    partners = spans.join(circles, "node").selectExpr("circle", "cell as other").distinct()
-    visits = crowded.join(circles, "node").select("id", "circle").distinct()
-    visits = visits.join(partners, "circle").select("id", "other").distinct()
-    return cells, visits.join(cells, "id").selectExpr(
-        "id", "cell", "least(cell, other) as low", "greatest(cell, other) as high"
-    )
+    return materialize(paths.join(join_side(nodes.where("leader < last").drop("last")), "node"))
 
 
-def _deal_cells(crowded: DataFrame, leaves: DataFrame, cell_texts: int) -> DataFrame:
-    """Gather texts around the least candidate of their least candidate, and split large crowds."""
+def _find_homes(crowded: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Gather texts in crowds, around the least candidate of their least candidate."""
     leaders = crowded.groupBy("id").agg(F.min("leader").alias("leader"))
     homes = leaders.join(leaders.toDF("leader", "home"), "leader").join(leaves, "id")
     seats = F.ceil(F.col("shingles") / _SHINGLES_PER_SEAT).alias("seats")
-    homes = materialize(homes.select("id", "digest", "home", seats))
-    crowds = homes.groupBy("home").agg(F.ceil(F.sum("seats") / cell_texts).alias("cells"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("cells")))
-    return homes.join(crowds, "home").select("id", "digest", cell.alias("cell"))
+    clan = F.lit(_NO_CLAN).cast("long").alias("clan")
+    return materialize(homes.select("id", "digest", "home", seats, clan))
+
+
+def _deal_cells(homes: DataFrame, cell_texts: int) -> DataFrame:
+    """Split each crowd into ``cells``, and give each text its ``cell`` and that cell's ``number``."""
+    crowds = homes.groupBy("home", "clan").agg(F.ceil(F.sum("seats") / cell_texts).alias("cells"))
+    dealt = homes.join(crowds, ["home", "clan"]).selectExpr("*", "pmod(xxhash64(id), cells) number")
+    return dealt.withColumn("cell", F.xxhash64("home", "clan", "number"))
+
+
+def _gather_clans(
+    homes: DataFrame, cell_texts: int, verify: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Verify the cells of each large crowd against its first one, and rehouse what that connects.
+
+    A connected set of more than ``cell_texts`` texts becomes a clan, which has cells of its own.
+    """
+    large = measured(_deal_cells(homes, cell_texts).where(f"cells > {_FEW_CELLS}"))
+    if not large.rows:
+        return homes
+    met = "explode(if(number = 0, sequence(1, cells - 1), array(0L))) as met"
+    visits = large.frame.selectExpr("*", met).withColumn("other", F.xxhash64("home", "clan", "met"))
+    edges = verify(large.frame, visits).selectExpr("id as a", "root as b")
+    members = connected_components(edges).toDF("id", "joined")
+    clans = members.groupBy("joined").count().where(f"count > {cell_texts}")
+    moved = homes.join(members.join(clans, "joined", "left_semi"), "id", "left")
+    moved = moved.withColumns({name: F.coalesce("joined", name) for name in ("home", "clan")})
+    return materialize(moved.drop("joined"))
+
+
+def _visits(crowded: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(id, cell, other)`` for each cell, outside its clan, in which a text has a candidate."""
+    placed = cells.select("id", "cell", "clan")
+    spans = materialize(crowded.join(placed, "id").select("node", "cell", "clan").distinct())
+    # The nodes of one group in all the trees span the same cells, and are followed up only once.
+    circles = spans.groupBy("node").agg(F.bit_xor("cell").alias("circle"))
+    partners = spans.join(circles, "node").select("circle", "cell", "clan").distinct()
+    wanted = partners.select("circle", "clan").distinct()
+    wanted = wanted.join(partners.toDF("circle", "other", "other_clan"), "circle")
+    wanted = wanted.where(f"clan = {_NO_CLAN} or clan != other_clan")
+    visitors = crowded.join(circles, "node").select("id", "circle").distinct().join(placed, "id")
+    return visitors.join(wanted, ["circle", "clan"]).select("id", "cell", "other").distinct()
 
 
 def _verify(pairing: pa.Table, forest: Forest, depth: int) -> pa.Table:

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from aislewise.llm import jaccard_join as join_module
 from aislewise.llm.components import connected_components
 from aislewise.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from aislewise.llm.lsh_forest import Forest, dropped_bits
@@ -70,6 +72,23 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert Counter(row.doc_id for row in collected(kept)) == expected + Counter([9007, None])
 
 
+def test_a_large_crowd_keeps_its_classes_without_verifying_all_its_cell_pairs(spark):
+    crowd = prose(7, 150)
+    rows = [(n, edited(crowd, 1 if n % 50 else 2 + n // 50 % 4, n)) for n in range(1, 601)]
+    planned, plan = [], join_module._visits
+
+    def recorded(*frames):
+        planned.append(plan(*frames))
+        return planned[-1]
+
+    with patch.object(join_module, "_visits", recorded):
+        kept = collected(drop_near_duplicates(documents(spark, rows), cell_texts=20))
+    expected = {class_id for _, class_id, _ in brute_force(rows)}
+    assert sorted(row.doc_id for row in kept) == sorted(expected) and len(expected) > 1
+    # The crowd fills thirty cells, and without clans nearly every text would visit them all.
+    assert planned[0].count() < 3 * len(rows)
+
+
 def test_tables_without_links_or_without_rows(spark):
     docs = documents(spark, [(1, "a"), (2, None)])
     assert outcome(jaccard_join(docs).collect()) == Counter([(1, 1, 0), (2, 2, 0)])
