@@ -38,18 +38,30 @@ def leaves(vectors: np.ndarray, leaf_rows: int, seed: int) -> Iterator[np.ndarra
 
 
 def pairs_within(
-    groups: Iterable[np.ndarray], ids: np.ndarray, vectors: np.ndarray, bars: np.ndarray, n: int
+    groups: Iterable[np.ndarray],
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    n: int,
+    bars: np.ndarray | None = None,
+    known: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    """Each row's ``n`` most similar others in each of its groups, if they are above its bar."""
+    """Each row's ``n`` most similar others in each of its groups.
+
+    Left out are those at or below the row's entry in ``bars``, or 0, and its ``known`` ids.
+    """
+    bars = np.zeros(len(ids)) if bars is None else np.rint(bars * 10**TIE_DECIMALS)
     found = []
     for rows in groups:
         members = vectors[rows]
         products = members @ members.T
-        np.fill_diagonal(products, -np.inf)
-        scores = products.round(TIE_DECIMALS)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-        own, place = np.nonzero(np.take_along_axis(scores, best, 1) > bars[rows, None])
+        np.fill_diagonal(products, 0)
+        # One integer holds the score and the column, so a plain sort gives ties to the first.
+        scores = np.rint(products * 10**TIE_DECIMALS).astype(np.int64)
+        keys = np.sort(np.arange(len(rows)) - scores * len(rows), axis=1)[:, :n]
+        negated, best = np.divmod(keys, len(rows))
+        own, place = np.nonzero(-negated > bars[rows, None])
         other = best[own, place]
-        found.append((ids[rows[own]], ids[rows[other]], products[own, other]))
-    columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.record_batch(columns, names=["customer_id", "neighbour_id", "similarity"])
+        found.append((rows[own], ids[rows[other]], products[own, other]))
+    own, others, values = (np.concatenate(parts) for parts in zip(*found))
+    pairs = pa.record_batch({"customer_id": ids[own], "neighbour_id": others, "similarity": values})
+    return pairs if known is None else pairs.filter((known[own] != others[:, None]).all(axis=1))

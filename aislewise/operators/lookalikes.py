@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.dense import best_matches, scatter, small_batches, whole_groups
+from aislewise.functions.dense import best_matches, scatter, small_batches, to_matrix, whole_groups
 from aislewise.functions.neighbours import FANOUT, leaves, nearest_pivot, pairs_within
 from aislewise.functions.ranking import TIE_DECIMALS, best_first, top_n
 from aislewise.functions.sql import aggregate
@@ -125,15 +125,22 @@ def _leaf_pairs(blocks: DataFrame, width: int, leaf_rows: int, n: int) -> DataFr
         block = block.sort_by("customer_id")
         ids, vectors = block["customer_id"].to_numpy(), scatter(block, width)
         groups = leaves(vectors, leaf_rows, block["node"][0].as_py())
-        return pa.Table.from_batches([pairs_within(groups, ids, vectors, np.zeros(len(ids)), n)])
+        return pa.Table.from_batches([pairs_within(groups, ids, vectors, n)])
 
     return blocks.groupBy("node").applyInArrow(search, _PAIR_SCHEMA)
 
 
 def _introductions(graph: DataFrame, points: Sized, width: int, n: int) -> DataFrame:
     """Pairs that have a neighbour in common and would enter a list of ``n``."""
-    bars = graph.where(f"rank = {n}").selectExpr("customer_id", "similarity as bar")
-    known = measured(points.frame.select(*_POINT).join(bars, "customer_id", "left").fillna(0.0))
+    lists = aggregate(
+        graph,
+        ["customer_id"],
+        f"max(similarity) filter (where rank = {n}) as bar",
+        "collect_list(neighbour_id) as known",
+    )
+    padded = f"slice(concat(nvl(known, array()), array_repeat(customer_id, {n})), 1, {n}) as known"
+    known = points.frame.join(lists, "customer_id", "left")
+    known = measured(known.selectExpr(*_POINT, "nvl(bar, 0D) as bar", padded))
     members = lookup(_circles(graph, 2 * n), known, ["customer_id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +149,8 @@ def _introductions(graph: DataFrame, points: Sized, width: int, n: int) -> DataF
             # Mutual neighbours are in each other's circle twice.
             rows = np.flatnonzero(np.r_[True, (np.diff(ids) != 0) | (np.diff(circles) != 0)])
             groups = np.split(rows, np.flatnonzero(np.diff(circles[rows])) + 1)
-            bars = batch["bar"].to_numpy().round(TIE_DECIMALS)
-            yield pairs_within(groups, ids, scatter(batch, width), bars, n)
+            bars, met = batch["bar"].to_numpy(), to_matrix(batch["known"], n)
+            yield pairs_within(groups, ids, scatter(batch, width), n, bars, met)
 
     spread = members.repartition(shuffle_partitions(graph.sparkSession), "circle")
     return spread.sortWithinPartitions("circle", "customer_id").mapInArrow(compare, _PAIR_SCHEMA)
