@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +29,7 @@ def publish_recommendations(
     unless the profiles reconcile with the receipts, and readers see the previous result until the
     new one is complete. The table's notes record the thresholds.
     """
-    sales = Sales.from_receipts(receipts, taxonomy, store=True)
+    sales = Sales.from_receipts(receipts, replace(taxonomy, matched_often=True), store=True)
     recommender, _ = concurrently(
         receipts.sparkSession,
         lambda: Recommender.train(sales, mining, weights),

@@ -98,12 +98,16 @@ class Sales:
             return rows.distinct() if drop_repeats else rows
 
         sizes = once(baskets.selectExpr("* except (names)", "array_size(names) as basket_size"))
-        delivered = match_products(named_items(baskets, keep_empty=True), taxonomy, best)
+        # A few files would be matched by a few cores, so there an early shuffle pays for itself.
+        cores = baskets.sparkSession.sparkContext.defaultParallelism
+        has_copies = drop_repeats and not 0 < len(baskets.inputFiles()) < cores
+        named = named_items(baskets if has_copies else once(baskets), keep_empty=True)
+        to_group = match_products(named, taxonomy, best)
         if store:
-            packed = materialize(pack_items(delivered, drop_repeats))
+            packed = materialize(pack_items(to_group, has_copies))
             return cls(taxonomy, unpack_items(packed), packed_member_sets(packed), sizes)
         items = match_products(named_items(once(baskets)), taxonomy, best)
-        return cls(taxonomy, items, member_sets(delivered), sizes)
+        return cls(taxonomy, items, member_sets(to_group), sizes)
 
     @classmethod
     def from_items(cls, items: DataFrame, buyers: Sized, taxonomy: Taxonomy) -> Sales:

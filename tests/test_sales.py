@@ -1,20 +1,26 @@
 """Repeated receipts count once, and matching moves as few names as it can."""
 
+import shutil
+
 import pytest
 
 from aislewise.operators.best_sellers import find_best_sellers, join_catalog
 from aislewise.plans.sales import Sales
+from aislewise.queries import matching_sql, rules_sql
+from aislewise.queries.matching import recommend
+from aislewise.queries.rules import store_rules
 from aislewise.scaling.limits import BROADCAST_BYTES
 from aislewise.scaling.sized import local_frame, measured
-from tests.support import assert_same, plan_of, rows, session_with, taxonomy_of
+from tests.support import assert_same, plan_of, rows, run_sql, session_with, taxonomy_of
 
 CATALOG = ["milk, Dairy/Milk", "brie, Dairy/Cheese", "rye, Bakery/Bread"]
 
 
 def delivered_sales(spark, store):
     receipts = [(1, 7, ["milk", " milk", None, "tea"]), (2, None, ["rye"]), (3, 7, None)] * 40
-    frame = local_frame(spark, receipts, "receipt_id long, customer_id long, products array<string>")
-    return Sales.from_receipts(frame.repartition(4), taxonomy_of(spark, CATALOG).stored(), store)
+    schema = "receipt_id long, customer_id long, products array<string>"
+    frame = local_frame(spark, receipts, schema).repartition(4)
+    return Sales.from_receipts(frame, taxonomy_of(spark, CATALOG).stored(), store)
 
 
 @pytest.mark.parametrize("store", [False, True])
@@ -32,6 +38,16 @@ def test_names_are_never_sorted_and_not_shuffled_for_category_sets(spark):
     assert "names" not in shuffle
 
 
+def test_receipts_whose_copies_lie_in_many_files(spark, data_dirs, tmp_path):
+    given, spread = data_dirs["awkward"], str(tmp_path / "shop")
+    shutil.copytree(given, spread, ignore=shutil.ignore_patterns("receipts.parquet"))
+    receipts = spark.read.parquet(f"{given}/receipts.parquet")
+    files = 2 * spark.sparkContext.defaultParallelism
+    receipts.union(receipts).repartition(files).write.parquet(f"{spread}/receipts.parquet")
+    assert_same(recommend(spark, spread), run_sql(matching_sql.RECOMMEND, given))
+    assert_same(store_rules(spark, spread), run_sql(rules_sql.STORE_RULES, given))
+
+
 @pytest.mark.parametrize("limit", [0, 2000, 1 << 20])
 def test_best_sellers_fit_the_limit_and_do_not_change_the_match(spark, limit):
     session = session_with(spark, {BROADCAST_BYTES: str(limit)})
