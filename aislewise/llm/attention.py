@@ -2,10 +2,10 @@
 
 It is a one-layer, one-head, attention-only transformer with a learned bias per distance. With one
 head the query and key projections multiply into one matrix, as do the value and output projections,
-and the model stores those products. The softmax over the vocabulary is factored by frequency class
-(Goodman, 2001; Mikolov et al., 2011): the network predicts the class of the next token, and corpus
-counts divide a class among its tokens. Probabilities therefore sum to one over all tokens, at a
-cost per token that allows training on, and scoring, a whole corpus on processors.
+and the model stores those products. The softmax over the vocabulary is factored by class (Goodman,
+2001; Mikolov et al., 2011): the network predicts the class of the next token, and corpus counts
+after the last token divide that class among its members. Probabilities therefore sum to one over
+all tokens, at a cost per token that allows training on, and scoring, a whole corpus on processors.
 
 A text is cut into strides. The window of a stride also holds the stride before it, so windows
 overlap by half, and each token is predicted once: in the window that gives it the most context.
@@ -22,6 +22,7 @@ import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
 from aislewise.llm.arrays import offsets_of, ranges
+from aislewise.llm.token_classes import context_classes, frequency_classes, log_lifts
 
 # Logits are clipped to this size, which spares the softmax its search for a maximum.
 _LOGIT_LIMIT = np.float32(25)
@@ -30,12 +31,16 @@ _COUNT_SMOOTHING = 0.1
 
 @dataclass(frozen=True)
 class Architecture:
-    """The model's sizes. Tokens too rare for an embedding of their own share the last quarter."""
+    """The model's sizes. Tokens too rare for an embedding of their own share the last quarter.
+
+    In dividing a class, the token before is told apart as one of so many ``contexts``.
+    """
 
     width: int = 16
     window: int = 32
     classes: int = 32
     embeddings: int = 2048
+    contexts: int = 512
     batch_tokens: int = 4096
 
     def __post_init__(self) -> None:
@@ -89,26 +94,41 @@ class _Activations(NamedTuple):
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """The tables are indexed by token id. The last id marks the start and the end of a text."""
+    """The tables are indexed by token id. The last id marks the start and the end of a text.
+
+    Only ``log_lift`` is indexed by context and slot, like the counts of pairs that it comes from.
+    """
 
     shape: Architecture
     slot_of: np.ndarray
     class_of: np.ndarray
     log_share_of: np.ndarray
+    log_lift: np.ndarray
     parameters: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, shape: Architecture, seed: int = 0) -> AttentionModel:
-        """A model that starts out as the unigram model of the token ``counts``."""
+    def untrained(
+        cls, counts: np.ndarray, shape: Architecture, seed: int = 0, pairs: np.ndarray | None = None
+    ) -> AttentionModel:
+        """A model whose network starts out giving each class its share of the token ``counts``.
+
+        ``pairs`` comes from :meth:`count_pairs`. Without any, this is the unigram model.
+        """
         smoothed = counts + _COUNT_SMOOTHING
-        by_count = np.argsort(-smoothed, kind="stable")
-        rank = np.argsort(by_count)
+        rank = np.argsort(np.argsort(-smoothed, kind="stable"))
         shared = max(1, shape.embeddings // 4)
         own = shape.embeddings - shared
         slot_of = np.where(rank < own, rank, own + rank % shared)
 
-        mass_before = (np.cumsum(smoothed[by_count])[rank] - smoothed) / smoothed.sum()
-        _, class_of = np.unique((mass_before * shape.classes).astype(int), return_inverse=True)
+        if pairs is None or not pairs.any():
+            labels = frequency_classes(smoothed, shape.classes)
+            log_lift = np.zeros((shape.contexts, shape.embeddings), np.float32)
+        else:
+            pairs = pairs.reshape(shape.contexts, shape.embeddings)
+            of_slot = context_classes(pairs, shape.classes)
+            labels = of_slot[slot_of]
+            log_lift = log_lifts(pairs, of_slot, np.bincount(slot_of, smoothed, shape.embeddings))
+        _, class_of = np.unique(labels, return_inverse=True)
         class_mass = np.bincount(class_of, smoothed)
         shape = replace(shape, classes=len(class_mass))
 
@@ -117,12 +137,18 @@ class AttentionModel:
         weights.embedding[:] = random.normal(0, shape.width**-0.5, weights.embedding.shape)
         weights.distance_bias[:] = -np.log1p(np.arange(shape.window))
         weights.class_bias[:] = np.log(class_mass / class_mass.mean())
-        return cls(shape, slot_of, class_of, np.log(smoothed / class_mass[class_of]), parameters)
+        log_share_of = np.log(smoothed / class_mass[class_of])
+        return cls(shape, slot_of, class_of, log_share_of, log_lift, parameters)
 
     @property
     def weights(self) -> Weights:
         return _views(self.parameters, self.shape)
 
+    def count_pairs(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How often each slot follows each context in the texts, as a flat table."""
+        marked = np.insert(self.slot_of[ids], offsets, self.slot_of[-1])
+        return np.bincount(self._pair_cells(marked[:-1], marked[1:]), minlength=self.log_lift.size)
+
     def lay_out(self, ids: np.ndarray, offsets: np.ndarray) -> Strides:
         """Give each text whole rows. Its inputs follow a start mark; an end mark is predicted."""
         stride, mark, lengths = self.shape.stride, len(self.slot_of) - 1, np.diff(offsets)
@@ -142,7 +168,9 @@ class AttentionModel:
         for batch in self.batches(ids, offsets):
             state = self._forward(weights, batch)
             of_class = np.log(state.odds.take(state.target_cells) / state.odds_sums)
-            found.append((of_class + self.log_share_of[batch.targets.ravel()])[batch.real.ravel()])
+            pairs = self._pair_cells(state.slots[1:], self.slot_of[batch.targets])
+            in_class = self.log_share_of[batch.targets] + self.log_lift.take(pairs)
+            found.append((of_class + in_class.ravel())[batch.real.ravel()])
         return np.concatenate(found)
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -196,6 +224,9 @@ class AttentionModel:
         np.add.at(gradient.embedding.ravel(), cells.ravel(), d_inputs.ravel())
         return flat
 
+    def _pair_cells(self, before: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        return before % self.shape.contexts * self.shape.embeddings + slots
+
     def _forward(self, weights: Weights, batch: Strides) -> _Activations:
         stride, window, width = self.shape.stride, self.shape.window, self.shape.width
         slots = self.slot_of[batch.inputs]

@@ -3,7 +3,7 @@
 Texts are encoded once and stored as packed ids. Training is one pass over every training token, in
 a few phases: each task continues from the current parameters on its own rows, and the results are
 averaged by the number of tokens seen (iterative parameter mixing; McDonald et al., 2010). Only
-token counts and parameters are shuffled, and a lost task simply repeats its rows.
+tables of counts and parameters are shuffled, and a lost task simply repeats its rows.
 """
 
 from __future__ import annotations
@@ -54,7 +54,9 @@ def train_language_model(
     Each epoch deals the documents to ``phases``, and the learning rate falls from phase to phase.
     The same rows in the same partitions give the same model. An empty corpus gives the uniform one.
     """
-    model = AttentionModel.untrained(_token_counts(corpus), shape, seed)
+    counts = _token_counts(corpus)
+    pairs = _pair_counts(corpus, AttentionModel.untrained(counts, shape))
+    model = AttentionModel.untrained(counts, shape, seed, pairs)
     for step in range(epochs * phases):
         epoch, phase = divmod(step, phases)
         dealt = F.pmod(F.xxhash64("token_ids", F.lit(seed + epoch)), F.lit(phases))
@@ -92,6 +94,19 @@ def _token_counts(corpus: EncodedCorpus) -> np.ndarray:
     return sum_over_tasks(corpus.rows.select("token_ids"), count, size)
 
 
+def _pair_counts(corpus: EncodedCorpus, model: AttentionModel) -> np.ndarray:
+    """How often each of the model's slots follows each of its contexts."""
+    size, packing = model.log_lift.size, corpus.packing
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        pairs = np.zeros(size)
+        for block in column_blocks(batches, 1 << 20):
+            pairs += model.count_pairs(*unpack(block, packing))
+        return pairs
+
+    return sum_over_tasks(corpus.rows.select("token_ids"), count, size)
+
+
 def _train_phase(model: AttentionModel, corpus: EncodedCorpus, rate: float) -> AttentionModel:
     packing = corpus.packing
 

@@ -16,12 +16,14 @@ from aislewise.llm.tokenization import load_codec
 from aislewise.llm.word_scores import unigram_scores
 from tests.llm.corpora import collected, documents, odd_rows, prose, sample_folder, sample_rows
 
-TINY = Architecture(width=4, window=6, classes=4, embeddings=8, batch_tokens=12)
+TINY = Architecture(width=4, window=6, classes=4, embeddings=8, contexts=5, batch_tokens=12)
 
 
-@pytest.fixture
-def model():
-    blank = AttentionModel.untrained(np.arange(11.0), TINY)
+@pytest.fixture(params=["frequency classes", "context classes"])
+def model(request):
+    pairs = np.random.default_rng(1).integers(6, size=40) ** 3.0
+    pairs *= request.param == "context classes"
+    blank = AttentionModel.untrained(np.arange(11.0), TINY, pairs=pairs)
     parameters = np.random.default_rng(0).normal(0, 0.7, len(blank.parameters))
     return replace(blank, parameters=parameters)
 
@@ -41,7 +43,9 @@ def one_token_at_a_time(model, ids):
         context = attention @ seen / attention.sum()
         logits = seen[-1] @ weights.direct_output + context @ weights.value_output
         odds = np.exp(logits + weights.class_bias)
-        found.append(np.log(odds[model.class_of[target]] / odds.sum()) + model.log_share_of[target])
+        lift = model.log_lift[model.slot_of[inputs[at]] % TINY.contexts, model.slot_of[target]]
+        of_class = np.log(odds[model.class_of[target]] / odds.sum())
+        found.append(of_class + model.log_share_of[target] + lift)
     return found
 
 
@@ -85,6 +89,24 @@ def test_attention_learns_what_only_an_earlier_token_tells():
     assert right - wrong > math.log(10)
 
 
+def test_pairs_are_counted_within_texts_and_with_their_marks(model):
+    texts, expected = [[], [3, 1, 4, 1, 4], [], [], [9]], np.zeros(model.log_lift.shape)
+    for text in texts:
+        for before, slot in zip(model.slot_of[[10, *text]], model.slot_of[[*text, 10]]):
+            expected[before % TINY.contexts, slot] += 1
+    assert model.count_pairs(*flat(*texts)).tolist() == expected.ravel().tolist()
+
+
+def test_tokens_that_follow_the_same_contexts_share_a_class():
+    # Even and odd tokens take turns, and are equally frequent.
+    tokens = 2 * np.random.default_rng(2).integers(5, size=4000) + np.arange(4000) % 2
+    counts = np.append(np.bincount(tokens), 1)
+    shape = Architecture(classes=2, embeddings=16, contexts=16)
+    pairs = AttentionModel.untrained(counts, shape).count_pairs(*flat(tokens))
+    classes = AttentionModel.untrained(counts, shape, pairs=pairs).class_of
+    assert classes[:10].tolist() in ([0, 1] * 5, [1, 0] * 5)
+
+
 def unigram_by_hand(text, training):
     def tokens(text):
         return [*(text or "").encode().lower().split(), b""]
@@ -144,7 +166,11 @@ def test_the_report_is_exact_and_training_helps_on_held_out_documents(spark):
     assert unigram_columns(report) == unigram_by_hand([texts[r.doc_id] for r in report], training)
 
     codec = load_codec()
-    counts = np.bincount(codec.encode(pa.array(training))[0], minlength=codec.size)
-    untrained = AttentionModel.untrained(np.append(counts, len(training)), Architecture())
-    before = untrained.log10_probabilities(*codec.encode(pa.array([texts[n] for n in held_out])))
-    assert sum(row.score for row in report if row.held_out) > 0.92 * before.sum()
+    seen = codec.encode(pa.array(training))
+    unseen = codec.encode(pa.array([texts[n] for n in held_out]))
+    counts = np.append(np.bincount(seen[0], minlength=codec.size), len(training))
+    unigram = AttentionModel.untrained(counts, Architecture())
+    untrained = AttentionModel.untrained(counts, Architecture(), pairs=unigram.count_pairs(*seen))
+    score = sum(row.score for row in report if row.held_out)
+    assert score > 0.72 * unigram.log10_probabilities(*unseen).sum()
+    assert score > 0.8 * untrained.log10_probabilities(*unseen).sum()
