@@ -87,6 +87,7 @@ class _Activations(NamedTuple):
     attention: np.ndarray
     attention_sums: np.ndarray
     context: np.ndarray
+    features: np.ndarray
     odds: np.ndarray
     odds_sums: np.ndarray
     target_cells: np.ndarray
@@ -194,9 +195,7 @@ class AttentionModel:
         d_logits *= (1 / state.odds_sums)[:, None]
         d_logits.ravel()[state.target_cells] -= 1
         d_logits[np.flatnonzero(~batch.real)] = 0
-        gradient.class_bias[:] = ones[: len(d_logits)] @ d_logits
-        gradient.direct_output[:] = state.own.T @ d_logits
-        gradient.value_output[:] = state.context.T @ d_logits
+        _output_layer(flat, self.shape)[:] = state.features.T @ d_logits
 
         d_context = d_logits @ weights.value_output.T
         d_context *= (1 / state.attention_sums)[:, None]
@@ -244,15 +243,12 @@ class AttentionModel:
         context = (attention @ windows).reshape(-1, width)
         context *= (1 / sums)[:, None]
 
-        logits = own @ weights.direct_output
-        logits += context @ weights.value_output
-        logits.reshape(len(windows), -1)[:] += np.tile(weights.class_bias, stride)
-        odds = _exponentiate(logits)
+        features = np.concatenate([own, context, np.ones((len(own), 1), own.dtype)], axis=1)
+        odds = _exponentiate(features @ _output_layer(self.parameters, self.shape))
         odds_sums = odds @ np.ones(self.shape.classes, own.dtype)
         cells = np.arange(0, odds.size, self.shape.classes) + self.class_of[batch.targets.ravel()]
-        return _Activations(
-            slots, own, windows, keys, queries, attention, sums, context, odds, odds_sums, cells
-        )
+        attended = (slots, own, windows, keys, queries, attention, sums, context)
+        return _Activations(*attended, features, odds, odds_sums, cells)
 
 
 class Adam:
@@ -291,10 +287,17 @@ def _views(flat: np.ndarray, shape: Architecture) -> Weights:
     return Weights(*views)
 
 
+def _output_layer(flat: np.ndarray, shape: Architecture) -> np.ndarray:
+    """Both output matrices and the class bias, which end the vector, as the rows of one matrix."""
+    return flat[-(2 * shape.width + 1) * shape.classes :].reshape(-1, shape.classes)
+
+
 def _distances(stride: int) -> np.ndarray:
     """How far each position of a window lies behind each of its last ``stride`` positions."""
     return np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride)
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)
