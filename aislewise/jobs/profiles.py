@@ -23,7 +23,7 @@ from aislewise.plans.customers import Customers
 from aislewise.plans.sales import Sales
 from aislewise.scaling.threads import concurrently
 from aislewise.sources.tables import as_baskets
-from aislewise.storage.scratch import materialize
+from aislewise.storage.scratch import materialize, scratch_scope
 from aislewise.storage.tables import Batch, KeyedTable, Table, publish
 
 # The number and a hash of distinct receipt ids, by which a set of receipts is recognised again.
@@ -36,15 +36,16 @@ def publish_profiles(
 ) -> DataFrame:
     """Replace ``<folder>/profiles``, but only if the rows written add up to the raw receipts."""
     sales = Sales.from_receipts(_carded(receipts), taxonomy)
-    customers, _ = concurrently(
-        receipts.sparkSession, lambda: Customers.of(sales), lambda: sales.raw_totals
-    )
-    return publish(
-        customers.profiles(),
-        f"{folder}/profiles",
-        notes,
-        check=lambda written: require_reconciled(compare_totals(sales.raw_totals, written)),
-    )
+    with scratch_scope():
+        customers, _ = concurrently(
+            receipts.sparkSession, lambda: Customers.of(sales), lambda: sales.raw_totals
+        )
+        return publish(
+            customers.profiles(),
+            f"{folder}/profiles",
+            notes,
+            check=lambda written: require_reconciled(compare_totals(sales.raw_totals, written)),
+        )
 
 
 class ProfileStore:

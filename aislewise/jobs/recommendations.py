@@ -11,9 +11,11 @@ from aislewise.plans.recommender import Recommender
 from aislewise.plans.sales import Sales
 from aislewise.scaling.threads import concurrently
 from aislewise.settings import Caps, Mining, Weights
+from aislewise.storage.scratch import scratch_scope
 from aislewise.storage.tables import publish
 
 
+@scratch_scope()
 def publish_recommendations(
     receipts: DataFrame,
     taxonomy: Taxonomy,
@@ -27,7 +29,8 @@ def publish_recommendations(
 
     Everyone is served, or just the ``customer_id`` values in ``targets``. Nothing is written
     unless the profiles reconcile with the receipts, and readers see the previous result until the
-    new one is complete. The table's notes record the thresholds.
+    new one is complete. The table's notes record the thresholds. The matched receipts and other
+    intermediate results are released when the job ends, whether or not it succeeds.
     """
     sales = Sales.from_receipts(receipts, replace(taxonomy, matched_often=True), store=True)
     recommender, _ = concurrently(
