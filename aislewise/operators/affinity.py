@@ -15,45 +15,42 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from aislewise.functions.sql import aggregate, double
+from aislewise.functions.sql import aggregate, double, stack_levels
 from aislewise.operators.rules import RULE_KEY
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import Sized, measured
-from aislewise.scaling.threads import concurrently
-from aislewise.settings import CLASS, SUBCLASS, Weights
+from aislewise.scaling.limits import single_task_rows
+from aislewise.scaling.sized import Sized, bounded
+from aislewise.settings import CATEGORY_LEVELS, CLASS, SUBCLASS, Weights
 
 
 def subclass_vectors(
     taxonomy: Taxonomy, pair_rules: DataFrame, weights: Weights = Weights()
 ) -> DataFrame:
     """``(subclass_id, dim_id, tier, weight)`` for every subclass, even one without products."""
-    rules, hierarchy = concurrently(
-        pair_rules.sparkSession,
-        lambda: measured(pair_rules.selectExpr(*RULE_KEY)),
-        lambda: taxonomy.subclasses,
+    count = taxonomy.counts[SUBCLASS]
+    members = taxonomy.subclasses.frame.selectExpr(
+        stack_levels(CATEGORY_LEVELS, "_id", "category_id"), "subclass_id", "class_id"
     )
-    subclasses = hierarchy.frame.selectExpr("subclass_id", "class_id")
-    dims = hierarchy.select("subclass_id as dim_id", "class_id as dim_class")
-    subclass_rules = rules.where(f"level = '{SUBCLASS}'").select(
-        "antecedent as subclass_id", "consequent as dim_id"
-    )
-    class_rules = rules.where(f"level = '{CLASS}'").select(
-        "antecedent as class_id", "consequent as dim_class"
-    )
-
-    family = lookup(subclasses.withColumnRenamed("class_id", "dim_class"), dims, ["dim_class"])
-    direct = lookup(lookup(subclasses, subclass_rules, ["subclass_id"]), dims, ["dim_id"], "left")
-    direct = direct.where("dim_class is distinct from class_id")
-    indirect = lookup(lookup(subclasses, class_rules, ["class_id"]), dims, ["dim_class"])
-    indirect = lookup(indirect, subclass_rules, ["subclass_id", "dim_id"], "left_anti")
+    members = bounded(members, len(CATEGORY_LEVELS) * count, len(SUBCLASS))
+    sources = members.select("level", "category_id antecedent", "subclass_id", "class_id")
+    goals = members.select("level", "category_id consequent", "subclass_id goal", "class_id home")
 
-    entry = ["subclass_id", "dim_id"]
-    tiers = (
-        family.selectExpr(*entry, "if(dim_id = subclass_id, 'own', 'sibling') as tier")
-        .union(direct.selectExpr(*entry, "'direct'"))
-        .union(indirect.selectExpr(*entry, "'indirect'"))
+    # A class leads to itself as well, which relates each subclass to itself and to its siblings.
+    classes = taxonomy.subclasses.gathered().select("class_id").distinct()
+    loops = classes.selectExpr(f"'{CLASS}' level", "class_id antecedent", "class_id consequent")
+    links = pair_rules.selectExpr(*RULE_KEY).unionByName(loops)
+    if (count + 1) ** 2 <= single_task_rows(links.sparkSession):
+        links = links.coalesce(1)
+    related = lookup(links, sources, ["level", "antecedent"])
+    related = lookup(related, goals, ["level", "consequent"], "left").selectExpr(
+        "*", f"if(level = '{SUBCLASS}', consequent, goal) as dim_id"
     )
+    tier = f"""case
+        when level = '{SUBCLASS}' then if(home = class_id, null, 'direct')
+        when home = class_id then if(dim_id = subclass_id, 'own', 'sibling')
+        when count(*) over (partition by subclass_id, dim_id) = 1 then 'indirect' end"""
+    tiers = related.where("dim_id is not null").selectExpr("subclass_id", "dim_id", f"{tier} tier")
     by_tier = " ".join(f"when '{tier}' then {double(w)}" for tier, w in asdict(weights).items())
     return tiers.selectExpr("*", f"case tier {by_tier} end as weight").where("weight > 0")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from aislewise.errors import ReconciliationError
 from aislewise.functions.sql import aggregate, double
+from aislewise.scaling.sized import local_frame, totals
 from aislewise.settings import CLASS, SUBCLASS
 
 # Rounding error in a sum of shares grows with the number of customers, hence the relative bound.
@@ -26,18 +27,23 @@ def reconcile(baskets: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def basket_totals(baskets: DataFrame) -> DataFrame:
     """The expected side of :func:`reconcile`: one row with the ``items`` and ``customers``."""
-    return baskets.where("customer_id is not null and basket_size > 0").selectExpr(
-        "sum(basket_size) as items", "count(distinct customer_id) as customers"
-    )
+    bought = baskets.where("customer_id is not null and basket_size > 0")
+    customers = aggregate(bought, ["customer_id"], "sum(basket_size) as items")
+    found = totals(customers, "coalesce(sum(items), 0) as items", "count(*) as customers")
+    row = found["items"], found["customers"]
+    return local_frame(baskets.sparkSession, [row], "items long, customers long")
+
 
+def compare_totals(raw: DataFrame, profiles: DataFrame, summed: bool = False) -> DataFrame:
+    """:func:`reconcile`, given the :func:`basket_totals`.
 
-def compare_totals(raw: DataFrame, profiles: DataFrame) -> DataFrame:
-    """:func:`reconcile`, given the :func:`basket_totals`."""
+    Profiles that are already ``summed`` per category are compared in one task.
+    """
     sides = raw.selectExpr(f"explode(array('{CLASS}', '{SUBCLASS}')) as level", "*").unionByName(
         profiles.selectExpr("level", "item_count", "share"), allowMissingColumns=True
     )
-    totals = aggregate(
-        sides,
+    sums = aggregate(
+        sides.coalesce(1) if summed else sides,
         ["level"],
         "coalesce(sum(items), 0) as expected_items",
         "coalesce(sum(item_count), 0) as actual_items",
@@ -47,7 +53,7 @@ def compare_totals(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     tolerance = (
         f"greatest({double(ABSOLUTE_TOLERANCE)}, {double(RELATIVE_TOLERANCE)} * expected_shares)"
     )
-    return totals.selectExpr(
+    return sums.selectExpr(
         "*",
         "expected_items = actual_items as items_ok",
         f"abs(expected_shares - actual_shares) < {tolerance} as shares_ok",

@@ -20,7 +20,8 @@ from aislewise.functions.sql import aggregate
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.joins import lookup, shrink
 from aislewise.scaling.numbering import number_rows
-from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.sized import Sized, bounded, measured
+from aislewise.settings import SUBCLASS
 from aislewise.storage.scratch import materialize
 
 FRONT_SLOTS = 64
@@ -31,6 +32,7 @@ FRONT_BOUGHT = (
 FRONT_MERGE = "bit_or(front_bought) as front_bought"
 
 _SHELF = ("customer_id", "subclass_id")
+_ID_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,14 @@ class Shelves:
         cls, taxonomy: Taxonomy, spending: Sized, purchases: DataFrame, depth: int
     ) -> Shelves:
         """``spending`` has ``front_bought``; ``purchases`` has (customer_id, subclass_id, slot)."""
-        products = taxonomy.products
+        products, width = taxonomy.products, max(FRONT_SLOTS, depth)
         fronts = aggregate(
-            products.frame.where(f"slot < {max(FRONT_SLOTS, depth)}"),
+            products.gathered().where(f"slot < {width}"),
             ["subclass_id"],
             "sort_array(collect_list(product_id)) as front",
         )
         sold_out = spending.where(_sold_out(depth)).select(*_SHELF)
-        slots = _first_free_slots(sold_out, purchases, depth)
+        slots = first_free_slots(sold_out, purchases, depth)
         place = ["subclass_id", "slot"]
         ids = products.select(*place, "product_id")
         if not ids.fits_broadcast:
@@ -65,7 +67,11 @@ class Shelves:
             ids = shrink(ids, slots.select(*place))
         found = lookup(slots, ids, place)
         behind = aggregate(found, _SHELF, "sort_array(collect_list(product_id)) as behind")
-        return cls(depth, products.reduced_to(fronts), measured(behind))
+        return cls(
+            depth,
+            bounded(fronts, taxonomy.counts[SUBCLASS], _ID_BYTES * width),
+            bounded(behind, spending.rows, _ID_BYTES * depth),
+        )
 
     def unbought(self, rows: DataFrame) -> DataFrame:
         """Add the array ``products`` to rows ``(customer_id, subclass_id, front_bought, ...)``.
@@ -81,29 +87,26 @@ class Shelves:
                         (id, slot) -> getbit(front_bought, slot) = 0) end"""
         return stocked.selectExpr(*rows.columns, f"slice({products}, 1, {self.depth}) as products")
 
-    def on_offer(self, taxonomy: Taxonomy) -> Sized:
-        """The product dimension, cut down to what can be offered if it is too large as a whole."""
-        ids = self.fronts.frame.selectExpr("explode(front) as product_id")
-        return shrink(taxonomy.products, ids.union(self.behind.frame.selectExpr("explode(behind)")))
-
 
 def _sold_out(depth: int) -> str:
     """Whether fewer than ``depth`` slots of the front are free."""
     return f"bit_count(front_bought) + {depth} > {FRONT_SLOTS}"
 
 
-def _first_free_slots(shelves: Sized, purchases: DataFrame, depth: int) -> DataFrame:
+def first_free_slots(shelves: Sized, purchases: DataFrame, depth: int) -> DataFrame:
     """The ``depth`` lowest slots of each shelf that its customer has not bought.
 
-    Such a slot lies within ``depth`` of a bought one or of the start, slot -1. So each purchase
-    proposes its own successors, and no task needs a customer's whole history.
+    ``purchases`` has the columns of ``shelves`` and a ``slot``. A free slot lies within ``depth``
+    of a bought one or of the start, slot -1. So each purchase proposes its own successors, and no
+    task needs a customer's whole history.
     """
-    bought = lookup(purchases.selectExpr(*_SHELF, "slot"), shelves, _SHELF, "left_semi")
-    taken = bought.unionByName(shelves.frame.selectExpr(*_SHELF, "-1L as slot"))
+    shelf = shelves.frame.columns
+    bought = lookup(purchases.selectExpr(*shelf, "slot"), shelves, shelf, "left_semi")
+    taken = bought.unionByName(shelves.frame.selectExpr(*shelf, "-1L as slot"))
     steps = taken.selectExpr("*", f"explode(sequence(0, {depth})) as step")
-    proposals = steps.selectExpr(*_SHELF, "slot + step as slot", "step")
-    free = aggregate(proposals, [*_SHELF, "slot"], "min(step) as gap").where("gap > 0")
-    return top_n(free, _SHELF, ["slot"], depth).selectExpr(*_SHELF, "slot")
+    proposals = steps.selectExpr(*shelf, "slot + step as slot", "step")
+    free = aggregate(proposals, [*shelf, "slot"], "min(step) as gap").where("gap > 0")
+    return top_n(free, shelf, ["slot"], depth).selectExpr(*shelf, "slot")
 
 
 def rank_lists(products: DataFrame) -> DataFrame:

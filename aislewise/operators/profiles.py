@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aislewise.functions.sql import aggregate, stack_levels
 from aislewise.scaling.joins import lookup
@@ -72,7 +73,7 @@ def spending_shares(spending: DataFrame, levels: Sequence[str] = CATEGORY_LEVELS
     return by_level.selectExpr(*PROFILE_KEY, "item_count", "item_count / total as share")
 
 
-def normalization_factors(spending: DataFrame, count_buyers: bool = False) -> DataFrame:
+def normalization_factors(spending: DataFrame, count_buyers: bool = False) -> Sized:
     """``(level, category_id, [buyer_count,] item_count, share_total, factor)`` per category.
 
     ``factor`` is one over the mean share, taken over all active customers, buyers or not. Each of
@@ -90,9 +91,11 @@ def normalization_factors(spending: DataFrame, count_buyers: bool = False) -> Da
     return _with_factor(totals)
 
 
-def _with_factor(totals: DataFrame) -> DataFrame:
-    customers = "rint(sum(share_total) over (partition by level))"
-    return totals.selectExpr("*", f"{customers} / share_total as factor")
+def _with_factor(totals: DataFrame) -> Sized:
+    """Store the totals. Their sum per level is taken by whichever task reads them."""
+    stored = measured(totals.selectExpr("*", "double(null) as factor"))
+    factor = F.expr("rint(sum(share_total) over (partition by level)) / share_total")
+    return stored.reduced_to(stored.gathered().withColumn("factor", factor))
 
 
 def normalize(shares: DataFrame, factors: Sized) -> DataFrame:
@@ -107,7 +110,7 @@ def profiles_from_counts(counts: DataFrame) -> DataFrame:
     share = "item_count / sum(item_count) over (partition by customer_id, level) as share"
     shares = materialize(counts.selectExpr("*", share))
     totals = aggregate(shares, ["level", "category_id"], "sum(share) as share_total")
-    return normalize(shares, measured(_with_factor(totals)))
+    return normalize(shares, _with_factor(totals))
 
 
 def refiled_counts(

@@ -85,13 +85,19 @@ def rules_from_counts(
     """
     group = [*by, "level"]
     totals = counts.where("low is null").select(*group, "basket_count as baskets")
-    pairs = lookup(counts.frame.where("low < high"), totals, group)
-    rules = pairs.where(f"basket_count >= {_least(thresholds, 'support')} * baskets").selectExpr(
-        "*", "stack(2, low, high, high, low) as (antecedent, consequent)"
+    cells = lookup(counts.gathered().where("low is not null"), totals, group)
+    frequent = cells.where(f"basket_count >= {_least(thresholds, 'support')} * baskets")
+    # The largest count in a row or column of the matrix is the one on the diagonal.
+    singles = [
+        f"max(basket_count) over (partition by {', '.join(group)}, {side}) as {side}s"
+        for side in ("low", "high")
+    ]
+    pairs = frequent.selectExpr("*", *singles).where("low < high")
+    rules = pairs.selectExpr(
+        "*",
+        "stack(2, low, high, lows, highs, high, low, highs, lows) "
+        "as (antecedent, consequent, antecedents, consequents)",
     )
-    for side in ("antecedent", "consequent"):
-        singles = counts.where("low = high").select(*group, f"low {side}", f"basket_count {side}s")
-        rules = lookup(rules, singles, [*group, side])
     return rules.selectExpr(
         *by,
         *RULE_KEY,

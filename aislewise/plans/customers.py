@@ -48,7 +48,7 @@ class Customers:
     @classmethod
     def from_spending(cls, spending: DataFrame) -> Customers:
         stored = measured(spending)
-        return cls(stored, measured(normalization_factors(stored.frame)))
+        return cls(stored, normalization_factors(stored.frame))
 
     def only(self, ids: Sized) -> Customers:
         """Keep just these customers; they are still compared with everyone."""
@@ -58,7 +58,7 @@ class Customers:
     def require_reconciled_with(self, sales: Sales) -> None:
         """Stop unless items and shares add up to those of the raw baskets, at both levels."""
         totals = self.factors.frame.withColumnRenamed("share_total", "share")
-        require_reconciled(compare_totals(sales.raw_totals, totals))
+        require_reconciled(compare_totals(sales.raw_totals, totals, summed=True))
 
     def ids(self) -> Sized:
         return self.spending.distinct("customer_id")

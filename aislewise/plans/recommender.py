@@ -15,9 +15,10 @@ from aislewise.operators.scoring import CLOSED, Scorer
 from aislewise.operators.taxonomy import PRODUCT_COLUMNS, Taxonomy
 from aislewise.plans.customers import Customers, customer_ids, of_customers
 from aislewise.plans.sales import Sales
-from aislewise.scaling.joins import lookup
+from aislewise.scaling.joins import lookup, shrink
 from aislewise.scaling.threads import concurrently
 from aislewise.settings import SUBCLASS, TIERS, Caps, Mining, Weights
+from aislewise.storage.scratch import materialize
 
 
 def scorer_from_rules(taxonomy: Taxonomy, rules: DataFrame, weights: Weights = Weights()) -> Scorer:
@@ -72,9 +73,13 @@ class Recommender:
 
     def recommend_with_names(self, caps: Caps = Caps()) -> DataFrame:
         """:meth:`recommend`, plus the names of the product, its subclass and its class."""
-        shelves = self._shelves(caps.per_subclass)
-        chosen = self._choose(shelves, "class_id", caps.per_class).drop("subclass_id")
-        named = lookup(chosen, shelves.on_offer(self.taxonomy), ["product_id"])
+        chosen = self.recommend(caps).drop("subclass_id", "class_id")
+        products = self.taxonomy.products
+        if not products.fits_broadcast:
+            # Few different products are ever chosen, so their names can still be broadcast.
+            chosen = materialize(chosen)
+            products = shrink(products, chosen.select("product_id"))
+        named = lookup(chosen, products, ["product_id"])
         return named.selectExpr("customer_id", "rank", *PRODUCT_COLUMNS, "similarity")
 
     def reasons(self, caps: Caps = Caps()) -> DataFrame:

@@ -28,6 +28,7 @@ from aislewise.operators.rules import (
     without_rare_members,
 )
 from aislewise.operators.taxonomy import Taxonomy
+from aislewise.scaling.bypass import without_copies
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, measured
 from aislewise.settings import UNKNOWN, Mining, Weights
@@ -89,24 +90,23 @@ class Sales:
         single time, and both views read a compact table of ids.
 
         With ``drop_repeats``, copies of a basket count once. Wherever items are grouped by basket
-        anyway, that step drops the copies too, so that ids are shuffled and names are not.
+        anyway, that step drops the copies too, and ids are shuffled but no names. Elsewhere only
+        the baskets whose id repeats are shuffled.
         """
         catalog = taxonomy.ids_by_name
         best = None if catalog.fits_broadcast else find_best_sellers(named_items(baskets), catalog)
 
-        def once(rows: DataFrame) -> DataFrame:
-            return rows.distinct() if drop_repeats else rows
-
-        sizes = once(baskets.selectExpr("* except (names)", "array_size(names) as basket_size"))
-        # A few files would be matched by a few cores, so there an early shuffle pays for itself.
-        cores = baskets.sparkSession.sparkContext.defaultParallelism
-        has_copies = drop_repeats and not 0 < len(baskets.inputFiles()) < cores
-        named = named_items(baskets if has_copies else once(baskets), keep_empty=True)
-        to_group = match_products(named, taxonomy, best)
+        sizes = baskets.selectExpr("* except (names)", "array_size(names) as basket_size")
+        sizes = sizes.distinct() if drop_repeats else sizes
+        to_group = match_products(named_items(baskets, keep_empty=True), taxonomy, best)
+        # A few files would be grouped by a few cores, so there the shuffle comes first.
+        if 0 < len(baskets.inputFiles()) < baskets.sparkSession.sparkContext.defaultParallelism:
+            to_group = to_group.drop("product").repartition("basket_id")
         if store:
-            packed = materialize(pack_items(to_group, has_copies))
+            packed = materialize(pack_items(to_group, drop_repeats))
             return cls(taxonomy, unpack_items(packed), packed_member_sets(packed), sizes)
-        items = match_products(named_items(once(baskets)), taxonomy, best)
+        single = without_copies(baskets, "basket_id") if drop_repeats else baskets
+        items = match_products(named_items(single), taxonomy, best)
         return cls(taxonomy, items, member_sets(to_group), sizes)
 
     @classmethod
@@ -122,7 +122,7 @@ class Sales:
     @cached_property
     def raw_totals(self) -> DataFrame:
         """What profiles must add up to. Jobs count this while they are building the profiles."""
-        return self.items.sparkSession.createDataFrame(basket_totals(self.raw_sizes).toArrow())
+        return basket_totals(self.raw_sizes)
 
     def where(self, condition: str) -> Sales:
         """The sales of the baskets that meet a condition on their own columns."""

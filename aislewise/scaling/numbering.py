@@ -40,7 +40,7 @@ def number_runs(
     # Storing the rows freezes their serial numbers, which a recomputation might not reproduce.
     rows = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()))
     keys = [*by, *run]
-    runs = aggregate(rows, keys, "count(*) as _length", "min(_serial) as _first")
+    runs = aggregate(rows, keys, "count(*) as _length", "min(_serial) as _first").coalesce(1)
     ends = runs.withColumn("_end", F.sum("_length").over(Window.partitionBy(*by).orderBy(*run)))
     shifts = measured(ends.selectExpr(*keys, "_end - _length - _first as _shift"))
     numbered = lookup(rows, shifts, keys).withColumn(name, F.expr("_serial + _shift"))

@@ -10,9 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructField, StructType
-
-from aislewise.scaling.limits import broadcast_bytes
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from aislewise.scaling.limits import broadcast_bytes, single_task_rows
 from aislewise.storage.scratch import materialize
 
 _WORD_BYTES = 8
@@ -46,7 +54,18 @@ class Sized:
         limit = broadcast_bytes(self.frame.sparkSession)
         if self.exact or self.bytes <= limit:
             return self.bytes <= limit
-        return self.frame.selectExpr(total_bytes(self.frame)).first().bytes <= limit
+        is_fixed = not any(map(_variable_bytes, self.frame.schema))
+        if is_fixed and self.rows * _fixed_bytes(self.frame) <= limit:
+            return True
+        return measure(self.frame).bytes <= limit
+
+    @property
+    def fits_one_task(self) -> bool:
+        return self.rows <= single_task_rows(self.frame.sparkSession)
+
+    def gathered(self) -> DataFrame:
+        """The frame; in one partition if it is small, so that grouping it needs no shuffle."""
+        return self.frame.coalesce(1) if self.fits_one_task else self.frame
 
 
 def measured(frame: DataFrame) -> Sized:
@@ -56,6 +75,28 @@ def measured(frame: DataFrame) -> Sized:
     return Sized(materialize(observed), **size.get)
 
 
+def measure(frame: DataFrame) -> Sized:
+    """Take the size of a frame that is cheap to read again, such as a stored table."""
+    return Sized(frame, **totals(frame, "count(*) as rows", total_bytes(frame)))
+
+
+def bounded(frame: DataFrame, rows: int, variable_bytes: int = 0) -> Sized:
+    """A frame known to have at most ``rows`` rows, with so many bytes of text and arrays in each.
+
+    If that is within the broadcast limit, it is left to be computed where it is used.
+    """
+    size = rows * (_fixed_bytes(frame) + variable_bytes)
+    fits = size <= broadcast_bytes(frame.sparkSession)
+    return Sized(frame, rows, size, exact=False) if fits else measured(frame)
+
+
+def totals(frame: DataFrame, *measures: str) -> dict:
+    """Aggregates over all rows by name. They ride on the pass over the rows, without a shuffle."""
+    seen = Observation()
+    frame.observe(seen, *map(F.expr, measures)).write.format("noop").mode("append").save()
+    return seen.get
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a literal table. Going through Arrow spares its readers a Python worker."""
     struct = StructType.fromDDL(schema)
@@ -65,15 +106,18 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 def total_bytes(frame: DataFrame) -> str:
     """The aggregate ``bytes``: the uncompressed size of the frame's rows."""
-    fields = frame.schema.fields
-    fixed = f"{_WORD_BYTES * (len(fields) + 1)}L"
-    variable = [f"coalesce({size}, 0)" for size in map(_variable_bytes, fields) if size]
+    fixed = f"{_fixed_bytes(frame)}L"
+    variable = [f"coalesce({size}, 0)" for size in map(_variable_bytes, frame.schema) if size]
     return f"coalesce(sum({' + '.join([fixed, *variable])}), 0) as bytes"
 
 
+def _fixed_bytes(frame: DataFrame) -> int:
+    return _WORD_BYTES * (len(frame.schema) + 1)
+
+
 def _variable_bytes(field: StructField) -> str | None:
     kind, column = field.dataType, f"`{field.name}`"
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"octet_length({column})"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"{_WORD_BYTES}L * array_size({column})"

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.scaling.bypass import without_copies
+
 SCHEMAS = {
     "receipts": (
         "receipt_id long, customer_id long, store_id long, bought_at timestamp_ntz, "
@@ -37,8 +39,8 @@ def as_baskets(
 ) -> DataFrame:
     """Receipts as baskets ``(basket_id, customer_id, names, *keep)``, each of them once.
 
-    A repeated delivery is a copy of the whole row, so repeats are found by hashing, with no sort.
-    That still costs a shuffle, which work that is blind to them can do without.
+    A repeated delivery is a copy of the whole row. Finding repeats costs a shuffle of the ids and
+    a second scan, which work that is blind to them can do without.
     """
     baskets = receipts.selectExpr("receipt_id basket_id", "customer_id", "products names", *keep)
-    return baskets.distinct() if drop_repeats else baskets
+    return without_copies(baskets, "basket_id") if drop_repeats else baskets

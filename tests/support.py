@@ -103,6 +103,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """How many rows with this column went through a shuffle when the frame was collected."""
+    total, steps = 0, [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == "Exchange" and f"{column}:" in step.schema().catalogString():
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 class Outage(Exception):
     """A stop that a test brings about."""
 

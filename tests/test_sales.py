@@ -9,9 +9,18 @@ from aislewise.plans.sales import Sales
 from aislewise.queries import matching_sql, rules_sql
 from aislewise.queries.matching import recommend
 from aislewise.queries.rules import store_rules
+from aislewise.scaling.bypass import without_copies
 from aislewise.scaling.limits import BROADCAST_BYTES
 from aislewise.scaling.sized import local_frame, measured
-from tests.support import assert_same, plan_of, rows, run_sql, session_with, taxonomy_of
+from tests.support import (
+    assert_same,
+    plan_of,
+    rows,
+    run_sql,
+    session_with,
+    shuffled_rows,
+    taxonomy_of,
+)
 
 CATALOG = ["milk, Dairy/Milk", "brie, Dairy/Cheese", "rye, Bakery/Bread"]
 
@@ -38,6 +47,14 @@ def test_names_are_never_sorted_and_not_shuffled_for_category_sets(spark):
     assert "names" not in shuffle
 
 
+def test_only_the_receipts_that_repeat_are_shuffled(spark):
+    receipts = spark.range(20_000, numPartitions=4).selectExpr("id", "array(string(id)) as names")
+    delivered = receipts.union(receipts.where("id % 100 = 0"))
+    once = without_copies(delivered, "id")
+    assert rows(once) == rows(receipts)
+    assert shuffled_rows(once, "names") == 400
+
+
 def test_receipts_whose_copies_lie_in_many_files(spark, data_dirs, tmp_path):
     given, spread = data_dirs["awkward"], str(tmp_path / "shop")
     shutil.copytree(given, spread, ignore=shutil.ignore_patterns("receipts.parquet"))

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.functions.ranking import best_first, top_n
+from aislewise.scaling.bypass import split_affected
 from aislewise.scaling.joins import lookup, shrink
 from aislewise.scaling.limits import BROADCAST_BYTES
 from aislewise.scaling.numbering import number_rows
-from aislewise.scaling.sized import local_frame, measured
+from aislewise.scaling.sized import bounded, local_frame, measured
 from aislewise.scaling.threads import concurrently
 from tests.support import LARGE_SCALE, as_pandas, assert_same, plan_of, rows, session_with
 
@@ -31,6 +32,24 @@ def test_broadcast_depends_on_the_measured_size(spark):
     assert shrink(table, session.range(20)).fits_broadcast
 
 
+def test_binary_columns_are_measured(spark):
+    assert measured(spark.range(100).selectExpr("binary(repeat('x', 1000)) b")).bytes > 100_000
+
+
+def test_a_bound_is_trusted_only_within_the_limit(spark):
+    ids = session_with(spark, {BROADCAST_BYTES: "50000"}).range(10)
+    assert bounded(ids, 1000).frame is ids
+    assert bounded(ids, 10**6).rows == 10
+
+
+@pytest.mark.parametrize(("limit", "most"), [(0, 60_000), (1000, 1800), (1 << 20, 600)])
+def test_no_affected_row_is_missed_and_few_others_are_taken(spark, limit, most):
+    table = session_with(spark, {BROADCAST_BYTES: str(limit)}).range(60_000).toDF("block")
+    taken, others = split_affected(table, F.col("block"), table.where("block % 100 = 0"))
+    assert others.where("block % 100 = 0").count() == 0
+    assert taken.count() == 60_000 - others.count() <= most
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_is_a_join(any_scale, how):
     facts = skewed_facts(any_scale)
