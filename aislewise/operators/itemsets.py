@@ -1,65 +1,144 @@
-"""Frequent itemsets of any size, the rules they give, and those rules applied to baskets."""
+"""Frequent itemsets of any size, the rules they give, and those rules applied to baskets.
+
+Itemsets are grown as in FP-growth, but breadth first and as tables. A row ``(prefix, tail,
+weight)`` stands for ``weight`` baskets that hold the frequent set ``prefix`` and, of the members
+that may still be added to it, those in ``tail``. Each size takes three steps:
+
+1. *count* the members of the tails per prefix, which gives the frequent sets of that size;
+2. *prune* the tails to those members, merge the rows that have become equal, and store them;
+3. *project*: move each member of a tail to the prefix, keeping the members after it.
+
+So a size reads only what survived the one before. Tasks share out rows rather than prefixes and
+count before they shuffle, so a member that is in every basket burdens no task more than another.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count, islice
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from aislewise.functions.sql import aggregate, double
 from aislewise.operators.baskets import level_sets
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, measured
 from aislewise.settings import CATEGORY_LEVELS, SUBCLASS, UNKNOWN
-from aislewise.storage.scratch import materialize
 
 _ITEMSET = ("level", "itemset")
+_PREFIX = ("level", "prefix")
+_SUPPORT_BYTES = 8
 
 
 def mine_itemsets(
-    baskets: DataFrame, support: float, levels: Sequence[str] = CATEGORY_LEVELS
-) -> DataFrame:
-    """``(level, itemset, basket_count, support)`` for every frequent set, of any size.
-
-    ``baskets`` has a sorted column ``<level>_ids`` for each level. Equal sets become one weighted
-    row. Then, size by size, each row extends the frequent sets that it contains by one of its later
-    members. Tasks share out the rows rather than the categories, and count before they shuffle, so
-    a category that is in every basket burdens no task more than another.
+    baskets: DataFrame,
+    support: float,
+    levels: Sequence[str] = CATEGORY_LEVELS,
+    max_size: int | None = None,
+) -> Sized:
+    """``(level, itemset, basket_count, support)`` for every frequent set, with sorted members.
+
+    ``baskets`` has a column ``<level>_ids`` of distinct members for each level, and is read once.
+    Sets of every size are found, unless only those up to ``max_size`` are asked for.
+    """
+    sets = measured(level_sets(baskets, levels))
+    total = sets.rows // len(levels)
+    sizes = list(islice(_grow(sets.frame, support * total), max_size))
+    itemsets = reduce(DataFrame.union, [found.frame for found in sizes]).selectExpr(
+        "level",
+        "sort_array(array_append(prefix, member)) as itemset",
+        "basket_count",
+        f"basket_count / {total}L as support",
+    )
+    rows = sum(found.rows for found in sizes)
+    return Sized(itemsets, rows, sum(found.bytes for found in sizes) + rows * _SUPPORT_BYTES)
+
+
+def _grow(sets: DataFrame, least_count: float) -> Iterator[Sized]:
+    """The frequent sets ``(level, prefix, member, basket_count)`` of one size after the other."""
+    rows = sets.selectExpr(
+        "level", "cast(array() as array<bigint>) as prefix", "members as tail", "1L as weight"
+    )
+    for size in count(1):
+        members = rows.selectExpr(*_PREFIX, "explode(tail) as member", "weight")
+        counts = aggregate(members, [*_PREFIX, "member"], "sum(weight) as basket_count")
+        frequent = measured(counts.where(f"basket_count >= {double(least_count)}"))
+        yield frequent
+        # A set of one more member has that many subsets of this size, which must all be frequent.
+        if frequent.rows <= size:
+            return
+        survivors = measured(_pruned(rows, frequent))
+        if not survivors.rows:
+            return
+        rows = _projected(survivors.frame)
+
+
+def _pruned(rows: DataFrame, frequent: Sized) -> DataFrame:
+    """Keep the frequent members of each tail, rarest first, where two or more are left.
+
+    In that order the common members, which are in the most rows, get the shortest tails.
     """
-    seen = Observation()
-    weighted = aggregate(level_sets(baskets, levels), ["level", "members"], "count(*) as weight")
-    weighted = materialize(weighted.observe(seen, F.expr("coalesce(sum(weight), 0) as sets")))
-    total = seen.get["sets"] // len(levels)
-
-    def frequent(candidates: DataFrame) -> Sized:
-        counts = aggregate(candidates, _ITEMSET, "sum(weight) as basket_count")
-        return measured(counts.where(f"basket_count >= {double(support)} * {total}L"))
-
-    rows = weighted.selectExpr("*", "posexplode(members) as (place, member)")
-    rows = rows.selectExpr("level", "weight", "members", "place", "array(member) as itemset")
-    found = [frequent(rows)]
-    singles = found[0].select("level", "get(itemset, 0) as member")
-    # A set of one more member has that many subsets of the last size, which must all be frequent.
-    while found[-1].rows > len(found):
-        rows = _extended(lookup(rows, found[-1].select(*_ITEMSET), _ITEMSET, "left_semi"), singles)
-        found.append(frequent(rows))
-    itemsets = reduce(DataFrame.union, [of_size.frame for of_size in found])
-    return itemsets.selectExpr("*", f"basket_count / {total}L as support")
-
-
-def _extended(rows: DataFrame, singles: Sized) -> DataFrame:
-    """Add to each row's ``itemset`` every frequent one of its members after ``place``."""
-    later = rows.selectExpr(
-        "*", "posexplode(slice(members, place + 2, size(members))) as (skipped, member)"
+    choices = aggregate(
+        frequent.gathered(),
+        _PREFIX,
+        "sort_array(collect_list(struct(basket_count, member))).member as choices",
     )
-    return lookup(later, singles, ["level", "member"], "left_semi").selectExpr(
+    cut = lookup(rows, frequent.reduced_to(choices), _PREFIX).selectExpr(
+        *_PREFIX, "explode(array(array_intersect(choices, tail))) as tail", "weight"
+    )
+    return aggregate(cut.where("size(tail) > 1"), [*_PREFIX, "tail"], "sum(weight) as weight")
+
+
+def _projected(rows: DataFrame) -> DataFrame:
+    moved = rows.selectExpr("*", "posexplode(slice(tail, 1, size(tail) - 1)) as (place, member)")
+    return moved.selectExpr(
         "level",
+        "array_append(prefix, member) as prefix",
+        "slice(tail, place + 2, size(tail)) as tail",
         "weight",
-        "members",
-        "place + skipped + 1 as place",
-        "array_append(itemset, member) as itemset",
+    )
+
+
+def mark_condensed(itemsets: DataFrame) -> DataFrame:
+    """Add the two flags by which a long list of itemsets is summed up.
+
+    A set ``is_maximal`` if no larger listed set contains it, and ``is_closed`` if none does with
+    the same count. The maximal sets tell which sets are frequent, the closed ones also how often.
+    """
+    subsets = itemsets.selectExpr("*", "explode(array_append(itemset, null)) as dropped")
+    subsets = subsets.selectExpr(
+        "* except (itemset)", "coalesce(array_remove(itemset, dropped), itemset) as itemset"
+    )
+    compared = aggregate(
+        subsets.where("size(itemset) > 0"),
+        _ITEMSET,
+        "max(basket_count) as basket_count",
+        "max(support) as support",
+        "max(if(dropped is null, 0, basket_count)) as larger_count",
+    )
+    return compared.selectExpr(
+        "* except (larger_count)",
+        "larger_count < basket_count as is_closed",
+        "larger_count = 0 as is_maximal",
+    )
+
+
+def with_cohesion(itemsets: Sized) -> DataFrame:
+    """The sets of two or more members, with two measures of how much they belong together.
+
+    ``lift`` is the support over that which independent members would have. ``all_confidence`` is
+    the least confidence of any rule that the set gives, so a staple cannot raise it.
+    """
+    singles = itemsets.where("size(itemset) = 1").select(
+        "level", "get(itemset, 0) as member", "basket_count as holders", "support as share"
+    )
+    members = itemsets.frame.where("size(itemset) > 1").selectExpr("*", "explode(itemset) member")
+    return aggregate(
+        lookup(members, singles, ["level", "member"]),
+        [*_ITEMSET, "basket_count", "support"],
+        "support / exp(sum(ln(share))) as lift",
+        "basket_count / max(holders) as all_confidence",
     )
 
 
@@ -87,6 +166,22 @@ def rules_from_itemsets(itemsets: Sized, confidence: float) -> DataFrame:
     ).where(f"confidence >= {double(confidence)}")
 
 
+def with_improvement(rules: DataFrame, itemsets: Sized) -> DataFrame:
+    """Add by how much a rule's confidence exceeds that of the best simpler rule.
+
+    A simpler rule has the same consequent and only part of the antecedent, or none of it. Unless
+    the ``improvement`` is positive, the longer antecedent says nothing new (Bayardo et al., 1999).
+    """
+    parts = rules.selectExpr("*", "explode(sequence(0L, shiftleft(1L, size(antecedent)) - 2)) kept")
+    parts = parts.selectExpr("*", "filter(antecedent, (_, at) -> getbit(kept, at) = 1) as part")
+    parts = parts.selectExpr("*", "sort_array(array_append(part, consequent)) as whole")
+    wholes = itemsets.select("level", "itemset whole", "basket_count wholes", "support base_rate")
+    holders = itemsets.select("level", "itemset as part", "basket_count as holders")
+    simpler = lookup(lookup(parts, wholes, ["level", "whole"]), holders, ["level", "part"], "left")
+    best = "max(coalesce(wholes / holders, base_rate))"
+    return aggregate(simpler, rules.columns, f"confidence - {best} as improvement")
+
+
 def missing_subclasses(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """``(basket_id, subclass_id, rule_count, confidence)``: what the rules expect a basket to hold.
 

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.functions.sql import comma_list
-from aislewise.operators.itemsets import mine_itemsets, missing_subclasses, rules_from_itemsets
+from aislewise.operators.itemsets import (
+    mark_condensed,
+    mine_itemsets,
+    missing_subclasses,
+    rules_from_itemsets,
+    with_cohesion,
+    with_improvement,
+)
 from aislewise.operators.rules import (
     RULE_COLUMNS,
     local_rules,
@@ -16,28 +23,45 @@ from aislewise.operators.rules import (
     threshold_sweep,
 )
 from aislewise.queries.inputs import Inputs
-from aislewise.scaling.sized import measured
 from aislewise.settings import CATEGORY_LEVELS, PRODUCT, SUBCLASS, Mining, Thresholds
 from aislewise.storage.scratch import materialize
 
 THRESHOLDS = Thresholds()
 # Single products are far rarer than categories, so they get a tenth of the usual support.
 PRODUCT_THRESHOLDS = Thresholds(support=0.004)
+BUNDLE_SIZE = 3
 SWEEP_SUPPORT_PERMILLES = (4, 10, 20, 40, 80)
 SWEEP_CONFIDENCE_PERCENTS = (7, 20, 30, 40, 60)
 
 
 def _all_rules(baskets: DataFrame, levels: Sequence[str]) -> DataFrame:
-    itemsets = measured(mine_itemsets(baskets, THRESHOLDS.support, levels))
+    itemsets = mine_itemsets(baskets, THRESHOLDS.support, levels)
     return rules_from_itemsets(itemsets, THRESHOLDS.confidence)
 
 
+def _spelled_out(itemsets: DataFrame) -> DataFrame:
+    return itemsets.selectExpr(
+        "level", "itemset", "bigint(size(itemset)) as set_size", "* except (level, itemset)"
+    ).withColumn("itemset", comma_list("itemset"))
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of classes, and of subclasses, that at least 4% of the receipts contain."""
     itemsets = mine_itemsets(Inputs(spark, data_dir).sales().baskets, THRESHOLDS.support)
-    return itemsets.selectExpr(
-        "level", "itemset", "bigint(size(itemset)) as set_size", "basket_count", "support"
-    ).withColumn("itemset", comma_list("itemset"))
+    return _spelled_out(itemsets.frame)
+
+
+def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent sets that no larger one matches in count, marking those that are maximal."""
+    itemsets = mine_itemsets(Inputs(spark, data_dir).sales().baskets, THRESHOLDS.support)
+    return _spelled_out(mark_condensed(itemsets.frame).where("is_closed").drop("is_closed"))
+
+
+def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs and triples of single products that sell together, as candidates for an offer."""
+    baskets = Inputs(spark, data_dir).sales().baskets
+    itemsets = mine_itemsets(baskets, PRODUCT_THRESHOLDS.support, [PRODUCT], BUNDLE_SIZE)
+    return _spelled_out(with_cohesion(itemsets)).drop("level")
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +70,13 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.withColumn("antecedent", comma_list("antecedent"))
 
 
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confident rules that predict better than every rule with a part of their antecedent."""
+    itemsets = mine_itemsets(Inputs(spark, data_dir).sales().baskets, THRESHOLDS.support)
+    rules = with_improvement(rules_from_itemsets(itemsets, THRESHOLDS.confidence), itemsets)
+    return rules.where("improvement > 0").withColumn("antecedent", comma_list("antecedent"))
+
+
 def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subclasses that the rules expect on a receipt but that are not on it."""
     sales = Inputs(spark, data_dir).sales()

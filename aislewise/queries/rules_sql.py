@@ -3,19 +3,22 @@
 from aislewise.queries.inputs_sql import FROM_RECEIPTS
 
 # Level-wise search: every frequent set is extended, in each basket, by the basket's higher ids.
-_ITEMSETS = f"""{FROM_RECEIPTS},
+_SEARCH = """
 held(basket_id, level, itemset) AS (
-    SELECT DISTINCT basket_id, level, []::BIGINT[] FROM members
+    SELECT DISTINCT basket_id, level, []::BIGINT[] FROM {members}
     UNION ALL
     SELECT basket_id, level, list_append(itemset, category_id)
-    FROM held JOIN members USING (basket_id, level)
-    WHERE category_id > coalesce(itemset[-1], -2)
+    FROM held JOIN {members} USING (basket_id, level)
+    WHERE category_id > coalesce(itemset[-1], -2) AND {may_grow}
     QUALIFY count(*) OVER (PARTITION BY level, itemset, category_id)
-            >= 4e-2 * (SELECT count(*) FROM baskets)),
+            >= {support} * (SELECT count(*) FROM baskets)),
 itemsets AS (
     SELECT level, itemset, count(*) AS basket_count,
            count(*) / (SELECT count(*) FROM baskets) AS support
-    FROM held WHERE len(itemset) > 0 GROUP BY level, itemset),
+    FROM held WHERE len(itemset) > 0 GROUP BY level, itemset)"""
+
+_ITEMSETS = f"""{FROM_RECEIPTS},
+{_SEARCH.format(members="members", may_grow="true", support="4e-2")},
 splits AS (
     SELECT *, [id FOR id IN itemset IF id != consequent] AS antecedent
     FROM (SELECT *, unnest(itemset) AS consequent FROM itemsets)),
@@ -31,6 +34,38 @@ SELECT level, array_to_string(itemset, ',') AS itemset, len(itemset) AS set_size
        support
 FROM itemsets"""
 
+CLOSED_ITEMSETS = f"""{_ITEMSETS}
+SELECT s.level, array_to_string(s.itemset, ',') AS itemset, len(s.itemset) AS set_size,
+       s.basket_count, s.support, count(larger.itemset) = 0 AS is_maximal
+FROM itemsets s LEFT JOIN itemsets larger
+     ON larger.level = s.level AND len(larger.itemset) > len(s.itemset)
+        AND list_has_all(larger.itemset, s.itemset)
+GROUP BY s.level, s.itemset, s.basket_count, s.support
+HAVING coalesce(max(larger.basket_count), 0) < s.basket_count"""
+
+PRODUCT_BUNDLES = f"""{FROM_RECEIPTS},
+known AS (
+    SELECT DISTINCT basket_id, 'product' AS level, product_id AS category_id
+    FROM items WHERE product_id != -1),
+{_SEARCH.format(members="known", may_grow="len(itemset) < 3", support="4e-3")}
+SELECT array_to_string(b.itemset, ',') AS itemset, len(b.itemset) AS set_size, b.basket_count,
+       b.support, b.support / product(one.support) AS lift,
+       b.basket_count / max(one.basket_count) AS all_confidence
+FROM (SELECT *, unnest(itemset) AS member FROM itemsets WHERE len(itemset) > 1) b
+JOIN itemsets one ON one.itemset = [b.member]
+GROUP BY b.itemset, b.basket_count, b.support"""
+
+PRODUCTIVE_RULES = f"""{_ITEMSETS},
+simpler AS (
+    SELECT s.level, antecedent AS part, consequent,
+           s.basket_count / coalesce(a.basket_count, (SELECT count(*) FROM baskets)) AS reached
+    FROM splits s LEFT JOIN itemsets a ON a.level = s.level AND a.itemset = antecedent)
+SELECT * REPLACE (array_to_string(antecedent, ',') AS antecedent)
+FROM (SELECT all_rules.*, min(confidence - reached) AS improvement
+      FROM all_rules JOIN simpler USING (level, consequent)
+      WHERE len(part) < len(antecedent) AND list_has_all(antecedent, part) GROUP BY ALL)
+WHERE improvement > 0"""
+
 ASSOCIATION_RULES = f"""{_ITEMSETS}
 SELECT * REPLACE (array_to_string(antecedent, ',') AS antecedent) FROM all_rules"""
 

@@ -44,7 +44,7 @@ def test_thresholds_are_inclusive_and_empty_baskets_count(
 
 def test_pair_counts_agree_with_itemset_mining(spark, data_dirs):
     sales = Inputs(spark, data_dirs["awkward"]).sales(store=True)
-    mined = rules_from_itemsets(measured(mine_itemsets(sales.baskets, 0.02)), 0.2)
+    mined = rules_from_itemsets(mine_itemsets(sales.baskets, 0.02), 0.2)
     counted = sales.pair_rules(Mining.uniform(Thresholds(0.02, 0.2))).drop("baskets")
     single = mined.where("size(antecedent) = 1").withColumn("antecedent", mined.antecedent[0])
     assert mined.count() > counted.count() > 0
@@ -87,7 +87,7 @@ def test_itemsets_of_any_size_equal_those_of_fp_growth(spark):
     sets = [([m for m, p in enumerate(odds, -1) if chance.random() < p],) for _ in range(500)]
     baskets = local_frame(spark, sets, "class_ids array<long>")
     grown = FPGrowth(itemsCol="class_ids", minSupport=0.05).fit(baskets).freqItemsets
-    mined = rows(mine_itemsets(baskets, 0.05, ["class"]), "itemset", "basket_count")
+    mined = rows(mine_itemsets(baskets, 0.05, ["class"]).frame, "itemset", "basket_count")
     assert mined == rows(grown.selectExpr("sort_array(items)", "freq"))
     assert max(len(itemset) for itemset, _ in mined) >= 6
 
