@@ -23,3 +23,11 @@ class ReceiptsChangedError(DataError):
 
 class ForeignTableError(DataError):
     """A job would add to a table that another job, or a lost checkpoint of its own, has filled."""
+
+
+class RowTooLargeError(DataError):
+    """A result would put more into one row than Spark can hold."""
+
+
+class ErasureIncompleteError(DataError):
+    """The current tables are free of the erased cards, but files of an earlier run are not."""

@@ -14,13 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from aislewise.functions.sql import aggregate, comma_list
+from aislewise.functions.sql import aggregate
 from aislewise.operators.catalog import mentions
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.limits import single_task_rows
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import Sized, measured
-from aislewise.scaling.threads import concurrently
 from aislewise.settings import CLASS, PRODUCT, SUBCLASS
 
 SUBCLASS_COLUMNS = ("subclass_id", "subclass", "class_id", "class_name")
@@ -35,15 +33,13 @@ NODE_MERGE = (
     "max(edit_no) as edit_no",
 )
 
-_CHILDREN_PER_CHUNK = 65_536
-
 
 @dataclass(frozen=True)
 class Taxonomy:
     """The ``nodes``, their number per level, and the dimension tables joined up from them.
 
-    ``products`` and ``subclasses`` are stored on first use. Categories that have lost all their
-    members stay in.
+    ``products`` is stored on first use, and so is ``subclasses`` if the catalog is large.
+    Categories that have lost all their members stay in.
     """
 
     nodes: Sized
@@ -70,7 +66,8 @@ class Taxonomy:
     @cached_property
     def subclasses(self) -> Sized:
         """``(subclass_id, subclass, class_id, class_name)``."""
-        return measured(self.subclass_rows())
+        rows = self.subclass_rows()
+        return self.nodes.reduced_to(rows) if self.nodes.fits_one_task else measured(rows)
 
     @cached_property
     def products(self) -> Sized:
@@ -83,24 +80,24 @@ class Taxonomy:
 
         For a small catalog that is matched once, working them out on the spot beats storing them.
         """
-        is_small = self.nodes.rows <= single_task_rows(self.nodes.frame.sparkSession)
-        if is_small and not self.matched_often:
+        if self.nodes.fits_one_task and not self.matched_often:
             return self.nodes.reduced_to(self.product_rows().selectExpr("product", *ITEM_IDS))
         return self.products.select("product", *ITEM_IDS)
 
     def stored(self) -> Taxonomy:
         """The same taxonomy with its tables stored right away, to outlive any batch of a stream."""
         taxonomy = replace(self, matched_often=True)
-        spark = self.nodes.frame.sparkSession
-        concurrently(spark, lambda: taxonomy.products, lambda: taxonomy.subclasses)
+        _ = taxonomy.subclasses, taxonomy.products
         return taxonomy
 
     def subclass_rows(self) -> DataFrame:
         """The rows of :attr:`subclasses`, not yet stored."""
-        subclasses = self._level(SUBCLASS).frame.selectExpr(
-            "node_id as subclass_id", "name as subclass", "parent as class_name"
+        categories = self.nodes.gathered().where(f"level != '{PRODUCT}'").selectExpr(
+            "level", "node_id as subclass_id", "name as subclass", "nvl(parent, name) as class_name"
         )
-        return lookup(subclasses, self.classes, ["class_name"]).selectExpr(*SUBCLASS_COLUMNS)
+        class_id = f"max(if(level = '{CLASS}', subclass_id, null)) over (partition by class_name)"
+        families = categories.selectExpr("*", f"{class_id} as class_id")
+        return families.where(f"level = '{SUBCLASS}'").selectExpr(*SUBCLASS_COLUMNS)
 
     def product_rows(self) -> DataFrame:
         """The rows of :attr:`products`, not yet stored."""
@@ -108,7 +105,7 @@ class Taxonomy:
             "node_id as product_id", "name as product", "parent as subclass"
         )
         products = number_rows(products, ["product_id"], "slot", ["subclass"], self.counts[PRODUCT])
-        filed = lookup(products, self.nodes.reduced_to(self.subclass_rows()), ["subclass"])
+        filed = lookup(products, self.subclasses, ["subclass"])
         return filed.selectExpr(*PRODUCT_COLUMNS, "slot")
 
     def fingerprint(self) -> str:
@@ -181,30 +178,6 @@ def dictionaries(taxonomy: Taxonomy) -> DataFrame:
     return linked.selectExpr("level", "node_id", "name", "parent_id")
 
 
-def child_lists(taxonomy: Taxonomy) -> DataFrame:
-    """One row ``(level, parent_id, child_count, child_ids)`` per parent, with the ids as text.
-
-    The text of a large subclass is sorted and rendered in chunks by many tasks, and only glued
-    together at the end. :func:`dictionaries` has the same links with one row per child.
-    """
-    links = dictionaries(taxonomy).where("parent_id is not null")
-    links = links.selectExpr(
-        "if(level = 'product', 'subclass', 'class') as level",
-        "parent_id",
-        "node_id",
-        f"node_id div {_CHILDREN_PER_CHUNK} as chunk",
-    )
-    chunks = aggregate(
-        links, ["level", "parent_id", "chunk"], "count(*) as n", "collect_list(node_id) as ids"
-    )
-    return aggregate(
-        chunks.withColumn("ids", comma_list("ids")),
-        ["level", "parent_id"],
-        "sum(n) as child_count",
-        "array_join(sort_array(collect_list(struct(chunk, ids))).ids, ',') as child_ids",
-    )
-
-
 def product_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """The products of ``after`` with a ``status``: 'new', 'moved' to other categories or 'same'."""
     old = before.selectExpr("product_id", "(subclass_id, class_id) as old_place")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs.catalog import TaxonomyStore, publish_category_suggestions
 from aislewise.operators.catalog import catalog_entries, conflicts, malformed_lines
-from aislewise.operators.taxonomy import child_lists, dictionaries, product_moves
+from aislewise.operators.children import child_lists, child_pages
+from aislewise.operators.taxonomy import dictionaries, product_moves
 from aislewise.queries.inputs import Inputs
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import measured
@@ -14,6 +15,7 @@ from aislewise.storage.scratch import new_folder
 from aislewise.storage.tables import publish
 
 PREVIEW_ROWS = 5
+PAGE_SIZE = 100
 
 
 def build_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +64,11 @@ def taxonomy_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return child_lists(Inputs(spark, data_dir).taxonomy)
 
 
+def taxonomy_child_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists in numbered pages of 100 ids, so that no row grows with the catalog."""
+    return child_pages(Inputs(spark, data_dir).taxonomy, PAGE_SIZE)
+
+
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five entries of the catalog, and how many it has in all."""
     lines = Inputs(spark, data_dir).catalog()

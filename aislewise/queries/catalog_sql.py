@@ -58,6 +58,14 @@ FROM (SELECT 'subclass' AS level, subclass_id AS parent_id, product_id AS child
       UNION ALL SELECT 'class', class_id, subclass_id FROM subclasses)
 GROUP BY level, parent_id"""
 
+TAXONOMY_CHILD_PAGES = f"""{_STEPS}
+SELECT level, parent_id, page, count(*) AS child_count, min(child) AS first_id,
+       max(child) AS last_id, string_agg(child, ',' ORDER BY child) AS child_ids
+FROM (SELECT *, (row_number() OVER (PARTITION BY level, parent_id ORDER BY child) - 1) // 100 page
+      FROM (SELECT 'subclass' AS level, subclass_id AS parent_id, product_id AS child FROM products
+            UNION ALL SELECT 'class', class_id, subclass_id FROM subclasses))
+GROUP BY level, parent_id, page"""
+
 CATALOG_SUMMARY = f"""{_STEPS}
 SELECT line_no, product, array_to_string(path, ', ') AS categories, count(*) OVER () AS entry_count
 FROM entries ORDER BY line_no LIMIT 5"""

@@ -2,8 +2,9 @@
 
 import pytest
 
-from aislewise.errors import MalformedCatalogError
+from aislewise.errors import MalformedCatalogError, RowTooLargeError
 from aislewise.jobs.catalog import TaxonomyStore
+from aislewise.operators.children import child_lists, child_pages
 from aislewise.operators.taxonomy import dictionaries
 from aislewise.storage.tables import Table
 from tests.support import assert_same, lines_of, rows, taxonomy_of
@@ -54,3 +55,22 @@ def test_an_older_edit_never_overwrites_a_newer_one(spark, tmp_path):
     store.merge(lines_of(spark, ["a, X/S", "b, Old/T"], first=1))
     products = rows(store.load().products.frame, "product_id", "product", "subclass", "class_name")
     assert products == [(0, "a", "T", "New"), (1, "b", "T", "New")]
+
+
+def test_pages_of_children_are_full_in_order_and_add_up_to_the_whole_list(any_scale):
+    taxonomy = taxonomy_of(any_scale, [f"p{n}, X/{'Big' if n % 3 else n % 2}" for n in range(3000)])
+    big = [n for n in range(3000) if n % 3]
+    pages = child_pages(taxonomy, 300).where("level = 'subclass' and parent_id = 1")
+    expected = [big[first : first + 300] for first in range(0, len(big), 300)]
+    assert rows(pages.drop("level", "parent_id")) == [
+        (page, len(ids), ids[0], ids[-1], ",".join(map(str, ids)))
+        for page, ids in enumerate(expected)
+    ]
+    assert ("subclass", 1, 2000, ",".join(map(str, big))) in rows(child_lists(taxonomy))
+
+
+def test_a_list_of_children_that_is_too_long_is_refused_rather_than_cut(spark):
+    taxonomy = taxonomy_of(spark, [f"p{n}, X/S" for n in range(11)])
+    assert rows(child_lists(taxonomy, 22), "child_ids") == [("0",), ("0,1,2,3,4,5,6,7,8,9,10",)]
+    with pytest.raises(RowTooLargeError, match="subclass 0 take 22 bytes"):
+        child_lists(taxonomy, 21)
