@@ -11,18 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.errors import DataError
 from aislewise.jobs import files
-from aislewise.jobs.catalog import TaxonomyStore, load_taxonomy, publish_category_suggestions
+from aislewise.jobs.catalog import (
+    TaxonomyStore,
+    load_taxonomy,
+    publish_category_suggestions,
+    publish_name_matches,
+)
+from aislewise.jobs.collaborative import refresh_lists, train_and_publish
+from aislewise.jobs.itemsets import publish_itemsets
 from aislewise.jobs.profiles import MonthlySpending, ProfileStore
 from aislewise.jobs.recommendations import publish_recommendations, publish_vectors
+from aislewise.jobs.records import CustomerRecords
 from aislewise.jobs.segments import place_newcomers, publish_segments
 from aislewise.jobs.tuning import tune_and_publish
+from aislewise.operators.children import child_pages
 from aislewise.operators.profiles import active_customers
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.sales import Sales
 from aislewise.queries.index import all_queries
 from aislewise.scaling.sized import local_frame
 from aislewise.session import get_session
-from aislewise.settings import Assignment, Caps, Clustering, Mining, Thresholds
+from aislewise.settings import (
+    CATEGORY_LEVELS,
+    PRODUCT,
+    Assignment,
+    Caps,
+    Clustering,
+    Mining,
+    Thresholds,
+)
 from aislewise.sources.streams import TEXT_SCHEMA, read_landing
 from aislewise.sources.tables import SCHEMAS, as_baskets, as_lines, read_input
 from aislewise.sources.text import read_lines
@@ -93,6 +110,16 @@ OPTIONS = {
     "confidences": {**_value(fraction, [0.2, 0.3, 0.6], "confidences to try"), "nargs": "+"},
     "split-day": {"required": True, "type": date.fromisoformat, "help": "first day to test on"},
     "k": _value(positive, 5, "how many of each customer's recommendations count"),
+    "levels": {
+        **_value(str, CATEGORY_LEVELS, "what the sets consist of"),
+        "choices": [*CATEGORY_LEVELS, PRODUCT],
+        "nargs": "+",
+    },
+    "max-size": _value(positive, None, "most members of a set, if not all sets are wanted"),
+    "max-distance": {**_value(int, 2, "most edits from a name to a product"), "choices": range(4)},
+    "page-size": _value(positive, 10_000, "most ids in one row"),
+    "list-length": _value(positive, 5, "products for each customer"),
+    "cards": _path("Parquet table with the customer_id values to erase"),
     "refresh-every": _value(positive, 1, "batches from one refresh of recommendations to the next"),
     "table": _path("a table that a job has written"),
     "clusters": _value(positive, Clustering.clusters, "number of segments"),
@@ -201,6 +228,37 @@ def tune(spark: SparkSession, args: Namespace) -> None:
     publish(trials, f"{args.output}/tuning").orderBy("support", "confidence").show(len(grid))
 
 
+def train_collaborative(spark: SparkSession, args: Namespace) -> None:
+    """Learn from who buys what, publish everyone's list, and compare it with the best sellers."""
+    sources = _receipts(spark, args), _taxonomy(spark, args)
+    settings = args.split_day, args.list_length, args.seed
+    _, report = train_and_publish(*sources, args.output, *settings)
+    report.show()
+
+
+def score_collaborative(spark: SparkSession, args: Namespace) -> None:
+    """Renew everyone's list from the saved collaborative model."""
+    refresh_lists(_receipts(spark, args), _taxonomy(spark, args), args.output, args.list_length)
+
+
+def itemsets(spark: SparkSession, args: Namespace) -> None:
+    """Publish the frequent sets of any size, and the rules that they give."""
+    thresholds = Thresholds(args.support, args.confidence)
+    levels = list(dict.fromkeys(args.levels))
+    publish_itemsets(_sales(spark, args), args.output, thresholds, levels, args.max_size)
+
+
+def store_records(spark: SparkSession, args: Namespace) -> None:
+    """Publish profiles, purchase history and recommendations in a form that allows erasure."""
+    caps, taxonomy = Caps(args.per_subclass, args.per_class), _taxonomy(spark, args)
+    CustomerRecords(spark, args.output).build(_receipts(spark, args), taxonomy, _mining(args), caps)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase cards from the output of store-records, and name the old files left to delete."""
+    CustomerRecords(spark, args.output).erase(read_input(spark, "target_customers", args.cards))
+
+
 def vectors(spark: SparkSession, args: Namespace) -> None:
     """Publish the subclass vectors."""
     publish_vectors(_sales(spark, args), args.output, _mining(args))
@@ -240,6 +298,17 @@ def categorize(spark: SparkSession, args: Namespace) -> None:
     publish_category_suggestions(_taxonomy(spark, args), args.output)
 
 
+def match_names(spark: SparkSession, args: Namespace) -> None:
+    """Link the names that the catalog lacks to the products that they may misspell."""
+    taxonomy = _taxonomy(spark, args)
+    publish_name_matches(_receipts(spark, args), taxonomy, args.output, args.max_distance)
+
+
+def list_children(spark: SparkSession, args: Namespace) -> None:
+    """Publish the products of each subclass and the subclasses of each class, in pages."""
+    publish(child_pages(_taxonomy(spark, args), args.page_size), f"{args.output}/child_pages")
+
+
 def segment(spark: SparkSession, args: Namespace) -> None:
     """Train and store customer segments and their centres."""
     clustering = Clustering(args.clusters, args.iterations, args.seed)
@@ -315,6 +384,11 @@ COMMANDS = {
     rules_files: f"{_FILES} support confidence",
     recommend: f"receipts {_CATALOG} {_LEVEL_THRESHOLDS} per-subclass per-class targets",
     tune: f"receipts {_CATALOG} supports confidences split-day k",
+    train_collaborative: f"receipts {_CATALOG} split-day list-length seed",
+    score_collaborative: f"receipts {_CATALOG} list-length",
+    itemsets: f"receipts {_CATALOG} support confidence levels max-size",
+    store_records: f"receipts {_CATALOG} {_LEVEL_THRESHOLDS} per-subclass per-class",
+    erase: "cards",
     vectors: f"receipts {_CATALOG} {_LEVEL_THRESHOLDS}",
     profiles: f"receipts {_CATALOG}",
     restate_profiles: f"receipts {_CATALOG}",
@@ -322,6 +396,8 @@ COMMANDS = {
     build_taxonomy: _CATALOG,
     merge_taxonomy: "edits strict",
     categorize: _CATALOG,
+    match_names: f"receipts {_CATALOG} max-distance",
+    list_children: f"{_CATALOG} page-size",
     segment: f"receipts {_CATALOG} clusters iterations seed fixed-start",
     place: f"receipts {_CATALOG}",
     stream_receipts: f"keep {_LANDING} {_CATALOG} {_LEVEL_THRESHOLDS} {_STREAM_SETTINGS}",

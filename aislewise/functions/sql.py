@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +39,8 @@ def comma_list(ids: str) -> Column:
 def aggregate(frame: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     """``groupBy(by).agg(...)`` with the aggregates given as text, as in ``selectExpr``."""
     return frame.groupBy(*by).agg(*map(F.expr, measures))
+
+
+def stacked(*sides: DataFrame) -> DataFrame:
+    """The rows of all the frames, with null in the columns that a frame lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.functions.sql import aggregate
+from aislewise.operators.baskets import unknown_items
 from aislewise.operators.catalog import catalog_entries, malformed_lines, require_well_formed
 from aislewise.operators.categorize import suggest_subclasses
+from aislewise.operators.misspellings import nearest_products
 from aislewise.operators.taxonomy import NODE_KEY, NODE_MERGE, Taxonomy, node_changes
+from aislewise.plans.sales import Sales
 from aislewise.scaling.threads import concurrently
+from aislewise.storage.scratch import scratch_scope
 from aislewise.storage.tables import KeyedTable, Table, publish
 
 
@@ -36,6 +41,20 @@ def publish_category_suggestions(taxonomy: Taxonomy, folder: str) -> DataFrame:
     return publish(suggest_subclasses(taxonomy), f"{folder}/category_suggestions")
 
 
+@scratch_scope()
+def publish_name_matches(
+    receipts: DataFrame, taxonomy: Taxonomy, folder: str, max_distance: int = 2
+) -> DataFrame:
+    """Replace ``<folder>/name_matches``: the products that unknown names may mean, for review.
+
+    The taxonomy is left as it is.
+    """
+    taxonomy = taxonomy.stored()
+    items = unknown_items(Sales.from_receipts(receipts, taxonomy).items)
+    names = aggregate(items.selectExpr("product as name"), ["name"], "count(*) as item_count")
+    return publish(nearest_products(names, taxonomy, max_distance), f"{folder}/name_matches")
+
+
 class TaxonomyStore:
     """A taxonomy in a folder.
 

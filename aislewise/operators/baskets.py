@@ -152,11 +152,15 @@ def product_demand(baskets: DataFrame) -> DataFrame:
     )
 
 
+def unknown_items(items: DataFrame) -> DataFrame:
+    """The items that have a name, but not that of any product."""
+    return items.where(f"product_id = {UNKNOWN} and product is not null")
+
+
 def unknown_names(items: DataFrame) -> DataFrame:
     """The names that match no product, with the items, baskets and customers that have them."""
-    unknown = items.where(f"product_id = {UNKNOWN} and product is not null")
     return aggregate(
-        demand(unknown, ["product", "customer_id"]),
+        demand(unknown_items(items), ["product", "customer_id"]),
         ["product"],
         "sum(item_count) as item_count",
         "sum(basket_count) as basket_count",

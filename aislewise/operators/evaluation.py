@@ -6,32 +6,27 @@ instead, so that each task reduces its share of them before anything is shuffled
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from aislewise.functions.ranking import TIE_DECIMALS
-from aislewise.functions.sql import aggregate
+from aislewise.functions.sql import aggregate, stacked
 from aislewise.storage.scratch import materialize
 
 _OFFER = ("customer_id", "product_id")
 
 
-def _stacked(*sides: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
-
-
 def list_lengths(recommendations: DataFrame, customers: DataFrame) -> DataFrame:
     """``(customer_id, recommendation_count)`` for all ``customers``, also those who get nothing."""
-    rows = _stacked(customers.select("customer_id"), recommendations.select(*_OFFER))
+    rows = stacked(customers.select("customer_id"), recommendations.select(*_OFFER))
     return aggregate(rows, ["customer_id"], "count(product_id) as recommendation_count")
 
 
 def exposure(recommendations: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
     """For every product, how many customers are offered it, get it first, and already buy it."""
     buyers = purchases.select(*_OFFER).distinct()
-    rows = _stacked(
+    rows = stacked(
         products.select("product_id"),
         recommendations.select("product_id", "rank", "similarity"),
         buyers.withColumnRenamed("customer_id", "buyer"),
@@ -58,6 +53,19 @@ def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def compare_lists(lists: Mapping[str, DataFrame], later_items: DataFrame) -> DataFrame:
+    """One row with ``<name>_offers`` and ``<name>_hits`` for each named set of recommendations.
+
+    A hit is an offer that its customer bought in ``later_items``, however often.
+    """
+    sides = [offers.selectExpr(*_OFFER, f"true as {name}") for name, offers in lists.items()]
+    rows = stacked(*sides, later_items.selectExpr(*_OFFER, "true as bought"))
+    pairs = aggregate(rows, _OFFER, *(f"max({name}) as {name}" for name in [*lists, "bought"]))
+    offers = [f"count({name}) as {name}_offers" for name in lists]
+    hits = [f"count_if({name} and bought) as {name}_hits" for name in lists]
+    return pairs.selectExpr(*offers, *hits)
+
+
 def backtest(
     recommendations: DataFrame, served: DataFrame, later_items: DataFrame, ks: Sequence[int]
 ) -> DataFrame:
@@ -66,7 +74,7 @@ def backtest(
     ``served`` holds the customers known when the recommendations were made. Those of them who
     appear in ``later_items`` are evaluated; a hit is a recommended product that they bought then.
     """
-    rows = _stacked(
+    rows = stacked(
         served.selectExpr("customer_id", "true as served"),
         recommendations.select(*_OFFER, "rank"),
         later_items.selectExpr(*_OFFER, "true as bought"),
@@ -124,7 +132,7 @@ def novelty(recommendations: DataFrame, spending: DataFrame) -> DataFrame:
     ``novelty`` is 'new_class', 'new_subclass' within a familiar class, or just 'new_product'.
     """
     place = ["customer_id", "class_id", "subclass_id"]
-    rows = _stacked(
+    rows = stacked(
         recommendations.select(*place, "similarity"), spending.selectExpr(*place, "true as bought")
     )
     labelled = rows.repartition("customer_id").selectExpr(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.functions.sql import comma_list
+from aislewise.jobs.catalog import publish_name_matches
 from aislewise.operators.baskets import (
     category_counts,
     line_sizes,
@@ -15,6 +16,7 @@ from aislewise.operators.baskets import (
 )
 from aislewise.queries.inputs import Inputs
 from aislewise.scaling.numbering import number_rows
+from aislewise.storage.scratch import new_folder
 
 PREVIEW_ROWS = 5
 
@@ -56,6 +58,12 @@ def unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_names(Inputs(spark, data_dir).sales().items)
 
 
+def match_unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of those names, the nearest product within two edits, stored for review."""
+    inputs = Inputs(spark, data_dir)
+    return publish_name_matches(inputs.table("receipts"), inputs.taxonomy, new_folder(spark))
+
+
 def basket_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct subclasses and classes of each receipt."""
     baskets = Inputs(spark, data_dir).sales().baskets

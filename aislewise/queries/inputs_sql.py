@@ -54,7 +54,7 @@ RECEIPT_BASKETS = """
 baskets AS (
     SELECT DISTINCT receipt_id AS basket_id, customer_id, store_id, bought_at, posted_at,
            products AS names
-    FROM receipts WHERE {})"""
+    FROM {receipts} WHERE {condition})"""
 
 ITEMS = f"""
 items AS (
@@ -163,9 +163,9 @@ def with_steps(*steps: str) -> str:
     return f"WITH RECURSIVE {','.join(steps)}"
 
 
-def from_receipts(condition: str = "true", catalog: str = CATALOG) -> str:
-    """All steps, over the receipts that meet ``condition``."""
-    baskets = RECEIPT_BASKETS.format(condition)
+def from_receipts(condition: str = "true", catalog: str = CATALOG, source: str = "receipts") -> str:
+    """All steps, over the receipts in ``source`` that meet ``condition``."""
+    baskets = RECEIPT_BASKETS.format(receipts=source, condition=condition)
     return with_steps(
         catalog, TAXONOMY, baskets, ITEMS, PROFILES, DEFAULT_THRESHOLDS, RULES, MATCHING
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs.catalog import TaxonomyStore, load_taxonomy
+from aislewise.jobs.collaborative import train_and_publish
 from aislewise.jobs.recommendations import publish_recommendations
 from aislewise.jobs.tuning import tune_and_publish
 from aislewise.operators import evaluation
@@ -106,6 +107,15 @@ def recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collaborative_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new products for every customer, learnt from who bought what before June."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark)
+    lists, _ = train_and_publish(
+        inputs.table("receipts"), inputs.taxonomy, folder, BACKTEST_SPLIT_DAY, BEST_PRODUCTS
+    )
+    return lists
+
+
 def recommendation_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest by tenths of similarity: do higher scores sell, and where is a fair cut-off?"""
     earlier, later = Inputs(spark, data_dir).sales_around(BACKTEST_SPLIT_DAY, store=True)

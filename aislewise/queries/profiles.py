@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs.catalog import TaxonomyStore
 from aislewise.jobs.profiles import MonthlySpending, ProfileStore, publish_profiles
+from aislewise.jobs.records import CustomerRecords
 from aislewise.operators import insight, profiles
 from aislewise.operators.baskets import named_items
 from aislewise.operators.checks import reconcile
@@ -44,6 +45,14 @@ def profile_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.compare_profiles(before, store.restate(receipts, catalog.load()))
 
 
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is still stored about each customer once the target customers' cards are erased."""
+    inputs, records = Inputs(spark, data_dir), CustomerRecords(spark, new_folder(spark))
+    records.build(inputs.table("receipts"), inputs.taxonomy)
+    records.erase(inputs.table("target_customers"))
+    return records.summary()
+
+
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items each customer bought, and from how many categories."""
     return profiles.spending_totals(profiles.count_spending(Inputs(spark, data_dir).sales().items))
@@ -61,7 +70,7 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalization_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the summed shares and the factor that scales a share to the average."""
     spending = profiles.count_spending(Inputs(spark, data_dir).sales().items)
-    return profiles.normalization_factors(spending, count_buyers=True).drop("item_count")
+    return profiles.normalization_factors(spending, count_buyers=True).frame.drop("item_count")
 
 
 def _reconciliation(inputs: Inputs) -> DataFrame:

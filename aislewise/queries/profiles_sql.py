@@ -55,3 +55,18 @@ FROM ({from_receipts("bought_at < '2025-04-01'")} SELECT * FROM tastes) a
 FULL JOIN ({from_receipts("bought_at >= '2025-04-01'")} SELECT * FROM tastes) b
      USING (customer_id, dim_id)
 GROUP BY customer_id HAVING items_before > 0 AND items_after > 0"""
+
+_LISTED = "coalesce(customer_id IN (SELECT customer_id FROM target_customers), false)"
+_ANONYMIZED = f"(SELECT * REPLACE (if({_LISTED}, NULL, customer_id) AS customer_id) FROM receipts)"
+
+ERASE_CUSTOMERS = f"""{from_receipts(source=_ANONYMIZED)}
+SELECT customer_id, {_LISTED} AS is_erased, coalesce(spent, 0)::BIGINT AS item_count,
+       coalesce(interest, 0) AS normalized_sum, coalesce(bought, 0) AS history_count,
+       coalesce(offers, '') AS product_ids, coalesce(fit, 0) AS similarity_sum
+FROM (SELECT DISTINCT customer_id FROM receipts WHERE customer_id IS NOT NULL AND len(products) > 0)
+LEFT JOIN (SELECT customer_id, sum(item_count) AS spent, sum(normalized) AS interest
+           FROM tastes GROUP BY ALL) USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS bought FROM history GROUP BY ALL) USING (customer_id)
+LEFT JOIN (SELECT customer_id, string_agg(product_id, ',' ORDER BY rank) AS offers,
+                  sum(similarity) AS fit
+           FROM recommendations GROUP BY ALL) USING (customer_id)"""

@@ -108,6 +108,10 @@ class Table:
         parts = {f"data/{name}" for name in (self._root / "data").names()}
         return [f"{self._root}/{part}" for part in sorted(parts - set(self._current().parts))]
 
+    def discard_own_history(self) -> None:
+        """Remove at once all that this object has written and that the table no longer uses."""
+        self._retire_own_versions(kept=1)
+
     def _current(self) -> _Manifest:
         versions = self._root / "_versions"
         names = versions.names()
@@ -139,7 +143,7 @@ class Table:
             if {(f.name, f.dataType.simpleString()) for f in stored} != set(frame.dtypes):
                 raise ForeignTableError(f"{self._root} has other columns: {stored.simpleString()}")
         part = f"data/{uuid.uuid4().hex}"
-        folder = self._root / part
+        folder = self._own_parts[part] = self._root / part
         frame.write.parquet(str(folder))
         if check:
             check(self._spark.read.schema(frame.schema).parquet(str(folder)))
@@ -158,13 +162,12 @@ class Table:
         draft.create_file(json.dumps(asdict(manifest)))
         draft.rename(final)
 
-        self._own_parts[part] = folder
         self._own_versions.append((final, manifest.parts))
-        self._retire_own_versions()
+        self._retire_own_versions(_KEPT_VERSIONS)
 
-    def _retire_own_versions(self) -> None:
-        """Remove what this object wrote and has long since replaced. Earlier runs' files stay."""
-        while len(self._own_versions) > _KEPT_VERSIONS:
+    def _retire_own_versions(self, kept: int) -> None:
+        """Remove what this object wrote, but for its ``kept`` last versions. Other files stay."""
+        while len(self._own_versions) > kept:
             manifest_file, _ = self._own_versions.popleft()
             manifest_file.remove()
         in_use = {part for _, parts in self._own_versions for part in parts}

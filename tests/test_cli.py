@@ -110,3 +110,10 @@ def test_stream_from_a_landing_folder(run, given, data_dirs, tmp_path):
     streamed = run(command, "rules")
     queried = run(f"query --name pair_rules --data {data_dirs['awkward']}", "pair_rules")
     assert_same(streamed.select(*queried.columns), queried)
+
+
+def test_itemsets_and_pages_of_children(run, given):
+    sets = run(f"itemsets {given('receipts', 'catalog')} --levels class --max-size 2", "itemsets")
+    assert {len(itemset) for (itemset,) in rows(sets, "itemset")} == {1, 2}
+    pages = run(f"list-children {given('catalog')} --page-size 7", "child_pages")
+    assert max(rows(pages, "child_count")) == (7,)

@@ -116,7 +116,7 @@ def test_lookalikes(runner, data):
     statement = f"{FROM_RECEIPTS} SELECT *, normalized / taste_length AS x FROM tastes"
     tastes = runner.sql(statement, data)
     vectors = tastes.pivot(index="customer_id", columns="dim_id", values="x").fillna(0)
-    assert recall_of(runner.result("approx_similar_customers", data), vectors) >= 0.85
+    assert recall_of(runner.result("approx_similar_customers", data), vectors) >= 0.9
 
 
 def test_lookalikes_without_structure_with_many_twins_and_crowded_cells(spark):

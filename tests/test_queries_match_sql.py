@@ -49,6 +49,7 @@ BROAD = """
     recommend recommend_from_files taxonomy_append best_unpurchased recommendation_reasons
     subclass_audiences rank_products store_rules product_pair_rules basket_completion
     recommend_within_segment resolve_targets unknown_items stream_checkout_suggestions
+    taxonomy_child_pages erase_customers
 """.split()
 
 
