@@ -5,6 +5,7 @@ The operators take a frame of documents with a ``text`` column and, where docume
 
 - returns every input row once, with its other columns untouched;
 - replaces an input column that has the name of one of its results;
+- handles a very long text whole, in one task, with memory in proportion to its length;
 - reads a null text as an empty one, and gives an empty result for an empty table.
 
 Nothing else in the library imports this package.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.scaling.bypass import split_affected
 from aislewise.scaling.joins import hashed_if_small
-from aislewise.scaling.sized import measured
+from aislewise.scaling.sized import Sized, measured
 
 LAST_ID = (1 << 63) - 1
 
@@ -17,9 +19,22 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def words_of(text: Column) -> Column:
+    """The stretches between ASCII white space."""
+    return F.array_remove(F.split(text, r"\s+"), "")
+
+
+def digest_of(value: Column) -> Column:
+    """128 bits that stand for a string wherever equal ones are grouped."""
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
+
+
 def text_digest() -> Column:
-    """128 bits that stand for the text wherever equal texts are grouped."""
-    return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
+    return digest_of(text_or_empty())
 
 
 def id_order() -> Column:
@@ -49,19 +64,32 @@ def join_side(frame: DataFrame) -> DataFrame:
     It is broadcast if it is within the limit, and hashed if each partition of it is, so that the
     wide side need not be sorted. Adaptive execution splits the hot keys of a shuffled join.
     """
-    stored = measured(frame)
-    return F.broadcast(stored.frame) if stored.fits_broadcast else hashed_if_small(stored)
+    return _hinted(measured(frame))
 
 
-def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> DataFrame:
+def attach(
+    rows: DataFrame, results: DataFrame, key: Mapping[str, Column], sparse: bool = False
+) -> DataFrame:
     """Add the other columns of ``results``, which has one row per key, or null where it has none.
 
     ``key`` maps the key columns of ``results`` to the expressions that give them for ``rows``.
+    If the results are ``sparse`` but too large to broadcast, rows without one skip the shuffle.
     """
     values = [name for name in results.columns if name not in key]
     working = {name: free_name(rows, f"_attached_{name}") for name in results.columns}
-    side = join_side(results.toDF(*working.values()))
-    joined = rows.join(side, [value == F.col(working[name]) for name, value in key.items()], "left")
+    side = measured(results.toDF(*working.values()))
+    same = [value == F.col(working[name]) for name, value in key.items()]
+    if sparse and not side.fits_broadcast:
+        listed = side.frame.select(F.xxhash64(*[working[name] for name in key]))
+        affected, others = split_affected(rows, F.xxhash64(*key.values()), listed)
+        joined = affected.join(_hinted(side), same, "left")
+        joined = joined.unionByName(others, allowMissingColumns=True)
+    else:
+        joined = rows.join(_hinted(side), same, "left")
     return joined.withColumns({name: F.col(working[name]) for name in values}).drop(
         *working.values()
     )
+
+
+def _hinted(side: Sized) -> DataFrame:
+    return F.broadcast(side.frame) if side.fits_broadcast else hashed_if_small(side)

@@ -9,20 +9,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.llm.conversation_repair import repair_conversations, transcript_digests
 from aislewise.llm.decontamination import find_contamination
 from aislewise.llm.frames import attach, document_key, text_digest, text_or_empty
 from aislewise.llm.jaccard_join import jaccard_join
 from aislewise.llm.language_model import EncodedCorpus, score_documents, train_language_model
 from aislewise.llm.line_dedup import remove_repeated_lines
 from aislewise.llm.maxscore import quantize, top_k
+from aislewise.llm.periodic_runs import find_periodic_runs
 from aislewise.llm.quality import classify_quality, train_quality_model
 from aislewise.llm.secret_scan import find_secrets
 from aislewise.llm.sharding import assign_shards, document_size
 from aislewise.llm.tables import held_out_for_quality, in_fold, quality_training_labels, read_table
 from aislewise.llm.tokenization import encode_documents, load_codec
+from aislewise.llm.url_filter import ALLOW, BLOCK, judge_urls, learn_rules, url_part, url_tokens
 from aislewise.llm.word_scores import unigram_scores
+from aislewise.scaling.sized import local_frame
 from aislewise.storage.scratch import materialize
 
+# The hosts and paths whose verdict is set by hand.
+LISTED_URLS = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
+# Words that mark a host as a gambling, pharmacy or adult site.
+SPAM_WORDS = ("bets", "betting", "casino", "poker", "cialis", "pills", "viagra", "porn", "xxx")
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under attention and unigram models of nine tenths."""
@@ -129,6 +143,52 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the listed rules or else by rules learnt from labels."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    listed = local_frame(spark, LISTED_URLS, "host string, path string, verdict string")
+    learnt = learn_rules(_labelled_urls(pages, read_table(spark, data_dir, "labels")))
+    judged = judge_urls(pages, listed, learnt)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "learnt_rule")
+
+
+def repair_digests(turns: DataFrame, **options: object) -> DataFrame:
+    """The faults and the cheapest repair of each conversation, with a digest of the result."""
+    repair = repair_conversations(turns, **options)
+    digests = transcript_digests(repair.turns).toDF("digested", "sha256")
+    joined = repair.report.join(digests, F.expr("conv_id <=> digested"), "left")
+    return joined.selectExpr(*repair.report.columns, "nvl(sha256, sha2('', 256)) repaired_sha256")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all runs and of the collapsed text."""
+    longest = "array_min(transform(runs, x -> struct(-x.length as shortness, x.start, x.period)))"
+    lines = r"transform(runs, x -> concat(concat_ws(',', x.start, x.length, x.period), '\n'))"
+    return find_periodic_runs(docs).withColumn("longest", F.expr(longest)).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) as n_runs",
+        "longest.start",
+        "-longest.shortness as length",
+        "longest.period",
+        "-1000 * longest.shortness div longest.period as exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) as runs_sha256",
+        "sha2(collapsed, 256) as collapsed_sha256",
+    )
+
+
+def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """A page is bad if its host has a spam word, or the document it shows is toxic or poor.
+
+    That document is the last number in the path. Any other page with labels is good.
+    """
+    shown = F.regexp_extract(url_part("path"), r"(?<!\d)(\d++)\D*+\z", 1).try_cast("long")
+    spam = F.arrays_overlap(url_tokens(), F.lit([f"host:{word}" for word in SPAM_WORDS]))
+    urls = pages.select("url", shown.alias("doc_id"), spam.alias("spam"))
+    verdict = f"case when toxic = 1 or quality = 0 then '{BLOCK}' when quality = 1 then '{ALLOW}' end"
+    rated = urls.where("not spam").join(labels, "doc_id").selectExpr("url", f"{verdict} as verdict")
+    return rated.unionByName(urls.where("spam").select("url", F.lit(BLOCK).alias("verdict")))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
