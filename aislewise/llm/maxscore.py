@@ -4,7 +4,9 @@ Vectors are rows ``(id, terms, weights)`` with two integer arrays of equal lengt
 text's words, say, or the components of a quantized embedding. Weights may be negative.
 
 The candidates are dealt to shards and the queries to blocks, both of bounded size. A task inverts
-one shard and answers one block from it, and the shards' short lists are merged per query.
+one shard and answers one block from it, and the shards' short lists are merged per query. Shards
+are searched in waves that grow fourfold. Each wave starts from the k-th best score of all before
+it, so most shards prune against a threshold that none of them could have reached alone.
 """
 
 from __future__ import annotations
@@ -15,15 +17,16 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import flat_values, owners, run_offsets, run_starts
 from aislewise.scaling.sized import measured
+from aislewise.storage.scratch import materialize
 
-# Between vectors whose squared lengths are below this, no partial sum leaves 64 bits.
-_LARGEST_SQUARE = 9.2e18
-# A shard's first rows are scored in full, to give the others a threshold to beat.
+_LONG_LIMIT = 1 << 63
+_WAVE_GROWTH = 4
+# A shard's first rows are searched apart, to give the others a threshold to beat.
 _OPENING_ROWS = 512
 _SEGMENT_ROWS = 16384
 _HITS = pa.schema([(name, pa.int64()) for name in ("query", "query_id", "id", "score")])
@@ -32,15 +35,20 @@ _HITS = pa.schema([(name, pa.int64()) for name in ("query", "query_id", "id", "s
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``(vec_id, embedding)`` as vectors whose terms are the dimensions, of ``floor(scale * x)``.
 
-    Left out are vectors that are null or hold a null or non-finite component, and those so large
-    that a score could overflow 64 bits. A shorter vector counts as padded with zeros.
+    Left out are vectors that are null or hold a null or non-finite component. A weight that does
+    not fit 64 bits is an error. A shorter vector counts as padded with zeros.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return embeddings.where(square < _LARGEST_SQUARE).select(
+
+    def weight(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        fits = F.when(F.abs(scaled) < float(_LONG_LIMIT), F.floor(scaled))
+        return fits.otherwise(F.raise_error("a scaled component does not fit 64 bits"))
+
+    finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    return embeddings.where(finite).select(
         F.col("vec_id").alias("id"),
         F.transform("embedding", lambda _, position: position).alias("terms"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("weights"),
+        F.when(finite, F.transform("embedding", weight)).alias("weights"),
     )
 
 
@@ -56,40 +64,59 @@ def top_k(
 
     Ties go to the smaller id, and a candidate without a common term scores 0. Rows with a null id
     or a malformed vector take no part. Every candidate row counts, repeated or not. A repeated
-    query is answered once, and different queries with one id each get their own ranking.
+    query is answered once, and different queries with one id each get their own ranking. Sums are
+    exact at any size; a leading score that does not fit 64 bits is an error.
     """
     serial = F.monotonically_increasing_id()
     asked = measured(_well_formed(queries).distinct().withColumn("serial", serial))
     indexed = measured(_well_formed(candidates).withColumn("serial", serial))
-    sizes = {
-        "shard": max(1, math.ceil(indexed.bytes / shard_bytes)),
-        "block": max(1, math.ceil(asked.bytes / block_bytes)),
-    }
-
-    def dealt(rows: DataFrame, own: str, other: str):
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("serial"), F.lit(sizes[own])).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))))
-        return rows.groupBy("shard", "block")
+    shards = max(1, math.ceil(indexed.bytes / shard_bytes))
+    blocks = max(1, math.ceil(asked.bytes / block_bytes))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, exclude_own_id)
+        return search_shard(block, shard, k, exclude_own_id)[0]
 
-    cells = dealt(asked.frame, "block", "shard").cogroup(dealt(indexed.frame, "shard", "block"))
-    hits = cells.applyInArrow(search, "query long, query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-    return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    waiting, best, first = asked.frame.withColumn("floor", F.lit(None).cast("long")), None, 0
+    while True:
+        wave = range(first, min(shards, max(1, _WAVE_GROWTH * first)))
+        cells = _dealt(waiting, "block", blocks, range(blocks), "shard", wave).cogroup(
+            _dealt(indexed.frame, "shard", shards, wave, "block", range(blocks))
+        )
+        hits = cells.applyInArrow(search, "query long, query_id long, id long, score long")
+        hits = hits if best is None else hits.unionByName(best.drop("rank"))
+        best = hits.withColumn("rank", rank).where(F.col("rank") <= k)
+        if wave.stop == shards:
+            return best.select("query_id", "rank", "id", "score")
+        best, first = materialize(best), wave.stop
+        floors = best.where(F.col("rank") == k).selectExpr("query as serial", "score as floor")
+        waiting = asked.frame.join(floors, "serial", "left")
+
+
+def _dealt(
+    rows: DataFrame, own: str, parts: int, wanted: range, other: str, partners: range
+) -> GroupedData:
+    """Deal rows to ``parts``, and send those of the ``wanted`` ones to each of the ``partners``."""
+    rows = rows.withColumn(own, F.pmod(F.xxhash64("serial"), F.lit(parts)).cast("int"))
+    rows = rows.where(F.col(own).between(wanted[0], wanted[-1]))
+    rows = rows.withColumn(other, F.explode(F.sequence(F.lit(partners[0]), F.lit(partners[-1]))))
+    return rows.groupBy("shard", "block")
 
 
 class Segment:
-    """An inverted index of some rows: per term, the rows that have it and its extreme weights."""
+    """An inverted index of some rows: per term, the rows that have it and its extreme weights.
 
-    def __init__(self, vectors: pa.Table) -> None:
+    Sums are of type ``kind``: 64-bit integers, or ``object`` for Python's unbounded ones.
+    """
+
+    def __init__(self, vectors: pa.Table, kind: type = np.int64) -> None:
         self.ids = vectors["id"].to_numpy()
         terms, offsets = flat_values(vectors["terms"])
         order = np.argsort(terms, kind="stable")
         terms, rows = terms[order], owners(offsets)[order]
         entries = np.flatnonzero(run_starts(terms) | run_starts(rows))
-        self._weights = np.add.reduceat(flat_values(vectors["weights"])[0][order], entries)
+        weights = flat_values(vectors["weights"])[0][order].astype(kind, copy=False)
+        self._weights = np.add.reduceat(weights, entries)
         self._rows = rows[entries]
         self._offsets = run_offsets(terms[entries])
         self._terms = terms[entries[self._offsets[:-1]]]
@@ -107,7 +134,7 @@ class Segment:
         non_essential = max(0, bisect_right(reach, threshold) - 1)
 
         size = len(self.ids)
-        scores, met = np.zeros(size, np.int64), np.full(size, threshold < 0)
+        scores, met = np.zeros(size, self._weights.dtype), np.full(size, threshold < 0)
         for _, weight, start, end in postings[non_essential:]:
             rows = slice(None) if end - start == size else self._rows[start:end]
             scores[rows] += weight * self._weights[start:end]
@@ -142,27 +169,42 @@ class Segment:
         return np.where(self._rows[at] == rows, self._weights[at], 0)
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
+def search_shard(
+    block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool
+) -> tuple[pa.Table, int]:
+    """Each query's best hits that reach its ``floor``, and how many postings were read for them."""
     if not len(block) or not len(shard):
-        return _HITS.empty_table()
+        return _HITS.empty_table(), 0
     # In order of id, a later row loses every tie and so has to beat the threshold outright.
     shard = shard.sort_by("id")
+    kind = np.int64 if 2 * _largest_sum(block) * _largest_sum(shard) < _LONG_LIMIT else object
     cuts = [0, *range(_OPENING_ROWS, len(shard), _SEGMENT_ROWS), len(shard)]
-    segments = [Segment(shard[start:end]) for start, end in zip(cuts, cuts[1:])]
-    (terms, offsets), (weights, _) = flat_values(block["terms"]), flat_values(block["weights"])
+    segments = [Segment(shard[start:end], kind) for start, end in zip(cuts, cuts[1:])]
+    terms, offsets = flat_values(block["terms"])
+    weights = flat_values(block["weights"])[0].astype(kind, copy=False)
 
     lists = []
-    for query_id, start, end in zip(block["id"].to_pylist(), offsets, offsets[1:]):
-        best = np.zeros((2, 0), np.int64)
+    for query, start, end in zip(block.select(["id", "floor"]).to_pylist(), offsets, offsets[1:]):
+        best = np.zeros((2, 0), kind)
+        threshold = -math.inf if query["floor"] is None else query["floor"] - 1
         for segment in segments:
-            threshold = int(best[1, -1]) if best.shape[1] == k else -math.inf
             found = np.stack(segment.above(terms[start:end], weights[start:end], threshold))
-            best = np.hstack([best, found[:, found[0] != query_id] if exclude_own_id else found])
-            best = best[:, np.lexsort((best[0], -best[1]))[:k]]
+            best = np.hstack([best, found[:, found[0] != query["id"]] if exclude_own_id else found])
+            best = best[:, np.argsort(-best[1], kind="stable")[:k]]
+            threshold = int(best[1, -1]) if best.shape[1] == k else threshold
         lists.append(best)
     asked = np.repeat(np.arange(len(block)), [best.shape[1] for best in lists])
-    ids, scores = np.hstack(lists)
-    return pa.table([block["serial"].take(asked), block["id"].take(asked), ids, scores], _HITS)
+    hits = np.hstack(lists)
+    if np.abs(hits[1]).max(initial=0) >= _LONG_LIMIT:
+        raise OverflowError("a score does not fit 64 bits")
+    columns = [block["serial"].take(asked), block["id"].take(asked), *hits.astype(np.int64)]
+    return pa.table(columns, _HITS), sum(segment.postings_read for segment in segments)
+
+
+def _largest_sum(vectors: pa.Table) -> float:
+    """The greatest sum of one vector's absolute weights, and at least 1."""
+    weights, offsets = flat_values(vectors["weights"])
+    return np.bincount(owners(offsets), np.abs(weights.astype(float))).max(initial=1)
 
 
 def _well_formed(vectors: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from aislewise.llm.maxscore import Segment, quantize, top_k
+from aislewise.llm.maxscore import Segment, quantize, search_shard, top_k
 from aislewise.llm.queries import nearest_vectors
 from aislewise.llm.queries_sql import NEAREST_VECTORS
 from aislewise.scaling.sized import local_frame
@@ -65,7 +65,7 @@ def test_shards_and_blocks_merge_to_the_exact_ranking_with_ties_and_copies(spark
         local_frame(spark, queries + queries[:3], VECTORS),
         local_frame(spark, candidates, VECTORS),
         k=7,
-        shard_bytes=100_000,
+        shard_bytes=50_000,
         block_bytes=700,
     )
     assert rows(found) == brute_force(queries, candidates, 7)
@@ -80,7 +80,6 @@ def test_unusable_vectors_take_no_part_and_short_lists_are_whole(spark):
         (4, [1.0, None], None),
         (5, [math.nan, 1.0], None),
         (6, [-math.inf, 1.0], None),
-        (7, [3e38, 1.0], None),
         (None, [1.0, 1.0], None),
     ]
     schema = "vec_id long, embedding array<float>, id string"
@@ -94,6 +93,34 @@ def test_unusable_vectors_take_no_part_and_short_lists_are_whole(spark):
     assert rows(top_k(vectors, vectors.limit(0))) == rows(top_k(vectors.limit(0), vectors)) == []
 
 
+def test_large_vectors_take_part_and_only_a_true_overflow_is_an_error(spark):
+    embeddings = [[1.0, 0.0], [0.5, 0.0], [3e6, 0.0], [3e6, 3e6], [3e6, -3e6], [3e38, 1.0]]
+    table = local_frame(spark, list(enumerate(embeddings)), "vec_id long, embedding array<float>")
+
+    def search(query, *candidates):
+        sides = (quantize(table.where(table.vec_id.isin(*ids))) for ids in ([query], candidates))
+        return rows(top_k(*sides), "rank", "id", "score")
+
+    assert search(0, 1, 2) == [(1, 2, 3_000_000 << 20), (2, 1, 1 << 19)]
+    assert search(3, 3, 4) == [(1, 4, 0)]
+    for query, candidate in [(2, 3), (0, 5)]:
+        with pytest.raises(Exception, match="does not fit 64 bits"):
+            search(query, candidate)
+
+
+def test_a_threshold_from_other_shards_saves_reading():
+    vectors = [(n, [0, 1 + n % 100], [1 + n % 3, n // 100]) for n in range(5000)]
+    shard = pa.table(list(map(list, zip(*vectors))), ["id", "terms", "weights"])
+
+    def search(floor):
+        query = {"serial": 0, "id": -1, "terms": [0, 8], "weights": [1, 1], "floor": floor}
+        hits, read = search_shard(pa.Table.from_pylist([query]), shard, 10, True)
+        return hits["score"].to_pylist(), read
+
+    (alone, all_read), (helped, read) = search(None), search(48)
+    assert helped == [score for score in alone if score >= 48] and read < all_read / 10
+
+
 def test_the_report_matches_its_sql(spark):
     folder = sample_folder("sf0.1")
     with duckdb.connect() as connection:
