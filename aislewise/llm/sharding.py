@@ -11,14 +11,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from aislewise.llm.frames import id_order, join_side, text_digest, text_or_empty
 from aislewise.storage.scratch import materialize
 
-_PIECES_PER_SHARD = 256
+# A point is heavy if it exceeds both this share of a shard and so many average points.
+_HEAVY_SHARE = 1 / 256
+_HEAVY_POINTS = 4
 
 
 def document_size() -> Column:
@@ -41,9 +43,11 @@ def assign_shards(
     the node, relative to its width in the whole table. Numbers and times keep their order, with
     null and non-finite values first; other values are placed by a hash.
 
-    Equal texts share a shard, so a cut can miss its median by half such a group. Only a group that
-    is larger than the target is divided. Repeated rows each get a slot. ``size`` and ``group``
-    replace ``document_size`` and the text, so that a manifest without texts can be sharded.
+    Equal texts share a shard. A heavy group that lies across a cut goes to a side that has room for
+    it, and light neighbours cross over to make up for it; shards are uneven only if there are too
+    few of those. A group larger than the target fills as few shards as it can. Repeated rows each
+    get a slot. ``size`` and ``group`` replace ``document_size`` and the text, so that a manifest
+    without texts can be sharded.
     """
     axes = [f"x{number}" for number in range(len(dimensions))]
     rows = docs.select(
@@ -54,20 +58,24 @@ def assign_shards(
         *[_coordinate(docs, name).alias(axis) for name, axis in zip(dimensions, axes)],
     )
     points = _points(rows, axes)
-    total, largest, *widths = points.agg(F.sum("size"), F.max("size"), *map(_width, axes)).first()
-    leaves = shards or max(1, math.ceil((total or 0) / target_bytes))
-    if total and largest * leaves > total:
+    sizes = [F.coalesce(measure("size"), F.lit(0)) for measure in (F.sum, F.max, F.avg)]
+    total, largest, mean, *widths = points.agg(*sizes, *map(_width, axes)).first()
+    leaves = shards or max(1, math.ceil(total / target_bytes))
+    heavy = max(_HEAVY_SHARE * total / leaves, _HEAVY_POINTS * mean)
+    if largest * leaves > total:
         rows = _divide_large_groups(rows, points, total / leaves)
         points = _points(rows, axes)
 
     # A node is known by its first shard, and by how many leaves it will have.
     points = points.withColumn("leaves", F.lit(leaves))
     for _ in range((leaves - 1).bit_length()):
-        points = materialize(_split_nodes(points, dict(zip(axes, widths))))
+        ordered = _along_widest_axis(points, dict(zip(axes, widths)), heavy)
+        sided = _cut_around_heavy(ordered) if largest > heavy else _cut_at_median(ordered)
+        points = materialize(_descend(sided).select(points.columns))
 
     placed = rows.join(join_side(points.select("point", "shard")), "point")
     placed = placed.select("row", "shard", "doc", "point", F.lit(1).alias("size"))
-    slotted = _with_size_before(placed, ["doc", "point"])
+    slotted = _with_sums_before(placed, ["doc", "point"], before="size")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("before"))
     return slotted.select(row.alias("row")).select("row.*")
 
@@ -78,41 +86,67 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _split_nodes(points: DataFrame, full_widths: dict[str, float | None]) -> DataFrame:
-    """Cut every node at the weighted median, or for odd leaves the nearest share, of its axis."""
+def _along_widest_axis(
+    points: DataFrame, full_widths: dict[str, float | None], heavy: float
+) -> DataFrame:
+    """Line up each node's points. Its ``quota`` is the part of its ``total`` due to the left."""
     shares = [
         F.coalesce(_width(axis) / (full or 1), F.lit(0.0)) for axis, full in full_widths.items()
     ]
     widest = F.array_position(F.array(*shares), F.array_max(F.array(*shares))) - 1
-    nodes = points.groupBy("shard").agg(F.sum("size").alias("total"), widest.alias("axis"))
+    points = points.withColumn("heavy", F.when(F.col("size") > heavy, F.col("size")).otherwise(0))
+    nodes = points.groupBy("shard").agg(
+        F.sum("size").alias("total"), F.sum("heavy").alias("heavy_total"), widest.alias("axis")
+    )
     along = F.get(F.array(*full_widths), F.col("axis").cast("int"))
-    ordered = _with_size_before(
-        points.join(join_side(nodes), "shard").withColumn("along", along), ["along", "point"]
+    placed = points.join(join_side(nodes), "shard").withColumn("along", along)
+    ordered = _with_sums_before(placed, ["along", "point"], before="size", heavy_before="heavy")
+    return ordered.withColumn("quota", F.expr("double(total) * (leaves div 2) / leaves"))
+
+
+def _cut_at_median(ordered: DataFrame) -> DataFrame:
+    return ordered.withColumn("goes_right", F.expr("before + size / 2 >= quota"))
+
+
+def _cut_around_heavy(ordered: DataFrame) -> DataFrame:
+    """Put each heavy point where it overflows least, then cut the light ones at what is left."""
+    over_left = "greatest(0, heavy_before + heavy - quota)"
+    over_right = "greatest(0, heavy_total - heavy_before - (total - quota))"
+    side = f"if(leaves = 1 or {over_left} = {over_right}, goes_right, {over_right} < {over_left})"
+    sided = materialize(_cut_at_median(ordered).withColumn("goes_right", F.expr(side)))
+    taken = sided.groupBy("shard").agg(F.expr("sum(if(goes_right, 0, heavy)) as taken"))
+    side = "if(heavy > 0, goes_right, before - heavy_before + size / 2 >= quota - taken)"
+    return sided.join(join_side(taken), "shard").withColumn("goes_right", F.expr(side))
+
+
+def _descend(sided: DataFrame) -> DataFrame:
+    left, goes_right = F.expr("int(leaves div 2)"), F.col("goes_right")
+    return sided.withColumns(
+        {
+            "shard": F.col("shard") + F.when(goes_right, left).otherwise(0),
+            "leaves": F.when(goes_right, F.col("leaves") - left).otherwise(left),
+        }
     )
-    left = F.expr("int(leaves div 2)")
-    goes_right = F.expr("(before + size / 2) * leaves") >= F.col("total").cast("double") * left
-    children = {
-        "shard": F.col("shard") + F.when(goes_right, left).otherwise(0),
-        "leaves": F.when(goes_right, F.col("leaves") - left).otherwise(left),
-    }
-    return ordered.withColumns(children).select(points.columns)
 
 
-def _with_size_before(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``before``, the summed size of the earlier rows of the shard.
+def _with_sums_before(rows: DataFrame, order: Sequence[str], **summed: str) -> DataFrame:
+    """Add, under each given name, the sum of a column over the earlier rows of the shard.
 
     The rows are sorted into ranges and stored, so that a retry sees the same ranges. Each range is
     summed on its own and starts from the total of those before it.
     """
+
+    def earlier(window: WindowSpec) -> dict[str, Column]:
+        window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(column).over(window) - F.col(column) for name, column in summed.items()}
+
     ranged = rows.repartitionByRange("shard", *order).withColumn("range", F.spark_partition_id())
     ranged = materialize(ranged)
-    sums = ranged.groupBy("shard", "range").agg(F.sum("size").alias("size"))
-    across = F.sum("size").over(Window.partitionBy("shard").orderBy("range")) - F.col("size")
-    starts = sums.select("shard", "range", across.alias("start"))
-    within = Window.partitionBy("shard", "range").orderBy(*order)
-    running = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    started = ranged.join(join_side(starts), ["shard", "range"])
-    return started.withColumn("before", F.col("start") + running - F.col("size"))
+    sums = ranged.groupBy("shard", "range").agg(*[F.sum(x).alias(x) for x in summed.values()])
+    starts = sums.withColumns(earlier(Window.partitionBy("shard").orderBy("range")))
+    started = ranged.join(join_side(starts.select("shard", "range", *summed)), ["shard", "range"])
+    within = earlier(Window.partitionBy("shard", "range").orderBy(*order))
+    return started.withColumns({name: F.col(name) + within[name] for name in summed})
 
 
 def _points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -125,8 +159,9 @@ def _points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
 def _divide_large_groups(rows: DataFrame, points: DataFrame, target: float) -> DataFrame:
     large = join_side(points.where(F.col("size") > target).select("point"))
     members = rows.join(large, "point", "left_semi").withColumn("shard", F.col("point"))
-    piece = F.floor(F.col("before") * (_PIECES_PER_SHARD / target))
-    divided = _with_size_before(members, ["doc"]).withColumn("point", F.xxhash64("point", piece))
+    # Pieces the size of a shard differ only in the lowest bits, which keeps them next to each other.
+    piece = F.col("point").bitwiseXOR(F.floor(F.col("before") / target))
+    divided = _with_sums_before(members, ["doc"], before="size").withColumn("point", piece)
     divided = materialize(divided.select(rows.columns))
     return rows.join(large, "point", "left_anti").unionByName(divided)
 

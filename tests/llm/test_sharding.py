@@ -1,6 +1,10 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
+
+import pytest
 
 from aislewise.llm.queries import document_shards
 from aislewise.llm.sharding import assign_shards, write_shards
@@ -43,6 +47,42 @@ def test_medians_weigh_bytes_and_cut_through_a_hot_source_and_a_huge_group(large
     assert sum(any(row.text == "copied" for row in members) for members in shards.values()) == 1
 
 
+def plain_tree(points, leaves, full_widths):
+    """The ids in each leaf, for points ``(id, size, x, y)``."""
+    if leaves == 1:
+        return [sorted(point[0] for point in points)]
+    axis = 2 + max((0, 1), key=lambda n: widths(points)[n] / full_widths[n])
+    points = sorted(points, key=lambda point: point[axis])
+    ends = list(accumulate(point[1] for point in points))
+    quota = ends[-1] * (leaves // 2) / leaves
+    cut = sum(end - point[1] / 2 < quota for end, point in zip(ends, points))
+    left = plain_tree(points[:cut], leaves // 2, full_widths)
+    return left + plain_tree(points[cut:], leaves - leaves // 2, full_widths)
+
+
+def widths(points):
+    return [max(values) - min(values) for values in list(zip(*points))[2:]]
+
+
+def test_the_leaves_are_those_of_a_plain_tree(spark):
+    draw = random.Random(1)
+    points = [(n, draw.randint(5, 60), draw.gauss(), 50 * draw.random() ** 3) for n in range(500)]
+    rows = [(n, f"{n:0{size - 1}}", x, y) for n, size, x, y in points]
+    sharded = assign_shards(documents(spark, rows, "x double, y double"), ["x", "y"], shards=3)
+    shards = by_shard(sharded.collect())
+    found = [[row.doc_id for row in shards[shard]] for shard in range(3)]
+    assert found == plain_tree(points, 3, widths(points))
+
+
+@pytest.mark.parametrize(("copies", "holders"), [(120, 1), (130, 2)])
+def test_a_group_about_as_large_as_a_shard_leaves_the_shards_even(spark, copies, holders):
+    rows = [(n, f"{max(n, copies - 1):099}", n * 37 % 1000) for n in range(1000)]
+    rows = [(n, text, 480 if n < copies else x) for n, text, x in rows]
+    shards = by_shard(assign_shards(documents(spark, rows, "x int"), ["x"], shards=8).collect())
+    assert [len(shards[shard]) for shard in range(8)] == [125] * 8
+    assert sum(members[0].doc_id < copies for members in shards.values()) == holders
+
+
 def test_odd_rows_and_empty_tables(spark):
     marks = [None, math.nan, math.inf, -1e308, 1e308]
     rows = [(*row, marks[n % 5], None, "stale") for n, row in enumerate(odd_rows())]
