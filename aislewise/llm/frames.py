@@ -91,5 +91,13 @@ def attach(
     )
 
 
+def rows_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of the ``keys`` in its columns; few others are shuffled."""
+    side, hashed = measured(keys), F.xxhash64(*keys.columns)
+    if not side.fits_broadcast:
+        rows, _ = split_affected(rows, hashed, side.frame.select(hashed))
+    return rows.join(_hinted(side), keys.columns, "left_semi")
+
+
 def _hinted(side: Sized) -> DataFrame:
     return F.broadcast(side.frame) if side.fits_broadcast else hashed_if_small(side)

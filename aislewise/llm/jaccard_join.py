@@ -9,10 +9,11 @@
    edge per text. Pairs never become rows.
 5. The edges are joined into classes.
 
-Exact copies cost nothing beyond their own rows. Counting the links within a group of m different
-near copies is inherently quadratic; it is spread over about (m / 512)^2 / 2 tasks. Classes alone
-need less: each cell of a large crowd first meets just one other cell, and texts that this connects
-to one *clan* are not compared again. That takes about m / 512 tasks, and the classes are the same.
+Exact copies cost nothing beyond their own rows, and texts of one *clan* are never paired. Where
+links are counted, a crowd's clan is its core: the texts so close to its commonest shingles that the
+triangle inequality links every two of them. Where only classes are needed, it is whatever meeting
+one cell connects. Either takes one pass over the crowd. Only the m texts of a crowd that are in no
+clan, because some of their pairs may miss the threshold, take about (m / 512)^2 / 2 tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import distinct_pairs, flat_values, list_array, owners, run_starts
 from aislewise.llm.components import connected_components
-from aislewise.llm.frames import LAST_ID, attach, id_order, join_side, text_digest
+from aislewise.llm.frames import LAST_ID, attach, id_order, join_side, rows_among, text_digest
 from aislewise.llm.lsh_forest import FULL_DEPTH, Forest, dropped_bits, share_a_node
 from aislewise.llm.tasks import sum_over_tasks, valid_text, with_computed
 from aislewise.llm.words import shingles
@@ -52,7 +53,10 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), cell_texts: int = 5
     """
     texts = _linked_texts(docs, forest, cell_texts, all_links=True)
     class_id = F.nullif(F.col("first.doc"), F.lit(LAST_ID)).alias("class_id")
-    return attach(docs, texts.select("digest", class_id, "n_links"), {"digest": text_digest()})
+    linked = texts.where("n_links > 0").select("digest", class_id, "n_links")
+    alone = {"class_id": F.col("doc_id").cast("long"), "n_links": F.lit(0)}
+    marked = attach(docs, linked, {"digest": text_digest()}, sparse=True)
+    return marked.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 
 def drop_near_duplicates(
@@ -60,14 +64,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of ``jaccard_join``, unchanged: the one with the least ``doc_id``."""
     texts = _linked_texts(docs, forest, cell_texts, all_links=False)
-    keepers = join_side(texts.where("digest = first.digest").select("doc", "digest", "copies"))
+    crowded = texts.where("copies > 1 or digest != first.digest")
+    crowded = crowded.selectExpr("digest", "doc as least", "digest = first.digest as leads")
     rows = docs.select(
         F.struct("*").alias("row"), id_order().alias("doc"), text_digest().alias("digest")
     )
-    kept = rows.join(keepers, ["doc", "digest"])
+    marked = attach(rows, crowded, {"digest": F.col("digest")}, sparse=True)
     # Only a text with copies can be a repeated row, so only those pay for a shuffle.
-    copied = kept.where("copies > 1").dropDuplicates(["digest"])
-    return kept.where("copies = 1").unionByName(copied).select("row.*")
+    copied = marked.where("leads and doc = least").dropDuplicates(["digest"])
+    return marked.where("leads is null").unionByName(copied).select("row.*")
 
 
 def _linked_texts(docs: DataFrame, forest: Forest, cell_texts: int, all_links: bool) -> DataFrame:
@@ -80,15 +85,17 @@ def _linked_texts(docs: DataFrame, forest: Forest, cell_texts: int, all_links: b
     leaves = texts.where("shingles > 0")
     depth = forest.shorten(_measure_depths(leaves, forest))
 
+    def contents(members: DataFrame) -> DataFrame:
+        wanted = rows_among(rows, members.select("digest"))
+        return wanted.select("digest", valid_text().alias("text")).dropDuplicates(["digest"])
+
     def verify(cells: DataFrame, visits: DataFrame) -> DataFrame:
         """``(id, links, root)`` from letting each text meet the ``other`` cells that it visits."""
-        wanted = rows.join(join_side(cells.select("digest")), "digest", "left_semi")
-        contents = wanted.select("digest", valid_text().alias("text")).dropDuplicates(["digest"])
         sent = visits.selectExpr(
             "id", "cell", "least(cell, other) as low", "greatest(cell, other) as high"
         )
         sent = sent.join(texts.select("id", "digest", "copies", "labels"), "id")
-        sent = sent.join(contents, "digest").drop("digest")
+        sent = sent.join(contents(cells), "digest").drop("digest")
         return materialize(
             sent.groupBy("low", "high").applyInArrow(
                 lambda pairing: _verify(pairing, forest, depth), "id long, links long, root long"
@@ -97,10 +104,14 @@ def _linked_texts(docs: DataFrame, forest: Forest, cell_texts: int, all_links: b
 
     crowded = _crowded_nodes(leaves, depth)
     homes = _find_homes(crowded, leaves)
-    if not all_links:
+    if all_links:
+        homes = _gather_cores(homes, cell_texts, contents, forest)
+    else:
         homes = _gather_clans(homes, cell_texts, verify)
     cells = materialize(_deal_cells(homes, cell_texts))
-    kin = cells.where(f"clan != {_NO_CLAN}").selectExpr("id", "0L as links", "clan as root")
+    kin = cells.where(f"clan != {_NO_CLAN}")
+    kin = kin.join(kin.groupBy("clan").agg(F.sum("copies").alias("rows")), "clan")
+    kin = kin.selectExpr("id", "rows - copies as links", "clan as root")
     verified = verify(cells, _visits(crowded, cells)).unionByName(kin)
 
     components = connected_components(verified.selectExpr("id as a", "root as b"))
@@ -159,7 +170,7 @@ def _find_homes(crowded: DataFrame, leaves: DataFrame) -> DataFrame:
     homes = leaders.join(leaders.toDF("leader", "home"), "leader").join(leaves, "id")
     seats = F.ceil(F.col("shingles") / _SHINGLES_PER_SEAT).alias("seats")
     clan = F.lit(_NO_CLAN).cast("long").alias("clan")
-    return materialize(homes.select("id", "digest", "home", seats, clan))
+    return materialize(homes.select("id", "digest", "copies", "home", seats, clan))
 
 
 def _deal_cells(homes: DataFrame, cell_texts: int) -> DataFrame:
@@ -184,7 +195,51 @@ def _gather_clans(
     edges = verify(large.frame, visits).selectExpr("id as a", "root as b")
     members = connected_components(edges).toDF("id", "joined")
     clans = members.groupBy("joined").count().where(f"count > {cell_texts}")
-    moved = homes.join(members.join(clans, "joined", "left_semi"), "id", "left")
+    return _rehoused(homes, members.join(clans, "joined", "left_semi"))
+
+
+def _gather_cores(
+    homes: DataFrame, cell_texts: int, contents: Callable[[DataFrame], DataFrame], forest: Forest
+) -> DataFrame:
+    """Make a clan of the texts that lie within half the threshold's distance of a crowd's centre.
+
+    The centre is the shingles that most texts of the crowd's first cell have. Jaccard distance is a
+    metric, so any other centre would give the same links, only with more pairs left to verify.
+    """
+    large = measured(_deal_cells(homes, cell_texts).where("cells > 1"))
+    if not large.rows:
+        return homes
+
+    def shingles_of(cell: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, offsets = shingles(cell["text"].combine_chunks(), forest.shingle_words)
+        kinds, kind = np.unique(hashes.view(np.int64), return_inverse=True)
+        return kinds, *distinct_pairs(kind, owners(offsets))
+
+    def centre_of(cell: pa.Table) -> pa.Table:
+        kinds, kind, _ = shingles_of(cell)
+        common = kinds[2 * np.bincount(kind) > len(cell)]
+        return pa.table({"home": cell["home"][:1], "centre": list_array(common, [0, len(common)])})
+
+    def core_of(cell: pa.Table, crowd: pa.Table) -> pa.Table:
+        (kinds, kind, text), (centre, _) = shingles_of(cell), flat_values(crowd["centre"])
+        common = np.bincount(text, np.isin(kinds, centre)[kind])
+        similarity = common / (np.bincount(text) + len(centre) - common)
+        return cell.select(["id", "home"]).filter(similarity > (1 + forest.threshold) / 2)
+
+    members = large.frame.join(contents(large.frame), "digest")
+    members = materialize(members.select("id", "home", "cell", "number", "text"))
+    openers = members.where("number = 0").groupBy("home")
+    centres = openers.applyInArrow(centre_of, "home long, centre array<long>")
+    centres = large.frame.select("home", "cell").distinct().join(centres, "home", "left")
+    cells = members.groupBy("cell").cogroup(materialize(centres).groupBy("cell"))
+    cores = materialize(cells.applyInArrow(core_of, "id long, home long"))
+    founders = cores.groupBy("home").agg(F.min("id").alias("joined"))
+    return _rehoused(homes, cores.join(founders, "home").drop("home"))
+
+
+def _rehoused(homes: DataFrame, members: DataFrame) -> DataFrame:
+    """Move the texts ``(id, joined)`` to the clans that they have joined."""
+    moved = homes.join(members, "id", "left")
     moved = moved.withColumns({name: F.coalesce("joined", name) for name in ("home", "clan")})
     return materialize(moved.drop("joined"))
 

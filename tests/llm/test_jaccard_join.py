@@ -89,6 +89,15 @@ def test_a_large_crowd_keeps_its_classes_without_verifying_all_its_cell_pairs(sp
     assert planned[0].count() < 3 * len(rows)
 
 
+def test_links_within_the_core_of_a_crowd_are_counted_without_pairing(spark):
+    crowd = prose(8, 200)
+    rows = [(n, edited(crowd, 1 if n % 150 else 4, n % 590)) for n in range(1, 601)]
+    with patch.object(join_module, "_visits", wraps=join_module._visits) as plan:
+        found = collected(jaccard_join(documents(spark, rows), cell_texts=20), rows)
+    assert outcome(found) == brute_force(rows)
+    assert join_module._visits(*plan.call_args.args).count() < 3 * len(rows)
+
+
 def test_tables_without_links_or_without_rows(spark):
     docs = documents(spark, [(1, "a"), (2, None)])
     assert outcome(jaccard_join(docs).collect()) == Counter([(1, 1, 0), (2, 2, 0)])
