@@ -18,15 +18,29 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.frames import attach, document_key, join_side, text_or_empty
+from aislewise.llm.frames import (
+    ascii_lower,
+    attach,
+    document_key,
+    join_side,
+    rows_among,
+    text_or_empty,
+    words_of,
+)
+from aislewise.llm.lsh_forest import Forest
 from aislewise.llm.spans import bound, covered, merge_spans, without_spans
 from aislewise.storage.scratch import materialize
 
+# A text is tested for being a near copy if it would lose at least this share of its characters.
+_SUSPECT_LOSS = 0.05
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 8, before_join: Forest | None = None
+) -> DataFrame:
     """Cut from ``text`` every run of lines that occurs earlier, by ``doc_id`` and line number.
 
-    A run counts if it has ``min_lines`` lines or ``min_words`` words, so one long line is a run but
+    A run counts if it has ``min_lines`` lines or ``min_words`` words, so one sentence is a run but
     a short phrase that recurs is left alone; ``min_lines=1`` removes every repeated line. Lines are
     compared by a 64-bit hash, without their padding. Blank lines are passed over, and go with a run
     that encloses them. The first occurrence of every line always stays.
@@ -34,21 +48,26 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     Added are ``removed_runs``, spans of the original line numbers from 0, and ``n_removed_lines``.
     A text without repeats, or a null one, is unchanged; a full copy becomes empty. Documents
     without an id come last. Rows with the same id and text are one document, and are treated alike.
+
+    Cutting would turn a near copy into a scrap of its altered lines, which no later step can tell
+    from original text. If a similarity join follows, pass its settings as ``before_join``. A text
+    that is that similar to the one it mostly repeats is then left whole for the join to drop, or
+    is emptied if that one's own cuts would keep the join from linking the two.
     """
-    marked = attach(docs, repeated_runs(docs, min_lines, min_words), document_key())
+    found = repeated_runs(docs, min_lines, min_words)
+    found = _spare_near_copies(docs, found, before_join) if before_join else found.drop("source")
     runs = F.col("removed_runs")
-    kept = F.array_join(without_spans(F.split("text", "\n"), runs), "\n")
-    return marked.withColumns(
+    return attach(docs, found, document_key(), sparse=True).withColumns(
         {
-            "text": F.when(runs.isNotNull(), kept).otherwise(F.col("text")),
+            "text": _cut_text(),
             "removed_runs": F.coalesce(runs, F.array()),
             "n_removed_lines": F.coalesce(covered(runs), F.lit(0)),
         }
     )
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
-    """The key and the ``removed_runs`` of each document that has any."""
+def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 8) -> DataFrame:
+    """Each document that has ``removed_runs``, with the key of the ``source`` of most of them."""
     winnowed = materialize(winnow(docs, min_lines, min_words))
     prints = winnowed.select(F.explode("fingerprints.hash").alias("fingerprint"))
     shared = prints.groupBy("fingerprint").count().where("count > 1").drop("count")
@@ -62,9 +81,54 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> D
     )
     earliest = earliest.where("earliest < latest").drop("latest")
     later = runs.join(join_side(earliest), ["run", "words"]).where(place > F.col("earliest"))
-    spans = later.groupBy("doc", "variant").agg(F.expr("collect_set((start, end)) as all"))
+    source = F.mode(F.struct("earliest.doc", "earliest.variant"), True).alias("source")
+    spans = later.groupBy("doc", "variant").agg(F.expr("collect_set((start, end)) as all"), source)
     merged = merge_spans(F.col("all.start"), F.col("all.end"))
-    return spans.select("doc", "variant", merged.alias("removed_runs"))
+    return spans.select("doc", "variant", merged.alias("removed_runs"), "source")
+
+
+def _cut_text() -> Column:
+    runs = F.col("removed_runs")
+    kept = F.array_join(without_spans(F.split("text", "\n"), runs), "\n")
+    return F.when(runs.isNotNull(), kept).otherwise(F.col("text"))
+
+
+def _spare_near_copies(docs: DataFrame, found: DataFrame, forest: Forest) -> DataFrame:
+    """The ``removed_runs`` that were found, but none or all lines of a near copy of its source."""
+
+    def shingles(column: str) -> Column:
+        def of_words(hashes: Column) -> Column:
+            size = forest.shingle_words
+            starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - size + 1, F.lit(1)))
+            return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, size)))
+
+        words = words_of(ascii_lower(F.col(column)))
+        return F.array_distinct(bound(F.transform(words, lambda x: F.xxhash64(x)), of_words))
+
+    def is_near(other: str) -> Column:
+        common, both = F.size(F.array_intersect("own", other)), F.size("own") + F.size(other)
+        return common / (both - common) >= forest.threshold
+
+    key, found = ["doc", "variant"], materialize(found)
+    texts = docs.select("doc_id", "text").withColumns(document_key())
+    texts = attach(texts, found, {name: F.col(name) for name in key}, sparse=True)
+    loses_much = bound(
+        _cut_text(),
+        lambda kept: kept.rlike(r"\S") & (F.length(kept) <= (1 - _SUSPECT_LOSS) * F.length("text")),
+    )
+    suspects = texts.where("source is not null").where(loses_much)
+    lines = F.size(F.split("text", "\n")).alias("lines")
+    suspects = materialize(suspects.select(*key, "source", lines, shingles("text").alias("own")))
+
+    sources = rows_among(texts, suspects.select("source.*").distinct())
+    sources = sources.withColumn("kept", _cut_text()).select(
+        F.struct(*key).alias("source"), shingles("text").alias("was"), shingles("kept").alias("now")
+    )
+    copies = suspects.join(materialize(sources).hint("merge"), "source").where(is_near("was"))
+    everything = F.array(F.struct(F.lit(0).alias("start"), F.col("lines").alias("end")))
+    copies = copies.select(*key, is_near("now").alias("spared"), everything.alias("everything"))
+    settled = found.join(materialize(copies), key, "left").where("spared is not true")
+    return settled.select(*key, F.coalesce("everything", "removed_runs").alias("removed_runs"))
 
 
 def winnow(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:

@@ -3,12 +3,13 @@ import random
 import pytest
 
 from aislewise.llm.line_dedup import remove_repeated_lines, winnow
+from aislewise.llm.lsh_forest import Forest
 from aislewise.llm.queries import deduplicated_lines
 from tests.llm.corpora import collected, documents, odd_rows, prose, sample_folder, sample_rows
 from tests.support import plan_of
 
 
-def brute_force(rows, min_lines=3, min_words=50):
+def brute_force(rows, min_lines=3, min_words=8):
     """Remember every run of any length, and delete those that were seen before."""
     seen, cleaned = set(), {}
     for doc_id, text in sorted(rows):
@@ -71,6 +72,16 @@ def long_lines():
     return dict(odd_rows())[9005].split("\n")
 
 
+def test_before_a_join_a_near_copy_is_left_whole_or_emptied_but_never_cut(any_scale):
+    first, second, footer = prose(1, 600, 20), prose(2, 200, 20), prose(3, 100, 20)
+    texts = [first, footer, f"{second}\n{footer}"]
+    texts += [f"new {first}", f"new {second}\n{footer}", f"{prose(4, 300, 20)}\n{second}"]
+    rows = list(enumerate(texts))
+    cleaned = remove_repeated_lines(documents(any_scale, rows), before_join=Forest())
+    found = [text for _, text in sorted(row[:2] for row in collected(cleaned, rows))]
+    assert found == [first, footer, second, f"new {first}", "", prose(4, 300, 20)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
