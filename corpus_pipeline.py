@@ -2,6 +2,9 @@
 
 Each stage takes the documents that its predecessor kept. Its result is written as Parquet to the
 cluster's shared folder and read again, so a lost executor repeats part of one stage at most.
+
+Every stage reads a text of any length whole, gives no rows for no rows, and passes on all other
+columns unchanged, whatever their names, unless its docstring names them as a result.
 """
 
 from __future__ import annotations
@@ -12,20 +15,32 @@ from pyspark.sql import functions as F
 from aislewise.llm.decontamination import drop_contaminated
 from aislewise.llm.jaccard_join import drop_near_duplicates
 from aislewise.llm.line_dedup import remove_repeated_lines
+from aislewise.llm.lsh_forest import Forest
 from aislewise.llm.quality import drop_low_quality, train_quality_model
 from aislewise.llm.tables import quality_training_labels, read_table
 from aislewise.llm.tokenization import encode_documents, load_codec
 from aislewise.storage.scratch import new_folder, scratch_scope
 
+NEAR_COPIES = Forest()
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects; without labels, nothing."""
+    """Drop what a classifier trained on the folder's labels rejects; without labels, nothing.
+
+    A null text is scored as an empty one. Rows without an id are scored but not learnt from, and
+    repeated rows stay or go together.
+    """
     return drop_low_quality(docs, train_quality_model(docs, quality_training_labels(spark, sf_dir)))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines, correct ``n_chars``, and drop documents left blank."""
-    cleaned = remove_repeated_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    """Cut repeated runs of lines, correct ``n_chars``, and drop documents left blank.
+
+    A near copy is not cut to a scrap, but left to the next stage or dropped. Texts that come in
+    null or blank stay. Rows without an id count as the latest, and repeated rows are treated alike.
+    """
+    texts = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    cleaned = remove_repeated_lines(texts, before_join=NEAR_COPIES)
     changed = F.col("n_removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -36,20 +51,33 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and empty texts form one group, a null id comes last, and of repeated rows one stays.
+    """
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth or more of their words in passages of the benchmark."""
+    """Drop documents with a twentieth or more of their words in passages of the benchmark.
+
+    Null and empty texts stay. Ids play no part, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text by ``token_ids``, and say whether they decode to it in ``round_trip``."""
-    encoded = encode_documents(docs, load_codec(), round_trip=True)
-    intact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.withColumn("round_trip", intact).drop("text", "decoded")
+    """Replace the text by ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to it.
+
+    A null or empty text has no tokens. Ids play no part, and each repeated row is encoded.
+    """
+    texts = docs.select(F.struct("*").alias("row"), "text")
+    encoded = encode_documents(texts, load_codec(), round_trip=True)
+    row = F.col("row")
+    for name in ("token_ids", "n_tokens"):
+        row = row.withField(name, F.col(name))
+    row = row.withField("round_trip", F.col("decoded") == F.coalesce("text", F.lit("")))
+    return encoded.select(row.alias("row")).select("row.*").drop("text")
 
 
 STAGES = [
