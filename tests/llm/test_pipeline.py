@@ -33,6 +33,7 @@ def test_each_stage_removes_its_own_kind_of_dirt_and_clean_documents_stay(spark,
         401: clean[7],
         402: f"{clean[201]} again",
         403: f"{prose(6, 100)} {QUESTION}",
+        **{500 + n: f"New {clean[n]} again" for n in range(20, 40)},
     }
     labels = [(n, 1) for n in range(70)] + [(n, 0) for n in range(300, 345)]
     folder = write_corpus(spark, tmp_path, clean | junk | planted, labels)
@@ -56,12 +57,12 @@ def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus):
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, empty_corpus, name):
-    rows = [(*row, None, "kept", "kept", "kept") for row in odd_rows()]
-    more = "n_chars long, score string, n_removed_lines string, n_hit string"
+    rows = [(*row, None, *["kept"] * 4) for row in odd_rows()]
+    more = "n_chars long, score string, n_removed_lines string, n_hit string, decoded string"
     docs = documents(spark, rows, more)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, empty_corpus)
     found = collected(result)
-    assert all(row.score == row.n_removed_lines == row.n_hit == "kept" for row in found)
+    assert all(r.score == r.n_removed_lines == r.n_hit == r.decoded == "kept" for r in found)
     # The join drops the repeated row, and two of the three texts that are null or empty.
     assert len(found) == len(rows) - 3 * (name == "ngram_jaccard_join")
     assert result.dtypes == docs.dtypes or name == "bpe_encoding"
