@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+ALL_RIGHTS_RESERVED = "All-Rights-Reserved"
+
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
@@ -52,8 +54,10 @@ License, or (at your option) any later version."""
 
 # The GNU licences: their names, versions and dates of publication.
 _GNU = {
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
@@ -85,6 +89,7 @@ def standard_templates() -> dict[str, list[str]]:
             f"{_BSD_GRANT} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
         ],
         "ISC": [*_notices("the ISC License"), _ISC_GRANT],
+        "MPL-1.1": ["Mozilla Public License Version 1.1"],
         "MPL-2.0": ["Mozilla Public License Version 2.0", _MPL_HEADER],
         "Unlicense": ["This is free and unencumbered software released into the public domain."],
         "CC0-1.0": [*_notices("CC0 1.0"), "CC0 1.0 Universal"],
@@ -102,7 +107,7 @@ def standard_templates() -> dict[str, list[str]]:
         ]
     for key, wordings in templates.items():
         wordings.insert(0, f"SPDX-License-Identifier: {key}")
-    return {**templates, "All-Rights-Reserved": ["All rights reserved."]}
+    return {**templates, ALL_RIGHTS_RESERVED: ["All rights reserved."]}
 
 
 def _notices(name: str) -> list[str]:

@@ -3,11 +3,13 @@
 A notice may stand anywhere in a text, and would drown in a vector of the whole. So the passages
 that use the templates' wording are picked out, as lines, as paragraphs and as longer stretches, and
 each is compared with every template by the cosine of sparse TF-IDF vectors of words and word pairs.
+Licences of one family differ in a few words, so a template's name and version must match exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import distinct_pairs, offsets_of, ranges, run_offsets, run_starts, slices
 from aislewise.llm.frames import attach, free_name
-from aislewise.llm.license_templates import standard_templates
+from aislewise.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from aislewise.llm.tasks import column_blocks, sum_over_tasks, valid_text, with_computed
 from aislewise.llm.words import ALPHANUMERIC, Words, ngram_hashes
 from aislewise.storage.scratch import materialize
@@ -33,13 +35,16 @@ def scan_licenses(
     files: DataFrame,
     templates: Mapping[str, Sequence[str]] | None = None,
     min_similarity: float = 0.8,
+    notices_cover_directory: bool = False,
 ) -> DataFrame:
     """To ``(path, text)``, add ``license``, ``similarity``, ``license_path`` and ``inherited``.
 
     A file's own notice comes first; of several, the one with the most matching wording. Otherwise
     the file inherits from the licence file, such as LICENSE or COPYING.md, in its nearest ancestor
     directory that has one. Among several there, a recognised one with the least path is taken. A
-    licence file that matches no template gives ``NOASSERTION``. With neither, the licence is null.
+    licence file that matches no template, or just by its copyright line, gives ``NOASSERTION``.
+    With neither, the licence is null. With ``notices_cover_directory``, every file that has a
+    notice counts as a licence file, which suits crawled sites.
 
     Paths are split at slashes, and empty parts are ignored. A file without a path inherits nothing.
     """
@@ -48,12 +53,14 @@ def scan_licenses(
     def identify(rows: DataFrame) -> DataFrame:
         schema = "license string, similarity double"
         found = with_computed(rows, valid_text(), lambda x: matcher.best(x, min_similarity), schema)
-        fallback = F.when(_is_license_file(), UNRECOGNIZED)
-        return found.withColumn("license", F.coalesce("license", fallback))
+        unnamed = F.nullif("license", F.lit(ALL_RIGHTS_RESERVED)).isNull()
+        named = F.when(_is_license_file() & unnamed, UNRECOGNIZED).otherwise(F.col("license"))
+        return found.withColumn("license", named)
 
     own = identify(files)
     nearest = free_name(own, "nearest")
-    license_files = identify(files.select("path", "text").where(_is_license_file()))
+    declares = F.col("path").isNotNull() if notices_cover_directory else _is_license_file()
+    license_files = identify(files.select("path", "text").where(declares)).dropna(subset="license")
     directories = _nearest_license_files(files, license_files).toDF("directory", nearest)
     joined = attach(own, directories, {"directory": _directory()})
 
@@ -102,6 +109,11 @@ class TemplateMatcher:
         self._weight = (weight / np.sqrt(np.bincount(template, weight**2))[template])[order]
         self._postings = offsets_of(np.bincount(term, minlength=len(idf))).astype(np.int32)
 
+        decisive = (words.text_numbers << 32 | _terms(pairs))[_decisive_pairs(words)]
+        required = np.isin(template << 32 | term, decisive)
+        self._required = required[order]
+        self._required_counts = np.bincount(template, required)
+
     def best(self, texts: pa.Array, min_similarity: float) -> dict:
         """The ``license`` and ``similarity`` of each text's weightiest match, or null."""
         words = Words.of(texts, ALPHANUMERIC)
@@ -168,6 +180,8 @@ class TemplateMatcher:
         cells = np.repeat(passage, counts) * width + self._template[entries]
         products = np.repeat(weight, counts) * self._weight[entries]
         dots = np.bincount(cells, products, len(norms) * width).reshape(-1, width)
+        met = np.bincount(cells, self._required[entries], dots.size).reshape(dots.shape)
+        dots *= met == self._required_counts
         return dots.argmax(axis=1), (dots.max(axis=1) / norms).round(9), dots.max(axis=1)
 
 
@@ -204,6 +218,13 @@ def _is_license_file() -> Column:
     return F.try_element_at(_path_parts(), F.lit(-1)).rlike(LICENSE_FILE)
 
 
+def _decisive_pairs(words: Words) -> np.ndarray:
+    """Marks the word pairs that tell licences apart: a number, or what follows 'GNU'."""
+    spellings, texts = words.spellings().to_pylist(), words.text_numbers
+    marks = [first == b"gnu" or second.isdigit() for first, second in pairwise(spellings)]
+    return np.append(marks & (texts[1:] == texts[:-1]), False)
+
+
 def _words_and_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.hashes()
     return hashes, ngram_hashes(hashes, words.offsets, 2)

@@ -14,6 +14,7 @@ from aislewise.llm.decontamination import find_contamination
 from aislewise.llm.frames import attach, document_key, text_digest, text_or_empty
 from aislewise.llm.jaccard_join import jaccard_join
 from aislewise.llm.language_model import EncodedCorpus, score_documents, train_language_model
+from aislewise.llm.licenses import scan_licenses
 from aislewise.llm.line_dedup import remove_repeated_lines
 from aislewise.llm.maxscore import quantize, top_k
 from aislewise.llm.periodic_runs import find_periodic_runs
@@ -128,6 +129,18 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence: its own notice, or the nearest in its directory or one above it.
+
+    A document's path is its source, its language and its id in pairs of digits, as in a pairtree.
+    """
+    folders = [F.coalesce(name, F.lit("unknown")) for name in ("source", "lang")]
+    pairs = F.regexp_extract_all(F.col("doc_id").cast("string"), F.lit("..?"), 0)
+    path = F.concat(F.concat_ws("/", *folders, pairs), F.lit(".txt")).alias("path")
+    files = read_table(spark, data_dir, "documents").select("doc_id", path, "text")
+    return scan_licenses(files, notices_cover_directory=True).drop("text")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the known shapes, and all the spans."""
 

@@ -1,4 +1,5 @@
 import math
+import posixpath
 import re
 import textwrap
 from collections import Counter
@@ -7,9 +8,17 @@ import pytest
 
 from aislewise.llm.license_templates import standard_templates
 from aislewise.llm.licenses import scan_licenses
-from tests.llm.corpora import collected, documents, odd_rows, prose
+from aislewise.llm.queries import document_licenses
+from tests.llm.corpora import collected, documents, odd_rows, prose, sample_folder, sample_rows
 
 TEMPLATES = standard_templates()
+SAMPLE_NOTICES = {
+    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    "All rights reserved.": "All-Rights-Reserved",
+    "Released under the MIT License.": "MIT",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+}
 
 
 def scan(spark, files, **options):
@@ -87,3 +96,30 @@ def test_odd_rows_a_licence_at_the_root_and_empty_tables(spark):
     for row in collected(scan_licenses(files), rows):
         assert row.license == (None if row.path is None else "ISC")
     assert scan_licenses(files.limit(0)).collect() == []
+
+
+def test_another_version_or_name_or_a_copyright_line_names_no_licence_file(spark):
+    header = TEMPLATES["GPL-2.0"][-1]
+    cases = {
+        header.replace("version 2", "version 1"): "GPL-1.0",
+        header.replace("GNU", "GNU Library"): "LGPL-2.0",
+        header.replace("version 2", "version 4"): "NOASSERTION",
+        header.replace("GNU", "GNU Greater"): "NOASSERTION",
+        TEMPLATES["Apache-2.0"][-1].replace("2.0", "1.1"): "NOASSERTION",
+        f"Copyright 2020 Example. All rights reserved.\n\n{prose(1, 300)}": "NOASSERTION",
+    }
+    found = scan(spark, [(f"{n}/LICENSE", text) for n, text in enumerate(cases)])
+    assert [row.license for row in found] == list(cases.values())
+
+
+def test_the_report_equals_a_walk_up_each_path(spark):
+    found = document_licenses(spark, sample_folder("sf0.01")).collect()
+    texts = dict(sample_rows("documents", "doc_id", "text", scale="sf0.01"))
+    own = {r.path: key for r in found for x, key in SAMPLE_NOTICES.items() if x in texts[r.doc_id]}
+    declared = {posixpath.dirname(path): own[path] for path in sorted(own, reverse=True)}
+    assert len(found) == len(texts) and any(row.inherited for row in found)
+    for row in found:
+        directory = row.path
+        while directory and directory not in declared:
+            directory = posixpath.dirname(directory)
+        assert row.license == own.get(row.path, declared.get(directory))
