@@ -117,14 +117,17 @@ def _spare_near_copies(docs: DataFrame, found: DataFrame, forest: Forest) -> Dat
         lambda kept: kept.rlike(r"\S") & (F.length(kept) <= (1 - _SUSPECT_LOSS) * F.length("text")),
     )
     suspects = texts.where("source is not null").where(loses_much)
-    lines = F.size(F.split("text", "\n")).alias("lines")
-    suspects = materialize(suspects.select(*key, "source", lines, shingles("text").alias("own")))
+    lines, part = F.size(F.split("text", "\n")).alias("lines"), F.spark_partition_id().alias("part")
+    suspects = suspects.select(*key, "source", lines, part, shingles("text").alias("own"))
+    suspects = materialize(suspects)
 
     sources = rows_among(texts, suspects.select("source.*").distinct())
     sources = sources.withColumn("kept", _cut_text()).select(
         F.struct(*key).alias("source"), shingles("text").alias("was"), shingles("kept").alias("now")
     )
-    copies = suspects.join(materialize(sources).hint("merge"), "source").where(is_near("was"))
+    # The first holder of a common passage is the source of many, so it goes to each part of them.
+    sources = materialize(sources).join(suspects.select("source", "part").distinct(), "source")
+    copies = suspects.join(sources.hint("merge"), ["source", "part"]).where(is_near("was"))
     everything = F.array(F.struct(F.lit(0).alias("start"), F.col("lines").alias("end")))
     copies = copies.select(*key, is_near("now").alias("spared"), everything.alias("everything"))
     settled = found.join(materialize(copies), key, "left").where("spared is not true")
