@@ -8,6 +8,7 @@ its number of n-grams, so that long and short texts score on one scale.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -161,6 +162,8 @@ def dual_coordinate_descent(
         if violation < tolerance and len(active) == len(examples):
             break
         active = unsettled if violation >= tolerance else list(range(len(examples)))
+    else:
+        warnings.warn(f"the classifier has not converged within {max_epochs} epochs", stacklevel=2)
     return weights, bias
 
 

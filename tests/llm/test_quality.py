@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aislewise.llm.quality import (
@@ -8,6 +9,7 @@ from aislewise.llm.quality import (
     drop_low_quality,
     dual_coordinate_descent,
     log_count_ratios,
+    ngram_indicators,
     train_quality_model,
 )
 from aislewise.llm.queries import quality_scores
@@ -41,6 +43,33 @@ def test_the_solver_finds_the_widest_margin_and_gives_up_an_outlier():
     assert objective(weights[0], bias) <= objective(*grid).min() + 1e-6
 
 
+def test_the_solver_says_when_it_stops_early():
+    with pytest.warns(UserWarning, match="not converged"):
+        dual_coordinate_descent([(np.array([0]), np.array([1.0]))], [1], 1, max_epochs=1)
+
+
+def test_margins_equal_those_of_a_dense_machine_solved_by_projected_gradients(spark):
+    texts, good = [made_up_text(n) for n in range(90)], 1 - np.arange(60) % 2
+    features, offsets = ngram_indicators(pa.array(texts))
+    columns = np.unique(features, return_inverse=True)[1]
+    present = np.zeros((len(texts), columns.max() + 1))
+    present[np.repeat(np.arange(len(texts)), np.diff(offsets)), columns] = 1
+    units = present / np.linalg.norm(present, axis=1, keepdims=True)
+
+    counts, signs = np.eye(2)[good].T @ present[:60], 2 * good - 1
+    others = [log_count_ratios((counts - np.eye(2)[:, [label]]).clip(0), 4.0) for label in good]
+    points = signs[:, None] * np.column_stack([units[:60] * others, np.ones(60)])
+    products, duals = points @ points.T, np.zeros(60)
+    for _ in range(20_000):
+        duals = (duals - (products @ duals - 1) / np.trace(products)).clip(0, 0.3)
+    *weights, bias = duals @ points
+
+    labels = local_frame(spark, list(enumerate(good.tolist())), LABELS)
+    model = train_quality_model(documents(spark, list(enumerate(texts))), labels)
+    expected = units[60:] * log_count_ratios(counts, 4.0) @ weights + bias
+    assert model.margins(pa.array(texts[60:])) == pytest.approx(expected, abs=0.1)
+
+
 def test_ratios_compare_shares_and_leave_unseen_features_neutral():
     ratios = log_count_ratios(np.array([[80.0, 19, 0], [100, 899, 0]]), 1e-9)
     assert ratios == pytest.approx([np.log(0.1 / 0.8), np.log(0.899 / 0.19), 0])
