@@ -11,6 +11,7 @@ from aislewise.operators.categorize import suggest_subclasses
 from aislewise.operators.misspellings import nearest_products
 from aislewise.operators.taxonomy import NODE_KEY, NODE_MERGE, Taxonomy, node_changes
 from aislewise.plans.sales import Sales
+from aislewise.scaling.sized import measured
 from aislewise.scaling.threads import concurrently
 from aislewise.storage.scratch import scratch_scope
 from aislewise.storage.tables import KeyedTable, Table, publish
@@ -83,15 +84,24 @@ class TaxonomyStore:
         self.nodes.replace(taxonomy.nodes.frame)
         return taxonomy
 
-    def merge(self, edits: DataFrame, strict: bool = False) -> None:
-        """Merge edits ``(line_no, line)`` into the record; merging them again changes nothing."""
+    def merge(self, edits: DataFrame, strict: bool = False) -> int:
+        """Merge edits ``(line_no, line)`` into the record, and count the nodes that they touch.
+
+        Merging them again changes nothing.
+        """
         if strict:
             require_well_formed(edits)
-        concurrently(
-            self._spark,
-            lambda: self.rejected_edits.upsert(malformed_lines(edits).distinct()),
-            lambda: self.nodes.upsert(node_changes(self.nodes.unmerged(), catalog_entries(edits))),
-        )
+
+        def merge_nodes() -> int:
+            changes = measured(node_changes(self.nodes.unmerged(), catalog_entries(edits)))
+            if changes.rows:
+                self.nodes.upsert(changes.frame)
+            return changes.rows
+
+        def set_aside() -> None:
+            self.rejected_edits.upsert(malformed_lines(edits).distinct())
+
+        return concurrently(self._spark, merge_nodes, set_aside)[0]
 
     def load(self) -> Taxonomy:
         return Taxonomy.from_nodes(self.nodes.read())

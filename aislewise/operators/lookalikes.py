@@ -9,6 +9,7 @@ measured, not guessed: a sample of customers is searched exactly, and the lists
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from functools import reduce
 
@@ -51,7 +52,7 @@ def find_lookalikes(
 
     The ``width`` dimensions run from -1. Similarities are exact. The search starts from ``trees``
     with about ``leaf_rows`` customers to a leaf, and goes on until ``trial_customers`` have found
-    ``recall`` of their true ``n`` nearest neighbours, or until a pass brings them no more.
+    ``recall`` of their true ``n`` nearest neighbours, or warns when a pass brings them no more.
 
     A task holds up to about ``block_rows`` customers. Vectors are stored and shuffled sparse, and
     are dense only inside a task.
@@ -77,6 +78,8 @@ def find_lookalikes(
             introduced = _introductions(graph, points, width, listed)
             graph = materialize(_best(introduced.union(graph.select(*_PAIR)), listed))
             before = reached
+        if reached < recall:
+            warnings.warn(f"the look-alike search stalled at recall {reached:.2f}", stacklevel=2)
         pairs = pairs.union(graph.where(f"rank <= {n}").select(*_PAIR))
     return _best(pairs, n).select("customer_id", "neighbour_id", "rank", "similarity")
 

@@ -35,14 +35,18 @@ class BasketIngest(StreamJob):
 class CatalogStream(StreamJob):
     """Merges edits ``(update_id, line)`` into the taxonomy stored in the job's folder.
 
-    Each batch records only the nodes that it changes, and then republishes the dimension tables.
+    Each batch records only the nodes that it changes. The dimension tables are republished if
+    there are any, and after a start, since the last run may have stopped short of that.
     The highest ``update_id`` wins, whenever it arrives, so repeats need no state of their own.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.store = TaxonomyStore(spark, folder)
+        self._is_published = False
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.store.merge(as_lines(rows, order="update_id"))
-        self.store.publish()
+        was_published, self._is_published = self._is_published, False
+        if self.store.merge(as_lines(rows, order="update_id")) or not was_published:
+            self.store.publish()
+        self._is_published = True

@@ -13,6 +13,7 @@ from aislewise.settings import Clustering
 from aislewise.sources.streams import TEXT_SCHEMA, read_landing, replay
 from aislewise.sources.tables import SCHEMAS
 from aislewise.storage.scratch import materialize
+from aislewise.storage.tables import Batch
 from aislewise.streaming import ingest, receipts, segments, serving
 from tests.shops import NEW_YEAR, write_table
 from tests.support import assert_same, fail_on_write, rows, taxonomy_of
@@ -102,6 +103,16 @@ def test_catalog_edits(run_with_outage, inputs, runner, spark, tmp_path):
     assert rows(store.rejected_edits.read(), "line") == [("broken",), ("broken too, /",)]
 
 
+def test_a_batch_of_repeated_edits_does_not_republish_the_dimensions(spark, inputs, tmp_path):
+    job = ingest.CatalogStream(spark, str(tmp_path))
+    job.store.reset(inputs.catalog())
+    published = []
+    for number in range(2):
+        job.apply(inputs.table("catalog_updates"), Batch("edits", number))
+        published += job.store.products.folders()
+    assert published[0] == published[1]
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "uncatalogued", "empty"])
 def test_backfilled_catalog_keeps_old_ids_and_leaves_no_gaps(runner, data):
     before = runner.result("build_taxonomy", data).set_index("product").product_id
