@@ -3,12 +3,21 @@
 import math
 from datetime import date
 
+import numpy as np
 import pytest
 
 from aislewise.operators import evaluation
 from aislewise.operators.affinity import audit_tiers
 from aislewise.operators.categorize import suggest_subclasses
-from aislewise.operators.rules import count_pairs, monthly_changes
+from aislewise.operators.kmeans import ClusterSums
+from aislewise.operators.rules import (
+    count_pairs,
+    local_rules,
+    monthly_changes,
+    rules_from_counts,
+    threshold_sweep,
+)
+from aislewise.operators.segments import silhouettes
 from aislewise.operators.similarity import profile_movement
 from aislewise.plans.recommender import Recommender
 from aislewise.scaling.sized import local_frame, measured
@@ -100,3 +109,65 @@ def test_words_vote_for_a_subclass(spark):
         (4, "green", 0, "Tea", "Drinks", 0.5),
         (5, "Tea", None, None, None, None),
     ]
+
+
+@pytest.fixture(scope="module")
+def store_sets(spark):
+    """Members 1 and 2 meet in 2 of 10 baskets, all at store 1; 2 and 3 meet in 4."""
+    sets = [(1, [1, 2])] * 2 + [(1, [1])] + [(2, [2, 3])] * 3 + [(None, [2, 3])] + [(None, [])] * 3
+    frame = local_frame(spark, sets, "store_id long, members array<long>")
+    return frame.selectExpr("*", "'class' as level")
+
+
+def test_a_store_s_rule_is_local_unless_the_whole_chain_has_it(store_sets):
+    counts = measured(count_pairs(store_sets, ["store_id"]))
+    found = local_rules(counts, {"class": Thresholds(0.25, 0.7)}, "store_id")
+    assert rows(found, "store_id", "antecedent", "consequent", "baskets", "is_local") == [
+        (1, 2, 1, 3, True),
+        (2, 2, 3, 3, True),
+        (2, 3, 2, 3, False),
+    ]
+
+
+def test_the_sweep_counts_rules_and_antecedents_at_every_setting(store_sets):
+    loosest = rules_from_counts(measured(count_pairs(store_sets)), {"class": Thresholds(0, 0)})
+    assert rows(threshold_sweep(loosest, ["class"], [200, 400, 500], [30, 70]).drop("level")) == [
+        (200, 30, 4, 3),
+        (200, 70, 1, 1),
+        (400, 30, 2, 2),
+        (400, 70, 1, 1),
+        (500, 30, 0, 0),
+        (500, 70, 0, 0),
+    ]
+
+
+def test_exposure_counts_offers_first_places_and_different_buyers(spark, offers):
+    bought = local_frame(spark, [(7, 11), (7, 11), (8, 11)], "customer_id long, product_id long")
+    found = evaluation.exposure(offers, bought, spark.range(10, 14).toDF("product_id"))
+    assert rows(found) == [
+        (10, 3, 3, 0, pytest.approx(2.6 / 3)),
+        (11, 1, 0, 2, 0.5),
+        (12, 1, 0, 0, 0.2),
+        (13, 0, 0, 0, None),
+    ]
+
+
+def test_an_audience_likes_a_subclass_s_siblings_but_has_never_bought_from_it(spark):
+    baskets = [(1, ["a"]), (2, ["a"]), (2, ["c"]), (3, ["b"]), (4, ["c"])]
+    sales = sales_of(spark, ["a, X/A", "b, X/B", "c, Y/C"], baskets)
+    sibling = 0.5 / math.hypot(1, 0.5)
+    assert rows(Recommender.train(sales).audiences(5)) == [
+        (0, 3, 1, pytest.approx(sibling)),
+        (1, 1, 1, pytest.approx(sibling)),
+        (1, 2, 2, pytest.approx(sibling / math.sqrt(2))),
+    ]
+
+
+def test_silhouettes_of_a_pair_and_a_loner(spark):
+    points = [(0, [0.0]), (0, [2.0]), (1, [5.0])]
+    members = local_frame(spark, points, "cluster_id long, features array<double>")
+    sums = ClusterSums(np.array([2.0, 1.0]), np.array([4.0, 0.0]), np.array([[2.0], [5.0]]))
+    assert rows(silhouettes(members, np.array([[0.0], [5.0]]), sums)) == [
+        (0, 2, pytest.approx(((25 - 4) / 25 + (9 - 4) / 9) / 2)),
+        (1, 1, 0),
+    ]
