@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -30,9 +31,11 @@ from aislewise.operators.rules import (
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.bypass import without_copies
 from aislewise.scaling.joins import lookup
+from aislewise.scaling.limits import broadcast_bytes
 from aislewise.scaling.sized import Sized, measured
 from aislewise.settings import UNKNOWN, Mining, Weights
 from aislewise.sources.tables import as_baskets
+from aislewise.storage.files import SharedPath
 from aislewise.storage.scratch import materialize
 
 # Up to this many different members the whole co-occurrence matrix is small, and an extra pass to
@@ -99,8 +102,7 @@ class Sales:
         sizes = baskets.selectExpr("* except (names)", "array_size(names) as basket_size")
         sizes = sizes.distinct() if drop_repeats else sizes
         to_group = match_products(named_items(baskets, keep_empty=True), taxonomy, best)
-        # A few files would be grouped by a few cores, so there the shuffle comes first.
-        if 0 < len(baskets.inputFiles()) < baskets.sparkSession.sparkContext.defaultParallelism:
+        if _leaves_cores_idle(baskets):
             to_group = to_group.drop("product").repartition("basket_id")
         if store:
             packed = materialize(pack_items(to_group, drop_repeats))
@@ -148,3 +150,11 @@ class Sales:
     ) -> DataFrame:
         """``(subclass_id, dim_id, tier, weight)``, from the rules of these sales."""
         return subclass_vectors(self.taxonomy, self.pair_rules(mining), weights)
+
+
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the rows lie in a few small files, and are best spread before they are grouped."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < len(files) < spark.sparkContext.defaultParallelism:
+        return False
+    return sum(SharedPath(spark, unquote(file)).size() for file in files) <= broadcast_bytes(spark)
