@@ -69,13 +69,14 @@ def repair_conversations(
     editor = Editor(costs)
     schema = "costs array<double>, ranks array<tinyint>, scripts array<string>"
     segments = _segments(_diagnosed(turns), segment_rows)
-    solved = with_computed(segments, F.col("symbols"), editor.solve_segments, schema, _BLOCK_SYMBOLS)
-    solved = materialize(solved)
+    solved = materialize(
+        with_computed(segments, F.col("symbols"), editor.solve_segments, schema, _BLOCK_SYMBOLS)
+    )
 
     chain = F.sort_array(F.collect_list(F.struct("segment", "costs", "ranks"))).alias("chain")
     chains = solved.groupBy("conv_id").agg(chain)
     routes = chains.selectExpr(
-        "chain.segment as segments", "flatten(chain.costs) as costs", "flatten(chain.ranks) as ranks"
+        "chain.segment as segments", "flatten(chain.costs) costs", "flatten(chain.ranks) ranks"
     ).mapInArrow(lambda part: map(editor.route, part), "segment long, cell long, closing string")
     scripted = solved.join(routes, "segment").selectExpr(
         "conv_id",
@@ -143,7 +144,7 @@ def _diagnosed(turns: DataFrame) -> DataFrame:
     return marked.selectExpr(
         "*",
         "if(left(role, 1) in ('s', 'u', 'a'), left(role, 1), 'o') as initial",
-        "case when blank then 'b' when recurs is null then 'd' when truncated then 't' end as fault",
+        "case when blank then 'b' when recurs is null then 'd' when truncated then 't' end fault",
     )
 
 

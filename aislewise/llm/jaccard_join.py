@@ -174,7 +174,7 @@ def _find_homes(crowded: DataFrame, leaves: DataFrame) -> DataFrame:
 
 
 def _deal_cells(homes: DataFrame, cell_texts: int) -> DataFrame:
-    """Split each crowd into ``cells``, and give each text its ``cell`` and that cell's ``number``."""
+    """Split each crowd into ``cells``, and give each text its ``cell`` and its ``number``."""
     crowds = homes.groupBy("home", "clan").agg(F.ceil(F.sum("seats") / cell_texts).alias("cells"))
     dealt = homes.join(crowds, ["home", "clan"]).selectExpr("*", "pmod(xxhash64(id), cells) number")
     return dealt.withColumn("cell", F.xxhash64("home", "clan", "number"))

@@ -63,7 +63,9 @@ def find_periodic_runs(
     return marked.withColumns({"runs": F.coalesce("runs", F.array()), "collapsed": _collapsed()})
 
 
-def _cut_block(rows: pa.RecordBatch, min_length: int, tile_words: int, spread_words: int) -> Batches:
+def _cut_block(
+    rows: pa.RecordBatch, min_length: int, tile_words: int, spread_words: int
+) -> Batches:
     ids, offsets = _word_ids(rows["text"])
     for tiles in cut_tiles(offsets, tile_words, min_length):
         places = np.stack(tiles[1:])

@@ -157,7 +157,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by the listed rules or else by rules learnt from labels."""
+    """Whether each page's URL is allowed, by the listed rules or else by learnt ones."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     listed = local_frame(spark, LISTED_URLS, "host string, path string, verdict string")
     learnt = learn_rules(_labelled_urls(pages, read_table(spark, data_dir, "labels")))
@@ -197,8 +197,8 @@ def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     shown = F.regexp_extract(url_part("path"), r"(?<!\d)(\d++)\D*+\z", 1).try_cast("long")
     spam = F.arrays_overlap(url_tokens(), F.lit([f"host:{word}" for word in SPAM_WORDS]))
     urls = pages.select("url", shown.alias("doc_id"), spam.alias("spam"))
-    verdict = f"case when toxic = 1 or quality = 0 then '{BLOCK}' when quality = 1 then '{ALLOW}' end"
-    rated = urls.where("not spam").join(labels, "doc_id").selectExpr("url", f"{verdict} as verdict")
+    verdict = F.when(F.expr("toxic = 1 or quality = 0"), BLOCK).when(F.expr("quality = 1"), ALLOW)
+    rated = urls.where("not spam").join(labels, "doc_id").select("url", verdict.alias("verdict"))
     return rated.unionByName(urls.where("spam").select("url", F.lit(BLOCK).alias("verdict")))
 
 

@@ -159,7 +159,7 @@ def _points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
 def _divide_large_groups(rows: DataFrame, points: DataFrame, target: float) -> DataFrame:
     large = join_side(points.where(F.col("size") > target).select("point"))
     members = rows.join(large, "point", "left_semi").withColumn("shard", F.col("point"))
-    # Pieces the size of a shard differ only in the lowest bits, which keeps them next to each other.
+    # Pieces the size of a shard differ only in the lowest bits, which keeps them together.
     piece = F.col("point").bitwiseXOR(F.floor(F.col("before") / target))
     divided = _with_sums_before(members, ["doc"], before="size").withColumn("point", piece)
     divided = materialize(divided.select(rows.columns))

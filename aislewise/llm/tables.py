@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+    """A table such as ``documents``, ``labels``, ``pages`` or ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

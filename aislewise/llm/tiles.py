@@ -101,7 +101,8 @@ def _z_values(
     while len(undecided):
         widths = np.minimum(agreed + 1, values[undecided] - agreed)
         groups = run_offsets(boundary[undecided])
-        for group in np.flatnonzero(np.add.reduceat(widths, groups[:-1]) > _DIRECT_PASSES * spacing):
+        work = np.add.reduceat(widths, groups[:-1])
+        for group in np.flatnonzero(work > _DIRECT_PASSES * spacing):
             members = slice(groups[group], groups[group + 1])
             some, widths[members] = undecided[members], 0
             pattern, first = ids[origins[some[0]] :][:spacing].tolist(), others[some].min()

@@ -54,7 +54,7 @@ class Editor:
         self._scripts = pa.array(scripts)
 
     def solve_segments(self, segments: pa.Array) -> dict:
-        """For strings of symbols, the cells of their matrices: ``costs``, ``ranks``, ``scripts``."""
+        """For strings of symbols, the ``costs``, ``ranks`` and ``scripts`` of all cells."""
         distinct = segments.dictionary_encode()
         letters, offsets = flat_bytes(distinct.dictionary)
         numbering = bytes.maketrans(SYMBOLS.encode(), bytes(range(len(SYMBOLS))))

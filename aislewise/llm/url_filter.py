@@ -85,8 +85,8 @@ def learn_rules(labelled: DataFrame, limits: RuleLimits = RuleLimits()) -> DataF
     rows whose verdict is neither 'allow' nor 'block' not at all. No labels give no rules.
     """
     known = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
-    example = F.monotonically_increasing_id().alias("example")
-    examples = measured(known.select(example, F.expr("verdict label"), url_tokens().alias("tokens")))
+    numbered = known.select(F.monotonically_increasing_id(), "verdict", url_tokens())
+    examples = measured(numbered.toDF("example", "label", "tokens"))
     least = max(1, limits.min_urls, math.ceil(limits.support * examples.rows))
 
     uses = examples.frame.select("example", "label", F.explode("tokens").alias("token"))

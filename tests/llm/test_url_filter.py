@@ -17,7 +17,8 @@ LIMITS = RuleLimits(support=0.01, confidence=0.85)
 
 
 def parts_of(url):
-    host, path, query = re.match(r"([^/?#]*)([^?#]*)([^#]*)", (url or "").partition("://")[2]).groups()
+    rest = (url or "").partition("://")[2]
+    host, path, query = re.match(r"([^/?#]*)([^?#]*)([^#]*)", rest).groups()
     return {"host": host.encode().lower().decode(), "path": path, "query": query}
 
 
@@ -71,9 +72,9 @@ def test_rules_equal_those_from_counting_every_combination(learnt):
         right.update((terms, verdict) for terms in subsets)
     strong = [(*rule, n, n / fits[rule[0]]) for rule, n in right.items() if n >= 20]
     strong = [rule for rule in strong if rule[3] >= LIMITS.confidence]
-    expected = [r for r in strong if not any(set(s[0]) < set(r[0]) and s[3] >= r[3] for s in strong)]
+    needed = [r for r in strong if not any(set(s[0]) < set(r[0]) and s[3] >= r[3] for s in strong)]
     found = [(tuple(r.terms), r.verdict, r.urls, r.confidence) for r in learnt.collect()]
-    assert sorted(found) == sorted(expected)
+    assert sorted(found) == sorted(needed)
 
 
 def test_the_best_fitting_rule_decides_and_is_right_on_held_out_labels(spark, learnt):
