@@ -67,7 +67,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text by ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to it.
+    """Replace the text by ``token_ids``, ``n_tokens`` and ``round_trip``: whether they give it.
 
     A null or empty text has no tokens. Ids play no part, and each repeated row is encoded.
     """

@@ -65,7 +65,8 @@ def test_coefficients_are_those_of_a_ridge_regression_per_product(spark, two_cam
         stacked = np.vstack([others, np.sqrt(50) * np.eye(22)])
         slopes = np.linalg.lstsq(stacked, np.append(centred[:, slot], np.zeros(22)))[0]
         assert model.coefficients[slot][:22] == pytest.approx(slopes, abs=1e-9)
-        assert model.intercept[slot] == pytest.approx(np.mean(features[:, slot] - features @ slopes))
+        residuals = features[:, slot] - features @ slopes
+        assert model.intercept[slot] == pytest.approx(residuals.mean())
     assert model.intercept[20:].isna().all()
 
 
@@ -82,7 +83,7 @@ def test_everyone_with_an_earlier_purchase_is_served(runner, data):
     check_lists(lists, purchases(runner, data, EARLIER), 5)
 
 
-def test_the_saved_model_beats_the_best_sellers_on_later_receipts(spark, runner, data_dirs, tmp_path):
+def test_the_saved_model_beats_best_sellers_on_later_receipts(spark, runner, data_dirs, tmp_path):
     inputs, folder = Inputs(spark, data_dirs["sf0.1"]), str(tmp_path)
     receipts = inputs.table("receipts")
     lists, report = train_and_publish(receipts, inputs.taxonomy, folder, "2025-06-01")

@@ -77,7 +77,8 @@ def test_every_unknown_name_is_matched_with_its_count(runner, data):
     found = found.where(found.notna(), None)
     products = list(runner.sql(BUILD_TAXONOMY, data).sort_values("product_id")["product"])
     unknown = runner.sql(UNKNOWN_ITEMS, data)
-    assert sorted(zip(found.name, found.item_count)) == sorted(zip(unknown.name, unknown.item_count))
+    counts = [sorted(zip(names.name, names.item_count)) for names in (found, unknown)]
+    assert counts[0] == counts[1]
     for row in found.itertuples():
         match = row.candidate_count, row.product_id, row.distance
         assert match == brute_force(row.name, products, 2)
