@@ -67,11 +67,8 @@ class Shelves:
             ids = shrink(ids, slots.select(*place))
         found = lookup(slots, ids, place)
         behind = aggregate(found, _SHELF, "sort_array(collect_list(product_id)) as behind")
-        return cls(
-            depth,
-            bounded(fronts, taxonomy.counts[SUBCLASS], _ID_BYTES * width),
-            bounded(behind, spending.rows, _ID_BYTES * depth),
-        )
+        fronts = bounded(fronts, taxonomy.counts[SUBCLASS], _ID_BYTES * width)
+        return cls(depth, fronts, measured(behind))
 
     def unbought(self, rows: DataFrame) -> DataFrame:
         """Add the array ``products`` to rows ``(customer_id, subclass_id, front_bought, ...)``.
