@@ -7,8 +7,9 @@ meaning in a regular expression.
 from __future__ import annotations
 
 # Padding is the space and every control character below it. No-break spaces are part of a name.
+PADDING = bytes(range(0x21))
 PADDING_PATTERN = r"[\x00-\x20]*+"
-_PADDING = f"string(x'{bytes(range(0x21)).hex()}')"
+_PADDING = f"string(x'{PADDING.hex()}')"
 
 
 def trimmed(text: str) -> str:

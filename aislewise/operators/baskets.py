@@ -106,6 +106,13 @@ def pack_items(items: DataFrame, drop_repeats: bool = False) -> DataFrame:
     return _per_basket(items, items=packed)
 
 
+def match_baskets(baskets: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Baskets of names as packed baskets; without a shuffle, if the catalog can be broadcast."""
+    if taxonomy.ids_by_name.fits_broadcast:
+        return taxonomy.name_index.pack(baskets)
+    return pack_items(match_products(named_items(baskets, keep_empty=True), taxonomy))
+
+
 def unpack_items(packed: DataFrame) -> DataFrame:
     """The inverse of :func:`pack_items`, except for the order of the items."""
     return packed.selectExpr("* except (items)", "explode(items) as item").selectExpr(

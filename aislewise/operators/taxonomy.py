@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.sql import aggregate
 from aislewise.operators.catalog import mentions
+from aislewise.operators.name_index import NameIndex
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import Sized, measured
@@ -84,6 +85,11 @@ class Taxonomy:
             return self.nodes.reduced_to(self.product_rows().selectExpr("product", *ITEM_IDS))
         return self.products.select("product", *ITEM_IDS)
 
+    @cached_property
+    def name_index(self) -> NameIndex:
+        """:attr:`ids_by_name` for matching whole baskets, if it fits the broadcast limit."""
+        return NameIndex.of(self.ids_by_name)
+
     def stored(self) -> Taxonomy:
         """The same taxonomy with its tables stored right away, to outlive any batch of a stream."""
         taxonomy = replace(self, matched_often=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from aislewise.operators.affinity import subclass_vectors
 from aislewise.operators.baskets import (
     level_sets,
+    match_baskets,
     match_products,
     member_sets,
     named_items,
@@ -55,7 +56,7 @@ class Sales:
 
     taxonomy: Taxonomy
     items: DataFrame
-    baskets: DataFrame
+    make_baskets: Callable[[], DataFrame]
     raw_sizes: DataFrame | None = None
 
     @classmethod
@@ -92,24 +93,32 @@ class Sales:
         Ask to ``store`` them if they will be read more than once: the names are then matched a
         single time, and both views read a compact table of ids.
 
-        With ``drop_repeats``, copies of a basket count once. Wherever items are grouped by basket
-        anyway, that step drops the copies too, and ids are shuffled but no names. Elsewhere only
-        the baskets whose id repeats are shuffled.
+        With ``drop_repeats``, copies of a basket count once. While the catalog can be broadcast,
+        baskets are matched where they lie, and only those whose id repeats are shuffled. A larger
+        catalog is joined to the items, and grouping them by basket again drops the copies too.
         """
-        catalog = taxonomy.ids_by_name
-        best = None if catalog.fits_broadcast else find_best_sellers(named_items(baskets), catalog)
-
         sizes = baskets.selectExpr("* except (names)", "array_size(names) as basket_size")
         sizes = sizes.distinct() if drop_repeats else sizes
+        single = _each_once(baskets) if drop_repeats else baskets
+        catalog = taxonomy.ids_by_name
+
+        if catalog.fits_broadcast:
+            if store:
+                return cls._stored(match_baskets(single, taxonomy), taxonomy, sizes)
+            items = match_products(named_items(single), taxonomy)
+            return cls(taxonomy, items, lambda: taxonomy.name_index.member_sets(single), sizes)
+
+        best = find_best_sellers(named_items(baskets), catalog)
         to_group = match_products(named_items(baskets, keep_empty=True), taxonomy, best)
-        if _leaves_cores_idle(baskets):
-            to_group = to_group.drop("product").repartition("basket_id")
         if store:
-            packed = materialize(pack_items(to_group, drop_repeats))
-            return cls(taxonomy, unpack_items(packed), packed_member_sets(packed), sizes)
-        single = without_copies(baskets, "basket_id") if drop_repeats else baskets
+            return cls._stored(pack_items(to_group, drop_repeats), taxonomy, sizes)
         items = match_products(named_items(single), taxonomy, best)
-        return cls(taxonomy, items, member_sets(to_group), sizes)
+        return cls(taxonomy, items, lambda: member_sets(to_group), sizes)
+
+    @classmethod
+    def _stored(cls, packed: DataFrame, taxonomy: Taxonomy, raw_sizes: DataFrame) -> Sales:
+        stored = materialize(packed)
+        return cls(taxonomy, unpack_items(stored), lambda: packed_member_sets(stored), raw_sizes)
 
     @classmethod
     def from_items(cls, items: DataFrame, buyers: Sized, taxonomy: Taxonomy) -> Sales:
@@ -119,7 +128,12 @@ class Sales:
         """
         matched = match_products(items, taxonomy).drop("product")
         matched = materialize(lookup(matched, buyers, ["basket_id"], "left", keys_like=items))
-        return cls(taxonomy, matched, member_sets(matched))
+        return cls(taxonomy, matched, lambda: member_sets(matched))
+
+    @cached_property
+    def baskets(self) -> DataFrame:
+        """Made on first use, so that work on items alone does not have the catalog indexed."""
+        return self.make_baskets()
 
     @cached_property
     def raw_totals(self) -> DataFrame:
@@ -128,7 +142,8 @@ class Sales:
 
     def where(self, condition: str) -> Sales:
         """The sales of the baskets that meet a condition on their own columns."""
-        return Sales(self.taxonomy, self.items.where(condition), self.baskets.where(condition))
+        items = self.items.where(condition)
+        return Sales(self.taxonomy, items, lambda: self.baskets.where(condition))
 
     def purchases(self) -> DataFrame:
         """The items that are a known product bought by a known customer."""
@@ -152,8 +167,16 @@ class Sales:
         return subclass_vectors(self.taxonomy, self.pair_rules(mining), weights)
 
 
+def _each_once(baskets: DataFrame) -> DataFrame:
+    """Drop copies. Small input has to be spread over the cores anyway, which finds them too."""
+    if not _leaves_cores_idle(baskets):
+        return without_copies(baskets, "basket_id")
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    return baskets.repartition(cores, "basket_id").distinct()
+
+
 def _leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether the rows lie in a few small files, and are best spread before they are grouped."""
+    """Whether the rows lie in fewer files than there are cores, all within the broadcast limit."""
     spark, files = rows.sparkSession, rows.inputFiles()
     if not 0 < len(files) < spark.sparkContext.defaultParallelism:
         return False

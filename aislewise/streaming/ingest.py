@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs.catalog import TaxonomyStore
-from aislewise.operators.baskets import match_products, named_items, pack_items, parse_baskets
+from aislewise.operators.baskets import match_baskets, parse_baskets
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.sources.tables import as_lines
 from aislewise.storage.tables import Batch, Table
@@ -28,8 +28,7 @@ class BasketIngest(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         baskets = parse_baskets(rows).selectExpr(f"{batch.number}L as batch_id", "*")
-        items = match_products(named_items(baskets, keep_empty=True), self.taxonomy)
-        self.baskets.append(pack_items(items), batch)
+        self.baskets.append(match_baskets(baskets, self.taxonomy), batch)
 
 
 class CatalogStream(StreamJob):

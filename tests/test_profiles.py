@@ -1,5 +1,6 @@
 """Profiles, the checks that guard them, and the monthly merge."""
 
+from contextlib import contextmanager
 from pkgutil import resolve_name
 from unittest.mock import patch
 
@@ -86,6 +87,13 @@ def test_a_restarted_merge_neither_loses_nor_doubles_a_month(spark, runner, data
     assert_same(stored, runner.sql(PROFILE_MERGE, "awkward"))
 
 
+@contextmanager
+def losing_in_matching(condition):
+    with losing_rows("aislewise.plans.sales.match_products", condition):
+        with losing_rows("aislewise.plans.sales.match_baskets", condition):
+            yield
+
+
 def test_a_faulty_roll_up_leaves_the_last_profiles_in_place(spark, receipts, taxonomy, tmp_path):
     published = rows(publish_profiles(receipts, taxonomy, str(tmp_path)))
     with losing_rows("aislewise.operators.profiles.spending_by_level", "category_id = -1"):
@@ -96,7 +104,7 @@ def test_a_faulty_roll_up_leaves_the_last_profiles_in_place(spark, receipts, tax
 
 @pytest.mark.parametrize("job", [publish_profiles, publish_recommendations])
 def test_a_receipt_lost_in_matching_stops_the_job(receipts, taxonomy, tmp_path, job):
-    with losing_rows("aislewise.plans.sales.match_products", "basket_id = 1"):
+    with losing_in_matching("basket_id = 1"):
         with pytest.raises(ReconciliationError, match="totals 5, but the baskets hold 6"):
             job(receipts, taxonomy, str(tmp_path))
 
@@ -108,7 +116,7 @@ def test_a_line_lost_in_matching_stops_the_file_job(spark, tmp_path, job):
     (tmp_path / "baskets").write_text("a,b\na\n")
     (tmp_path / "catalog").write_text("\n".join(CATALOG))
     options = files.FileOptions(f"{tmp_path}/baskets", f"{tmp_path}/catalog", f"{tmp_path}/out")
-    with losing_rows("aislewise.plans.sales.match_products", "basket_id = 1"):
+    with losing_in_matching("basket_id = 1"):
         with pytest.raises(ReconciliationError, match="totals 2, but the baskets hold 3"):
             job(spark, options)
 

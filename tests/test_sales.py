@@ -40,11 +40,19 @@ def test_a_repeated_receipt_counts_once_but_a_repeated_item_each_time(any_scale,
     assert rows(sales.raw_sizes, "customer_id", "basket_size") == [(None, 1), (7, None), (7, 4)]
 
 
-def test_names_are_never_sorted_and_not_shuffled_for_category_sets(spark):
+def test_names_are_never_sorted(spark):
     sales = delivered_sales(spark, store=False)
-    assert "Sort" not in plan_of(sales.items)
-    (shuffle,) = [line for line in plan_of(sales.baskets).splitlines() if "hashpartition" in line]
-    assert "names" not in shuffle
+    assert "Sort" not in plan_of(sales.items) + plan_of(sales.baskets)
+
+
+def test_category_sets_shuffle_no_items_and_only_the_names_of_repeated_receipts(spark):
+    receipts = spark.range(20_000, numPartitions=4).selectExpr(
+        "id as receipt_id", "7L as customer_id", "array('milk', 'rye') as products"
+    )
+    delivered = receipts.union(receipts.where("receipt_id % 100 = 0"))
+    baskets = Sales.from_receipts(delivered, taxonomy_of(spark, CATALOG)).baskets
+    assert [row.class_ids for row in baskets.collect()] == [[0, 1]] * 20_000
+    assert shuffled_rows(baskets, "names") == shuffled_rows(baskets, "customer_id") == 400
 
 
 def test_only_the_receipts_that_repeat_are_shuffled(spark):
