@@ -3,7 +3,8 @@
 A URL is a set of tokens such as ``host:casino`` or ``path:offer``. Spark's FP-growth finds the
 combinations that often go with one label, and those with enough support and confidence become
 rules, as in associative classification (Liu, Hsu and Ma, 1998). The rules are indexed by their
-rarest token, so a URL meets only those that it may satisfy. Only DataFrame functions are used.
+rarest token, so a URL meets only those that it may satisfy; a very long URL counts its hits in an
+index of all their tokens instead. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ ALLOW, BLOCK = "allow", "block"
 _RULES = "terms array<string>, verdict string, token string, urls long, confidence double"
 _PARTS = {"host": 1, "path": 2, "query": 3}
 _URL = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
+# Up to this many tokens, each of them can afford to carry the list of the others.
+_FEW_TOKENS = 256
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, learnt: DataFrame) -> DataFr
     urls = pages.select("url").withColumns({**key, **parts, "tokens": url_tokens()})
 
     choice = F.struct("confidence", "urls", "verdict", F.array_join("terms", " ").alias("name"))
-    fitting = _fitting_rules(urls, measured(learnt)).select("url_key", choice.alias("learnt_rule"))
+    is_short = F.length("url") <= 2 * _FEW_TOKENS
+    fitting = _fitting_rules(urls, ["url_key"], is_short, measured(learnt))
+    fitting = fitting.select("url_key", choice.alias("learnt_rule"))
     fitting = fitting.unionByName(_fitting_entries(urls, listed), allowMissingColumns=True)
     best = [F.max(name).alias(name) for name in ("rule", "learnt_rule")]
     judged = attach(pages, fitting.groupBy("url_key").agg(*best), key, sparse=True)
@@ -98,7 +103,9 @@ def learn_rules(labelled: DataFrame, limits: RuleLimits = RuleLimits()) -> DataF
 
     proposed = _indexed(_mine(lookup(uses, tokens, ["token"]), least, limits), tokens)
     right = F.count_if(F.col("label") == F.col("verdict"))
-    counted = _fitting_rules(examples.frame, proposed).groupBy("terms", "verdict", "token")
+    is_short = F.size("tokens") <= _FEW_TOKENS
+    fitting = _fitting_rules(examples.frame, ["example", "label"], is_short, proposed)
+    counted = fitting.groupBy("terms", "verdict", "token")
     counted = counted.agg(right.alias("urls"), (right / F.count("*")).alias("confidence"))
     return _without_redundant(measured(counted.where(F.col("confidence") >= limits.confidence)))
 
@@ -137,15 +144,31 @@ def _indexed(rules: DataFrame, tokens: Sized) -> Sized:
     return measured(lookup(terms, tokens, ["token"]).groupBy("terms", "verdict").agg(rarest))
 
 
-def _fitting_rules(rows: DataFrame, rules: Sized) -> DataFrame:
-    """Pair each row with the rules whose ``terms`` are all among its ``tokens``."""
+def _fitting_rules(rows: DataFrame, key: list[str], is_short: Column, rules: Sized) -> DataFrame:
+    """Pair each row's ``key`` with the rules whose ``terms`` are all among its ``tokens``."""
+    short = _fitting_by_rarest_term(rows.where(is_short).select(*key, "tokens"), rules)
+    long = _fitting_by_count(rows.where(~is_short), key, rules)
+    return short.drop("tokens").unionByName(long)
+
+
+def _fitting_by_rarest_term(rows: DataFrame, rules: Sized) -> DataFrame:
+    """Shuffles nothing, but takes memory in proportion to the square of a row's tokens."""
     met = lookup(rows.withColumn("token", F.explode("tokens")), rules, ["token"])
     return met.where("forall(terms, term -> array_contains(tokens, term))")
 
 
+def _fitting_by_count(rows: DataFrame, key: list[str], rules: Sized) -> DataFrame:
+    """Linear in a row's tokens, but shuffles those that are a term of some rule."""
+    postings = measured(rules.frame.withColumn("term", F.explode("terms")))
+    met = lookup(rows.select(*key, F.explode("tokens").alias("term")), postings, ["term"])
+    hits = met.groupBy(*key, *rules.frame.columns).agg(F.collect_set("term").alias("hit"))
+    return hits.where("size(hit) = size(array_distinct(terms))").drop("hit")
+
+
 def _without_redundant(rules: Sized) -> DataFrame:
     narrow = rules.frame.selectExpr("terms as tokens", "verdict as says", "confidence as reached")
-    redundant = _fitting_rules(narrow, rules).where("terms != tokens and confidence >= reached")
+    contained = _fitting_by_rarest_term(narrow, rules)
+    redundant = contained.where("terms != tokens and confidence >= reached")
     redundant = redundant.selectExpr("tokens as terms", "says as verdict")
     return rules.frame.join(redundant, ["terms", "verdict"], "left_anti")
 

@@ -107,6 +107,17 @@ def test_urls_that_share_hundreds_of_tokens_do_not_swamp_the_search(spark):
     assert [(len(rule.terms), rule.urls) for rule in rules] == [(1, 20)] * LIMITS.mined_tokens
 
 
+def test_urls_of_a_hundred_thousand_tokens_are_learnt_from_and_judged(spark, learnt):
+    padding = "/".join(f"p{n}" for n in range(100_000))
+    urls = [f"x://{site}.test/{padding}/prize" for site in ("free", "free", "news")]
+    assert [row.verdict for row in judge(spark, urls, learnt)] == ["block", "block", "allow"]
+
+    labels = [(urls[0], "block"), *((f"x://free/q{n}", "block") for n in range(9))]
+    assert [(rule.terms, rule.urls) for rule in learn(spark, labels).collect()] == [
+        (["host:free"], 10)
+    ]
+
+
 def test_no_labels_give_no_rules_and_no_pages_no_verdicts(spark):
     assert judge(spark, [], learn(spark, [])) == []
 
