@@ -20,6 +20,7 @@ from aislewise.llm.frames import attach, document_key, text_or_empty, words_of
 from aislewise.llm.spans import merge_spans, without_spans
 from aislewise.llm.tasks import Batches, map_batches, valid_text
 from aislewise.llm.tiles import Tiles, cut_tiles, solve_tiles
+from aislewise.scaling.limits import shuffle_partitions
 from aislewise.storage.scratch import materialize
 
 _KEY = ["doc", "variant"]
@@ -56,7 +57,9 @@ def find_periodic_runs(
     key = document_key()
     texts = docs.select(*[key[name].alias(name) for name in _KEY], valid_text().alias("text"))
     pieces = materialize(map_batches(texts, cut, _PIECES))
-    tiles = pieces.where("words is not null").repartition(*_KEY, "period", "start")
+    # A loop's tiles compress to almost nothing, so adaptive execution would give them to one task.
+    tasks = shuffle_partitions(docs.sparkSession)
+    tiles = pieces.where("words is not null").repartition(tasks, *_KEY, "period", "start")
     fragments = pieces.where("words is null").unionByName(map_batches(tiles, solve, _PIECES))
 
     marked = attach(docs, _stitch(fragments), key, sparse=True)

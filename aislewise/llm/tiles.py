@@ -9,6 +9,7 @@ say how far each period extends on either side, as in the method of Main and Lor
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from aislewise.llm.arrays import ranges, run_offsets, run_starts
 
 # A boundary's periods are compared directly while a step of that reads its words at most so often.
 _DIRECT_PASSES = 8
+_KEPT_WINDOWS = 32
 
 
 class Tiles(NamedTuple):
@@ -94,8 +96,14 @@ def _z_values(
     """For how many words, within ``room`` and ``spacing``, each origin agrees with its other.
 
     All boundaries are compared side by side, in steps that double. Where many periods of one keep
-    matching, that would be quadratic, and the linear Z-algorithm takes over.
+    matching, that would be quadratic, and the linear Z-algorithm takes over. That happens inside
+    a loop, whose boundaries see the same words over and over, so recent results are kept.
     """
+
+    @lru_cache(maxsize=_KEPT_WINDOWS)
+    def z_of(window: bytes) -> np.ndarray:
+        return z_function(np.frombuffer(window, ids.dtype).tolist())
+
     values = np.minimum(room, spacing)
     undecided, agreed = np.flatnonzero(values), 0
     while len(undecided):
@@ -105,8 +113,9 @@ def _z_values(
         for group in np.flatnonzero(work > _DIRECT_PASSES * spacing):
             members = slice(groups[group], groups[group + 1])
             some, widths[members] = undecided[members], 0
-            pattern, first = ids[origins[some[0]] :][:spacing].tolist(), others[some].min()
-            z = z_function([*pattern, -1, *ids[first : others[some].max() + spacing].tolist()])
+            pattern, first = ids[origins[some[0]] :][:spacing], others[some].min()
+            window = pattern, [-1], ids[first : others[some].max() + spacing]
+            z = z_of(np.concatenate(window, dtype=ids.dtype).tobytes())
             values[some] = np.minimum(values[some], z[others[some] - first + len(pattern) + 1])
 
         pair, step = np.repeat(undecided, widths), ranges(np.full_like(widths, agreed), widths)

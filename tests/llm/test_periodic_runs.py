@@ -56,6 +56,14 @@ def test_long_loops_are_stitched_from_many_tiles(spark):
     ]
 
 
+def test_a_million_equal_words_and_a_text_of_many_runs(spark):
+    rows = [(1, "a " * 1_000_000), (2, "".join(f"w{n} " * 13 for n in range(20_000)))]
+    loop, stutter = sorted(find_periodic_runs(documents(spark, rows)).collect())
+    assert (loop.runs, loop.collapsed) == ([(0, 1_000_000, 1)], "a")
+    assert stutter.runs == [(13 * n, 13, 1) for n in range(20_000)]
+    assert stutter.collapsed.split() == [f"w{n}" for n in range(20_000)]
+
+
 def test_the_z_function():
     assert z_function(list("aabxaabaa")).tolist() == [0, 1, 0, 0, 3, 1, 0, 2, 1]
 
