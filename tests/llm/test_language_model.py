@@ -33,9 +33,9 @@ def flat(*texts):
 
 
 def one_token_at_a_time(model, ids):
-    weights, stride = model.weights, model.shape.stride
-    inputs, found = [10, *ids], []
-    for at, target in enumerate([*ids, 10]):
+    weights, stride, mark = model.weights, model.shape.stride, len(model.slot_of) - 1
+    inputs, found = [mark, *ids], []
+    for at, target in enumerate([*ids, mark]):
         first = max(0, (at // stride - 1) * stride)
         seen = weights.embedding[model.slot_of[inputs[first : at + 1]]]
         bias = weights.distance_bias[at - np.arange(first, at + 1)]
@@ -43,7 +43,8 @@ def one_token_at_a_time(model, ids):
         context = attention @ seen / attention.sum()
         logits = seen[-1] @ weights.direct_output + context @ weights.value_output
         odds = np.exp(logits + weights.class_bias)
-        lift = model.log_lift[model.slot_of[inputs[at]] % TINY.contexts, model.slot_of[target]]
+        before = model.slot_of[inputs[at]] % model.shape.contexts
+        lift = model.log_lift[before, model.slot_of[target]]
         of_class = np.log(odds[model.class_of[target]] / odds.sum())
         found.append(of_class + model.log_share_of[target] + lift)
     return found
@@ -157,6 +158,26 @@ def test_word_scores_without_training_or_without_documents(spark):
     assert unigram_scores(docs.limit(0), docs).collect() == []
 
 
+def test_the_reported_score_adds_up_token_by_token(spark, tmp_path, monkeypatch):
+    texts = dict(enumerate([None, "", "été\t ONE", *(prose(n, 40 * n) for n in range(1, 25))]))
+    documents(spark, list(texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
+    trained = []
+
+    def train_and_keep(corpus):
+        trained[:] = train_language_model(corpus), {row.doc_id for row in corpus.rows.collect()}
+        return trained[0]
+
+    monkeypatch.setattr("aislewise.llm.queries.train_language_model", train_and_keep)
+    report = language_model_scores(spark, str(tmp_path)).collect()
+    model, learnt_from = trained
+    assert len(report) == len(texts) > len(learnt_from)
+    assert learnt_from == {row.doc_id for row in report if not row.held_out}
+    for row in report:
+        ids, _ = load_codec().encode(pa.array([texts[row.doc_id] or ""]))
+        expected = math.fsum(one_token_at_a_time(model, ids.tolist())) / math.log(10)
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_report_is_exact_and_training_helps_on_held_out_documents(spark):
     texts = dict(sample_rows("documents", "doc_id", "text", scale="sf0.01"))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
