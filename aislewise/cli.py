@@ -25,6 +25,8 @@ from aislewise.jobs.records import CustomerRecords
 from aislewise.jobs.segments import place_newcomers, publish_segments
 from aislewise.jobs.tuning import tune_and_publish
 from aislewise.operators.children import child_pages
+from aislewise.operators.contrasts import retest_rules
+from aislewise.operators.itemset_tree import BasketSets
 from aislewise.operators.profiles import active_customers
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.sales import Sales
@@ -45,6 +47,7 @@ from aislewise.sources.tables import SCHEMAS, as_baskets, as_lines, read_input
 from aislewise.sources.text import read_lines
 from aislewise.storage.tables import Table, publish
 from aislewise.streaming import ingest, receipts, segments, serving
+from aislewise.streaming.itemsets import ItemsetStream
 from aislewise.streaming.job import StreamJob
 
 _SHOWN_ROWS = 100
@@ -248,6 +251,15 @@ def itemsets(spark: SparkSession, args: Namespace) -> None:
     publish_itemsets(_sales(spark, args), args.output, thresholds, levels, args.max_size)
 
 
+def retest(spark: SparkSession, args: Namespace) -> None:
+    """Mine the rules of the receipts before a day, and publish how they fare from then on."""
+    periods = Sales.around(_receipts(spark, args), _taxonomy(spark, args), args.split_day)
+    levels = list(dict.fromkeys(args.levels))
+    earlier, later = (BasketSets.of(sales.baskets, levels) for sales in periods)
+    rules = retest_rules(earlier, later, Thresholds(args.support, args.confidence))
+    publish(rules, f"{args.output}/retested_rules").groupBy("level", "verdict").count().show()
+
+
 def store_records(spark: SparkSession, args: Namespace) -> None:
     """Publish profiles, purchase history and recommendations in a form that allows erasure."""
     caps, taxonomy = Caps(args.per_subclass, args.per_class), _taxonomy(spark, args)
@@ -332,6 +344,13 @@ def stream_receipts(spark: SparkSession, args: Namespace) -> None:
     _follow(job, args, SCHEMAS["receipts"])
 
 
+def stream_itemsets(spark: SparkSession, args: Namespace) -> None:
+    """Keep the frequent sets of any size, and their rules, current from arriving receipts."""
+    thresholds = Thresholds(args.support, args.confidence)
+    job = ItemsetStream(spark, args.output, _taxonomy(spark, args), thresholds)
+    _follow(job, args, SCHEMAS["receipts"])
+
+
 def stream_baskets(spark: SparkSession, args: Namespace) -> None:
     """Encode and append arriving transaction files."""
     job = ingest.BasketIngest(spark, args.output, _taxonomy(spark, args))
@@ -387,6 +406,7 @@ COMMANDS = {
     train_collaborative: f"receipts {_CATALOG} split-day list-length seed",
     score_collaborative: f"receipts {_CATALOG} list-length",
     itemsets: f"receipts {_CATALOG} support confidence levels max-size",
+    retest: f"receipts {_CATALOG} support confidence levels split-day",
     store_records: f"receipts {_CATALOG} {_LEVEL_THRESHOLDS} per-subclass per-class",
     erase: "cards",
     vectors: f"receipts {_CATALOG} {_LEVEL_THRESHOLDS}",
@@ -401,6 +421,7 @@ COMMANDS = {
     segment: f"receipts {_CATALOG} clusters iterations seed fixed-start",
     place: f"receipts {_CATALOG}",
     stream_receipts: f"keep {_LANDING} {_CATALOG} {_LEVEL_THRESHOLDS} {_STREAM_SETTINGS}",
+    stream_itemsets: f"{_LANDING} {_CATALOG} support confidence",
     stream_baskets: f"{_LANDING} {_CATALOG}",
     stream_catalog: _LANDING,
     stream_checkout: f"published {_LANDING} {_CATALOG}",

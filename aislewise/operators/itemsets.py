@@ -44,7 +44,7 @@ def mine_itemsets(
     """
     sets = measured(level_sets(baskets, levels))
     total = sets.rows // len(levels)
-    sizes = list(islice(_grow(sets.frame, support * total), max_size))
+    sizes = list(islice(grow(sets.frame, support * total), max_size))
     itemsets = reduce(DataFrame.union, [found.frame for found in sizes]).selectExpr(
         "level",
         "sort_array(array_append(prefix, member)) as itemset",
@@ -55,26 +55,38 @@ def mine_itemsets(
     return Sized(itemsets, rows, sum(found.bytes for found in sizes) + rows * _SUPPORT_BYTES)
 
 
-def _grow(sets: DataFrame, least_count: float) -> Iterator[Sized]:
-    """The frequent sets ``(level, prefix, member, basket_count)`` of one size after the other."""
-    rows = sets.selectExpr(
-        "level", "cast(array() as array<bigint>) as prefix", "members as tail", "1L as weight"
-    )
+def grow(sets: DataFrame, least_count: float) -> Iterator[Sized]:
+    """The frequent sets ``(level, prefix, member, basket_count)`` of one size after the other.
+
+    ``sets`` has rows ``(level, members)``, whose members may be of any type that can be sorted.
+    """
+    rows = roots(sets.selectExpr("level", "members", "1L as weight"))
     for size in count(1):
-        members = rows.selectExpr(*_PREFIX, "explode(tail) as member", "weight")
-        counts = aggregate(members, [*_PREFIX, "member"], "sum(weight) as basket_count")
-        frequent = measured(counts.where(f"basket_count >= {double(least_count)}"))
+        frequent = measured(counted(rows).where(f"basket_count >= {double(least_count)}"))
         yield frequent
         # A set of one more member has that many subsets of this size, which must all be frequent.
         if frequent.rows <= size:
             return
-        survivors = measured(_pruned(rows, frequent))
+        survivors = measured(pruned(rows, frequent))
         if not survivors.rows:
             return
-        rows = _projected(survivors.frame)
+        rows = projected(survivors.frame)
+
+
+def roots(sets: DataFrame) -> DataFrame:
+    """Weighted sets ``(level, members, weight)`` as rows with an empty prefix.
+
+    Any further column travels through the three steps, and its values are counted apart.
+    """
+    return sets.selectExpr("* except (members)", "slice(members, 1, 0) prefix", "members as tail")
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """The ``basket_count`` of each prefix together with each ``member`` of its tails."""
+    return _merged(rows.selectExpr("* except (tail)", "explode(tail) as member"), "basket_count")
 
 
-def _pruned(rows: DataFrame, frequent: Sized) -> DataFrame:
+def pruned(rows: DataFrame, frequent: Sized) -> DataFrame:
     """Keep the frequent members of each tail, rarest first, where two or more are left.
 
     In that order the common members, which are in the most rows, get the shortest tails.
@@ -85,21 +97,25 @@ def _pruned(rows: DataFrame, frequent: Sized) -> DataFrame:
         "sort_array(collect_list(struct(basket_count, member))).member as choices",
     )
     cut = lookup(rows, frequent.reduced_to(choices), _PREFIX).selectExpr(
-        *_PREFIX, "explode(array(array_intersect(choices, tail))) as tail", "weight"
+        "* except (choices, tail)", "explode(array(array_intersect(choices, tail))) as tail"
     )
-    return aggregate(cut.where("size(tail) > 1"), [*_PREFIX, "tail"], "sum(weight) as weight")
+    return _merged(cut.where("size(tail) > 1"), "weight")
 
 
-def _projected(rows: DataFrame) -> DataFrame:
+def projected(rows: DataFrame) -> DataFrame:
+    """A row for each member of a tail but the last, which moves to the prefix."""
     moved = rows.selectExpr("*", "posexplode(slice(tail, 1, size(tail) - 1)) as (place, member)")
     return moved.selectExpr(
-        "level",
+        "* except (prefix, tail, place, member)",
         "array_append(prefix, member) as prefix",
         "slice(tail, place + 2, size(tail)) as tail",
-        "weight",
     )
 
 
+def _merged(rows: DataFrame, total: str) -> DataFrame:
+    return aggregate(rows, rows.drop("weight").columns, f"sum(weight) as {total}")
+
+
 def mark_condensed(itemsets: DataFrame) -> DataFrame:
     """Add the two flags by which a long list of itemsets is summed up.
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.functions.sql import comma_list
+from aislewise.operators.contrasts import contrast_groups, retest_rules
+from aislewise.operators.itemset_tree import BasketSets
 from aislewise.operators.itemsets import (
     mark_condensed,
     mine_itemsets,
@@ -30,6 +32,7 @@ THRESHOLDS = Thresholds()
 # Single products are far rarer than categories, so they get a tenth of the usual support.
 PRODUCT_THRESHOLDS = Thresholds(support=0.004)
 BUNDLE_SIZE = 3
+HOLDOUT_SPLIT_DAY = "2025-06-01"
 SWEEP_SUPPORT_PERMILLES = (4, 10, 20, 40, 80)
 SWEEP_CONFIDENCE_PERCENTS = (7, 20, 30, 40, 60)
 
@@ -77,6 +80,21 @@ def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.where("improvement > 0").withColumn("antecedent", comma_list("antecedent"))
 
 
+def rule_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each rule of the receipts before June still holds on those from then on."""
+    periods = Inputs(spark, data_dir).sales_around(HOLDOUT_SPLIT_DAY)
+    rules = retest_rules(*(BasketSets.of(sales.baskets) for sales in periods), THRESHOLDS)
+    return rules.withColumn("antecedent", comma_list("antecedent"))
+
+
+def store_itemset_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each store sells the chain's frequent category sets more or less than the rest."""
+    baskets = Inputs(spark, data_dir).sales(keep=["store_id"]).baskets
+    sets = BasketSets.of(baskets, by=["store_id"])
+    contrasts = contrast_groups(sets, "store_id", THRESHOLDS.support)
+    return contrasts.withColumn("itemset", comma_list("itemset"))
+
+
 def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subclasses that the rules expect on a receipt but that are not on it."""
     sales = Inputs(spark, data_dir).sales()

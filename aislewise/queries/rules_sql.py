@@ -1,6 +1,6 @@
 """The results of :mod:`aislewise.queries.rules` in DuckDB SQL."""
 
-from aislewise.queries.inputs_sql import FROM_RECEIPTS
+from aislewise.queries.inputs_sql import FROM_RECEIPTS, from_receipts
 
 # Level-wise search: every frequent set is extended, in each basket, by the basket's higher ids.
 _SEARCH = """
@@ -17,7 +17,7 @@ itemsets AS (
            count(*) / (SELECT count(*) FROM baskets) AS support
     FROM held WHERE len(itemset) > 0 GROUP BY level, itemset)"""
 
-_ITEMSETS = f"""{FROM_RECEIPTS},
+_ALL_RULES = f"""
 {_SEARCH.format(members="members", may_grow="true", support="4e-2")},
 splits AS (
     SELECT *, [id FOR id IN itemset IF id != consequent] AS antecedent
@@ -29,6 +29,8 @@ all_rules AS (
                   JOIN itemsets c ON c.level = s.level AND c.itemset = [consequent]
     WHERE confidence >= 30e-2)"""
 
+_ITEMSETS = f"{FROM_RECEIPTS},{_ALL_RULES}"
+
 FREQUENT_ITEMSETS = f"""{_ITEMSETS}
 SELECT level, array_to_string(itemset, ',') AS itemset, len(itemset) AS set_size, basket_count,
        support
@@ -69,6 +71,36 @@ WHERE improvement > 0"""
 ASSOCIATION_RULES = f"""{_ITEMSETS}
 SELECT * REPLACE (array_to_string(antecedent, ',') AS antecedent) FROM all_rules"""
 
+RULE_HOLDOUT = f"""{from_receipts("bought_at < '2025-06-01'")},{_ALL_RULES},
+later AS ({from_receipts("bought_at >= '2025-06-01'")}
+    SELECT level AS later_level, list(category_id) AS ids FROM members GROUP BY basket_id, level),
+retested AS (
+    SELECT level, antecedent, consequent, confidence, count(ids) AS n,
+           count(ids) FILTER (list_contains(ids, consequent)) AS hits
+    FROM all_rules LEFT JOIN later ON later_level = level AND list_has_all(ids, antecedent)
+    GROUP BY ALL)
+SELECT level, array_to_string(antecedent, ',') AS antecedent, consequent, confidence,
+       n AS later_holders, hits AS later_count, p AS later_confidence,
+       CASE WHEN n = 0 THEN 'untested' WHEN p >= 30e-2 THEN 'holds'
+            WHEN 30e-2 - p > 196e-2 * sqrt(30e-2 * 70e-2 / n) THEN 'broken' ELSE 'doubtful' END
+           AS verdict
+FROM (SELECT *, hits / nullif(n, 0) AS p FROM retested)"""
+
+STORE_ITEMSET_CONTRAST = f"""{_ITEMSETS},
+stores AS (
+    SELECT store_id, count(*) AS inside,
+           nullif((SELECT count(*) FROM baskets) - count(*), 0) AS outside
+    FROM baskets GROUP BY store_id),
+sold AS (
+    SELECT store_id, level, itemset, count(*) AS here
+    FROM held JOIN baskets USING (basket_id) WHERE len(itemset) > 1 GROUP BY ALL)
+SELECT store_id, level, array_to_string(itemset, ',') AS itemset, here AS basket_count,
+       here / inside AS support, (chain.basket_count - here) / outside AS other_support,
+       (here / inside - other_support)
+       / nullif(sqrt(chain.support * (1 - chain.support) * (1 / inside + 1 / outside)), 0)
+           AS z_score
+FROM sold JOIN stores USING (store_id) JOIN itemsets chain USING (level, itemset)"""
+
 BASKET_COMPLETION = f"""{_ITEMSETS}
 SELECT basket_id AS receipt_id, category_id AS subclass_id, count(*) AS rule_count,
        max(confidence) AS confidence

@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.functions.sql import comma_list
 from aislewise.jobs.recommendations import publish_vectors
 from aislewise.operators.baskets import product_demand
 from aislewise.operators.rules import RULE_COLUMNS
@@ -16,6 +17,7 @@ from aislewise.sources.streams import replay
 from aislewise.storage.scratch import new_folder
 from aislewise.storage.tables import publish
 from aislewise.streaming.ingest import BasketIngest, CatalogStream
+from aislewise.streaming.itemsets import ItemsetStream
 from aislewise.streaming.job import StreamJob
 from aislewise.streaming.receipts import (
     DemandStream,
@@ -73,6 +75,12 @@ def stream_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill_receipts(RuleStream, spark, data_dir).rules.read().selectExpr(*RULE_COLUMNS)
 
 
+def stream_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules with antecedents of any size, kept exact from one batch of receipts to the next."""
+    rules = _backfill_receipts(ItemsetStream, spark, data_dir).rules.read()
+    return rules.withColumn("antecedent", comma_list("antecedent"))
+
+
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's recommendations as published after the last batch of receipts."""
     job = _backfill_receipts(RecommendationStream, spark, data_dir)

@@ -39,6 +39,7 @@ STATEMENTS = {
     "stream_purchase_history": streams_sql.FIRST_PURCHASES,
     "stream_daily_class_demand": streams_sql.DAILY_CLASS_DEMAND,
     "stream_pair_rules": rules_sql.PAIR_RULES,
+    "stream_association_rules": rules_sql.ASSOCIATION_RULES,
     "stream_recommendations": streams_sql.CURRENT_RECOMMENDATIONS,
     "stream_checkout_suggestions": streams_sql.CHECKOUT_SUGGESTIONS,
     "stream_request_answers": streams_sql.REQUEST_ANSWERS,
@@ -49,7 +50,7 @@ BROAD = """
     recommend recommend_from_files taxonomy_append best_unpurchased recommendation_reasons
     subclass_audiences rank_products store_rules product_pair_rules basket_completion
     recommend_within_segment resolve_targets unknown_items stream_checkout_suggestions
-    taxonomy_child_pages erase_customers
+    taxonomy_child_pages erase_customers rule_holdout
 """.split()
 
 
