@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.ranking import top_n
+from aislewise.functions.sql import aggregate, stacked
 from aislewise.llm.frames import ascii_lower, attach, digest_of
+from aislewise.operators.itemsets import grow
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.sized import Sized, local_frame, measured, totals
 
@@ -36,8 +38,9 @@ class RuleLimits:
 
     A rule has up to ``max_terms`` tokens. It is right about at least ``min_urls`` labelled URLs
     and a share ``support`` of them all, and about a share ``confidence`` of those that it fits.
-    FP-growth lists every subset of a frequent URL, so a URL proposes rules only from its
-    ``mined_tokens`` most telling tokens. Rules are counted and matched on all tokens.
+    Spark's FP-growth lists every subset of a frequent URL. So tokens that only occur together are
+    mined as one, and a URL that still has more than ``mined_tokens`` frequent ones is *wide*: its
+    patterns are grown in tables, up to ``max_terms``. That number does not affect the rules.
     """
 
     support: float = 0.002
@@ -95,19 +98,19 @@ def learn_rules(labelled: DataFrame, limits: RuleLimits = RuleLimits()) -> DataF
     least = max(1, limits.min_urls, math.ceil(limits.support * examples.rows))
 
     uses = examples.frame.select("example", "label", F.explode("tokens").alias("token"))
-    leaning = f"greatest(count_if(label = '{ALLOW}'), count_if(label = '{BLOCK}')) as leaning"
-    tokens = uses.groupBy("token").agg(F.expr("count(*) as uses"), F.expr(leaning))
-    tokens = measured(tokens.where(F.col("leaning") >= least))
+    tokens = _frequent_tokens(uses, least)
     if not tokens.rows:
         return local_frame(labelled.sparkSession, [], _RULES)
 
-    proposed = _indexed(_mine(lookup(uses, tokens, ["token"]), least, limits), tokens)
+    leaders = tokens.where("token = leader")
+    proposed = _indexed(_mine(lookup(uses, leaders, ["token"]), least, limits), leaders)
     right = F.count_if(F.col("label") == F.col("verdict"))
     is_short = F.size("tokens") <= _FEW_TOKENS
     fitting = _fitting_rules(examples.frame, ["example", "label"], is_short, proposed)
     counted = fitting.groupBy("terms", "verdict", "token")
     counted = counted.agg(right.alias("urls"), (right / F.count("*")).alias("confidence"))
-    return _without_redundant(measured(counted.where(F.col("confidence") >= limits.confidence)))
+    strong = counted.where((F.col("urls") >= least) & (F.col("confidence") >= limits.confidence))
+    return _with_twins(_without_redundant(measured(strong)), tokens, limits.max_terms)
 
 
 def url_part(name: str) -> Column:
@@ -126,16 +129,61 @@ def url_tokens() -> Column:
     return F.array_distinct(F.concat(*map(tokens_of, _PARTS)))
 
 
+def _frequent_tokens(uses: DataFrame, least: int) -> Sized:
+    """``(token, uses, leader)``. Twins, which are in just the same examples, share one leader."""
+    leaning = f"greatest(count_if(label = '{ALLOW}'), count_if(label = '{BLOCK}')) as leaning"
+    holders = "bit_xor(xxhash64(example)) as holders"
+    tokens = aggregate(uses, ["token"], "count(*) as uses", leaning, holders)
+    # Twins all stand in one URL, which bounds their number.
+    leader = "min(token) over (partition by uses, holders) as leader"
+    return measured(tokens.where(F.col("leaning") >= least).selectExpr("token", "uses", leader))
+
+
 def _mine(uses: DataFrame, least: int, limits: RuleLimits) -> DataFrame:
-    """``(terms, verdict)`` from FP-growth over each example's frequent tokens and its label."""
-    order = [F.expr("-leaning / uses"), F.desc("uses"), "token"]
-    telling = top_n(uses, ["example"], order, limits.mined_tokens).groupBy("example", "label")
-    baskets = measured(telling.agg(F.expr("array_append(collect_list(token), label) as items")))
-    # Half an example less keeps rounding from raising the least count.
-    miner = FPGrowth(minSupport=(least - 0.5) / baskets.rows, minConfidence=limits.confidence)
-    rules = miner.fit(baskets.frame).associationRules
+    """Proposals ``(terms, verdict)``, among which is every rule that meets the limits.
+
+    A rule that is right about more than ``spared`` of the wide examples is found in those. Any
+    other must get the rest of its support, and nearly all its confidence, from the narrow ones.
+    """
+    baskets = measured(aggregate(uses, ["example", "label"], "collect_list(token) as members"))
+    is_wide = F.size("members") > limits.mined_tokens
+    n_wide = baskets.frame.where(is_wide).count()
+    spared = min(n_wide, least // 2)
+    n_narrow, needed, proposals = baskets.rows - n_wide, least - spared, []
+    if n_narrow >= needed:
+        confidence = limits.confidence / (1 + (1 - limits.confidence) * spared / (needed - 0.5))
+        # Half an example less keeps rounding from raising either bound.
+        miner = FPGrowth(minSupport=(needed - 0.5) / n_narrow, minConfidence=confidence)
+        proposals.append(_mine_narrow(baskets.frame.where(~is_wide), miner, limits.max_terms))
+    if n_wide > spared:
+        proposals.append(_mine_wide(baskets.frame.where(is_wide), spared + 1, limits.max_terms))
+    return stacked(*proposals)
+
+
+def _mine_narrow(baskets: DataFrame, miner: FPGrowth, max_terms: int) -> DataFrame:
+    rules = miner.fit(baskets.selectExpr("array_append(members, label) as items")).associationRules
     rules = rules.selectExpr("sort_array(antecedent) as terms", "consequent[0] as verdict")
-    return rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("terms") <= limits.max_terms))
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("terms") <= max_terms))
+
+
+def _mine_wide(baskets: DataFrame, least: int, max_terms: int) -> DataFrame:
+    """Growing the patterns size by size can stop at ``max_terms``, which Spark's miner cannot."""
+    sizes = islice(grow(baskets.selectExpr("label as level", "members"), least), max_terms)
+    found = stacked(*[size.frame for size in sizes])
+    return found.selectExpr("sort_array(array_append(prefix, member)) terms", "level as verdict")
+
+
+def _with_twins(rules: DataFrame, tokens: Sized, max_terms: int) -> DataFrame:
+    """Each rule about leaders, once for every choice among their twins."""
+    twins = tokens.select("leader", "token as twin")
+    replaced = {
+        "terms": F.expr("transform(terms, term -> if(term = leader, twin, term))"),
+        "token": F.expr("if(token = leader, twin, token)"),
+    }
+    for place in range(max_terms):
+        rules = lookup(rules.withColumn("leader", F.get("terms", place)), twins, ["leader"], "left")
+        rules = rules.withColumns(replaced).drop("leader", "twin")
+    return rules.withColumn("terms", F.sort_array("terms"))
 
 
 def _indexed(rules: DataFrame, tokens: Sized) -> Sized:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
@@ -64,19 +65,40 @@ def learnt(spark):
     return materialize(learn(spark, [*labels, *labels[:1] * 1000, (labels[0][0], None)]))
 
 
-def test_rules_equal_those_from_counting_every_combination(learnt):
+def assert_rules_of_every_combination(learnt, labels, least):
     fits, right = Counter(), Counter()
-    for url, verdict in labelled_urls(1, 2000):
+    for url, verdict in labels:
         subsets = [s for n in (1, 2, 3) for s in combinations(sorted(tokens_of(url)), n)]
         fits.update(subsets)
         right.update((terms, verdict) for terms in subsets)
-    strong = [(*rule, n, n / fits[rule[0]]) for rule, n in right.items() if n >= 20]
+    strong = [(*rule, n, n / fits[rule[0]]) for rule, n in right.items() if n >= least]
     strong = [rule for rule in strong if rule[3] >= LIMITS.confidence]
     needed = [r for r in strong if not any(set(s[0]) < set(r[0]) and s[3] >= r[3] for s in strong)]
     found = [(tuple(r.terms), r.verdict, r.urls, r.confidence) for r in learnt.collect()]
     assert sorted(found) == sorted(needed)
 
 
+def test_rules_equal_those_from_counting_every_combination(learnt):
+    assert_rules_of_every_combination(learnt, labelled_urls(1, 2000), 20)
+
+
+@pytest.mark.parametrize("mined_tokens", [0, 6])
+def test_wide_urls_and_twin_tokens_lose_no_rule(spark, mined_tokens):
+    draw, labels = random.Random(3), []
+    for url, verdict in labelled_urls(3, 400):
+        url = url.replace("free", "free.gratis").replace("prize", "prize/won")
+        labels.append((url + "".join(f"&k{n}" for n in range(12) if draw.random() < 0.15), verdict))
+    # This rule has enough support only from narrow and wide URLs together, and is not confident
+    # among the narrow ones alone.
+    wide = "&".join(f"k{n}" for n in range(12))
+    labels += [(f"x://split/s{n}?{wide * (n % 2)}", "block") for n in range(10)]
+    labels += [("x://split/other", "allow")]
+    rules = materialize(learn(spark, labels, replace(LIMITS, mined_tokens=mined_tokens)))
+    assert_rules_of_every_combination(rules, labels, 10)
+    found = [rule.terms for rule in rules.collect()]
+    assert ["host:split"] in found and ["host:gratis", "path:won"] in found
+
+
 def test_the_best_fitting_rule_decides_and_is_right_on_held_out_labels(spark, learnt):
     rules = [(r.confidence, r.urls, r.verdict, " ".join(r.terms)) for r in learnt.collect()]
     urls, labels = zip(*labelled_urls(2, 500))
@@ -103,8 +125,9 @@ def test_listed_rules_come_first_also_for_odd_urls(any_scale, learnt):
 
 def test_urls_that_share_hundreds_of_tokens_do_not_swamp_the_search(spark):
     path = "/".join(f"w{n}" for n in range(300))
-    rules = learn(spark, [(f"x://h{n}/{path}", "block") for n in range(20)]).collect()
-    assert [(len(rule.terms), rule.urls) for rule in rules] == [(1, 20)] * LIMITS.mined_tokens
+    labels = [(f"x://h{n}/{path}", "block" if n else "allow") for n in range(21)]
+    found = [(rule.terms, rule.token, rule.urls) for rule in learn(spark, labels).collect()]
+    assert sorted(found) == sorted(([f"path:w{n}"], f"path:w{n}", 20) for n in range(300))
 
 
 def test_urls_of_a_hundred_thousand_tokens_are_learnt_from_and_judged(spark, learnt):
