@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import flat_bytes, flat_values, list_array, offsets_of, slices
 from aislewise.llm.frames import attach, document_key, text_or_empty, words_of
-from aislewise.llm.spans import merge_spans, without_spans
+from aislewise.llm.spans import covered, merge_spans, without_spans
 from aislewise.llm.tasks import Batches, map_batches, valid_text
 from aislewise.llm.tiles import Tiles, cut_tiles, solve_tiles
 from aislewise.scaling.limits import shuffle_partitions
@@ -66,6 +66,23 @@ def find_periodic_runs(
     return marked.withColumns({"runs": F.coalesce("runs", F.array()), "collapsed": _collapsed()})
 
 
+def text_without_repeats() -> Column:
+    """For the result of :func:`find_periodic_runs`, the words of ``collapsed`` in their own layout.
+
+    A dropped word takes the white space before it along, so a line break after a run stays. A text
+    without runs, and a null one, is left exactly as it is.
+    """
+    spaced_words = F.split(valid_text(), r"(?<=\S)(?=\s)")
+    kept = F.array_join(without_spans(spaced_words, _repeats()), "")
+    return F.when(F.size("runs") > 0, kept).otherwise(F.col("text"))
+
+
+def repeated_share() -> Column:
+    """For that result, the share of the words that only repeat a period; 0 if there are none."""
+    share = covered(_repeats()) / F.size(words_of(text_or_empty()))
+    return F.when(F.size("runs") > 0, share).otherwise(0.0)
+
+
 def _cut_block(
     rows: pa.RecordBatch, min_length: int, tile_words: int, spread_words: int
 ) -> Batches:
@@ -124,11 +141,15 @@ def _stitch(fragments: DataFrame) -> DataFrame:
     return runs.groupBy(*_KEY).agg(F.expr(listed))
 
 
-def _collapsed() -> Column:
-    repeats = merge_spans(
+def _repeats() -> Column:
+    """The spans of words that some run holds after its first period."""
+    return merge_spans(
         F.transform("runs", lambda run: run.start + run.period),
         F.transform("runs", lambda run: run.start + run["length"]),
     )
-    kept = F.array_join(without_spans(words_of(text_or_empty()), repeats), " ")
+
+
+def _collapsed() -> Column:
+    kept = F.array_join(without_spans(words_of(text_or_empty()), _repeats()), " ")
     respaced = F.trim(F.regexp_replace(text_or_empty(), r"\s{2,}+|[\t-\r]", " "))
     return F.when(F.col("runs").isNotNull(), kept).otherwise(respaced)

@@ -4,7 +4,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from aislewise.llm.periodic_runs import find_periodic_runs
+from aislewise.llm.periodic_runs import find_periodic_runs, repeated_share, text_without_repeats
 from aislewise.llm.tiles import z_function
 from tests.llm.corpora import collected, documents, odd_rows, prose
 
@@ -64,6 +64,22 @@ def test_a_million_equal_words_and_a_text_of_many_runs(spark):
     assert stutter.collapsed.split() == [f"w{n}" for n in range(20_000)]
 
 
+def test_repeats_are_cut_without_disturbing_the_layout(spark):
+    texts = [
+        "\n  Title\n\n" + "ha " * 12 + "\n\n\tThe  very end\n",
+        "intro:\n" + "\n".join(["so é on"] * 5),
+        " no\tloop  here\n",
+        "",
+        None,
+    ]
+    found = find_periodic_runs(documents(spark, list(enumerate(texts))))
+    assert sorted(found.select("doc_id", text_without_repeats(), repeated_share()).collect()) == [
+        (0, "\n  Title\n\nha \n\n\tThe  very end\n", 11 / 16),
+        (1, "intro:\nso é on", 12 / 16),
+        *((number, texts[number], 0) for number in (2, 3, 4)),
+    ]
+
+
 def test_the_z_function():
     assert z_function(list("aabxaabaa")).tolist() == [0, 1, 0, 0, 3, 1, 0, 2, 1]
 
