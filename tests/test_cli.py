@@ -112,6 +112,17 @@ def test_stream_from_a_landing_folder(run, given, data_dirs, tmp_path):
     assert_same(streamed.select(*queried.columns), queried)
 
 
+def test_streamed_and_retested_rules_use_the_given_thresholds(run, given, data_dirs, tmp_path):
+    (tmp_path / "landing").mkdir()
+    shutil.copy(f"{data_dirs['awkward']}/receipts.parquet", tmp_path / "landing")
+    options = f"{given('catalog')} --support 0.1 --confidence 0.4"
+    streamed = run(f"stream-itemsets --landing {tmp_path}/landing {options}", "itemset_rules")
+    assert set(rows(streamed.selectExpr("support >= 0.1 and confidence >= 0.4"))) == {(True,)}
+    command = f"retest {given('receipts')} {options} --levels class --split-day 2025-06-01"
+    retested = run(command, "retested_rules").selectExpr("level", "confidence >= 0.4")
+    assert set(rows(retested)) == {("class", True)}
+
+
 def test_itemsets_and_pages_of_children(run, given):
     sets = run(f"itemsets {given('receipts', 'catalog')} --levels class --max-size 2", "itemsets")
     assert {len(itemset) for (itemset,) in rows(sets, "itemset")} == {1, 2}
