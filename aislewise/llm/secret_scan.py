@@ -57,14 +57,21 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 class SecretScanner:
     """Runs of ``min_length`` key characters are random below ``max_ratio`` characters per token.
 
-    ``vocabulary`` is a tiktoken rank file. Only the submitting machine needs it.
+    ``vocabulary`` is a tiktoken rank file. Only the submitting machine needs it. The span of an
+    assignment is its value, which is what must be redacted; with ``whole_matches`` it starts at the
+    keyword.
     """
 
     def __init__(
-        self, vocabulary: str | Path | None = None, min_length: int = 20, max_ratio: float = 1.85
+        self,
+        vocabulary: str | Path | None = None,
+        min_length: int = 20,
+        max_ratio: float = 1.85,
+        whole_matches: bool = False,
     ) -> None:
         self._ranks = Path(vocabulary or vocabulary_file("byte_bpe_50k.tiktoken")).read_bytes()
         self._max_ratio = max_ratio
+        self._span_group = 0 if whole_matches else 1
         self._candidate = re.compile(rf"{_KEY_CHARACTER}{{{min_length},}}={{0,2}}")
         self._suspicious = rf"{_ANY_SHAPE}|{_KEY_CHARACTER}{{{min_length}}}"
 
@@ -82,7 +89,7 @@ class SecretScanner:
     def find(self, text: str) -> list[tuple[str, int, int]]:
         """``(kind, start, end)`` in code points, by start and then in the order of ``KINDS``."""
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span(self._span_group))
             for kind, (pattern, least) in _SHAPES.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= least

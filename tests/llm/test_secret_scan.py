@@ -28,9 +28,9 @@ def scanner():
     return SecretScanner()
 
 
-def known_shapes(text):
+def known_shapes(text, whole=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in SHAPES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -93,8 +93,24 @@ def test_the_report_digests_the_known_shapes(spark):
     report = secret_findings(spark, sample_folder("sf0.01")).collect()
     assert len(report) == len(texts) and any(row.n_assign for row in report)
     for row in report:
-        spans = known_shapes(texts[row.doc_id])
+        spans = known_shapes(texts[row.doc_id], whole=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert list(row[1:4]) == [sum(span[0] == shape[0] for span in spans) for shape in SHAPES]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    pieces = ["token", "PassWd", "apiKEY", "ſecret", "=", " : ", '"', "\n", "\x00", "🙂"]
+    pieces += ["AKIA", "QX7Z2B9", "0a1b2c3d", "a.b/c+d-e_f"]
+    draw = random.Random(3)
+    texts = ["🙂 Token = 'abcdefghijkl' secret=short", None, ""]
+    texts += ["".join(draw.choices(pieces, k=40)) for _ in range(3000)]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(secret_findings(spark, str(tmp_path)).collect())
+    assert report[0].spans == "assign:2:23"
+    for row, text in zip(report, texts, strict=True):
+        spans = known_shapes(text or "", whole=True)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        assert list(row[1:4]) == [sum(span[0] == shape[0] for span in spans) for shape in SHAPES]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
