@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from aislewise.jobs.recommendations import publish_recommendations
 from aislewise.operators.evaluation import backtest
-from aislewise.operators.matching import FRONT_BOUGHT
+from aislewise.operators.matching import FRONT_BOUGHT, Shelves
 from aislewise.operators.rules import rules_from_counts
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.customers import Customers
@@ -18,7 +17,7 @@ from aislewise.plans.recommender import Recommender, scorer_from_rules
 from aislewise.plans.sales import Sales
 from aislewise.scaling.sized import local_frame
 from aislewise.scaling.threads import concurrently
-from aislewise.settings import Mining, Thresholds
+from aislewise.settings import Caps, Mining, Thresholds
 from aislewise.storage.scratch import materialize, scratch_scope
 
 _TRIALS = (
@@ -56,7 +55,10 @@ def tune_and_publish(
 def _backtests(
     receipts: DataFrame, taxonomy: Taxonomy, candidates: list[Thresholds], day: date | str, k: int
 ) -> dict[Thresholds, Row]:
-    """Profiles and pair counts do not depend on the thresholds, so all candidates share them."""
+    """Profiles, pair counts and shelves do not depend on the thresholds, so candidates share them.
+
+    Candidates are tried in turn, since the driver holds the broadcasts of all that run at once.
+    """
     spark = receipts.sparkSession
     earlier, later = Sales.around(receipts, taxonomy, day, store=True)
     loosest = Mining.uniform(min(candidates, key=lambda tried: tried.support))
@@ -67,12 +69,15 @@ def _backtests(
         lambda: materialize(later.items.select("customer_id", "product_id").dropna().distinct()),
     )
     customers.require_reconciled_with(earlier)
+    purchases = earlier.purchases()
+    shelves = Shelves.take_stock(taxonomy, customers.spending, purchases, Caps().per_subclass)
 
+    @scratch_scope()
     def outcome(tried: Thresholds) -> Row:
         rules = rules_from_counts(counts, Mining.uniform(tried).by_level())
         scorer = scorer_from_rules(taxonomy, rules)
-        offers = Recommender(taxonomy, customers, earlier.purchases(), scorer).recommend()
+        offers = Recommender(taxonomy, customers, purchases, scorer, shelves).recommend()
         result = backtest(offers.where(f"rank <= {k}"), customers.ids().frame, bought, [k])
         return result.select("recommended", "hits", "hit_rate").first()
 
-    return dict(zip(candidates, concurrently(spark, *(partial(outcome, c) for c in candidates))))
+    return {tried: outcome(tried) for tried in candidates}

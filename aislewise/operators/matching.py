@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 from aislewise.functions.ranking import best_first, ranked, top_n
 from aislewise.functions.sql import aggregate
 from aislewise.operators.taxonomy import Taxonomy
-from aislewise.scaling.joins import lookup, shrink
+from aislewise.scaling.joins import lookup
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import Sized, bounded, measured
 from aislewise.settings import SUBCLASS
-from aislewise.storage.scratch import materialize
 
 FRONT_SLOTS = 64
 # Aggregates that build the mask from items, and combine masks of the same customer and subclass.
@@ -62,10 +61,11 @@ class Shelves:
         slots = first_free_slots(sold_out, purchases, depth)
         place = ["subclass_id", "slot"]
         ids = products.select(*place, "product_id")
-        if not ids.fits_broadcast:
-            slots = materialize(slots)
-            ids = shrink(ids, slots.select(*place))
-        found = lookup(slots, ids, place)
+        if ids.fits_one_task:
+            found = lookup(slots, ids, place)
+        else:
+            # Few fronts are sold out, so the slots go to the catalog and not the other way round.
+            found = lookup(ids.frame, measured(slots), place)
         behind = aggregate(found, _SHELF, "sort_array(collect_list(product_id)) as behind")
         fronts = bounded(fronts, taxonomy.counts[SUBCLASS], _ID_BYTES * width)
         return cls(depth, fronts, measured(behind))

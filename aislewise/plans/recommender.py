@@ -30,12 +30,14 @@ class Recommender:
     """A trained recommender.
 
     ``purchases`` has a row, or several, for each product that a customer has bought.
+    ``shelves`` lets recommenders that differ only in their scorer take stock once.
     """
 
     taxonomy: Taxonomy
     customers: Customers
     purchases: DataFrame
     scorer: Scorer
+    shelves: Shelves | None = None
 
     @classmethod
     def train(
@@ -102,6 +104,8 @@ class Recommender:
         return self.scorer.best_vectors(tastes, "customer_id", options, n)
 
     def _shelves(self, depth: int) -> Shelves:
+        if self.shelves and self.shelves.depth == depth:
+            return self.shelves
         return Shelves.take_stock(self.taxonomy, self.customers.spending, self.purchases, depth)
 
     def _choose(self, shelves: Shelves, pool: str, n: int, tiers: Sequence[str] = ()) -> DataFrame:

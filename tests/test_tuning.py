@@ -1,9 +1,17 @@
 """The tuned recommender, against one plain backtest per pair of thresholds."""
 
+from threading import get_ident
+from unittest.mock import patch
+
 import pytest
 
 from aislewise.cli import main
+from aislewise.jobs import tuning
+from aislewise.operators.evaluation import backtest
+from aislewise.operators.matching import Shelves
+from aislewise.queries.inputs import Inputs
 from aislewise.queries.matching_sql import RECOMMEND, RECOMMENDATION_BACKTEST
+from aislewise.settings import Thresholds
 from aislewise.storage.tables import Table
 from tests.support import rows
 
@@ -42,3 +50,19 @@ def test_without_hits_the_strictest_pair_wins_and_is_recorded(spark, data_dirs,
     assert main(["describe", "--table", f"{tmp_path}/recommendations"]) == 0
     said = capsys.readouterr().out
     assert "note subclass_support: 0.2" in said and f"current {tmp_path}/recommendations" in said
+
+
+def test_candidates_share_their_shelves_and_are_tried_in_turn(spark, data_dirs, tmp_path):
+    inputs, threads = Inputs(spark, data_dirs["awkward"]), []
+    receipts, grid = inputs.table("receipts"), [Thresholds(0.1, 0.3), Thresholds(0.2, 0.3)]
+
+    def watched(*arguments):
+        threads.append(get_ident())
+        return backtest(*arguments)
+
+    with patch.object(Shelves, "take_stock", wraps=Shelves.take_stock) as take_stock:
+        with patch.object(tuning, "backtest", watched):
+            tuning.tune_and_publish(receipts, inputs.taxonomy, str(tmp_path), grid, "2025-06-01")
+    assert threads == [get_ident()] * 2
+    # Once for all the backtests, and once for publishing.
+    assert take_stock.call_count == 2
