@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from aislewise.functions.dense import best_matches
 from aislewise.functions.ranking import TIE_DECIMALS
 
 # Tasks get these few functions with their closure, so executors need not install the package.
@@ -16,6 +17,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most children that a node of a pivot tree has.
 FANOUT = 32
+# Up to this size, a group's whole matrix of similarities is sorted.
+_SMALL_GROUP = 256
+_FITTING_STEPS = 5
+
+
+def fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """``count`` directions around which the unit vectors of a shuffled sample gather (k-means)."""
+    centres = sample[:count]
+    for _ in range(_FITTING_STEPS):
+        sums = centres.copy()
+        np.add.at(sums, closest(sample, centres, 1)[:, 0], sample)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres.astype(np.float32)
+
+
+def closest(vectors: np.ndarray, others: np.ndarray, n: int) -> np.ndarray:
+    """The indexes of each vector's ``n`` most similar ``others``, judged in single precision."""
+    return best_matches(np.asarray(vectors, np.float32), np.asarray(others, np.float32), n)[0]
 
 
 def nearest_pivot(vectors: np.ndarray, pivots: np.ndarray, seed: int) -> np.ndarray:
@@ -52,16 +71,25 @@ def pairs_within(
     bars = np.zeros(len(ids)) if bars is None else np.rint(bars * 10**TIE_DECIMALS)
     found = []
     for rows in groups:
-        members = vectors[rows]
-        products = members @ members.T
-        np.fill_diagonal(products, 0)
-        # One integer holds the score and the column, so a plain sort gives ties to the first.
-        scores = np.rint(products * 10**TIE_DECIMALS).astype(np.int64)
-        keys = np.sort(np.arange(len(rows)) - scores * len(rows), axis=1)[:, :n]
-        negated, best = np.divmod(keys, len(rows))
-        own, place = np.nonzero(-negated > bars[rows, None])
-        other = best[own, place]
-        found.append((rows[own], ids[rows[other]], products[own, other]))
+        best, products = _best_others(vectors[rows], n)
+        own, place = np.nonzero(np.rint(products * 10**TIE_DECIMALS) > bars[rows, None])
+        found.append((rows[own], ids[rows[best[own, place]]], products[own, place]))
     own, others, values = (np.concatenate(parts) for parts in zip(*found))
     pairs = pa.record_batch({"customer_id": ids[own], "neighbour_id": others, "similarity": values})
     return pairs if known is None else pairs.filter((known[own] != others[:, None]).all(axis=1))
+
+
+def _best_others(members: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of each member's ``n`` most similar others, and the exact similarities."""
+    places = np.arange(len(members))
+    if len(members) > _SMALL_GROUP:
+        best = closest(members, members, n + 1)
+        itself_last = np.argsort(best == places[:, None], axis=1, kind="stable")
+        best = np.take_along_axis(best, itself_last[:, :-1], axis=1)
+        return best, np.stack([np.einsum("ij,ij->i", members, members[at]) for at in best.T], 1)
+    products = members @ members.T
+    np.fill_diagonal(products, 0)
+    # One integer holds the score and the column, so a plain sort gives ties to the first.
+    scores = np.rint(products * 10**TIE_DECIMALS).astype(np.int64)
+    best = np.sort(places - scores * len(members), axis=1)[:, :n] % len(members)
+    return best, np.take_along_axis(products, best, axis=1)

@@ -5,6 +5,11 @@ the leaves gives everyone a first list of neighbours. Customers who have a neigh
 then introduced to each other (NN-descent; Dong, Charikar and Li, 2011). A tree and a pass of
 introductions each cost a bounded number of comparisons per customer. How many passes to make is
 measured, not guessed: a sample of customers is searched exactly, and the lists are held against it.
+
+Moving a vector costs far more than comparing it, so leaves are large, and the trees of a large
+customer base grow from overlapping cells. Their centres are fitted on a bounded sample and sent to
+the customers, each of whom is shuffled once to each of their nearest few. The first lists are then
+mostly good enough to do without introductions, which move every vector dozens of times.
 """
 
 from __future__ import annotations
@@ -12,21 +17,36 @@ from __future__ import annotations
 import warnings
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.dense import best_matches, scatter, small_batches, to_matrix, whole_groups
-from aislewise.functions.neighbours import FANOUT, leaves, nearest_pivot, pairs_within
+from aislewise.functions.dense import (
+    best_matches,
+    scatter,
+    small_batches,
+    to_lists,
+    to_matrix,
+    whole_groups,
+)
+from aislewise.functions.neighbours import (
+    FANOUT,
+    closest,
+    fit_centres,
+    leaves,
+    nearest_pivot,
+    pairs_within,
+)
 from aislewise.functions.ranking import TIE_DECIMALS, best_first, top_n
 from aislewise.functions.sql import aggregate
 from aislewise.operators.points import draw_customers
 from aislewise.operators.similarity import unit_length
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.limits import shuffle_partitions
-from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.sized import Sized, measured, spread
 from aislewise.storage.scratch import materialize
 
 _PAIR = ("customer_id", "neighbour_id", "similarity")
@@ -35,6 +55,11 @@ _POINT = ("customer_id", "dims", "weights")
 _POINT_SCHEMA = "customer_id long, dims array<int>, weights array<double>"
 # Lists are longer than asked for, because further neighbours lead to near ones.
 _SPARE_NEIGHBOURS = 7
+# Cells aim a little higher than asked, because splitting a crowded one parts some neighbours.
+_RECALL_MARGIN = 0.02
+
+# For each of some customers, the similarity of each of their neighbours.
+Neighbours = dict[int, dict[int, float]]
 
 
 def find_lookalikes(
@@ -45,7 +70,7 @@ def find_lookalikes(
     seed: int = 1,
     block_rows: int = 16_384,
     trees: int = 6,
-    leaf_rows: int = 96,
+    leaf_rows: int = 8192,
     trial_customers: int = 256,
 ) -> DataFrame:
     """``(customer_id, neighbour_id, rank, similarity)`` for rows ``(customer_id, dim_id, weight)``.
@@ -54,46 +79,98 @@ def find_lookalikes(
     with about ``leaf_rows`` customers to a leaf, and goes on until ``trial_customers`` have found
     ``recall`` of their true ``n`` nearest neighbours, or warns when a pass brings them no more.
 
-    A task holds up to about ``block_rows`` customers. Vectors are stored and shuffled sparse, and
-    are dense only inside a task.
+    A task holds up to about ``block_rows`` customers, and cells are fitted on twice as many.
+    Vectors are stored and shuffled sparse, and are dense only while they are compared.
     """
     entries = "sort_array(collect_list((int(dim_id) as dim, weight))) as entries"
     packed = aggregate(unit_length(vectors, "customer_id"), ["customer_id"], entries)
     packed = packed.select("customer_id", "entries.dim", "entries.weight").toDF(*_POINT)
     shape = "xxhash64(dims, transform(weights, x -> rint(x * 1e12))) as shape"
-    everyone = materialize(packed.selectExpr("*", shape))
+    everyone = measured(packed.selectExpr("*", shape), compact=True)
     # Of customers with the same vector, only the first n + 1 can be in anyone's top n.
-    points = measured(top_n(everyone, ["shape"], ["customer_id"], n + 1).drop("rank"))
-    twins = lookup(everyone, points.select("shape", "customer_id as neighbour_id"), ["shape"])
+    firsts = top_n(everyone.frame, ["shape"], ["customer_id"], n + 1)
+    points = measured(firsts.drop("rank"), compact=True)
+    twins = lookup(everyone.frame, points.select("shape", "customer_id as neighbour_id"), ["shape"])
     pairs = twins.where("neighbour_id != customer_id").withColumn("similarity", F.lit(1.0))
     pairs = pairs.select(*_PAIR)
 
     if points.rows > 1:
         listed = n + _SPARE_NEIGHBOURS
-        blocks = _pivot_trees(points, width, trees, block_rows, seed)
-        graph = materialize(_best(_leaf_pairs(blocks, width, leaf_rows, listed), listed))
         trial = draw_customers(points.frame, points.rows, trial_customers, seed)
-        exact, before = _exact_similarities(points.frame, trial, width, n), -1.0
+        exact, before = _exact_neighbours(points.frame, trial, width, n), -1.0
+        if points.rows > block_rows:
+            centres = _cell_centres(points, width, trees, block_rows, seed)
+            trees = _cells_needed(points.frame, centres, exact, trees, recall)
+            roots = _in_cells(points.frame, centres, trees)
+        else:
+            # Trees that are a single leaf would all be the same.
+            trees = trees if points.rows > 2 * leaf_rows else 1
+            roots = points.frame.selectExpr(*_POINT, f"sequence(1, {trees}) as roots")
+        found = _leaf_pairs(_pivot_trees(roots, width, block_rows, seed), width, leaf_rows, listed)
+        graph = materialize(_best(found, listed, points.rows * trees * listed), compact=True)
         while before < (reached := _recall(graph, exact, n)) < recall:
-            introduced = _introductions(graph, points, width, listed)
-            graph = materialize(_best(introduced.union(graph.select(*_PAIR)), listed))
+            found = _introductions(graph, points, width, listed).union(graph.select(*_PAIR))
+            graph = materialize(_best(found, listed, points.rows * trees * listed), compact=True)
             before = reached
         if reached < recall:
             warnings.warn(f"the look-alike search stalled at recall {reached:.2f}", stacklevel=2)
         pairs = pairs.union(graph.where(f"rank <= {n}").select(*_PAIR))
-    return _best(pairs, n).select("customer_id", "neighbour_id", "rank", "similarity")
+    best = _best(pairs, n, everyone.rows * (2 * n + 1))
+    return best.select("customer_id", "neighbour_id", "rank", "similarity")
 
 
-def _best(pairs: DataFrame, n: int) -> DataFrame:
-    """Each customer's ``n`` most similar neighbours, however often a pair was found."""
+def _best(pairs: DataFrame, n: int, rows: int) -> DataFrame:
+    """Each customer's ``n`` most similar neighbours in about ``rows`` pairs, which may repeat."""
+    pairs = spread(pairs, ["customer_id"], rows)
     distinct = aggregate(pairs, ["customer_id", "neighbour_id"], "max(similarity) as similarity")
     return top_n(distinct, ["customer_id"], best_first("similarity", "neighbour_id"), n)
 
 
-def _pivot_trees(points: Sized, width: int, trees: int, block_rows: int, seed: int) -> DataFrame:
-    """Every point once per tree, with the highest ``node`` above it that fits into a task."""
-    roots = f"explode(transform(sequence(1, {trees}), tree -> xxhash64({seed}L, tree))) as node"
-    pending, blocks = points.frame.selectExpr(*_POINT, roots), []
+def _cell_centres(points: Sized, width: int, copies: int, block_rows: int, seed: int) -> np.ndarray:
+    """Centres of cells that, with so many ``copies`` of each point, fill a quarter of a task.
+
+    The sample bounds their number. Cells that outgrow a task are split like any other node.
+    """
+    sample = scatter(draw_customers(points.frame, points.rows, 2 * block_rows, seed + 1), width)
+    wanted = -(-4 * copies * points.rows // block_rows)
+    return fit_centres(sample, min(wanted, len(sample) // 4 + 1))
+
+
+def _cells_needed(
+    points: DataFrame, centres: np.ndarray, exact: Neighbours, least: int, recall: float
+) -> int:
+    """How many cells, up to twice the ``least``, bring enough ``exact`` neighbours together."""
+    pairs = [(customer, other) for customer, others in exact.items() for other in others]
+    if not pairs:
+        return least
+    involved = points.where(F.col("customer_id").isin(list(set(chain(*pairs)))))
+    involved = involved.toArrow().sort_by("customer_id")
+    nearest = closest(scatter(involved, centres.shape[1]), centres, 2 * least).tolist()
+    cells = dict(zip(involved["customer_id"].to_pylist(), nearest))
+    for count in range(least, 2 * least):
+        met = sum(not set(cells[a][:count]).isdisjoint(cells[b][:count]) for a, b in pairs)
+        if met >= (recall + _RECALL_MARGIN) * len(pairs):
+            return count
+    return 2 * least
+
+
+def _in_cells(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """The points with their ``count`` nearest cells as ``roots``. Nothing is shuffled."""
+    width = centres.shape[1]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, width):
+            nearest = closest(scatter(batch, width), centres, count)
+            yield batch.append_column("roots", to_lists(nearest))
+
+    placed = points.select(*_POINT).mapInArrow(place, f"{_POINT_SCHEMA}, roots array<long>")
+    return materialize(placed, compact=True)
+
+
+def _pivot_trees(points: DataFrame, width: int, block_rows: int, seed: int) -> DataFrame:
+    """Every point once for each of its ``roots``, with the highest ``node`` that fits a task."""
+    roots = f"explode(transform(roots, tree -> xxhash64({seed}L, tree))) as node"
+    pending, blocks = points.selectExpr(*_POINT, roots), []
     while True:
         sizes = aggregate(pending, ["node"], f"ceil(count(*) / {block_rows}) as parts")
         crowded = measured(sizes.where("parts > 1"))
@@ -174,10 +251,8 @@ def _circles(graph: DataFrame, size: int) -> DataFrame:
     return dealt.selectExpr("xxhash64(centre, part) as circle", "customer_id")
 
 
-def _exact_similarities(
-    points: DataFrame, trial: pa.Table, width: int, n: int
-) -> dict[int, list[float]]:
-    """For each trial customer, the similarities of their true ``n`` nearest neighbours."""
+def _exact_neighbours(points: DataFrame, trial: pa.Table, width: int, n: int) -> Neighbours:
+    """The true ``n`` nearest neighbours of each trial customer."""
     ids, vectors = trial["customer_id"].to_numpy(), scatter(trial, width)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,13 +264,15 @@ def _exact_similarities(
     pairs = points.select(*_POINT).mapInArrow(search, _PAIR_SCHEMA)
     pairs = pairs.where("similarity > 0 and neighbour_id != customer_id")
     exact = top_n(pairs, ["customer_id"], best_first("similarity", "neighbour_id"), n)
-    return dict(aggregate(exact, ["customer_id"], "collect_list(similarity)").collect())
+    by_neighbour = "map_from_entries(collect_list((neighbour_id, similarity)))"
+    return dict(aggregate(exact, ["customer_id"], by_neighbour).collect())
 
 
-def _recall(graph: DataFrame, exact: dict[int, list[float]], n: int) -> float:
+def _recall(graph: DataFrame, exact: Neighbours, n: int) -> float:
     """The share of the ``exact`` neighbours for which the graph has one that is as similar."""
     if not exact:
         return 1.0
     found = graph.where(f"rank <= {n}").where(F.col("customer_id").isin(list(exact))).collect()
-    good = sum(row.similarity >= min(exact[row.customer_id]) - 10**-TIE_DECIMALS for row in found)
+    bars = {customer: min(others.values()) for customer, others in exact.items()}
+    good = sum(row.similarity >= bars[row.customer_id] - 10**-TIE_DECIMALS for row in found)
     return good / sum(map(len, exact.values()))

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.aislewise.broadcastBytes"
 SINGLE_TASK_ROWS = "spark.aislewise.singleTaskRows"
+TASK_ROWS = "spark.aislewise.taskRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -18,6 +19,11 @@ def single_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SINGLE_TASK_ROWS, "250000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows of a large table one task may group or sort."""
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -20,7 +21,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from aislewise.scaling.limits import broadcast_bytes, single_task_rows
+from aislewise.scaling.limits import broadcast_bytes, single_task_rows, task_rows
 from aislewise.storage.scratch import materialize
 
 _WORD_BYTES = 8
@@ -67,12 +68,29 @@ class Sized:
         """The frame; in one partition if it is small, so that grouping it needs no shuffle."""
         return self.frame.coalesce(1) if self.fits_one_task else self.frame
 
+    def spread(self, *keys: str) -> DataFrame:
+        """The frame; if it is large, partitioned by ``keys`` into tasks of bounded size."""
+        return spread(self.frame, keys, self.rows)
 
-def measured(frame: DataFrame) -> Sized:
+
+def spread(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Partition about so many ``rows`` by ``keys``, none of them hot, over as many tasks as needed.
+
+    Groups and windows that include the keys then need no further shuffle. Left to itself, Spark
+    sizes tasks by compressed bytes, of which narrow rows have so few that a task holds millions.
+    """
+    spark = frame.sparkSession
+    tasks = math.ceil(rows / task_rows(spark))
+    if tasks <= 1:
+        return frame
+    return frame.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def measured(frame: DataFrame, compact: bool = False) -> Sized:
     """Materialize ``frame`` and take its size in the same pass."""
     size = Observation()
     observed = frame.observe(size, F.expr("count(*) as rows"), F.expr(total_bytes(frame)))
-    return Sized(materialize(observed), **size.get)
+    return Sized(materialize(observed, compact=compact), **size.get)
 
 
 def measure(frame: DataFrame) -> Sized:

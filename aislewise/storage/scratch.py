@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.storage.files import SharedPath
 
+# Parquet options for small files. The second format version stores ids as differences.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _scope: ContextVar[list[SharedPath] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,11 +57,18 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(
-    frame: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
+    frame: DataFrame,
+    partition_by: Sequence[str] = (),
+    session: SparkSession | None = None,
+    compact: bool = False,
 ) -> DataFrame:
-    """Compute ``frame`` now and read the stored result back, in another ``session`` if given."""
+    """Compute ``frame`` now and read the stored result back, in another ``session`` if given.
+
+    ``compact`` spends some time on smaller files, which pays for the largest tables of a job.
+    """
     spark = session or frame.sparkSession
     folder = new_folder(spark)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer = writer.options(**COMPACT) if compact else writer
     writer.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(folder)

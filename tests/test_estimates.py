@@ -1,5 +1,7 @@
 """Approximate queries stay within their error bounds of the exact answers."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -143,6 +145,19 @@ def test_introductions_make_up_for_trees_that_find_too_few_lookalikes(any_scale)
     assert reached(0.0) < 0.8 and reached(0.9) >= 0.88
 
 
+def test_customers_beyond_one_task_find_their_lookalikes_in_a_single_pass(spark):
+    vectors = np.random.default_rng(3).random((3000, 24)) ** 6
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    entries = [(row, dim - 1, weight) for (row, dim), weight in np.ndenumerate(vectors)]
+    frame = local_frame(spark, entries, "customer_id long, dim_id long, weight double")
+    moved_again = AssertionError("the vectors were shuffled again")
+    with patch("aislewise.operators.lookalikes._descend", side_effect=moved_again):
+        with patch("aislewise.operators.lookalikes._introductions", side_effect=moved_again):
+            found = as_pandas(find_lookalikes(frame, 24, block_rows=1500))
+    assert len(found) == 3000 * 5
+    assert recall_of(found, pd.DataFrame(vectors)) >= 0.9
+
+
 def test_leaves_stay_small_even_where_no_pivot_is_nearer_than_another():
     for vectors in (np.ones((1000, 3)), np.eye(1000)):
         found = list(leaves(vectors, 10, seed=1))
