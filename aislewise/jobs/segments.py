@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aislewise.operators.profiles import count_spending
 from aislewise.plans.customers import Customers
 from aislewise.plans.sales import Sales
 from aislewise.plans.segmentation import Segmentation, SegmentModel
@@ -25,6 +24,6 @@ def place_newcomers(sales: Sales, folder: str) -> DataFrame:
     """Segments for the customers in ``sales`` whom the model in ``folder`` was not trained on."""
     spark = sales.items.sparkSession
     trained_on = Table(spark, f"{folder}/segments").read().select("customer_id")
-    newcomers = count_spending(sales.items).join(trained_on, "customer_id", "left_anti")
+    newcomers = sales.spending().join(trained_on, "customer_id", "left_anti")
     placed = SegmentModel.load(spark, f"{folder}/model").place(newcomers)
     return placed.where("cluster_id is not null").select("customer_id", "cluster_id", "sq_distance")

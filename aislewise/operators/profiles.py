@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.sql import aggregate, stack_levels
-from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.joins import lookup, salter
+from aislewise.scaling.limits import task_rows
+from aislewise.scaling.sized import Sized, measured, spread
+from aislewise.scaling.sized import totals as overall
 from aislewise.settings import CATEGORY_LEVELS, SUBCLASS, UNKNOWN
 from aislewise.storage.scratch import materialize
 
@@ -27,17 +29,31 @@ def active_customers(baskets: DataFrame) -> DataFrame:
     return bought.select("customer_id").distinct()
 
 
-def count_spending(items: DataFrame, by: Sequence[str] = (), also: Sequence[str] = ()) -> DataFrame:
+def count_spending(
+    items: DataFrame,
+    by: Sequence[str] = (),
+    also: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """``(customer_id, subclass_id, class_id, item_count)``; anonymous items are left out.
 
     ``by`` adds grouping columns and ``also`` further aggregates, to share the pass over the items.
+
+    A customer's items lie all over a large input, so a task that counted its own would hold nearly
+    a row for each. They are dealt out by customer to tasks of bounded size first, and those of a
+    house card by subclass too. Where reading the items again to plan that is costly, pass rows
+    ``(customer_id, basket_size)`` that add up to about the same as ``sizes``.
     """
-    return aggregate(
-        items.where("customer_id is not null"),
-        [*by, "customer_id", "subclass_id", "class_id"],
-        "count(*) as item_count",
-        *also,
-    )
+    key, measures = [*by, "customer_id", "subclass_id", "class_id"], ["count(*) item_count", *also]
+    items = items.where("customer_id is not null")
+    sizes = items.selectExpr("customer_id", "1 as basket_size") if sizes is None else sizes
+    rows = overall(sizes, "coalesce(sum(basket_size), 0) as rows")["rows"]
+    if rows <= task_rows(items.sparkSession):
+        return aggregate(items, key, *measures)
+    salted = salter(sizes, ["customer_id"])(items, "if(_ways is null, 0, subclass_id)")
+    counts = aggregate(spread(salted, ["customer_id", "_salt"], rows), [*key, "_salt"], *measures)
+    # In this order the rows take far less room, both stored and shuffled.
+    return counts.drop("_salt").sortWithinPartitions("customer_id", "subclass_id", *by)
 
 
 def spending_by_level(

@@ -10,7 +10,7 @@ from aislewise.functions.ranking import best_first, top_n
 from aislewise.functions.sql import aggregate
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.limits import shuffle_partitions
-from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.sized import Sized, measured, spread
 
 
 def unit_length(vectors: DataFrame, key: str) -> DataFrame:
@@ -53,16 +53,18 @@ def nearest(subjects: DataFrame, vectors: DataFrame, key: str, n: int) -> DataFr
     return closest.selectExpr(key, "neighbour_id", "rank", "similarity")
 
 
-def profile_movement(before: DataFrame, after: DataFrame) -> DataFrame:
+def profile_movement(before: DataFrame, after: DataFrame, rows: int = 0) -> DataFrame:
     """``(customer_id, items_before, items_after, similarity)`` for those active in both periods.
 
-    Each period has rows ``(customer_id, subclass_id, item_count, normalized)``.
+    Each period has rows ``(customer_id, subclass_id, item_count, normalized)``. Given the
+    number of ``rows`` in both, they are compared in tasks of bounded size.
     """
     entry = ["customer_id", "subclass_id"]
     both = before.selectExpr(*entry, "item_count as n_before", "normalized as x").unionByName(
         after.selectExpr(*entry, "item_count as n_after", "normalized as y"),
         allowMissingColumns=True,
     )
+    both = spread(both, ["customer_id"], rows)
     paired = aggregate(both, entry, *(f"sum({c}) as {c}" for c in both.columns if c not in entry))
     return aggregate(
         paired,

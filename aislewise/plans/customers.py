@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from aislewise.operators.checks import compare_totals, require_reconciled
 from aislewise.operators.insight import favourite_subclasses, unbought_products
 from aislewise.operators.profiles import (
-    count_spending,
     normalization_factors,
     normalize,
     spending_shares,
@@ -43,12 +42,12 @@ class Customers:
     @classmethod
     def of(cls, sales: Sales, also: Sequence[str] = ()) -> Customers:
         """Profile everyone in ``sales``; ``also`` adds aggregates over items to the spending."""
-        return cls.from_spending(count_spending(sales.items, also=also))
+        return cls.from_spending(sales.spending(also=also))
 
     @classmethod
     def from_spending(cls, spending: DataFrame) -> Customers:
-        stored = measured(spending)
-        return cls(stored, normalization_factors(stored.frame))
+        stored = measured(spending, compact=True)
+        return cls(stored, normalization_factors(stored.spread("customer_id")))
 
     def only(self, ids: Sized) -> Customers:
         """Keep just these customers; they are still compared with everyone."""
@@ -65,11 +64,11 @@ class Customers:
 
     def profiles(self, levels: Sequence[str] = CATEGORY_LEVELS) -> DataFrame:
         """``(customer_id, level, category_id, item_count, share, normalized)``."""
-        return normalize(spending_shares(self.spending.frame, levels), self.factors)
+        return normalize(spending_shares(self.spending.spread("customer_id"), levels), self.factors)
 
     def interest(self) -> DataFrame:
         """The spending rows with their ``normalized`` value."""
-        return subclass_interest(self.spending.frame, self.factors)
+        return subclass_interest(self.spending.spread("customer_id"), self.factors)
 
     def taste_vectors(self) -> DataFrame:
         """Sparse vectors ``(customer_id, dim_id, weight)`` that point as :meth:`interest` does."""

@@ -23,6 +23,7 @@ from aislewise.operators.baskets import (
 )
 from aislewise.operators.best_sellers import find_best_sellers
 from aislewise.operators.checks import basket_totals
+from aislewise.operators.profiles import count_spending
 from aislewise.operators.rules import (
     LevelThresholds,
     count_pairs,
@@ -52,12 +53,14 @@ class Sales:
     ``baskets`` has a row per basket, empty ones included, with its sets of ids.
     ``raw_sizes`` has the ``customer_id`` and ``basket_size`` of each basket as it came in,
     so that what is derived from the views can be checked against something that is not.
+    ``rough_sizes`` is the same with any repeats left in, for sizing work on unstored items.
     """
 
     taxonomy: Taxonomy
     items: DataFrame
     make_baskets: Callable[[], DataFrame]
     raw_sizes: DataFrame | None = None
+    rough_sizes: DataFrame | None = None
 
     @classmethod
     def from_receipts(
@@ -97,8 +100,8 @@ class Sales:
         baskets are matched where they lie, and only those whose id repeats are shuffled. A larger
         catalog is joined to the items, and grouping them by basket again drops the copies too.
         """
-        sizes = baskets.selectExpr("* except (names)", "array_size(names) as basket_size")
-        sizes = sizes.distinct() if drop_repeats else sizes
+        rough = baskets.selectExpr("* except (names)", "array_size(names) as basket_size")
+        sizes = rough.distinct() if drop_repeats else rough
         single = _each_once(baskets) if drop_repeats else baskets
         catalog = taxonomy.ids_by_name
 
@@ -106,14 +109,16 @@ class Sales:
             if store:
                 return cls._stored(match_baskets(single, taxonomy), taxonomy, sizes)
             items = match_products(named_items(single), taxonomy)
-            return cls(taxonomy, items, lambda: taxonomy.name_index.member_sets(single), sizes)
+            return cls(
+                taxonomy, items, lambda: taxonomy.name_index.member_sets(single), sizes, rough
+            )
 
         best = find_best_sellers(named_items(baskets), catalog)
         to_group = match_products(named_items(baskets, keep_empty=True), taxonomy, best)
         if store:
             return cls._stored(pack_items(to_group, drop_repeats), taxonomy, sizes)
         items = match_products(named_items(single), taxonomy, best)
-        return cls(taxonomy, items, lambda: member_sets(to_group), sizes)
+        return cls(taxonomy, items, lambda: member_sets(to_group), sizes, rough)
 
     @classmethod
     def _stored(cls, packed: DataFrame, taxonomy: Taxonomy, raw_sizes: DataFrame) -> Sales:
@@ -142,8 +147,12 @@ class Sales:
 
     def where(self, condition: str) -> Sales:
         """The sales of the baskets that meet a condition on their own columns."""
-        items = self.items.where(condition)
-        return Sales(self.taxonomy, items, lambda: self.baskets.where(condition))
+        items, sizes = self.items.where(condition), self.rough_sizes
+        return Sales(self.taxonomy, items, lambda: self.baskets.where(condition), rough_sizes=sizes)
+
+    def spending(self, by: Sequence[str] = (), also: Sequence[str] = ()) -> DataFrame:
+        """:func:`count_spending` of these items."""
+        return count_spending(self.items, by, also, self.rough_sizes)
 
     def purchases(self) -> DataFrame:
         """The items that are a known product bought by a known customer."""

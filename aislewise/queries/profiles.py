@@ -55,7 +55,7 @@ def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items each customer bought, and from how many categories."""
-    return profiles.spending_totals(profiles.count_spending(Inputs(spark, data_dir).sales().items))
+    return profiles.spending_totals(Inputs(spark, data_dir).sales().spending())
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +105,5 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine between each customer's taste before and since April, to find stale profiles."""
     earlier, later = Inputs(spark, data_dir).sales_around(DRIFT_SPLIT_DAY)
     before, after = concurrently(spark, lambda: Customers.of(earlier), lambda: Customers.of(later))
-    return profile_movement(before.interest(), after.interest())
+    rows = before.spending.rows + after.spending.rows
+    return profile_movement(before.interest(), after.interest(), rows)

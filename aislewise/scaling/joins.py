@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -35,12 +35,7 @@ def lookup(
     if dimension.fits_broadcast:
         return facts.join(F.broadcast(dimension.frame), list(on), how)
 
-    hot_keys = F.broadcast(_hot_keys(facts if keys_like is None else keys_like, on))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_ways")
-
+    salted = salter(facts if keys_like is None else keys_like, on)
     # The partition id also spreads identical rows, and a retried task gets the same salt again.
     spread = salted(facts, "spark_partition_id() % coalesce(_ways, 1)")
     copied = salted(dimension.frame, "explode(sequence(0, coalesce(_ways, 1) - 1))")
@@ -48,6 +43,20 @@ def lookup(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def salter(keys_like: DataFrame, on: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that adds an expression to a frame as ``_salt``.
+
+    The expression may use ``_ways``: how many tasks the row's key needs, or null if it is not hot.
+    """
+    hot_keys = F.broadcast(_hot_keys(keys_like, on))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_ways")
+
+    return salted
+
+
 def hashed_if_small(side: Sized) -> DataFrame:
     """One side of a shuffled join, hashed rather than sorted if its partitions fit the limit."""
     spark = side.frame.sparkSession

@@ -15,7 +15,6 @@ from aislewise.errors import TaxonomyChangedError
 from aislewise.functions.sql import aggregate
 from aislewise.operators.baskets import demand, level_sets
 from aislewise.operators.matching import FRONT_BOUGHT, FRONT_MERGE
-from aislewise.operators.profiles import count_spending
 from aislewise.operators.rules import PAIR_KEY, count_pairs, rules_from_counts
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.customers import Customers
@@ -78,7 +77,7 @@ class SpendingCounts(KeyedTable):
         super().__init__(spark, f"{folder}/spending", keys, merge)
 
     def add(self, sales: Sales, batch: Batch) -> None:
-        self.upsert(count_spending(sales.items, also=[FRONT_BOUGHT]), batch)
+        self.upsert(sales.spending(also=[FRONT_BOUGHT]), batch)
 
 
 class PurchaseCounts(KeyedTable):
