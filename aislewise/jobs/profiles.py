@@ -13,7 +13,6 @@ from aislewise.operators.baskets import named_items
 from aislewise.operators.checks import compare_totals, require_reconciled, require_same_totals
 from aislewise.operators.profiles import (
     PROFILE_KEY,
-    count_spending,
     profiles_from_counts,
     refiled_counts,
     spending_by_level,
@@ -21,6 +20,7 @@ from aislewise.operators.profiles import (
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.customers import Customers
 from aislewise.plans.sales import Sales
+from aislewise.scaling.sized import measured, spread
 from aislewise.scaling.threads import concurrently
 from aislewise.sources.tables import as_baskets
 from aislewise.storage.scratch import materialize, scratch_scope
@@ -109,7 +109,8 @@ class MonthlySpending:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         merge = ["sum(item_count) as item_count", "max(last_batch) as last_batch"]
-        self.table = KeyedTable(spark, f"{folder}/monthly_spending", PROFILE_KEY, merge)
+        location = f"{folder}/monthly_spending"
+        self.table = KeyedTable(spark, location, PROFILE_KEY, merge, together=["customer_id"])
 
     def merge(self, receipts: DataFrame, taxonomy: Taxonomy) -> list[str]:
         """Add the months of ``posted_at`` that are not in yet, oldest first, and return them.
@@ -119,7 +120,8 @@ class MonthlySpending:
         taxonomy has changed, or if a month that is in comes again with other receipts.
         """
         dated = _carded(receipts).selectExpr("*", f"{_MONTH} as last_batch")
-        ids = dated.selectExpr("string(last_batch) as month", "receipt_id").distinct()
+        ids = dated.selectExpr("string(last_batch) as month", "receipt_id")
+        ids = spread(ids, ["receipt_id"], receipts.count()).distinct()
         offered, filed = concurrently(
             receipts.sparkSession,
             lambda: dict(aggregate(ids, ["month"], _FINGERPRINT).collect()),
@@ -137,8 +139,9 @@ class MonthlySpending:
 
         months, by = sorted(offered.keys() - notes.keys()), ["last_batch"]
         pending = dated.where(F.expr("string(last_batch)").isin(months))
-        items = Sales.from_receipts(pending, taxonomy, keep=by).items
-        counts = materialize(spending_by_level(count_spending(items, by), by=by), partition_by=by)
+        sales = Sales.from_receipts(pending, taxonomy, keep=by)
+        spending = measured(sales.spending(by), compact=True).spread("customer_id")
+        counts = materialize(spending_by_level(spending, by=by), partition_by=by)
         counts = counts.selectExpr(*PROFILE_KEY, "item_count", *by)
         for month in months:
             notes[month] = offered[month]

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.errors import ForeignTableError
 from aislewise.functions.sql import aggregate
+from aislewise.scaling.sized import spread
 from aislewise.storage.files import SharedPath
 
 # A writer keeps this many of its own versions, for readers that are still using them.
@@ -57,6 +58,7 @@ class Table:
 
     _keys: Sequence[str] = ()
     _merge: Sequence[str] = ()
+    _together: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
@@ -84,7 +86,7 @@ class Table:
         current = self._current()
         rows = self._rows(current)
         must_fold = current.keys and len(current.parts) > 1
-        return _fold(rows, current.keys, current.merge) if must_fold else rows
+        return _fold(rows, current.keys, current.merge, self._together) if must_fold else rows
 
     def replace(
         self, frame: DataFrame, batch: Batch | None = None, notes: Notes = None, check: Check = None
@@ -181,6 +183,8 @@ class KeyedTable(Table):
     ``merge`` holds one associative aggregate per other column, such as ``sum(n) as n``. An upsert
     writes only its own rows, and reading folds them in, so a small batch costs little however
     large the table is. After ``max_parts`` upserts the folded rows are written back.
+
+    Rows that agree in the keys listed as ``together``, which must be few, are folded by one task.
     """
 
     def __init__(
@@ -190,11 +194,13 @@ class KeyedTable(Table):
         keys: Sequence[str],
         merge: Sequence[str],
         max_parts: int = 12,
+        together: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, location)
         self._keys = keys
         self._merge = merge
         self._max_parts = max_parts
+        self._together = together
 
     def unmerged(self) -> DataFrame:
         """The stored rows as they are, with possibly several per key. This needs no shuffle."""
@@ -206,11 +212,15 @@ class KeyedTable(Table):
             self.append(changes, batch, notes)
         else:
             rows = self.unmerged().unionByName(changes)
-            self.replace(_fold(rows, self._keys, self._merge), batch, notes)
+            self.replace(_fold(rows, self._keys, self._merge, self._together), batch, notes)
 
 
-def _fold(rows: DataFrame, keys: Sequence[str], merge: Sequence[str]) -> DataFrame:
-    return aggregate(rows, keys, *merge).select(*rows.columns)
+def _fold(
+    rows: DataFrame, keys: Sequence[str], merge: Sequence[str], together: Sequence[str]
+) -> DataFrame:
+    """A part has each key once, so combining rows before the shuffle would only fill memory."""
+    dealt = spread(rows, together or keys, rows.count())
+    return aggregate(dealt, keys, *merge).select(*rows.columns)
 
 
 def publish(frame: DataFrame, location: str, notes: Notes = None, check: Check = None) -> DataFrame:

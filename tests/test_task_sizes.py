@@ -7,6 +7,7 @@ import pytest
 from aislewise.operators.profiles import count_spending
 from aislewise.queries import profiles
 from aislewise.scaling.limits import TASK_ROWS
+from aislewise.storage.tables import KeyedTable
 from tests.support import as_pandas, assert_same, lines_of, session_with
 
 CATALOG = ["milk, Dairy/Milk", "brie, Dairy/Cheese", "rye, Bakery/Bread"]
@@ -66,3 +67,15 @@ def test_only_a_house_card_is_counted_in_several_tasks(spark):
 
 def test_periods_are_compared_in_small_tasks(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks(profiles.profile_drift)
+
+
+def test_months_are_merged_in_small_tasks(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks(profiles.profile_merge)
+
+
+def test_the_parts_of_a_table_are_folded_in_small_tasks(small_tasks, tmp_path):
+    table = KeyedTable(small_tasks, str(tmp_path), ["id"], ["sum(n) as n"])
+    for _ in range(2):
+        table.upsert(small_tasks.range(600).selectExpr("id", "1L as n"))
+    folded = as_pandas(table.read().selectExpr("n", "spark_partition_id() as task"))
+    assert list(folded.n) == [2] * 600 and folded.task.value_counts().max() <= ROWS_PER_TASK
