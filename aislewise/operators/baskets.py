@@ -15,7 +15,7 @@ from aislewise.functions.text import each_trimmed, pieces, trimmed_column
 from aislewise.operators.best_sellers import find_best_sellers, join_catalog
 from aislewise.operators.taxonomy import ITEM_IDS, Taxonomy
 from aislewise.scaling.joins import lookup
-from aislewise.settings import CATEGORY_LEVELS, UNKNOWN, Assignment
+from aislewise.settings import CATEGORY_LEVELS, CLASS, SUBCLASS, UNKNOWN, Assignment
 
 _NAMES = pieces("line", ",")
 
@@ -91,19 +91,25 @@ def member_sets(items: DataFrame) -> DataFrame:
     those of categories stay within the taxonomy's size however many items a basket has. Copies of
     a basket make no difference.
     """
-    sets = {f"{level}_ids": f"collect_set({level}_id)" for level in CATEGORY_LEVELS}
-    sets["product_ids"] = f"collect_set(nullif(product_id, {UNKNOWN}))"
-    return _per_basket(items, **sets).withColumns({name: F.sort_array(name) for name in sets})
-
+    # An item's class and subclass travel as the halves of one number, so one set is shuffled.
+    grouped = _per_basket(
+        items,
+        _categories="collect_set(shiftleft(bigint(class_id), 32) + int(subclass_id + 1))",
+        _products=f"collect_set(nullif(product_id, {UNKNOWN}))",
+    )
+    halves = {CLASS: "shiftright(pair, 32)", SUBCLASS: f"(pair & {(1 << 32) - 1}) - 1"}
+    sets = (
+        f"sort_array(array_distinct(transform(_categories, pair -> {halves[level]}))) {level}_ids"
+        for level in CATEGORY_LEVELS
+    )
+    return grouped.selectExpr(
+        "* except (_categories, _products)", *sets, "sort_array(_products) as product_ids"
+    )
 
-def pack_items(items: DataFrame, drop_repeats: bool = False) -> DataFrame:
-    """One row per basket with its ``ITEM_IDS`` in an array ``items``; for baskets read as a row.
 
-    With ``drop_repeats``, copies of a basket fall together by the ``pos`` of their items.
-    """
-    ids = ", ".join(ITEM_IDS)
-    packed = f"collect_set(struct(pos, {ids}))" if drop_repeats else f"collect_list(struct({ids}))"
-    return _per_basket(items, items=packed)
+def pack_items(items: DataFrame) -> DataFrame:
+    """One row per basket with its ``ITEM_IDS`` in an array ``items``; for baskets read whole."""
+    return _per_basket(items, items=f"collect_list(struct({', '.join(ITEM_IDS)}))")
 
 
 def match_baskets(baskets: DataFrame, taxonomy: Taxonomy) -> DataFrame:

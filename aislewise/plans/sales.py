@@ -17,7 +17,6 @@ from aislewise.operators.baskets import (
     match_products,
     member_sets,
     named_items,
-    pack_items,
     packed_member_sets,
     unpack_items,
 )
@@ -96,9 +95,10 @@ class Sales:
         Ask to ``store`` them if they will be read more than once: the names are then matched a
         single time, and both views read a compact table of ids.
 
-        With ``drop_repeats``, copies of a basket count once. While the catalog can be broadcast,
-        baskets are matched where they lie, and only those whose id repeats are shuffled. A larger
-        catalog is joined to the items, and grouping them by basket again drops the copies too.
+        With ``drop_repeats``, copies of a basket count once; only those whose id repeats are
+        shuffled. While the catalog can be broadcast, baskets are matched where they lie. A larger
+        catalog is joined to the items, which are stored as they come. Only the ids whose sets are
+        asked for are then grouped by basket again.
         """
         rough = baskets.selectExpr("* except (names)", "array_size(names) as basket_size")
         sizes = rough.distinct() if drop_repeats else rough
@@ -114,9 +114,10 @@ class Sales:
             )
 
         best = find_best_sellers(named_items(baskets), catalog)
-        to_group = match_products(named_items(baskets, keep_empty=True), taxonomy, best)
         if store:
-            return cls._stored(pack_items(to_group, drop_repeats), taxonomy, sizes)
+            matched = match_products(named_items(single, keep_empty=True), taxonomy, best)
+            return cls._stored_items(matched, taxonomy, sizes)
+        to_group = match_products(named_items(baskets, keep_empty=True), taxonomy, best)
         items = match_products(named_items(single), taxonomy, best)
         return cls(taxonomy, items, lambda: member_sets(to_group), sizes, rough)
 
@@ -125,6 +126,14 @@ class Sales:
         stored = materialize(packed)
         return cls(taxonomy, unpack_items(stored), lambda: packed_member_sets(stored), raw_sizes)
 
+    @classmethod
+    def _stored_items(cls, matched: DataFrame, taxonomy: Taxonomy, raw_sizes: DataFrame) -> Sales:
+        # All that is still needed of a position is that an empty basket's placeholder has none.
+        ids = matched.selectExpr("* except (product, pos)", "nvl2(pos, 0, null) as pos")
+        stored = materialize(ids, compact=True)
+        items = stored.where("pos is not null").drop("pos")
+        return cls(taxonomy, items, lambda: member_sets(stored), raw_sizes)
+
     @classmethod
     def from_items(cls, items: DataFrame, buyers: Sized, taxonomy: Taxonomy) -> Sales:
         """Match and store rows ``(basket_id, product)``, of which a basket may have any number.

@@ -1,6 +1,7 @@
 """Repeated receipts count once, and matching moves as few names as it can."""
 
 import shutil
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from aislewise.queries.rules import store_rules
 from aislewise.scaling.bypass import without_copies
 from aislewise.scaling.limits import BROADCAST_BYTES
 from aislewise.scaling.sized import local_frame, measured
+from aislewise.storage.scratch import materialize
 from tests.support import (
     assert_same,
     plan_of,
@@ -85,3 +87,11 @@ def test_best_sellers_fit_the_limit_and_do_not_change_the_match(spark, limit):
     assert_same(join_catalog(items, catalog, best), items.join(catalog.frame, "product", "left"))
     if limit:
         assert items.dropna().join(best, "product", "left_anti").count() <= 4000
+
+
+def test_items_matched_to_a_large_catalog_are_stored_without_being_regrouped(large_scale):
+    with patch("aislewise.plans.sales.materialize", wraps=materialize) as store:
+        sales = delivered_sales(large_scale, store=True)
+    assert "collect_" not in plan_of(store.call_args.args[0])
+    plan = plan_of(sales.baskets.select("class_ids", "subclass_ids"))
+    assert plan.count("partial_collect_set") == 1 and "product_id" not in plan.split("FileScan")[0]
