@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aislewise.storage.scratch import new_folder
+from aislewise.storage.scratch import COMPACT, new_folder
 
 TEXT_SCHEMA = "line string"
 
@@ -54,7 +54,8 @@ def replay(table: DataFrame, batches: int = 3, file_format: str = "parquet") ->
     spark = table.sparkSession
     landing = f"{new_folder(spark)}/landing"
     rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-    table.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(landing)
+    writer = table.write.options(**COMPACT) if file_format == "parquet" else table.write
+    writer.format(file_format).option("maxRecordsPerFile", rows_per_file).save(landing)
     files = len(spark.read.format(file_format).schema(table.schema).load(landing).inputFiles())
     files_per_batch = max(1, math.ceil(files / batches))
     return read_landing(spark, landing, table.schema, files_per_batch, file_format)

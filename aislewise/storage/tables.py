@@ -146,7 +146,7 @@ class Table:
                 raise ForeignTableError(f"{self._root} has other columns: {stored.simpleString()}")
         part = f"data/{uuid.uuid4().hex}"
         folder = self._own_parts[part] = self._root / part
-        frame.write.parquet(str(folder))
+        frame.write.parquet(str(folder), compression="zstd")
         if check:
             check(self._spark.read.schema(frame.schema).parquet(str(folder)))
 
@@ -207,7 +207,10 @@ class KeyedTable(Table):
         return self._rows(self._current())
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None, notes: Notes = None) -> None:
-        """Merge in ``changes``, one row per key, unless ``batch`` has been applied before."""
+        """Merge in ``changes``, unless ``batch`` has been applied before.
+
+        The first changes of a table must have one row per key.
+        """
         if len(self._current().parts) < self._max_parts:
             self.append(changes, batch, notes)
         else:
@@ -218,7 +221,7 @@ class KeyedTable(Table):
 def _fold(
     rows: DataFrame, keys: Sequence[str], merge: Sequence[str], together: Sequence[str]
 ) -> DataFrame:
-    """A part has each key once, so combining rows before the shuffle would only fill memory."""
+    """A part seldom repeats a key, so combining before the shuffle would only fill memory."""
     dealt = spread(rows, together or keys, rows.count())
     return aggregate(dealt, keys, *merge).select(*rows.columns)
 

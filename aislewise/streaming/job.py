@@ -58,7 +58,7 @@ class StreamJob(ABC):
         with scratch_scope():
             # Storing the rows runs the stateful part exactly once, however often they are read.
             # They are read back in the job's own session, where plans adapt at run time.
-            stored = materialize(self.prepare(rows), session=self.spark)
+            stored = materialize(self.prepare(rows), session=self.spark, compact=True)
             self.apply(stored, Batch(f"{type(self).__name__} {query['id']}", number))
 
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.errors import TaxonomyChangedError
 from aislewise.functions.sql import aggregate
 from aislewise.operators.baskets import demand, level_sets
 from aislewise.operators.matching import FRONT_BOUGHT, FRONT_MERGE
+from aislewise.operators.profiles import count_spending
 from aislewise.operators.rules import PAIR_KEY, count_pairs, rules_from_counts
 from aislewise.operators.taxonomy import Taxonomy
 from aislewise.plans.customers import Customers
@@ -59,6 +61,11 @@ class ReceiptJob(StreamJob):
                 f"{self.folder} was filled under another taxonomy; backfill a new folder instead"
             )
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """Dropping repeats shuffles every receipt, so columns that are not needed stay behind."""
+        needed = stream if self.keep else stream.select("receipt_id", "customer_id", "products")
+        return super().start(needed, **trigger)
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         baskets = as_baskets(rows, self.keep, drop_repeats=False)
         self.add(Sales.from_baskets(baskets, self.taxonomy, self.store_sales), batch)
@@ -74,7 +81,7 @@ class SpendingCounts(KeyedTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         keys = ["customer_id", "subclass_id", "class_id"]
         merge = ["sum(item_count) as item_count", FRONT_MERGE]
-        super().__init__(spark, f"{folder}/spending", keys, merge)
+        super().__init__(spark, f"{folder}/spending", keys, merge, together=["customer_id"])
 
     def add(self, sales: Sales, batch: Batch) -> None:
         self.upsert(sales.spending(also=[FRONT_BOUGHT]), batch)
@@ -89,7 +96,12 @@ class PurchaseCounts(KeyedTable):
         super().__init__(spark, f"{folder}/purchases", self._KEY, ["sum(item_count) as item_count"])
 
     def add(self, sales: Sales, batch: Batch) -> None:
-        self.upsert(aggregate(sales.purchases(), self._KEY, "count(*) as item_count"), batch)
+        # Only a table's sole part is read as it is. Later parts are added up by their readers.
+        if self.exists():
+            counts = sales.purchases().selectExpr("*", "1L as item_count")
+        else:
+            counts = count_spending(sales.purchases(), by=["slot"], sizes=sales.rough_sizes)
+        self.upsert(counts.select(*self._KEY, "item_count"), batch)
 
 
 class PairCounts(KeyedTable):
