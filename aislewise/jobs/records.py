@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from aislewise.errors import ErasureIncompleteError
 from aislewise.functions.sql import aggregate, stacked
-from aislewise.operators.matching import FRONT_BOUGHT
+from aislewise.operators.matching import FRONT_BOUGHT, FRONT_SLOTS
 from aislewise.operators.profiles import PROFILE_KEY, profiles_from_counts
 from aislewise.operators.scoring import Scorer
 from aislewise.operators.taxonomy import PRODUCT_COLUMNS, Taxonomy
 from aislewise.plans.customers import Customers, customer_ids, of_customers
 from aislewise.plans.recommender import Recommender
 from aislewise.plans.sales import Sales
-from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import Sized, local_frame, measure
+from aislewise.scaling.joins import lookup, lookup_distinct
+from aislewise.scaling.sized import Sized, local_frame, measure, spread
 from aislewise.scaling.threads import concurrently
 from aislewise.settings import SUBCLASS, UNKNOWN, Caps, Mining, Weights
 from aislewise.storage.scratch import scratch_scope
@@ -67,7 +67,7 @@ class CustomerRecords:
         customers.require_reconciled_with(sales)
 
         bought = sales.purchases().select("customer_id", "product_id")
-        history = lookup(bought.distinct(), taxonomy.products, ["product_id"], keys_like=bought)
+        history = lookup_distinct(bought, taxonomy.products, ["product_id"])
         history = history.select("customer_id", *PRODUCT_COLUMNS)
         lists = self._recommend(taxonomy, customers, sales.purchases())
         concurrently(
@@ -152,19 +152,21 @@ class CustomerRecords:
     def _rescored(self) -> DataFrame:
         """Everyone's recommendations, from the stored profiles and history alone."""
         taxonomy = Taxonomy.from_nodes(self._taxonomy.read())
-        slots = taxonomy.products.select("product_id", "slot")
-        purchases = lookup(self.history.read(), slots, ["product_id"])
+        history, slots = self.history.read(), taxonomy.products.select("product_id", "slot")
+        # Only purchases from the front of a subclass leave a mark in the spending.
+        from_fronts = lookup(history, slots.where(f"slot < {FRONT_SLOTS}"), ["product_id"])
         counts = self.profiles.read().where(f"level = '{SUBCLASS}'")
-        spending = aggregate(
-            stacked(
-                counts.selectExpr("customer_id", "category_id as subclass_id", "item_count"),
-                purchases.select("customer_id", "subclass_id", "class_id", "slot"),
-            ),
-            ["customer_id", "subclass_id"],
-            f"coalesce(max(class_id), {UNKNOWN}) as class_id",
-            "sum(item_count) as item_count",
-            FRONT_BOUGHT,
+        shelf = ["customer_id", "subclass_id"]
+        rows = stacked(
+            counts.selectExpr("customer_id", "category_id as subclass_id", "item_count"),
+            from_fronts.select(*shelf, "slot"),
         )
+        rows = spread(rows, ["customer_id"], rows.count())
+        spending = aggregate(rows, shelf, "sum(item_count) as item_count", FRONT_BOUGHT)
+        classes = taxonomy.subclasses.select("subclass_id", "class_id")
+        spending = lookup(spending, classes, ["subclass_id"], "left").fillna(UNKNOWN, ["class_id"])
+        spending = spending.sortWithinPartitions(*shelf)
+        purchases = lookup(history, slots, ["product_id"])
         return self._recommend(taxonomy, Customers.from_spending(spending), purchases)
 
     def _recommend(self, taxonomy: Taxonomy, customers: Customers, bought: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.scaling.limits import broadcast_bytes, shuffle_partitions
-from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.sized import Sized, measured, spread
 
 _KEY_SAMPLE_FRACTION = 0.02
 # Hot keys are cut into pieces well below a partition's size, since pieces may land together.
 _PIECES_PER_PARTITION = 8
+_EVERY_SALT = "explode(sequence(0, coalesce(_ways, 1) - 1))"
 
 
 def lookup(
@@ -37,10 +38,23 @@ def lookup(
 
     salted = salter(facts if keys_like is None else keys_like, on)
     # The partition id also spreads identical rows, and a retried task gets the same salt again.
-    spread = salted(facts, "spark_partition_id() % coalesce(_ways, 1)")
-    copied = salted(dimension.frame, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    dealt = salted(facts, "spark_partition_id() % coalesce(_ways, 1)")
+    copied = salted(dimension.frame, _EVERY_SALT)
     copied = hashed_if_small(replace(dimension, frame=copied))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_distinct(facts: DataFrame, dimension: Sized, on: Sequence[str]) -> DataFrame:
+    """The inner :func:`lookup` of the distinct ``facts``, which must be cheap to read again.
+
+    Equal rows get the same salt, so one shuffle of the facts both drops copies and serves the join.
+    """
+    if dimension.fits_broadcast:
+        return lookup(facts.distinct(), dimension, on)
+    salted, key = salter(facts, on), [*on, "_salt"]
+    dealt = salted(facts, f"int(pmod(xxhash64({', '.join(facts.columns)}), coalesce(_ways, 1)))")
+    single = spread(dealt.repartition(*key), key, facts.count()).distinct()
+    return single.join(salted(dimension.frame, _EVERY_SALT).hint("merge"), key).drop("_salt")
 
 
 def salter(keys_like: DataFrame, on: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:

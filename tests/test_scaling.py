@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.ranking import best_first, top_n
 from aislewise.scaling.bypass import split_affected
-from aislewise.scaling.joins import lookup, shrink
-from aislewise.scaling.limits import BROADCAST_BYTES
+from aislewise.scaling.joins import lookup, lookup_distinct, shrink
+from aislewise.scaling.limits import BROADCAST_BYTES, TASK_ROWS
 from aislewise.scaling.numbering import number_rows
 from aislewise.scaling.sized import bounded, local_frame, measured
 from aislewise.scaling.threads import concurrently
-from tests.support import LARGE_SCALE, as_pandas, assert_same, plan_of, rows, session_with
+from tests.support import (
+    LARGE_SCALE,
+    as_pandas,
+    assert_same,
+    plan_of,
+    rows,
+    session_with,
+    shuffled_rows,
+)
 
 UNMERGED = {**LARGE_SCALE, "spark.sql.adaptive.enabled": "false"}
 
@@ -57,6 +65,16 @@ def test_lookup_is_a_join(any_scale, how):
     assert_same(lookup(facts, dimension, ["key"], how), facts.join(dimension.frame, "key", how))
 
 
+@pytest.mark.parametrize("task_rows", [5000, 1_000_000])
+def test_distinct_facts_are_looked_up_with_one_shuffle(spark, task_rows):
+    session = session_with(spark, {**LARGE_SCALE, TASK_ROWS: str(task_rows)})
+    facts = skewed_facts(session).selectExpr("key", "id % 20000 as buyer")
+    dimension = measured(session.range(900).selectExpr("id % 600 as key", "-id as value"))
+    joined = lookup_distinct(facts, dimension, ["key"])
+    assert rows(joined) == rows(facts.distinct().join(dimension.frame, "key"))
+    assert shuffled_rows(joined, "buyer") <= 60_000
+
+
 def test_lookup_spreads_a_hot_key_over_tasks(spark):
     session = session_with(spark, UNMERGED)
     facts, dimension = skewed_facts(session), measured(session.range(1000).toDF("key"))
