@@ -15,7 +15,7 @@ from aislewise.operators import kmeans
 from aislewise.operators.matching import rank_lists
 from aislewise.operators.points import densify
 from aislewise.scaling.joins import lookup
-from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.sized import Sized, measured, spread
 
 
 def class_features(class_profiles: DataFrame, class_count: int, cap: float) -> DataFrame:
@@ -109,7 +109,15 @@ def recommend_favourites(
     summary = ["max(cluster_id) as cluster_id", "collect_set(product_id) as owned_favourites"]
     shoppers = measured(aggregate(rows, ["customer_id"], *summary))
     shortlist = popular.select("cluster_id", "subclass_id", "class_id", "product_id")
-    placed = lookup(scores, shoppers, ["customer_id"], keys_like=shoppers.frame)
+    offered = measured(popular.gathered().select("subclass_id").distinct())
+    scores = lookup(scores, offered, ["subclass_id"], "left_semi")
+    if shoppers.fits_broadcast:
+        placed = lookup(scores, shoppers, ["customer_id"])
+    else:
+        # Nobody has more scores than there are subclasses, so the join needs no salt, and both
+        # rankings below can use its partitioning.
+        scores = spread(scores, ["customer_id"], shoppers.rows * offered.rows)
+        placed = scores.join(shoppers.frame.hint("merge"), "customer_id")
     candidates = lookup(placed, shortlist, ["cluster_id", "subclass_id"]).where(
         "not array_contains(owned_favourites, product_id)"
     )

@@ -2,9 +2,13 @@
 
 from unittest.mock import patch
 
+from aislewise.operators.segments import recommend_favourites
 from aislewise.queries.inputs import Inputs
+from aislewise.scaling.limits import BROADCAST_BYTES
+from aislewise.scaling.sized import measured
 from aislewise.sources.streams import replay
 from aislewise.streaming.receipts import RecommendationStream
+from tests.support import rows, session_with, shuffled_rows
 
 
 def test_a_receipt_stream_carries_only_the_columns_that_it_reads(spark, data_dirs, tmp_path):
@@ -13,3 +17,19 @@ def test_a_receipt_stream_carries_only_the_columns_that_it_reads(spark, data_dir
     with patch.object(job, "apply") as apply:
         job.catch_up(replay(inputs.table("receipts"), batches=1))
     assert apply.call_args.args[0].columns == ["receipt_id", "customer_id", "products"]
+
+
+def test_only_the_scores_of_favourites_are_shuffled_and_only_once(spark):
+    session = session_with(spark, {BROADCAST_BYTES: "2000"})
+    scores = session.range(5000).selectExpr(
+        "id div 10 as customer_id", "id % 10 as subclass_id", "1 / (1 + id % 10) as similarity"
+    )
+    members = measured(session.range(500).selectExpr("id as customer_id", "0L as cluster_id"))
+    popular = session.range(2).selectExpr(
+        "0L as cluster_id", "id as product_id", "id as subclass_id", "id as class_id"
+    )
+    purchases = session.range(1).selectExpr("id as customer_id", "id as product_id")
+    lists = recommend_favourites(scores, members, measured(popular), purchases)
+    found = rows(lists)
+    assert len(found) == 999 and found[:2] == [(0, 0, 1, 1, 1, 0.5), (1, 0, 1, 0, 0, 1.0)]
+    assert shuffled_rows(lists, "similarity") == 1000
