@@ -13,7 +13,9 @@ from aislewise.operators.checks import reconcile
 from aislewise.operators.similarity import profile_movement
 from aislewise.operators.taxonomy import PRODUCT_COLUMNS
 from aislewise.plans.customers import Customers
+from aislewise.plans.sales import Sales
 from aislewise.queries.inputs import Inputs
+from aislewise.scaling.sized import measured
 from aislewise.scaling.threads import concurrently
 from aislewise.sources.tables import as_baskets
 from aislewise.storage.scratch import materialize, new_folder
@@ -73,9 +75,13 @@ def normalization_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.normalization_factors(spending, count_buyers=True).frame.drop("item_count")
 
 
+def _spending_by_customer(sales: Sales) -> DataFrame:
+    return measured(sales.spending(), compact=True).spread("customer_id")
+
+
 def _reconciliation(inputs: Inputs) -> DataFrame:
     sales = inputs.sales()
-    shares = profiles.spending_shares(profiles.count_spending(sales.items))
+    shares = profiles.spending_shares(_spending_by_customer(sales))
     return reconcile(sales.raw_sizes, shares)
 
 

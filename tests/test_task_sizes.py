@@ -79,3 +79,7 @@ def test_the_parts_of_a_table_are_folded_in_small_tasks(small_tasks, tmp_path):
         table.upsert(small_tasks.range(600).selectExpr("id", "1L as n"))
     folded = as_pandas(table.read().selectExpr("n", "spark_partition_id() as task"))
     assert list(folded.n) == [2] * 600 and folded.task.value_counts().max() <= ROWS_PER_TASK
+
+
+def test_items_are_reconciled_in_small_tasks(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks(profiles.check_item_conservation)
