@@ -83,3 +83,7 @@ def test_the_parts_of_a_table_are_folded_in_small_tasks(small_tasks, tmp_path):
 
 def test_items_are_reconciled_in_small_tasks(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks(profiles.check_item_conservation)
+
+
+def test_shares_are_reconciled_in_small_tasks(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks(profiles.check_share_sums)
