@@ -71,7 +71,7 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalization_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the summed shares and the factor that scales a share to the average."""
-    spending = profiles.count_spending(Inputs(spark, data_dir).sales().items)
+    spending = _spending_by_customer(Inputs(spark, data_dir).sales())
     return profiles.normalization_factors(spending, count_buyers=True).frame.drop("item_count")
 
 

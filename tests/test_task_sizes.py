@@ -87,3 +87,7 @@ def test_items_are_reconciled_in_small_tasks(assert_runs_in_small_tasks):
 
 def test_shares_are_reconciled_in_small_tasks(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks(profiles.check_share_sums)
+
+
+def test_factors_are_found_in_small_tasks(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks(profiles.normalization_factors)
