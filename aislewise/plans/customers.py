@@ -64,7 +64,8 @@ class Customers:
 
     def profiles(self, levels: Sequence[str] = CATEGORY_LEVELS) -> DataFrame:
         """``(customer_id, level, category_id, item_count, share, normalized)``."""
-        return normalize(spending_shares(self.spending.spread("customer_id"), levels), self.factors)
+        spending = self.spending.spread("customer_id", fan_out=len(levels))
+        return normalize(spending_shares(spending, levels), self.factors)
 
     def interest(self) -> DataFrame:
         """The spending rows with their ``normalized`` value."""

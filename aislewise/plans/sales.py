@@ -33,7 +33,7 @@ from aislewise.operators.taxonomy import Taxonomy
 from aislewise.scaling.bypass import without_copies
 from aislewise.scaling.joins import lookup
 from aislewise.scaling.limits import broadcast_bytes
-from aislewise.scaling.sized import Sized, measured
+from aislewise.scaling.sized import Sized, measured, spread
 from aislewise.settings import UNKNOWN, Mining, Weights
 from aislewise.sources.tables import as_baskets
 from aislewise.storage.files import SharedPath
@@ -101,8 +101,7 @@ class Sales:
         asked for are then grouped by basket again.
         """
         rough = baskets.selectExpr("* except (names)", "array_size(names) as basket_size")
-        sizes = rough.distinct() if drop_repeats else rough
-        single = _each_once(baskets) if drop_repeats else baskets
+        single, sizes = _each_once(baskets, rough) if drop_repeats else (baskets, rough)
         catalog = taxonomy.ids_by_name
 
         if catalog.fits_broadcast:
@@ -185,12 +184,17 @@ class Sales:
         return subclass_vectors(self.taxonomy, self.pair_rules(mining), weights)
 
 
-def _each_once(baskets: DataFrame) -> DataFrame:
-    """Drop copies. Small input has to be spread over the cores anyway, which finds them too."""
+def _each_once(baskets: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Drop copies from the baskets and, independently, from the sizes that they are checked by.
+
+    Small input has to be spread over the cores anyway, which finds the copies too.
+    """
     if not _leaves_cores_idle(baskets):
-        return without_copies(baskets, "basket_id")
+        rows = baskets.count()
+        single = without_copies(baskets, "basket_id", rows)
+        return single, spread(sizes, ["basket_id"], rows).distinct()
     cores = baskets.sparkSession.sparkContext.defaultParallelism
-    return baskets.repartition(cores, "basket_id").distinct()
+    return baskets.repartition(cores, "basket_id").distinct(), sizes.distinct()
 
 
 def _leaves_cores_idle(rows: DataFrame) -> bool:

@@ -17,6 +17,7 @@ from aislewise.plans.sales import Sales
 from aislewise.queries.inputs import Inputs
 from aislewise.scaling.sized import measured
 from aislewise.scaling.threads import concurrently
+from aislewise.settings import CATEGORY_LEVELS
 from aislewise.sources.tables import as_baskets
 from aislewise.storage.scratch import materialize, new_folder
 
@@ -76,7 +77,8 @@ def normalization_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spending_by_customer(sales: Sales) -> DataFrame:
-    return measured(sales.spending(), compact=True).spread("customer_id")
+    spending = measured(sales.spending(), compact=True)
+    return spending.spread("customer_id", fan_out=len(CATEGORY_LEVELS))
 
 
 def _reconciliation(inputs: Inputs) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.scaling.limits import broadcast_bytes
+from aislewise.scaling.sized import spread
 
 # A row of the filter has its number and this many 64-bit words; a key sets one bit in each.
 _WORDS = 8
@@ -43,11 +44,13 @@ def split_affected(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataF
     return tested.where(part == 1).select("row.*"), tested.where(part == 0).select("row.*")
 
 
-def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+def without_copies(rows: DataFrame, id_column: str, at_most: int | None = None) -> DataFrame:
     """The distinct rows of a table in which rows with the same id are equal, and seldom repeat.
 
-    The ids alone are counted, and only the rows of repeated ids are shuffled.
+    The ids alone are counted, in tasks of bounded size, and only the rows of repeated ids are
+    shuffled. ``at_most`` is a bound on the number of ``rows``, which saves a pass to count them.
     """
-    repeated = rows.groupBy(id_column).count().where("count > 1").select(id_column)
+    ids = spread(rows.select(id_column), [id_column], rows.count() if at_most is None else at_most)
+    repeated = ids.groupBy(id_column).count().where("count > 1").select(id_column)
     copied, single = split_affected(rows, F.col(id_column), repeated)
     return single.unionByName(copied.distinct())

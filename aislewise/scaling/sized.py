@@ -68,9 +68,12 @@ class Sized:
         """The frame; in one partition if it is small, so that grouping it needs no shuffle."""
         return self.frame.coalesce(1) if self.fits_one_task else self.frame
 
-    def spread(self, *keys: str) -> DataFrame:
-        """The frame; if it is large, partitioned by ``keys`` into tasks of bounded size."""
-        return spread(self.frame, keys, self.rows)
+    def spread(self, *keys: str, fan_out: int = 1) -> DataFrame:
+        """The frame; if it is large, partitioned by ``keys`` into tasks of bounded size.
+
+        ``fan_out`` is the number of rows that a task makes of each one before it groups them.
+        """
+        return spread(self.frame, keys, self.rows * fan_out)
 
 
 def spread(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:

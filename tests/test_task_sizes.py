@@ -1,14 +1,19 @@
 """More rows make more tasks rather than larger ones, and the results stay the same."""
 
+import re
 import uuid
 
 import pytest
 
 from aislewise.operators.profiles import count_spending
+from aislewise.plans.customers import Customers
+from aislewise.plans.sales import Sales
 from aislewise.queries import profiles
+from aislewise.queries.inputs import Inputs
 from aislewise.scaling.limits import TASK_ROWS
+from aislewise.sources.tables import as_baskets
 from aislewise.storage.tables import KeyedTable
-from tests.support import as_pandas, assert_same, lines_of, session_with
+from tests.support import as_pandas, assert_same, lines_of, plan_of, session_with, taxonomy_of
 
 CATALOG = ["milk, Dairy/Milk", "brie, Dairy/Cheese", "rye, Bakery/Bread"]
 ITEMS, ROWS_PER_TASK = 1200, 60
@@ -92,3 +97,40 @@ def test_shares_are_reconciled_in_small_tasks(assert_runs_in_small_tasks):
 
 def test_factors_are_found_in_small_tasks(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks(profiles.normalization_factors)
+
+
+def tasks_by(frame, column):
+    """The number of tasks behind each of the frame's shuffles by just this column."""
+    return {int(n) for n in re.findall(rf"hashpartitioning\({column}#\w+, (\d+)\)", plan_of(frame))}
+
+
+def delivered(session, count):
+    """So many receipts of one item each, of which the last ten repeat the first ten."""
+    ids = session.range(count, numPartitions=2).selectExpr(f"id % {count - 10} as receipt_id")
+    return ids.selectExpr("*", "receipt_id % 7 as customer_id", "array('milk') as products")
+
+
+@pytest.mark.parametrize("count", [600, 6000])
+def test_repeated_receipts_are_found_in_small_tasks(small_tasks, count):
+    receipts = delivered(small_tasks, count)
+    sales = Sales.from_receipts(receipts, taxonomy_of(small_tasks, CATALOG))
+    for once in (sales.items, as_baskets(receipts)):
+        assert min(tasks_by(once, "basket_id")) >= count / ROWS_PER_TASK
+        assert sorted(as_pandas(once).basket_id) == list(range(count - 10))
+
+
+@pytest.mark.parametrize("count", [600, 6000])
+def test_raw_sizes_lose_their_copies_in_small_tasks(small_tasks, count):
+    sales = Sales.from_receipts(delivered(small_tasks, count), taxonomy_of(small_tasks, CATALOG))
+    sizes = as_pandas(sales.raw_sizes.selectExpr("basket_id", "spark_partition_id() as task"))
+    assert sizes.task.value_counts().max() <= 1.5 * ROWS_PER_TASK
+    assert sorted(sizes.basket_id) == list(range(count - 10))
+
+
+def test_tasks_that_take_shares_are_sized_for_both_levels(spark, shop):
+    session = session_with(spark, {TASK_ROWS: "20"})
+    customers = Customers.of(Inputs(session, shop).sales())
+    sums = profiles.check_share_sums(session, shop)
+    for shares in (sums, customers.profiles()):
+        assert min(tasks_by(shares, "customer_id")) >= 2 * customers.spending.rows / 20
+    assert_same(sums, profiles.check_share_sums(spark, shop))
