@@ -52,7 +52,7 @@ def lookup_distinct(facts: DataFrame, dimension: Sized, on: Sequence[str]) -> Da
     if dimension.fits_broadcast:
         return lookup(facts.distinct(), dimension, on)
     salted, key = salter(facts, on), [*on, "_salt"]
-    dealt = salted(facts, f"int(pmod(xxhash64({', '.join(facts.columns)}), coalesce(_ways, 1)))")
+    dealt = salted(facts, f"pmod(xxhash64({', '.join(facts.columns)}), coalesce(_ways, 1))")
     single = spread(dealt.repartition(*key), key, facts.count()).distinct()
     return single.join(salted(dimension.frame, _EVERY_SALT).hint("merge"), key).drop("_salt")
 
