@@ -19,13 +19,11 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
-from aislewise.llm.arrays import offsets_of, ranges
+from aislewise.llm.arrays import offsets_of
+from aislewise.llm.attention_layer import AttentionLayer, Weights
 from aislewise.llm.token_classes import context_classes, frequency_classes, log_lifts
 
-# Logits are clipped to this size, which spares the softmax its search for a maximum.
-_LOGIT_LIMIT = np.float32(25)
 _COUNT_SMOOTHING = 0.1
 
 
@@ -52,17 +50,6 @@ class Architecture:
         return self.window // 2
 
 
-class Weights(NamedTuple):
-    """Views of one flat vector of parameters, or of their gradients."""
-
-    embedding: np.ndarray
-    query_key: np.ndarray
-    distance_bias: np.ndarray
-    direct_output: np.ndarray
-    value_output: np.ndarray
-    class_bias: np.ndarray
-
-
 class Strides(NamedTuple):
     """Texts laid out one stride to a row. ``inputs`` has one more row in front, as context."""
 
@@ -78,21 +65,6 @@ class Strides(NamedTuple):
             yield Strides(inputs, self.targets[own], self.real[own], self.opens_text[own])
 
 
-class _Activations(NamedTuple):
-    slots: np.ndarray
-    own: np.ndarray
-    windows: np.ndarray
-    keys: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    attention_sums: np.ndarray
-    context: np.ndarray
-    features: np.ndarray
-    odds: np.ndarray
-    odds_sums: np.ndarray
-    target_cells: np.ndarray
-
-
 @dataclass(frozen=True)
 class AttentionModel:
     """The tables are indexed by token id. The last id marks the start and the end of a text.
@@ -147,7 +119,7 @@ class AttentionModel:
 
     def count_pairs(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How often each slot follows each context in the texts, as a flat table."""
-        marked = np.insert(self.slot_of[ids], offsets, self.slot_of[-1])
+        marked = self.slot_of.take(np.insert(ids.astype(np.int32), offsets, len(self.slot_of) - 1))
         return np.bincount(self._pair_cells(marked[:-1], marked[1:]), minlength=self.log_lift.size)
 
     def lay_out(self, ids: np.ndarray, offsets: np.ndarray) -> Strides:
@@ -155,24 +127,25 @@ class AttentionModel:
         stride, mark, lengths = self.shape.stride, len(self.slot_of) - 1, np.diff(offsets)
         rows = offsets_of(lengths // stride + 1)
         cells = np.full((rows[-1] + 1) * stride + 1, mark)
-        cells[ranges((rows[:-1] + 1) * stride + 1, lengths)] = ids
-        filled = np.full(rows[-1], stride)
-        filled[rows[1:] - 1] = lengths % stride + 1
+        inputs, targets = cells[:-1].reshape(-1, stride), cells[stride + 1 :].reshape(-1, stride)
+        last_rows, ends = rows[1:] - 1, lengths % stride
+        real = np.ones(targets.shape, bool)
+        real[last_rows] = np.arange(stride) < ends[:, None]
+        targets[real] = ids
+        real[last_rows, ends] = True
         opens_text = np.zeros(rows[-1], bool)
         opens_text[rows[:-1]] = True
-        inputs, targets = cells[:-1].reshape(-1, stride), cells[stride + 1 :].reshape(-1, stride)
-        return Strides(inputs, targets, np.arange(stride) < filled[:, None], opens_text)
+        return Strides(inputs, targets, real, opens_text)
 
     def token_log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of every token of every text, and of each text's end."""
-        weights, found = self.weights, []
-        for batch in self.batches(ids, offsets):
-            state = self._forward(weights, batch)
-            of_class = np.log(state.odds.take(state.target_cells) / state.odds_sums)
-            pairs = self._pair_cells(state.slots[1:], self.slot_of[batch.targets])
-            in_class = self.log_share_of[batch.targets] + self.log_lift.take(pairs)
-            found.append((of_class + in_class.ravel())[batch.real.ravel()])
-        return np.concatenate(found)
+        strides = self.lay_out(ids, offsets)
+        slots, classes = self.slot_of.take(strides.inputs), self.class_of.take(strides.targets)
+        of_class = AttentionLayer(self.weights).probabilities(slots, classes, strides.opens_text)
+        found = self.log_share_of.take(strides.targets)
+        found += self.log_lift.take(self._pair_cells(slots[1:], self.slot_of.take(strides.targets)))
+        found += np.log(of_class).reshape(found.shape)
+        return found[strides.real]
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each whole text."""
@@ -182,73 +155,20 @@ class AttentionModel:
     def batches(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[Strides]:
         return self.lay_out(ids, offsets).batches(self.shape.batch_tokens // self.shape.stride)
 
-    def gradient(self, batch: Strides) -> np.ndarray:
-        """The gradient of the batch's negative log likelihood."""
-        stride, width = self.shape.stride, self.shape.width
-        weights = self.weights
-        state = self._forward(weights, batch)
-        flat = np.empty_like(self.parameters)
-        gradient = _views(flat, self.shape)
-        ones = np.ones(max(len(state.own), width), flat.dtype)
-
-        d_logits = state.odds
-        d_logits *= (1 / state.odds_sums)[:, None]
-        d_logits.ravel()[state.target_cells] -= 1
-        d_logits[np.flatnonzero(~batch.real)] = 0
-        _output_layer(flat, self.shape)[:] = state.features.T @ d_logits
-
-        d_context = d_logits @ weights.value_output.T
-        d_context *= (1 / state.attention_sums)[:, None]
-        expected = ((d_context * state.context) @ ones[:width]).reshape(-1, stride, 1)
-        d_context = d_context.reshape(-1, stride, width)
-        d_scores = d_context @ state.keys
-        d_scores -= expected
-        d_scores *= state.attention
-        by_cell = ones[: len(d_scores)] @ d_scores.reshape(len(d_scores), -1)
-        gradient.distance_bias[:] = np.bincount(np.maximum(_distances(stride), 0).ravel(), by_cell)
-
-        d_queries = (d_scores @ state.windows).reshape(-1, width)
-        gradient.query_key[:] = state.own.T @ d_queries
-        d_windows = state.attention.transpose(0, 2, 1) @ d_context
-        d_windows += d_scores.transpose(0, 2, 1) @ state.queries
-        d_inputs = np.zeros((len(d_windows) + 1, stride, width), flat.dtype)
-        d_own = d_inputs[1:].reshape(-1, width)
-        np.matmul(d_logits, weights.direct_output.T, out=d_own)
-        d_own += d_queries @ weights.query_key.T
-        d_inputs[:-1] += d_windows[:, :stride]
-        d_inputs[1:] += d_windows[:, stride:]
-
-        cells = np.arange(gradient.embedding.size).reshape(-1, width).take(state.slots, axis=0)
-        gradient.embedding[:] = 0
-        np.add.at(gradient.embedding.ravel(), cells.ravel(), d_inputs.ravel())
+    def gradient(self, batch: Strides, layer: AttentionLayer | None = None) -> np.ndarray:
+        """The gradient of the batch's negative log likelihood.
+
+        A ``layer`` over this model's weights may be passed in to serve batch after batch.
+        """
+        layer = layer or AttentionLayer(self.weights, training=True)
+        flat = np.zeros_like(self.parameters)
+        slots, classes = self.slot_of.take(batch.inputs), self.class_of.take(batch.targets)
+        layer.add_gradient(_views(flat, self.shape), slots, classes, batch.opens_text, batch.real)
         return flat
 
     def _pair_cells(self, before: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        return before % self.shape.contexts * self.shape.embeddings + slots
-
-    def _forward(self, weights: Weights, batch: Strides) -> _Activations:
-        stride, window, width = self.shape.stride, self.shape.window, self.shape.width
-        slots = self.slot_of[batch.inputs]
-        embedded = weights.embedding.take(slots, axis=0)
-        own = embedded[1:].reshape(-1, width)
-        windows = as_strided(embedded, (len(embedded) - 1, window, width), embedded.strides)
-        keys = windows.transpose(0, 2, 1)
-        queries = (own @ weights.query_key).reshape(-1, stride, width)
-
-        attention = _exponentiate(queries @ keys)
-        distances = _distances(stride)
-        attention *= _exponentiate(weights.distance_bias[distances]) * (distances >= 0)
-        attention[np.flatnonzero(batch.opens_text), :, :stride] = 0
-        sums = attention.reshape(-1, window) @ np.ones(window, own.dtype)
-        context = (attention @ windows).reshape(-1, width)
-        context *= (1 / sums)[:, None]
-
-        features = np.concatenate([own, context, np.ones((len(own), 1), own.dtype)], axis=1)
-        odds = _exponentiate(features @ _output_layer(self.parameters, self.shape))
-        odds_sums = odds @ np.ones(self.shape.classes, own.dtype)
-        cells = np.arange(0, odds.size, self.shape.classes) + self.class_of[batch.targets.ravel()]
-        attended = (slots, own, windows, keys, queries, attention, sums, context)
-        return _Activations(*attended, features, odds, odds_sums, cells)
+        size = self.shape.embeddings
+        return (np.arange(size) % self.shape.contexts * size).take(before) + slots
 
 
 class Adam:
@@ -256,20 +176,29 @@ class Adam:
 
     def __init__(self, model: AttentionModel, learning_rate: float) -> None:
         self.model = replace(model, parameters=model.parameters.copy())
+        self._layer = AttentionLayer(self.model.weights, training=True)
         self._learning_rate = learning_rate
         self._mean = np.zeros_like(model.parameters)
         self._square = np.zeros_like(model.parameters)
         self._steps = 0
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray) -> None:
+        mean, square = self._mean, self._square
         for batch in self.model.batches(ids, offsets):
+            step = self.model.gradient(batch, self._layer)
             # The offset keeps the moments of unused embeddings from decaying into slow subnormals.
-            gradient = self.model.gradient(batch) + 1e-12
+            step += 1e-12
             self._steps += 1
-            self._mean += 0.1 * (gradient - self._mean)
-            self._square += 0.01 * (gradient * gradient - self._square)
-            rate = self._learning_rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-            self.model.parameters[:] -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
+            # The moments are kept as decaying sums, which are 10 and 100 times the usual averages.
+            mean *= 0.9
+            mean += step
+            square *= 0.99
+            square += np.square(step, out=step)
+            np.sqrt(square, out=step)
+            step += 10 * 1e-3
+            np.divide(mean, step, out=step)
+            step *= self._learning_rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+            self.model.parameters[:] -= step
 
 
 def _sizes(shape: Architecture) -> list[tuple[int, ...]]:
@@ -285,19 +214,3 @@ def _views(flat: np.ndarray, shape: Architecture) -> Weights:
         views.append(flat[start:end].reshape(size))
         start = end
     return Weights(*views)
-
-
-def _output_layer(flat: np.ndarray, shape: Architecture) -> np.ndarray:
-    """Both output matrices and the class bias, which end the vector, as the rows of one matrix."""
-    return flat[-(2 * shape.width + 1) * shape.classes :].reshape(-1, shape.classes)
-
-
-def _distances(stride: int) -> np.ndarray:
-    """How far each position of a window lies behind each of its last ``stride`` positions."""
-    return np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride)
-
-
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
-        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return np.exp(logits, out=logits)

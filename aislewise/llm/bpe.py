@@ -21,20 +21,33 @@ from aislewise.llm.arrays import (
     binary_array,
     blocks,
     flat_bytes,
+    flat_values,
     list_array,
     offsets_of,
     ranges,
 )
 from aislewise.llm.pretokenize import WordCutter
+from aislewise.llm.word_table import WordTable
 
 _VALUE_BITS = 21
 _ABSENT = (1 << _VALUE_BITS) - 1
+_ID = np.dtype(np.int32)
 _WORKING_BYTES = 1 << 18
 # Words advance in lockstep, one array operation per step. Longer ones would hold up the rest, so
 # they are proposed in stretches of this length and merged with a heap.
 _LOCKSTEP_BYTES = 64
 
 
+class EncodedWords:
+    """The words that one codec has encoded lately, with the packed ``ids`` of each by number."""
+
+    def __init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        self.table, self.ids = WordTable(), pa.array([], pa.large_binary())
+
+
 class BytePairCodec:
     """Encodes and decodes blocks of texts with the vocabulary of a ``tokenizers`` JSON file."""
 
@@ -71,19 +84,36 @@ class BytePairCodec:
             raise ValueError("each token must be made by one merge, later than its parts")
         self._children, self._token_at = _trie(spellings, self._reachable_tokens())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their offsets by text. Each distinct word is encoded once."""
-        cut = [self._cutter.cut(block) for block in blocks(texts, _WORKING_BYTES)]
-        words = pa.chunked_array([words for words, _ in cut], pa.large_binary())
-        if not len(words):
-            return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        word_offsets = offsets_of(np.concatenate([np.diff(offsets) for _, offsets in cut]))
-        coded = words.dictionary_encode()
-        del cut, words
-        distinct = blocks(coded.chunk(0).dictionary, _WORKING_BYTES)
-        tokens = pa.concat_arrays([self._encode_words(block) for block in distinct])
-        tokens = tokens.take(pa.concat_arrays([chunk.indices for chunk in coded.chunks]))
-        return tokens.values.to_numpy(), tokens.offsets.to_numpy()[word_offsets].astype(np.int64)
+    def encode(
+        self, texts: pa.Array, known: EncodedWords | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and their offsets by text.
+
+        Each distinct word is encoded once, and not at all if it is ``known`` from an earlier call.
+        """
+        if not len(texts):
+            return np.zeros(0, np.int32), np.zeros(1, np.int64)
+        known = known or EncodedWords()
+        # The words are handed back at the end, so that a call that fails leaves none without ids.
+        table, ids = known.table, known.ids
+        known.forget()
+        numbers, new_words, counts = [], [], []
+        for words, offsets in map(self._cutter.cut, blocks(texts, _WORKING_BYTES)):
+            data, bounds = flat_bytes(words)
+            found, new = table.add(data, bounds[:-1], bounds[1:])
+            numbers.append(found)
+            new_words.append(words.take(new))
+            counts.append(np.diff(offsets))
+        encodings = [ids]
+        for block in blocks(pa.concat_arrays(new_words), _WORKING_BYTES):
+            tokens, offsets = flat_values(self._encode_words(block))
+            encodings.append(binary_array(tokens, offsets * _ID.itemsize))
+        ids = pa.concat_arrays(encodings)
+        del new_words, encodings
+        if not table.full:
+            known.table, known.ids = table, ids
+        packed, ends = flat_bytes(ids.take(np.concatenate(numbers)))
+        return packed.view(_ID), ends[offsets_of(np.concatenate(counts))] // _ID.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of runs of ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -189,7 +219,7 @@ class BytePairCodec:
             joining = np.flatnonzero(lengths == width)
             word = np.concatenate([word, joining])
             cells = np.concatenate([cells, fresh[offsets[joining, None] + columns]])
-            at = (cells >> _VALUE_BITS).argmin(axis=1)
+            at = cells.argmin(axis=1)
             rank = cells[np.arange(len(word)), at] >> _VALUE_BITS
 
             done, going = np.flatnonzero(rank == _ABSENT), np.flatnonzero(rank != _ABSENT)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import binary_array, flat_bytes, flat_values, list_array
-from aislewise.llm.bpe import BytePairCodec
+from aislewise.llm.bpe import BytePairCodec, EncodedWords
 from aislewise.llm.tasks import valid_text, with_computed
 
-# Each distinct word of a block is encoded once, so larger blocks save work.
+# The new words of a block are encoded together, so larger blocks save work.
 _ENCODING_BYTES = 8 << 20
 
 
@@ -42,8 +42,11 @@ def encode_documents(
     if packing and codec.size - 1 > np.iinfo(packing).max:
         raise ValueError(f"{codec.size} ids do not fit the packing {packing}")
 
+    # Each worker process fills a copy of its own.
+    known = EncodedWords()
+
     def encode(texts: pa.Array) -> dict:
-        ids, offsets = codec.encode(texts)
+        ids, offsets = codec.encode(texts, known)
         return {
             "token_ids": pack(ids, offsets, packing),
             "n_tokens": np.diff(offsets),

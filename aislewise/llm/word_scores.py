@@ -9,24 +9,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.arrays import blocks, list_array, offsets_of, owners
+from aislewise.llm.arrays import flat_bytes, list_array, owners
 from aislewise.llm.frames import document_key
-from aislewise.llm.tasks import BLOCK_BYTES, column_blocks, map_batches, valid_text, with_computed
+from aislewise.llm.tasks import column_blocks, map_batches, valid_text, with_computed
+from aislewise.llm.word_table import WordTable
 from aislewise.llm.words import Words
 from aislewise.storage.scratch import materialize
 
 # No word is empty, so this can stand for the end of a text.
 _END = b""
 _LONGEST_FREQUENT_WORD = 32
-# This much text shares one hash table of words.
-_LOOKUP_BYTES = 8 << 20
+# The words of this much text are looked up together.
+_LOOKUP_BYTES = 1 << 19
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -36,11 +37,9 @@ def count_words(docs: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in column_blocks(batches, _LOOKUP_BYTES):
-            found = _words(texts)[0].value_counts()
-            words = found.field("values").cast(pa.binary())
-            yield pa.record_batch({"word": words, "count": found.field("counts")})
-            yield pa.record_batch({"word": [_END], "count": [len(texts)]})
+        remaining = column_blocks(batches, _LOOKUP_BYTES)
+        for first in remaining:
+            yield from _count_until_full(chain([first], remaining))
 
     partial = map_batches(docs.select(valid_text().alias("text")), count, "word binary, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
@@ -58,22 +57,24 @@ def unigram_scores(
     """
     counts = materialize(count_words(training))
     total, distinct, texts, frequent = _summarize(counts, frequent_words)
-    frequent_spellings = frequent["word"].combine_chunks().cast(pa.large_binary())
+    table = WordTable()
+    spellings, bounds = flat_bytes(frequent["word"].combine_chunks())
+    _, in_order = table.add(spellings, bounds[:-1], bounds[1:])
     # A token's gain is how much higher it scores than an unseen one.
-    gains = np.append(np.log10(1 + frequent["count"].to_numpy() / smoothing), 0)
+    gains = np.append(np.log10(1 + frequent["count"].to_numpy()[in_order] / smoothing), 0)
     end_gain = math.log10(1 + texts / smoothing)
     unseen = math.log10(smoothing / (total + smoothing * (distinct + 1)))
 
     def score_frequent(block: pa.Array) -> dict:
-        words, offsets = _words(block)
-        found = pc.index_in(words, frequent_spellings).fill_null(-1).to_numpy()
+        words = Words.of(block)
+        found, offsets = table.find(words.data, words.starts, words.ends), words.offsets
         rare = np.flatnonzero(found < 0)
         rare_offsets = np.searchsorted(rare, offsets)
         return {
             "n_tokens": np.diff(offsets) + 1,
             "n_known": np.diff(offsets) - np.diff(rare_offsets) + (texts > 0),
-            "gain": np.bincount(owners(offsets), gains[found], len(block)) + end_gain,
-            "rare": list_array(words.filter(found < 0).combine_chunks(), rare_offsets),
+            "gain": np.bincount(owners(offsets), gains.take(found), len(block)) + end_gain,
+            "rare": list_array(words.spellings(rare), rare_offsets),
         }
 
     key = list(document_key())
@@ -115,9 +116,19 @@ def _summarize(counts: DataFrame, frequent_words: int) -> tuple[int, int, int, p
     return total, distinct, texts, frequent.toArrow()
 
 
-def _words(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
-    spellings, counts = [], []
-    for words in map(Words.of, blocks(texts, BLOCK_BYTES)):
-        spellings.append(words.spellings())
-        counts.append(words.counts)
-    return pa.chunked_array(spellings), offsets_of(np.concatenate(counts))
+def _count_until_full(blocks: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The counts of as many of the ``blocks`` of texts as fit one table of words."""
+    table, spellings, counts, texts = WordTable(), [], np.zeros(0, np.int64), 0
+    for block in blocks:
+        words = Words.of(block)
+        numbers, new = table.add(words.data, words.starts, words.ends)
+        spellings.append(words.spellings(new))
+        if len(counts) < table.size:
+            counts = np.pad(counts, (0, table.size))
+        np.add.at(counts, numbers, 1)
+        texts += len(block)
+        if table.full:
+            break
+    distinct = pa.concat_arrays(spellings).cast(pa.binary())
+    yield pa.record_batch({"word": distinct, "count": counts[: table.size]})
+    yield pa.record_batch({"word": [_END], "count": [texts]})

@@ -52,11 +52,12 @@ class Words:
         """The text that each word stands in."""
         return owners(self.offsets)
 
-    def spellings(self) -> pa.Array:
-        """The words as a binary array."""
+    def spellings(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """All words, or those at the ``chosen`` positions, as a binary array."""
         edges = np.zeros(2 * len(self.starts) + 1, np.int64)
         edges[1::2], edges[2::2] = self.starts, self.ends
-        return binary_array(self.data, edges).take(np.arange(1, len(edges), 2))
+        chosen = np.arange(len(self.starts)) if chosen is None else chosen
+        return binary_array(self.data, edges).take(2 * chosen + 1)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time."""

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -9,11 +10,12 @@ import pytest
 
 from aislewise.llm.arrays import offsets_of
 from aislewise.llm.attention import Adam, Architecture, AttentionModel
+from aislewise.llm.attention_layer import AttentionLayer
 from aislewise.llm.frames import attach, document_key
 from aislewise.llm.language_model import EncodedCorpus, score_documents, train_language_model
 from aislewise.llm.queries import language_model_scores
 from aislewise.llm.tokenization import load_codec
-from aislewise.llm.word_scores import unigram_scores
+from aislewise.llm.word_scores import count_words, unigram_scores
 from tests.llm.corpora import collected, documents, odd_rows, prose, sample_folder, sample_rows
 
 TINY = Architecture(width=4, window=6, classes=4, embeddings=8, contexts=5, batch_tokens=12)
@@ -77,6 +79,52 @@ def test_the_gradient_matches_finite_differences(model):
     assert sum(map(model.gradient, model.batches(*texts))) == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("width", [3, 4])
+@pytest.mark.parametrize("tile_tokens", [1, 24, 2048])
+def test_scores_and_gradients_do_not_depend_on_the_tiles(monkeypatch, width, tile_tokens):
+    monkeypatch.setattr("aislewise.llm.attention_layer._TILE_TOKENS", tile_tokens)
+    random = np.random.default_rng(width)
+    blank = AttentionModel.untrained(np.arange(11.0), replace(TINY, width=width, batch_tokens=45))
+    model = replace(blank, parameters=random.normal(0, 0.7, len(blank.parameters)))
+    texts = [random.integers(10, size=n).tolist() for n in (5, 0, 11, 40, 0, 7)]
+
+    def by_hand(step):
+        moved = replace(model, parameters=model.parameters + step)
+        return sum((one_token_at_a_time(moved, text) for text in texts), [])
+
+    assert model.token_log_probabilities(*flat(*texts)) == pytest.approx(by_hand(0))
+    layer = AttentionLayer(model.weights, training=True)
+    gradient = sum(model.gradient(batch, layer) for batch in model.batches(*flat(*texts)))
+    for way in random.normal(size=(5, len(gradient))):
+        slope = (sum(by_hand(-1e-6 * way)) - sum(by_hand(1e-6 * way))) / 2e-6
+        assert gradient @ way == pytest.approx(slope, abs=1e-6)
+
+
+def test_the_optimizer_takes_the_steps_of_adam(model):
+    texts, optimizer = flat(np.arange(60) % 7), Adam(model, 0.02)
+    optimizer.learn(*texts)
+    mean = square = 0
+    for step, batch in enumerate(model.batches(*texts), 1):
+        gradient = model.gradient(batch)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        rate = 0.02 * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        model = replace(model, parameters=model.parameters - rate * mean / (square**0.5 + 1e-3))
+    assert optimizer.model.parameters == pytest.approx(model.parameters)
+
+
+def test_training_makes_its_working_arrays_only_once():
+    texts = flat(np.random.default_rng(0).integers(99, size=10_000))
+    optimizer = Adam(AttentionModel.untrained(np.ones(100), Architecture()), 0.02)
+    optimizer.learn(*texts)
+    tracemalloc.start()
+    try:
+        optimizer.learn(*texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1 << 20
+
+
 def test_attention_learns_what_only_an_earlier_token_tells():
     keys = np.random.default_rng(1).integers(4, size=3000).tolist()
     texts = flat(*[[key, 4, 4, 4, 5 + key] for key in keys])
@@ -139,6 +187,15 @@ def test_word_scores_are_exact_however_many_words_are_sent_to_the_tasks(spark, f
     assert unigram_columns(found) == unigram_by_hand([row.text for row in found], training)
 
 
+def test_word_counts_are_exact_when_a_task_fills_several_tables(spark, monkeypatch):
+    monkeypatch.setattr("aislewise.llm.word_scores._LOOKUP_BYTES", 500)
+    monkeypatch.setattr("aislewise.llm.word_table._FULL_BYTES", 4000)
+    texts = ["", *(f"{prose(n % 25, 60)} {'long' * n}" for n in range(60)), " "]
+    expected = Counter(word for text in texts for word in [*text.encode().split(), b""])
+    found = count_words(documents(spark, list(enumerate(texts)))).collect()
+    assert sorted(map(tuple, found)) == sorted(expected.items())
+
+
 def test_odd_documents_get_finite_scores_and_an_empty_corpus_gives_the_uniform_model(spark):
     corpus = EncodedCorpus.of(documents(spark, odd_rows()), load_codec())
     found = collected(score_documents(corpus, train_language_model(corpus)), odd_rows())

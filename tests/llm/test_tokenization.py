@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from aislewise.llm.arrays import offsets_of
-from aislewise.llm.bpe import BytePairCodec
+from aislewise.llm.bpe import BytePairCodec, EncodedWords
 from aislewise.llm.queries import token_digests
 from aislewise.llm.tokenization import (
     decode_documents,
@@ -51,6 +52,17 @@ def test_tricky_sequences_encode_as_in_the_library(library):
     assert encode(["<|endof", "text|>"]) == expected_ids(library, ["<|endof", "text|>"])
 
 
+@pytest.mark.parametrize(("room", "anew"), [(1 << 20, [b" new"]), (1, [b" new", b" two", b"one"])])
+def test_words_of_earlier_blocks_are_remembered_while_they_fit(library, monkeypatch, room, anew):
+    monkeypatch.setattr("aislewise.llm.word_table._FULL_BYTES", room)
+    codec, known = load_codec(), EncodedWords()
+    codec.encode(pa.array(["one two three"]), known)
+    with patch.object(codec, "propose", wraps=codec.propose) as propose:
+        ids, _ = codec.encode(pa.array(["one new two new"]), known)
+    assert sorted(propose.call_args.args[0].to_pylist()) == anew
+    assert [ids.tolist()] == expected_ids(library, ["one new two new"])
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=60)
 @given(texts=st.lists(st.text(), min_size=1, max_size=8))
 def test_any_text_encodes_as_in_the_library_and_decodes_to_itself(library, texts):

@@ -5,8 +5,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislewise.llm.arrays import blocks
+from aislewise.llm.arrays import blocks, offsets_of
 from aislewise.llm.tasks import sum_over_tasks
+from aislewise.llm.word_table import WordTable
 from aislewise.llm.words import ALPHANUMERIC, NON_SPACE, Words, shingles
 
 TEXTS = st.lists(st.text("aAbé É1,_\x00\x0b\x1c\n 🙂", max_size=40), min_size=1, max_size=6)
@@ -42,3 +43,21 @@ def test_vectors_are_summed_over_all_tasks(spark):
 
     total = sum_over_tasks(spark.range(15000, numPartitions=4), count, 9000)
     assert total.tolist() == [3] * 5000 + [0] * 4000
+
+
+def test_a_word_table_keeps_one_number_per_word_from_block_to_block():
+    def block(words):
+        bounds = offsets_of(list(map(len, words)))
+        return b"".join(words), bounds[:-1], bounds[1:]
+
+    # Words around the size of a key that differ only in their length or their last byte.
+    alike = [byte * n + end for byte in (b"a", b"\0") for n in range(20) for end in (b"", b"\x10")]
+    many = [b"%d" % (n % 50_000) * (1 + n % 4) for n in range(90_000)]
+    table, listed = WordTable(), []
+    for words in ([], alike[::3], [b"a"] * 9, many, alike * 2, [], many[::-7]):
+        known = {word: number for number, word in enumerate(listed)}
+        assert table.find(*block(words)).tolist() == [known.get(word, -1) for word in words]
+        numbers, new = table.add(*block(words))
+        listed += [words[at] for at in new]
+        assert [listed[number] for number in numbers] == words
+        assert table.size == len(listed) == len(set(listed))
