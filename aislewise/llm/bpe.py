@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -91,19 +92,32 @@ class BytePairCodec:
 
         Each distinct word is encoded once, and not at all if it is ``known`` from an earlier call.
         """
+        ids, counts = [np.zeros(0, _ID)], [np.zeros(0, np.int64)]
+        for part, offsets in self.encode_in_parts(texts, known):
+            ids.append(part)
+            counts.append(np.diff(offsets))
+        return np.concatenate(ids), offsets_of(np.concatenate(counts))
+
+    def encode_in_parts(
+        self, texts: pa.Array, known: EncodedWords | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What ``encode`` gives, for a few consecutive texts at a time.
+
+        The new words of all the texts are encoded together. Only writing out their ids, which takes
+        many times the memory of the text, is done part by part.
+        """
         if not len(texts):
-            return np.zeros(0, np.int32), np.zeros(1, np.int64)
+            return
         known = known or EncodedWords()
         # The words are handed back at the end, so that a call that fails leaves none without ids.
         table, ids = known.table, known.ids
         known.forget()
-        numbers, new_words, counts = [], [], []
+        parts, new_words = [], []
         for words, offsets in map(self._cutter.cut, blocks(texts, _WORKING_BYTES)):
             data, bounds = flat_bytes(words)
-            found, new = table.add(data, bounds[:-1], bounds[1:])
-            numbers.append(found)
+            numbers, new = table.add(data, bounds[:-1], bounds[1:])
+            parts.append((numbers, offsets))
             new_words.append(words.take(new))
-            counts.append(np.diff(offsets))
         encodings = [ids]
         for block in blocks(pa.concat_arrays(new_words), _WORKING_BYTES):
             tokens, offsets = flat_values(self._encode_words(block))
@@ -112,8 +126,9 @@ class BytePairCodec:
         del new_words, encodings
         if not table.full:
             known.table, known.ids = table, ids
-        packed, ends = flat_bytes(ids.take(np.concatenate(numbers)))
-        return packed.view(_ID), ends[offsets_of(np.concatenate(counts))] // _ID.itemsize
+        for numbers, offsets in parts:
+            packed, ends = flat_bytes(ids.take(numbers))
+            yield packed.view(_ID), ends[offsets] // _ID.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of runs of ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -39,15 +41,28 @@ def with_computed(
 
     ``source`` is a string, binary or array that is never null, and the only data sent to Python.
     """
+    return with_streamed(rows, source, lambda each: map(compute, each), schema, block_bytes)
+
+
+def with_streamed(
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[Iterator[pa.Array]], Iterator[Mapping[str, object]]],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``with_computed`` for a ``compute`` that goes through all the blocks of a task.
+
+    It gives the rows' results in order, in parts of any size, so that large ones are never held
+    whole. What it keeps from block to block is handed back when the task ends.
+    """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for block in blocks(batch, block_bytes):
-                found = compute(block)
-                columns = [_as_type(found[field.name], field.type) for field in fields]
-                yield pa.StructArray.from_arrays(columns, fields=fields)
+        for found in compute(block for batch in batches for block in blocks(batch, block_bytes)):
+            columns = [_as_type(found[field.name], field.type) for field in fields]
+            yield pa.StructArray.from_arrays(columns, fields=fields)
         release_memory()
 
     _limit_batches(rows.sparkSession)
@@ -123,7 +138,10 @@ def _limit_batches(spark: SparkSession) -> None:
 def release_memory() -> None:
     """Hand freed memory back. A long-lived process would keep the most that it has ever used."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # NumPy's arrays lie on the C heap. Asking Arrow's system pool does not trim that: whichever
+    # pool is asked, PyArrow releases the default one.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def _as_type(values: object, kind: pa.DataType) -> pa.Array:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import binary_array, flat_bytes, flat_values, list_array
 from aislewise.llm.bpe import BytePairCodec, EncodedWords
-from aislewise.llm.tasks import valid_text, with_computed
+from aislewise.llm.tasks import valid_text, with_computed, with_streamed
 
 # The new words of a block are encoded together, so larger blocks save work.
 _ENCODING_BYTES = 8 << 20
@@ -42,20 +43,19 @@ def encode_documents(
     if packing and codec.size - 1 > np.iinfo(packing).max:
         raise ValueError(f"{codec.size} ids do not fit the packing {packing}")
 
-    # Each worker process fills a copy of its own.
-    known = EncodedWords()
-
-    def encode(texts: pa.Array) -> dict:
-        ids, offsets = codec.encode(texts, known)
-        return {
-            "token_ids": pack(ids, offsets, packing),
-            "n_tokens": np.diff(offsets),
-            "decoded": codec.decode(ids, offsets) if round_trip else None,
-        }
+    def encode(blocks: Iterator[pa.Array]) -> Iterator[dict]:
+        known = EncodedWords()
+        for texts in blocks:
+            for ids, offsets in codec.encode_in_parts(texts, known):
+                yield {
+                    "token_ids": pack(ids, offsets, packing),
+                    "n_tokens": np.diff(offsets),
+                    "decoded": codec.decode(ids, offsets) if round_trip else None,
+                }
 
     schema = f"token_ids {'binary' if packing else 'array<int>'}, n_tokens long"
     schema += ", decoded string" if round_trip else ""
-    return with_computed(docs, valid_text(), encode, schema, _ENCODING_BYTES)
+    return with_streamed(docs, valid_text(), encode, schema, _ENCODING_BYTES)
 
 
 def decode_documents(

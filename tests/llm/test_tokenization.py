@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -20,7 +21,7 @@ from aislewise.llm.tokenization import (
     vocabulary_file,
 )
 from aislewise.scaling.sized import local_frame
-from tests.llm.corpora import collected, documents, odd_rows, sample_folder, sample_rows
+from tests.llm.corpora import collected, documents, odd_rows, prose, sample_folder, sample_rows
 
 PIECES = [
     *("a", "the", "S", "é", "東", "1", "²", "!", "🙂", "\u0301", "\x00", "\x1c"),
@@ -117,6 +118,41 @@ def test_odd_documents_survive_a_round_trip(spark, library, packing):
         assert (row.n_tokens, row.decoded) == (len(ids), row.text or "")
 
 
+def test_a_task_s_working_arrays_stay_small_beside_its_texts(spark, library):
+    class Traced(BytePairCodec):
+        """Reports the memory that decoding took in place of each text."""
+
+        def decode(self, ids, offsets):
+            tracemalloc.start()
+            try:
+                texts = super().decode(ids, offsets)
+                _, peak = tracemalloc.get_traced_memory()
+            finally:
+                tracemalloc.stop()
+            return pa.array([str(peak)] * len(texts))
+
+    texts = [prose(n, 900 + n) for n in range(7)]
+    rows = [(n, texts[n % 7]) for n in range(1500)]
+    docs = local_frame(spark, rows, "doc_id long, text string").coalesce(1)
+    codec = Traced(vocabulary_file("byte_bpe_50k.json"))
+    found = encode_documents(docs, codec, "<u2", round_trip=True).collect()
+    packed = [np.array(ids, "<u2").tobytes() for ids in expected_ids(library, texts)]
+    assert sorted(row.doc_id for row in found) == list(range(1500))
+    assert all(row.token_ids == packed[row.doc_id % 7] for row in found)
+    assert max(int(row.decoded) for row in found) < 4 << 20
+
+
+def test_the_parts_of_a_block_make_up_its_encoding(library, monkeypatch):
+    monkeypatch.setattr("aislewise.llm.bpe._WORKING_BYTES", 100)
+    texts = ["", *[prose(n, n % 30) for n in range(100)], "", ""]
+    parts = list(load_codec().encode_in_parts(pa.array(texts)))
+    found = [run.tolist() for ids, offsets in parts for run in np.split(ids, offsets[1:-1])]
+    assert len(parts) > 50
+    assert found == encode(texts) == expected_ids(library, texts)
+    ids, offsets = load_codec().encode(pa.array([], pa.string()))
+    assert (ids.tolist(), ids.dtype, offsets.tolist()) == ([], np.int32, [0])
+
+
 def test_null_ids_bad_bytes_and_empty_tables(spark):
     rows = local_frame(spark, [(None,), ([64, None, -1, 65],)], "token_ids array<int>")
     decoded = decode_documents(rows, load_codec()).collect()
